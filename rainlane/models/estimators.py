@@ -1,0 +1,163 @@
+"""Logistic regression and random forests, fitted by MLlib on prepared train rows.
+
+Each function returns ``None`` when its rows cannot support a model: there are none, or a class is missing.
+"""
+
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from statistics import fmean
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rainlane.models.linear import LinearFit
+from rainlane.operators.frames import small_table
+from rainlane.operators.splitting import SEED
+from rainlane.sources.folders import materialize
+
+LOGISTIC_MAX_ITERATIONS = 3000
+LOGISTIC_TOLERANCE = 1e-8
+
+# MLlib passes over the rows many times. Tasks get enough rows to be worth starting, and few enough to
+# keep their per-tree bookkeeping in memory.
+MIN_ROWS_PER_FOREST_TASK = 500
+MIN_ROWS_PER_LOGISTIC_TASK = 100_000
+MAX_ROWS_PER_TASK = 200_000
+
+_VECTOR = "_feature_vector"
+_CLASS_CHANCES = "_class_chances"
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How a forest is grown. Each further level about doubles its size."""
+
+    trees: int = 400
+    max_depth: int = 6
+    max_bins: int = 64
+    seed: int = SEED
+
+    def params(self) -> dict:
+        """The settings under MLlib's names."""
+        return {
+            "numTrees": self.trees,
+            "maxDepth": self.max_depth,
+            "maxBins": self.max_bins,
+            "seed": self.seed,
+            "featuresCol": _VECTOR,
+            "cacheNodeIds": True,
+        }
+
+
+def fit_logistic(
+    train: DataFrame, features: Sequence[str], label: str, indicator_groups: Iterable[Sequence[str]] = ()
+) -> LinearFit | None:
+    """Minimise the class-balanced log loss plus half the squared coefficients of the unscaled features.
+
+    ``indicator_groups`` are sets of features that add up to 1 in every row. Raising a whole set and
+    lowering the intercept changes only the penalty, a slope too slight for the optimiser to see on a
+    large table. The penalty is least when the set sums to 0, so that step is taken exactly.
+    """
+    zeros, ones = class_sizes(train, label)
+    if not (zeros and ones):
+        return None
+    size = zeros + ones
+    examples = _examples(train, features, label, size, MIN_ROWS_PER_LOGISTIC_TASK, balanced_weight(label, zeros, ones))
+    model = LogisticRegression(
+        featuresCol=_VECTOR,
+        weightCol="weight",
+        family="binomial",
+        regParam=1 / size,
+        standardization=False,
+        maxIter=LOGISTIC_MAX_ITERATIONS,
+        tol=LOGISTIC_TOLERANCE,
+    ).fit(examples)
+    intercept, coefficients = model.intercept, dict(zip(features, model.coefficients.toArray().tolist()))
+    for group in indicator_groups:
+        level = fmean(coefficients[name] for name in group)
+        intercept += level
+        coefficients |= {name: coefficients[name] - level for name in group}
+    return LinearFit(intercept, coefficients)
+
+
+def fit_forest_classifier(
+    train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, balanced: bool = True
+) -> PipelineModel | None:
+    """A forest whose :func:`score` adds ``probability``. If ``balanced``, both classes weigh the same."""
+    zeros, ones = class_sizes(train, label)
+    if not (zeros and ones):
+        return None
+    weight = balanced_weight(label, zeros, ones) if balanced else F.lit(1.0)
+    examples = _examples(train, features, label, zeros + ones, MIN_ROWS_PER_FOREST_TASK, weight)
+    forest = RandomForestClassifier(**settings.params(), featureSubsetStrategy="sqrt", weightCol="weight").fit(examples)
+    forest.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
+    return PipelineModel([_assembler(features), forest])
+
+
+def fit_forest_regressor(
+    train: DataFrame, features: Sequence[str], label: str, output: str, settings: ForestSettings
+) -> PipelineModel | None:
+    """A forest whose :func:`score` adds its trees' mean prediction as ``output``."""
+    size, lowest, highest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
+    if not size:
+        return None
+    examples = _examples(train, features, label, size, MIN_ROWS_PER_FOREST_TASK, F.lit(1.0))
+    forest = RandomForestRegressor(**settings.params(), featureSubsetStrategy="all", predictionCol=output).fit(examples)
+    # On a handful of rows a tree's bootstrap sample can be empty, and such a tree predicts 0.
+    in_range = f"least(greatest({output}, {float(lowest)!r}D), {float(highest)!r}D) AS {output}"
+    clamp = SQLTransformer(statement=f"SELECT * EXCEPT ({output}), {in_range} FROM __THIS__")
+    return PipelineModel([_assembler(features), forest, clamp])
+
+
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The rows with the model's output as a plain number, and without its intermediate vectors."""
+    scored = model.transform(rows)
+    if _CLASS_CHANCES in scored.columns:
+        scored = scored.withColumn("probability", vector_to_array(_CLASS_CHANCES)[1])
+    return scored.drop(_VECTOR, _CLASS_CHANCES)
+
+
+def feature_importances(spark: SparkSession, model: PipelineModel | None, top: int = 20) -> DataFrame:
+    """The features with the largest shares of a forest's impurity decrease, ranked from 1."""
+    shares = []
+    if model:
+        stages = model.stages
+        at = next(index for index, stage in enumerate(stages) if isinstance(stage, VectorAssembler))
+        shares = zip(stages[at].getInputCols(), stages[at + 1].featureImportances.toArray().tolist())
+    ranked = sorted(shares, key=lambda entry: (-entry[1], entry[0]))[:top]
+    lines = [(name, share, rank) for rank, (name, share) in enumerate(ranked, start=1)]
+    return small_table(spark, lines, "feature string, importance double, importance_rank int")
+
+
+def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
+    """How many rows have label 0 and how many label 1."""
+    return tuple(rows.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
+
+
+def balanced_weight(label: str, zeros: int, ones: int) -> Column:
+    """The row weight under which each class makes up half of the rows."""
+    return (zeros + ones) / 2 / F.when(F.col(label) == 1, ones).otherwise(zeros)
+
+
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
+
+
+def _examples(
+    train: DataFrame, features: Sequence[str], label: str, size: int, min_rows_per_task: int, weight: Column
+) -> DataFrame:
+    """The rows as MLlib takes them, in a stored layout that depends only on their content.
+
+    Bootstrap samples are drawn by position, so a task that is run again must see the same rows in the
+    same order.
+    """
+    worthwhile = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(size / min_rows_per_task))
+    tasks = max(worthwhile, math.ceil(size / MAX_ROWS_PER_TASK))
+    rows = train.select(*features, F.col(label).cast("double").alias("label"), weight.alias("weight"), F.xxhash64("*").alias("_row"))
+    return _assembler(features).transform(materialize(rows.repartition(tasks, "_row").sortWithinPartitions("_row")))

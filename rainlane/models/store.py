@@ -1,0 +1,17 @@
+"""Save fitted models, with their feature preparation, in Spark's own format."""
+
+from pyspark.ml import PipelineModel
+
+
+def save_model(model: PipelineModel | None, path: str) -> None:
+    """Save a model, replacing an earlier one.
+
+    One that could not be fitted is saved as an empty pipeline, so that its predecessor cannot pass for it.
+    """
+    (model or PipelineModel([])).write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel | None:
+    """The model that :func:`save_model` wrote."""
+    model = PipelineModel.load(path)
+    return model if model.stages else None
