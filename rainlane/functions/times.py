@@ -1,5 +1,6 @@
 """Dates and times. Every time is a local wall-clock reading, so the session's zone never matters."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,14 +15,30 @@ SEASONS = ("Winter", "Spring", "Summer", "Fall")
 SATURDAY = 5
 
 
-def parse_time(text: Column) -> Column:
-    """The zone-less timestamp that a text spells, cut to microseconds; null unless it is a real time."""
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
+def is_time(text: str) -> Column:
+    """Whether the named text column matches ``TIME_PATTERN`` and exists on the calendar and the clock."""
+    # Nearly all times read YYYY-MM-DD HH:MM:SS. Among the texts that can be cast, the places of the
+    # separators prove that form at a tenth of the pattern's cost.
+    seconds = ", ".join(f"':{second:02d}'" for second in range(60))
+    value = f"string(`{text}`)"
+    usual_form = f"{value} >= '1' AND instr({value}, '-') = 5 AND instr({value}, ':') = 14"
+    is_formed = f"({usual_form} AND substring({value}, 17) IN ({seconds})) OR {value} RLIKE r'{TIME_PATTERN}'"
+    return F.expr(f"({is_formed}) AND try_cast({value} AS timestamp_ntz) IS NOT NULL")
 
 
-def parse_date(text: Column) -> Column:
+def parse_time(text: str, other_formats: Sequence[str] = ()) -> Column:
+    """The named text column as a zone-less timestamp, cut to microseconds; null unless :func:`is_time`.
+
+    ``other_formats`` are Spark datetime patterns to try next, such as ``M/d/yyyy H:mm``. Every operator
+    accepts a column that was parsed beforehand in place of the text.
+    """
+    standard = F.when(is_time(text), F.expr(f"try_cast(`{text}` AS timestamp_ntz)"))
+    return F.coalesce(standard, *[_parse_format(text, pattern) for pattern in other_formats])
+
+
+def parse_date(text: str) -> Column:
     """The day of :func:`parse_time`."""
-    return parse_time(text).cast("date")
+    return F.when(is_time(text), F.expr(f"try_cast(`{text}` AS date)"))
 
 
 def in_years(day: Column, first: int, last: int) -> Column:
@@ -62,3 +79,9 @@ def unpadded(day: Column, separator: str = "-") -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """Wall-clock minutes from ``start`` to ``end``, with fractions and sign."""
     return (end - start).cast("decimal(18, 6)").cast("double") / 60
+
+
+def _parse_format(text: str, pattern: str) -> Column:
+    """Spark parses patterns leniently only into a zone, so the text is read as UTC, which skips no hour."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rainlane.models.linear import LinearFit
 from rainlane.operators.frames import small_table
 from rainlane.operators.splitting import SEED
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 LOGISTIC_MAX_ITERATIONS = 3000
 LOGISTIC_TOLERANCE = 1e-8

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainlane.operators.joins import join_lookup
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 POINTS_PER_CELL = 4096
 
@@ -123,5 +123,8 @@ def _search(probes: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
         return asking.assign(ids=found_ids, distances=found_distances)
 
     schema = "cell string, vector array<double>, reach double, ids array<bigint>, distances array<double>"
-    held = sites.selectExpr("cell AS site_cell", "id", "vector AS vector")
-    return probes.groupBy("cell").cogroup(held.groupBy("site_cell")).applyInPandas(search_cell, schema)
+    # Cells are few bytes and much work, so Spark must not merge their partitions by size.
+    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = sites.selectExpr("cell AS site_cell", "id", "vector AS vector").repartition(tasks, "site_cell")
+    pairs = probes.repartition(tasks, "cell").groupBy("cell").cogroup(held.groupBy("site_cell"))
+    return pairs.applyInPandas(search_cell, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.geo import is_position
-from rainlane.functions.times import in_years, may_be_in_years, parse_date, parse_time
+from rainlane.functions.times import in_years, is_time, may_be_in_years, parse_date, parse_time
 from rainlane.functions.values import broken_rules
 from rainlane.operators.frames import evaluate_once, stack
 from rainlane.operators.ranking import top_rows
@@ -26,8 +26,8 @@ _IS_COMPLETE = "city IS NOT NULL AND state IS NOT NULL AND severity IS NOT NULL"
 
 def dated_accidents(accidents: DataFrame) -> DataFrame:
     """The accidents with a valid start time, which is parsed, and its day as ``date``."""
-    parsed = evaluate_once(accidents, start_time=parse_time(F.col("start_time")))
-    return parsed.where("start_time IS NOT NULL").selectExpr("*", "date(start_time) AS date")
+    dated = evaluate_once(accidents, date=parse_date("start_time")).where("date IS NOT NULL")
+    return dated.withColumn("start_time", F.expr("try_cast(start_time AS timestamp_ntz)"))
 
 
 def located_accidents(accidents: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def time_parts(accidents: DataFrame) -> DataFrame:
     return dated_accidents(accidents).select(
         "accident_id",
         "start_time",
-        parse_time(F.col("end_time")).alias("end_time"),
+        parse_time("end_time").alias("end_time"),
         F.year("date").alias("year"),
         F.month("date").alias("month"),
         F.dayofmonth("date").alias("day"),
@@ -87,7 +87,7 @@ def time_parts(accidents: DataFrame) -> DataFrame:
 
 def with_rejection_reasons(accidents: DataFrame) -> DataFrame:
     """Add ``reasons``: what makes a raw row unusable, or empty text for a sound one."""
-    rules = {"start_time": parse_time(F.col("start_time")).isNull(), **_faults_besides_start_time()}
+    rules = {"start_time": ~is_time("start_time"), **_faults_besides_start_time()}
     return evaluate_once(accidents, reasons=broken_rules(rules))
 
 
@@ -111,7 +111,7 @@ def scope_funnel(accidents: DataFrame, stations: DataFrame, years: tuple[int, in
         .when(~F.expr(_IS_COMPLETE), "missing_field")
         .when(~in_years(F.col("date"), *years), "outside_years")
     )
-    dated = evaluate_once(accidents, date=parse_date(F.col("start_time")))
+    dated = evaluate_once(accidents, date=parse_date("start_time"))
     places = dated.groupBy("city", "state", row_fault.alias("row_fault")).count()
     for marker, keys in (("known_pair", ["city", "state"]), ("known_city", ["city"]), ("known_state", ["state"])):
         places = places.join(stations.groupBy(*keys).agg(F.lit(True).alias(marker)), keys, "left")
@@ -135,7 +135,7 @@ def scope_funnel(accidents: DataFrame, stations: DataFrame, years: tuple[int, in
 
 def _faults_besides_start_time() -> dict[str, Column]:
     return {
-        "end_time": F.col("end_time").isNotNull() & parse_time(F.col("end_time")).isNull(),
+        "end_time": F.col("end_time").isNotNull() & ~is_time("end_time"),
         "severity": F.col("severity").isNull(),
         "location": F.col("city").isNull() | F.col("state").isNull(),
         "coordinates": ~is_position(F.col("start_lat"), F.col("start_lng")),

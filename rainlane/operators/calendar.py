@@ -19,7 +19,7 @@ def holiday_calendar(lines: DataFrame, date_column: str = "holiday_date") -> Dat
     is_holiday = F.col("is_holiday").cast("int") if "is_holiday" in lines.columns else F.lit(1)
     name = F.col("holiday") if "holiday" in lines.columns else F.lit(None).cast("string")
     first = F.min_by(F.struct(is_holiday.alias("is_holiday"), name.alias("holiday")), "line_no")
-    dated = evaluate_once(lines, date=parse_date(F.col(date_column))).where("date IS NOT NULL")
+    dated = evaluate_once(lines, date=parse_date(date_column)).where("date IS NOT NULL")
     return dated.groupBy("date").agg(first.alias("first")).select("date", "first.*")
 
 

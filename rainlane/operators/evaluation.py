@@ -142,6 +142,18 @@ def best_threshold(
     return threshold_sweep(scored, label, score, by, thresholds).where("is_best").drop("step", "is_best")
 
 
+def threshold_holdout(scored: DataFrame, label: str, score: str, by: Sequence[str], period: str) -> DataFrame:
+    """Each period's macro F1 at the best threshold of the period before it, beside its own ``best_macro_f1``."""
+    same_threshold = Window.partitionBy(*by, "step").orderBy(period)
+    compared = threshold_sweep(scored, label, score, [*by, period]).withColumns(
+        {
+            "tuned_on": F.lag(F.when(F.col("is_best"), F.col(period))).over(same_threshold),
+            "best_macro_f1": F.max("macro_f1").over(Window.partitionBy(*by, period)),
+        }
+    )
+    return compared.where("tuned_on IS NOT NULL").select(*by, period, "tuned_on", "threshold", "macro_f1", "best_macro_f1")
+
+
 def confusion_matrix(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four cells, empty ones included, of each row of :func:`best_threshold`."""
     cells = outcomes.selectExpr("*", "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (actual, predicted, row_count)")

@@ -39,7 +39,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack(rows: DataFrame, cases: Iterable[Mapping[str, Column]], keep: Sequence[str] = ()) -> DataFrame:
     """Turn every row into one row per case. All cases define the same columns."""
-    return rows.select(*keep, F.inline(F.array(*[F.struct(*named(case)) for case in cases])))
+    return rows.select(*keep, _as_rows(cases))
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -48,7 +48,17 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter that tests it. It does not look
     through a generator, so these columns are worked out once per row.
     """
-    return stack(rows, [columns], keep=[name for name in rows.columns if name not in columns])
+    replaced = available(rows, columns)
+    return rows.select(F.expr(f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"), _as_rows([columns]))
+
+
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer tasks than the cluster has cores, ahead of costly work per row.
+
+    A large input already has enough tasks and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
@@ -64,3 +74,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _as_rows(cases: Iterable[Mapping[str, Column]]) -> Column:
+    return F.inline(F.array(*[F.struct(*named(case)) for case in cases]))

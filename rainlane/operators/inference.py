@@ -12,7 +12,7 @@ from rainlane.functions.distributions import f_upper_tail, normal_two_sided, stu
 from rainlane.operators.joins import join_lookup
 from rainlane.operators.profiling import is_constant, pearson_r
 from rainlane.operators.ranking import with_running_totals
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 SIGNIFICANCE = 0.05
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 # Into how many parts a hot key is salted.
 LANES = 256

@@ -11,7 +11,7 @@ from rainlane.functions.geo import great_circle_km, is_position, unit_vector
 from rainlane.operators.city_days import CITY
 from rainlane.operators.joins import join_lookup
 from rainlane.operators.weather import with_weather
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 # Level n cuts the map into 4 ** n cells each way: 90 degrees wide at level 1, and 15 cm at level 14.
 DEEPEST_LEVEL = 14

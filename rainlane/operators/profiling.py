@@ -12,7 +12,7 @@ from rainlane.operators.frames import stack, with_blank_row
 from rainlane.operators.joins import join_lookup
 from rainlane.operators.quantiles import QUARTILES, counted_mean, quartiles, ranked_values, value_counts
 from rainlane.operators.ranking import with_running_totals
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 # Sketch sizes: a rank error of at most 1/4000, and a distinct count with a standard error of 0.8%.
 QUANTILE_ACCURACY = 4000
@@ -134,28 +134,27 @@ def skewness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of columns, each over the rows that have both values."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    cases = ", ".join(f"struct({i} AS pair, double(`{x}`) AS x, double(`{y}`) AS y)" for i, (x, y) in enumerate(pairs))
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    pairs = ", ".join(f"({i}, {j})" for i, j in combinations_with_replacement(range(len(columns)), 2))
     measured = (
-        with_blank_row(rows.select(*columns))
-        .selectExpr(f"inline(array({cases}))")
-        .groupBy("pair")
+        with_blank_row(rows.selectExpr(f"array({values}) AS values"))
+        .selectExpr("values", f"inline(array({pairs})) AS (i, j)")
+        .selectExpr("i", "j", "values[i] AS x", "values[j] AS y")
+        .groupBy("i", "j")
         .agg(F.regr_count("x", "y").alias("pair_count"), pearson_r("x", "y").alias("r"))
     )
-    first, second = (F.get(F.lit(list(names)), F.col("pair")) for names in zip(*pairs))
-    both_ways = F.array(
-        F.struct(first.alias("column_x"), second.alias("column_y")),
-        F.struct(second.alias("column_x"), first.alias("column_y")),
+    names = F.lit(list(columns))
+    mirrored = measured.selectExpr("*", "explode(array_distinct(array(i, j))) AS first")
+    return mirrored.select(
+        F.get(names, "first").alias("column_x"), F.get(names, F.expr("i + j - first")).alias("column_y"), "pair_count", "r"
     )
-    return measured.select(F.inline(F.array_distinct(both_ways)), "pair_count", "r")
 
 
 def pearson_r(x: str, y: str) -> Column:
     """Aggregate to the correlation over complete pairs; null where Spark's ``corr`` would divide by zero."""
-    complete = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-    both_vary = " AND ".join(f"min({name}) {complete} < max({name}) {complete}" for name in (x, y))
-    r = f"try_divide(regr_sxy({x}, {y}), sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y})))"
-    return F.expr(f"CASE WHEN {both_vary} THEN if(bool_and({x} = {y}), 1, {r} / greatest(abs({r}), 1)) END")
+    x, y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
+    r = f"try_divide(covar_pop({x}, {y}), sqrt(covar_pop({x}, {x}) * covar_pop({y}, {y})))"
+    return F.expr(f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN {r} / greatest(abs({r}), 1) END")
 
 
 def is_constant(value: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rainlane.operators.joins import join_lookup
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 # Up to this position a row is found by keeping that many rows per task, without a shuffle.
 MAX_TOP_ROWS = 10_000

@@ -14,7 +14,7 @@ from rainlane.functions.values import seeded_hash
 from rainlane.operators.city_days import CITY, CITY_DAY
 from rainlane.operators.joins import join_lookup
 from rainlane.operators.ranking import row_at
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 TRAIN_SHARE = 0.8
 SEED = 42

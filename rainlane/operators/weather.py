@@ -22,7 +22,7 @@ FOG_MILES = 0.625
 
 def dated_lines(lines: DataFrame) -> DataFrame:
     """The weather lines with a valid ``obs_date``, and its day as ``date``."""
-    return evaluate_once(lines, date=parse_date(F.col("obs_date"))).where("date IS NOT NULL")
+    return evaluate_once(lines, date=parse_date("obs_date")).where("date IS NOT NULL")
 
 
 def station_readings(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

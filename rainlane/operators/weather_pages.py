@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rainlane.functions.markup import element_by_id, elements, text_of, visible
 from rainlane.functions.times import in_period, parse_date, unpadded
 from rainlane.functions.values import plain_decimal, plain_integer
-from rainlane.operators.frames import evaluate_once
+from rainlane.operators.frames import evaluate_once, on_all_cores
 from rainlane.operators.weather import dated_lines
 from rainlane.operators.weather_checks import PRECIPITATIONS, WEATHER_VALUES, weather_faults
 
@@ -43,6 +43,7 @@ TRACE = "T"
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each download's ``file_path``, ``fetch_id``, weather values and ``reasons`` for rejecting it, if any."""
+    pages = on_all_cores(pages, "file_path", "fetch_id")
     history = evaluate_once(pages, history=element_by_id(visible(F.col("html")), HISTORY_ID))
     parts = evaluate_once(
         history, spans=elements(F.col("history"), "span", VALUE_CLASS), cells=elements(F.col("history"), "td")
@@ -72,11 +73,9 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     """
     newest = F.max_by(F.struct("fetch_id", *WEATHER_VALUES, "reasons"), "fetch_id").alias("page")
     latest = parse_pages(pages).groupBy("file_path").agg(newest)
-    named = evaluate_once(
-        latest.select("file_path", "page.*"),
-        station=F.regexp_extract("file_path", PAGE_PATH_PATTERN, 1),
-        date=parse_date(F.regexp_extract("file_path", PAGE_PATH_PATTERN, 2)),
-    )
+    station, day = (F.regexp_extract("file_path", PAGE_PATH_PATTERN, group) for group in (1, 2))
+    spelled = latest.select("file_path", "page.*", station.alias("station"), day.alias("date"))
+    named = evaluate_once(spelled, date=parse_date("date"))
     return named.withColumn("reasons", F.when(F.col("date").isNull(), "stray_path").otherwise(F.col("reasons")))
 
 

@@ -41,6 +41,16 @@ def year_chart(lines: DataFrame, period: tuple[date, date] = DOWNLOAD_YEAR) -> D
     return numbered.selectExpr(*shown.columns[:3], "int(position - 1) AS day_order", *shown.columns[3:])
 
 
+def record_days(lines: DataFrame) -> DataFrame:
+    """One row per line and record that it equals or breaks: the ``kind``, the ``temperature`` and its ``margin``."""
+    kinds = """stack(2,
+        'high', is_record_high, actual_max_temp, try_subtract(actual_max_temp, record_max_temp),
+        'low', is_record_low, actual_min_temp, try_subtract(record_min_temp, actual_min_temp)
+    ) AS (kind, is_record, temperature, margin)"""
+    setting = dated_lines(with_record_flags(lines).where("is_record_high OR is_record_low"))
+    return setting.selectExpr("station", "line_no", "date", kinds).where("is_record").drop("is_record")
+
+
 def record_days_by_year(lines: DataFrame) -> DataFrame:
     """Per station and year, the days observed and those that set a record. A repeated day counts once."""
     days = (

@@ -10,9 +10,10 @@ from rainlane.operators.demographics import rate_ranking
 from rainlane.operators.frames import evaluate_once, require_rows
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.cache import cached_table
-from rainlane.sources.folders import application_folder, child, new_folder
+from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_by_verdict
 from rainlane.sources.raw_files import RawFolder
+from rainlane.workspace import application_folder, new_folder
 
 NO_ACCIDENTS = "No accident matches the station cities and the listed years"
 
@@ -102,6 +103,6 @@ def approx_accident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_accident_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate, per state, the quartiles of the accidents' position, length and duration."""
     measures = {name: finite(F.col(name)) for name in ("start_lat", "start_lng", "distance_mi")}
-    measures["duration_minutes"] = minutes_between(parse_time(F.col("start_time")), parse_time(F.col("end_time")))
+    measures["duration_minutes"] = minutes_between(parse_time("start_time"), parse_time("end_time"))
     measured = evaluate_once(Inputs(spark, tables_dir).table("accidents").where("state IS NOT NULL"), **measures)
     return profiling.approximate_quartiles(measured, list(measures), by=["state"])

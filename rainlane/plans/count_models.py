@@ -12,7 +12,7 @@ from rainlane.operators.demographics import with_largest_population
 from rainlane.operators.evaluation import with_residual
 from rainlane.operators.frames import small_table
 from rainlane.plans.inputs import Inputs
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 RATE = "accidents_per_100k"
 

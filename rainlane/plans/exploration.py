@@ -15,9 +15,11 @@ from rainlane.operators.frames import available, union_by_name
 from rainlane.operators.splitting import capped_sample
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.csv_files import store_csv
-from rainlane.sources.folders import child, materialize, new_folder
+from rainlane.sources.folders import child
+from rainlane.workspace import materialize, new_folder
 
 HISTOGRAM_BINS = 30
+COHORT_BINS = 10
 COHORT_SAMPLE_SIZE = 5000
 
 MAIN_MEASURES = ("accident_count", "average_severity", "high_severity_flag", "temperature", "precipitation")
@@ -180,5 +182,11 @@ def rain_cohort_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capped_sample(days, "is_rainy", COHORT_SAMPLE_SIZE).select("is_rainy", "draw_no", *days.columns[1:])
 
 
+def rain_cohort_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the daily totals of all rainy and of all clear city-days in ten bins each, with no sampling."""
+    panel = Inputs(spark, tables_dir).panel(holidays=False)
+    return profiling.histograms(panel, ["accident_count"], COHORT_BINS, by=["is_rainy"]).drop("column_name")
+
+
 def _rates_and_weather(inputs: Inputs) -> DataFrame:
     return with_demographics(inputs.weather_panel(), inputs.table("demographics").select("city", "population"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.operators import evaluation
+from rainlane.operators import evaluation, profiling
 from rainlane.plans.inputs import Inputs
 
 MODEL = ("model_name",)
+RESIDUAL_BINS = 30
 
 
 def forecast_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +49,17 @@ def forecast_regression_metrics(spark: SparkSession, tables_dir: str) -> DataFra
     return evaluation.regression_metrics(outcomes, "accident_count", "predicted_count", MODEL)
 
 
+def forecast_residual_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each model's residuals in 30 equal bins, to show bias and heavy tails that a mean error hides."""
+    return profiling.histograms(forecast_outcomes(spark, tables_dir), ["residual"], RESIDUAL_BINS, MODEL).drop("column_name")
+
+
+def forecast_threshold_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge each year's best threshold on the year after, since a threshold flatters the rows it was tuned on."""
+    yearly = forecast_outcomes(spark, tables_dir).withColumn("year", F.year("date"))
+    return evaluation.threshold_holdout(yearly, "label", "risk_score", MODEL, period="year")
+
+
 def approx_monthly_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch each model's ranking quality month by month with a cheap estimate of its ROC area."""
     monthly = forecast_outcomes(spark, tables_dir).withColumn("month_start", F.trunc("date", "month"))

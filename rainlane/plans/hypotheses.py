@@ -10,7 +10,7 @@ from rainlane.operators.city_days import CITY
 from rainlane.operators.summaries import with_day_type
 from rainlane.operators.weather import with_weather_flags
 from rainlane.plans.inputs import Inputs
-from rainlane.sources.folders import materialize, new_folder
+from rainlane.workspace import materialize, new_folder
 
 # The three main hypotheses: two comparisons of a measure by a flag, and one rank correlation.
 COMPARISONS = {"rain_count": ("is_rainy", "accident_count"), "holiday_severity": ("is_holiday", "average_severity")}

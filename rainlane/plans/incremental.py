@@ -18,13 +18,14 @@ from rainlane.operators.frames import small_table
 from rainlane.plans.inputs import Inputs
 from rainlane.plans.model_suite import LOGISTIC, model_path
 from rainlane.sources.csv_files import as_struct
-from rainlane.sources.folders import child, materialize, new_folder
+from rainlane.sources.folders import child
 from rainlane.sources.tables import ACCIDENT_CORE_SCHEMA
 from rainlane.streaming import accidents, weather
 from rainlane.streaming.panel_refresh import StoredPanel, panel_table
 from rainlane.streaming.replay import divide, replay
 from rainlane.streaming.runner import start_appends
 from rainlane.streaming.scoring import SCORE_SCHEMA, RiskScorer
+from rainlane.workspace import materialize, new_folder
 
 
 def stream_city_day_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

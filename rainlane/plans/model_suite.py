@@ -18,8 +18,9 @@ from rainlane.operators.frames import small_table
 from rainlane.plans.inputs import Inputs
 from rainlane.plans.risk_models import DEFAULT_THRESHOLD
 from rainlane.sources.csv_files import write_csv
-from rainlane.sources.folders import child, materialize, new_folder
+from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_parquet
+from rainlane.workspace import materialize, new_folder
 
 LOGISTIC, RISK_FOREST = "logistic_risk_model", "forest_risk_model"
 LINEAR, COUNT_FOREST = "linear_count_model", "forest_count_model"

@@ -6,16 +6,17 @@ from rainlane.concurrency import map_concurrently
 from rainlane.operators import history, weather
 from rainlane.operators.accidents import CLEAN_SCHEMA, accidents_of_years
 from rainlane.operators.calendar import holiday_calendar, with_holiday_adjacency
-from rainlane.operators.city_days import CITY_DAY, city_day_counts, station_city_days
+from rainlane.operators.city_days import CITY, CITY_DAY, city_day_counts, station_city_days
 from rainlane.operators.frames import require_rows
 from rainlane.operators.nearest_station import with_nearest_weather
-from rainlane.operators.panel import build_panel
+from rainlane.operators.panel import PANEL_SCHEMA, build_panel
 from rainlane.plans.accidents import NO_ACCIDENTS
 from rainlane.plans.inputs import PANEL_FILE, Inputs
 from rainlane.sources.cache import cached_table, fingerprint
-from rainlane.sources.csv_files import store_csv
-from rainlane.sources.folders import Folder, application_folder, child, new_folder
+from rainlane.sources.csv_files import read_csv, store_csv
+from rainlane.sources.folders import Folder, child
 from rainlane.sources.raw_files import RawFolder
+from rainlane.workspace import application_folder, new_folder
 
 EXPORT_TABLES = ("accidents", "stations", "station_weather", "holidays")
 
@@ -25,6 +26,13 @@ def city_day_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).panel()
 
 
+def station_city_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the panel of the station cities alone, without their namesakes and with history kept per state."""
+    inputs = Inputs(spark, tables_dir)
+    days = station_city_days(inputs.table("accidents"), inputs.table("stations"), paired=True)
+    return build_panel(days, inputs.readings(), inputs.calendar(), city_keys=CITY)
+
+
 def city_day_panel_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the panel with the figures of the census file and accidents per 100,000 residents."""
     inputs = Inputs(spark, tables_dir)
@@ -73,6 +81,11 @@ def panel_from_files(spark: SparkSession, input_dir: str, multiline: bool = True
     return build_panel(days, readings, holiday_calendar(raw.holidays()), raw.demographics())
 
 
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored panel CSV with its declared types, as far as it has the panel's columns."""
+    return read_csv(spark, path, PANEL_SCHEMA, skip_absent=True)
+
+
 def load_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the holiday file into a calendar with one row per date."""
     raw = RawFolder(spark, new_folder(spark, "raw"))

@@ -5,17 +5,25 @@ from pyspark.sql import functions as F
 
 from rainlane.models.estimators import ForestSettings, feature_importances, fit_forest_classifier
 from rainlane.models.experiment import RISK, Experiment, labelled_rows
+from rainlane.models.features import CANDIDATE_FEATURES
 from rainlane.models.oversampling import synthetic_rows, with_synthetic_rows
 from rainlane.operators import evaluation
+from rainlane.operators.city_days import CITY
+from rainlane.operators.demographics import city_populations
 from rainlane.operators.frames import small_table
+from rainlane.operators.panel import build_panel
 from rainlane.operators.splitting import stratified_split
+from rainlane.operators.weather import OPTIONAL_READINGS
 from rainlane.plans.inputs import Inputs
-from rainlane.sources.folders import child, materialize, new_folder
+from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_parquet
+from rainlane.workspace import materialize, new_folder
 
 # The probability from which a day is called high-risk when no threshold has been tuned.
 DEFAULT_THRESHOLD = 0.5
 
+ALL_FEATURES = (*CANDIDATE_FEATURES, *OPTIONAL_READINGS, "is_foggy", "population", "density")
+
 
 def logistic_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict high-severity city-days with a class-balanced logistic regression."""
@@ -31,6 +39,15 @@ def logistic_risk_coefficients(spark: SparkSession, tables_dir: str) -> DataFram
     return table.withColumn("odds_ratio", F.exp("coefficient"))
 
 
+def full_feature_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict high-severity city-days by a logistic regression that also sees snow, visibility, wind and census."""
+    inputs = Inputs(spark, tables_dir)
+    panel = build_panel(inputs.city_days(), inputs.readings(optional=True), inputs.calendar())
+    populated = panel.join(city_populations(inputs.table("demographics")), list(CITY), "left")
+    experiment = Experiment.by_time(populated, ALL_FEATURES)
+    return experiment.test_predictions(experiment.logistic_model(), RISK)
+
+
 def forest_risk_model(spark: SparkSession, tables_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
     """Predict high-severity city-days with a class-balanced random forest."""
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())

@@ -23,6 +23,12 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splitting.split_summary(splitting.chronological_split(days), RISK)
 
 
+def yearly_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show each year's share of high-severity days, since a drift in it misleads a model that is split by time."""
+    days = Inputs(spark, tables_dir).city_days().withColumn("year", F.year("date"))
+    return splitting.class_balance(days, RISK, by=["year"])
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the city-days at random, 80 to 20, with the same share of high-severity days on both sides."""
     return splitting.stratified_split(Inputs(spark, tables_dir).city_days().select(*CITY_DAY, RISK), RISK)

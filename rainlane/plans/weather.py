@@ -8,12 +8,13 @@ from rainlane.operators.weather import city_readings, first_readings, station_re
 from rainlane.operators.weather_checks import WEATHER_VALUES, numeric_weather, with_weather_faults
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.csv_files import write_csv
-from rainlane.sources.folders import child, materialize, new_folder
+from rainlane.sources.folders import child
 from rainlane.sources.page_files import read_page_files
 from rainlane.sources.parquet_files import store_by_verdict
 from rainlane.sources.raw_files import RawFolder
 from rainlane.sources.station_files import write_station_files
 from rainlane.streaming.weather import backfill, station_day_table
+from rainlane.workspace import materialize, new_folder
 
 HISTOGRAM_BINS = 10
 
@@ -78,6 +79,11 @@ def weather_year_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_records.year_chart(Inputs(spark, tables_dir).table("station_weather"))
 
 
+def record_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List every weather line that equals or breaks a heat or cold record, and by how much."""
+    return weather_records.record_days(Inputs(spark, tables_dir).table("station_weather"))
+
+
 def record_days_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count record-setting hot and cold days per station and year."""
     return weather_records.record_days_by_year(Inputs(spark, tables_dir).table("station_weather"))

@@ -4,7 +4,7 @@ Quotes are doubled, padding is kept, an empty field is null and ``""`` is empty
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +49,14 @@ def read_csv(
     schema: StructType | str,
     aliases: Mapping[str, str] | None = None,
     multiline: bool = True,
+    skip_absent: bool = False,
 ) -> DataFrame:
-    """Read the schema's columns by name, wherever they stand; a value of the wrong type becomes null."""
-    return _typed(scan_csv(spark, path, aliases, multiline), as_struct(schema))
+    """Read the schema's columns by name, wherever they stand; a value of the wrong type becomes null.
+
+    A column that the file lacks is an error, unless ``skip_absent`` is set.
+    """
+    texts = scan_csv(spark, path, aliases, multiline)
+    return _typed(texts, [field for field in as_struct(schema) if field.name in texts.columns or not skip_absent])
 
 
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -82,5 +87,5 @@ def _reader(spark: SparkSession, multiline: bool):
     return spark.read.options(**_DIALECT, multiLine=multiline, nullValue=_NULL_TEXT, enforceSchema=False)
 
 
-def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
-    return texts.select([from_text(F.col(field.name), field.dataType).alias(field.name) for field in schema])
+def _typed(texts: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    return texts.select([from_text(F.col(field.name), field.dataType).alias(field.name) for field in fields])

@@ -1,17 +1,15 @@
-"""Paths on any file system that Spark can reach, and the cluster's shared work folder."""
+"""Paths on any file system that Spark can reach."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.functions.values import percent_decode
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_SUCCESS"
 
 
@@ -72,36 +70,3 @@ class Folder:
 
     def _path(self, name: str):
         return self._to_path(child(self._root, name))
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as the session names it.
-
-    Only a single-machine session may leave it unset; that one gets a temporary folder.
-    """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="rainlane-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-
-
-def application_folder(spark: SparkSession) -> str:
-    """This Spark application's own part of the shared folder."""
-    return child(shared_folder(spark), f"rainlane-{spark.sparkContext.applicationId}")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return child(application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rainlane.operators.frames import small_table
 from rainlane.sources.csv_files import as_struct
-from rainlane.sources.folders import FINISHED_MARKER, Folder, child, materialize
+from rainlane.sources.folders import FINISHED_MARKER, Folder, child
 from rainlane.sources.parquet_files import write_parquet
+from rainlane.workspace import materialize_with_range
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -69,8 +70,7 @@ class KeyedTable:
         """
         if change in self.applied():
             return
-        arrivals = materialize(arrivals)
-        first, last = arrivals.agg(F.min(self.day), F.max(self.day)).first()
+        arrivals, first, last = materialize_with_range(arrivals, self.day)
         in_range = F.col(self.day).between(first, last)
         stored = self.read(lambda rows: rows.where(in_range).join(arrivals, list(self.keys), "left_semi"))
         self.upsert(change, combine(arrivals, stored))

@@ -40,12 +40,11 @@ def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("counter"),
     )
-    located = join_lookup(lines, _block_layouts(lines, [field.name for field in fields]), ["file", "block"], "inner")
+    located = join_lookup(lines, _block_layouts(lines, [field.name for field in fields]), ["file", "block"])
     position = F.col("counter") + F.col("counter_to_position")
-    records = evaluate_once(located.where((position > 0) & (F.col("line") != "")), cells=_cells(F.col("line")))
-    values = {
-        field.name: from_text(F.expr(f"nullif(get(cells, {field.name}_cell), '')"), field.dataType) for field in fields
-    }
+    is_record = ~position.eqNullSafe(0) & (F.col("line") != "")
+    records = evaluate_once(located.where(is_record), cells=_cells(F.col("line")))
+    values = {field.name: from_text(_value(f"get(cells, {field.name}_cell)"), field.dataType) for field in fields}
     values["line_no"] = F.coalesce(values["line_no"], position)
     return records.select("station", *[value.alias(name) for name, value in values.items()])
 
@@ -65,7 +64,7 @@ def write_station_files(rows: DataFrame, folder: str, order: Column, omit_empty_
 
     types = dict(rows.dtypes)
     headers = layouts.select("stem", F.lit(True).alias("is_header"), line([F.lit(name) for name in columns]))
-    records = join_lookup(rows, layouts, ["station"], "inner").select(
+    records = join_lookup(rows, layouts, ["station"]).select(
         "stem", F.lit(False).alias("is_header"), order.alias("rank"), line([_cell(n, types[n]) for n in columns])
     )
     _write_lines(records.unionByName(headers, allowMissingColumns=True), folder)
@@ -102,7 +101,7 @@ def _block_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
         F.min_by("line", "counter").alias("first_line"),
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    header = F.lower(F.regexp_replace(F.first("first_line").over(in_file), r"[\ufeff ]", ""))
+    header = F.lower(F.regexp_replace(F.first("first_line").over(in_file), r'[\ufeff" ]', ""))
     described = blocks.select(
         "file",
         "block",
@@ -119,10 +118,14 @@ def _block_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _cells(line: Column) -> Column:
-    """The fields of a CSV line. Few lines have quotes, and only those pay for the pattern."""
+    """The fields of a CSV line, still quoted. Few lines have quotes, and only those pay for the pattern."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
-    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+
+
+def _value(cell: str) -> Column:
+    """A field without its quotes; null if it is empty."""
+    return F.expr(f"""if(startswith({cell}, '"'), regexp_replace({cell}, '^"|"$|"(")', '$1'), nullif({cell}, ''))""")
 
 
 def _cell(name: str, data_type: str) -> Column:

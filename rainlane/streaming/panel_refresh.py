@@ -10,8 +10,8 @@ from rainlane.operators.city_days import CITY_DAY, add_totals, city_day_totals,
 from rainlane.operators.history import SPAN, history_window, with_history
 from rainlane.operators.panel import PANEL_SCHEMA, with_day_features
 from rainlane.operators.weather import with_weather
-from rainlane.sources.folders import materialize
 from rainlane.sources.keyed_table import KeyedTable
+from rainlane.workspace import materialize_with_range
 
 # Stored beside the panel's columns, so that a late accident can be added to a day's mean exactly.
 _SUMS = ("severity_sum", "severity_count")
@@ -43,8 +43,8 @@ class StoredPanel:
         """
         if delivery in self.table.applied():
             return
-        arrivals = materialize(in_station_cities(city_day_totals(usable_accidents(accidents)), self.stations))
-        first_day = arrivals.agg(F.min("date")).first()[0]
+        days = in_station_cities(city_day_totals(usable_accidents(accidents)), self.stations)
+        arrivals, first_day, _ = materialize_with_range(days, "date")
         if first_day is None:
             self.table.upsert(delivery, self.table.read().limit(0))
             return
@@ -60,8 +60,8 @@ class StoredPanel:
 def _around_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored rows of the arrivals' cities, from six rows before each city's first change on."""
     first_changes = arrivals.groupBy("city").agg(F.min("date").alias("first_change"))
-    affected = stored.join(first_changes, "city")
-    rows_back = F.dense_rank().over(Window.partitionBy("city").orderBy(F.desc("date"), F.desc("state")))
-    # Spark applies a limit on a rank in each task before the shuffle, so the years before do not move.
-    lead_in = affected.where("date < first_change").withColumn("rows_back", rows_back).where(F.col("rows_back") < SPAN)
-    return affected.where("date >= first_change").unionByName(lead_in.drop("rows_back"))
+    # The rows from the first change on all tie for rank 1. Spark applies a limit on a rank in each task
+    # before the shuffle, so the years before it do not move.
+    earlier_row = F.expr("CASE WHEN date < first_change THEN struct(date, state) END")
+    rows_back = F.dense_rank().over(Window.partitionBy("city").orderBy(earlier_row.desc_nulls_first()))
+    return stored.join(first_changes, "city").withColumn("rows_back", rows_back).where(F.col("rows_back") <= SPAN)

@@ -12,7 +12,7 @@ from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.history import history_window, with_history
 from rainlane.operators.panel import with_day_features
 from rainlane.operators.weather import city_readings
-from rainlane.sources.folders import materialize
+from rainlane.workspace import materialize
 
 SCORE_SCHEMA = "station string, line_no bigint, city string, state string, date date, probability double"
 

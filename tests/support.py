@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame
 
 from rainlane.sources.tables import SCHEMAS
 
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     """Run a statement in DuckDB with the input tables as views."""
@@ -40,6 +46,19 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
