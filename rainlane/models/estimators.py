@@ -96,8 +96,9 @@ def fit_forest_classifier(
     weight = balanced_weight(label, zeros, ones) if balanced else F.lit(1.0)
     examples = _examples(train, features, label, zeros + ones, MIN_ROWS_PER_FOREST_TASK, weight)
     forest = RandomForestClassifier(**settings.params(), featureSubsetStrategy="sqrt", weightCol="weight").fit(examples)
-    forest.setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
-    return PipelineModel([_assembler(features), forest])
+    # A copy leaves the training summary behind. It holds the session, which cannot always be sent to a task.
+    scorer = forest.copy().setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
+    return PipelineModel([_assembler(features), scorer])
 
 
 def fit_forest_regressor(

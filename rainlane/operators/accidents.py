@@ -11,6 +11,7 @@ from rainlane.functions.geo import is_position
 from rainlane.functions.times import in_years, is_time, may_be_in_years, parse_date, parse_time
 from rainlane.functions.values import broken_rules
 from rainlane.operators.frames import evaluate_once, stack
+from rainlane.operators.joins import join_lookup
 from rainlane.operators.ranking import top_rows
 
 # The first and the last year of the analysis.
@@ -50,7 +51,8 @@ def in_station_cities(rows: DataFrame, stations: DataFrame, paired: bool = False
     """
     if paired:
         return rows.join(stations, ["city", "state"], "left_semi")
-    return rows.join(stations, "city", "left_semi").join(stations.select("state").distinct(), "state", "left_semi")
+    in_cities = rows.join(stations, "city", "left_semi")
+    return join_lookup(in_cities, stations.select("state").distinct(), ["state"], "left_semi")
 
 
 def clean_accidents(
@@ -114,7 +116,7 @@ def scope_funnel(accidents: DataFrame, stations: DataFrame, years: tuple[int, in
     dated = evaluate_once(accidents, date=parse_date("start_time"))
     places = dated.groupBy("city", "state", row_fault.alias("row_fault")).count()
     for marker, keys in (("known_pair", ["city", "state"]), ("known_city", ["city"]), ("known_state", ["state"])):
-        places = places.join(stations.groupBy(*keys).agg(F.lit(True).alias(marker)), keys, "left")
+        places = join_lookup(places, stations.groupBy(*keys).agg(F.lit(True).alias(marker)), keys)
     outcome = F.expr(
         """CASE WHEN row_fault IS NOT NULL THEN row_fault
                 WHEN known_city IS NULL THEN 'other_city'

@@ -24,6 +24,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.coalesce(_ANY_PARTITION_COUNT), list(keys), how)
 
 
+def join_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row its group's figures. Unlike in a plain join, null is a group like any other."""
+    group = F.struct(*by).alias("_group")
+    return join_lookup(rows.select("*", group), figures.select("*", group).drop(*by), ["_group"]).drop("_group")
+
+
 def join_every_match(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join to a table whose keys may be hot, a side that adaptive execution cannot split.
 

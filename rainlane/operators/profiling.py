@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, NumericType, StringType
 
 from rainlane.functions.values import nan_to_null
 from rainlane.operators.frames import stack, with_blank_row
-from rainlane.operators.joins import join_lookup
+from rainlane.operators.joins import join_group_figures
 from rainlane.operators.quantiles import QUARTILES, counted_mean, quartiles, ranked_values, value_counts
 from rainlane.operators.ranking import with_running_totals
 from rainlane.workspace import materialize
@@ -86,7 +86,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int, by: Sequence[
     counts = materialize(value_counts(long_values(rows, columns, by).where("value IS NOT NULL"), "value", group))
     margin = "if(min(value) = max(value), 0.5D, 0)"
     bounds = counts.groupBy(*group).agg(F.expr(f"min(value) - {margin} AS lo"), F.expr(f"max(value) + {margin} AS hi"))
-    binned = join_lookup(counts, bounds, group, "inner").withColumn(
+    binned = join_group_figures(counts, bounds, group).withColumn(
         "bin", F.expr(f"least(floor({bins} * (value - lo) / nullif(hi - lo, 0)), {bins - 1})")
     )
     tally = ", ".join(f"sum(if(bin = {index}, copies, 0))" for index in range(bins))
@@ -110,7 +110,7 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     boxes = ranked.groupBy(*by).agg(*quartiles())
     inside = "value BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)"
     return (
-        join_lookup(ranked, boxes, by, "inner")
+        join_group_figures(ranked, boxes, by)
         .groupBy(*by, F.col("copies_total").alias("size"), *QUARTILES)
         .agg(
             F.expr(f"min(value) FILTER (WHERE {inside}) AS whisker_low"),

@@ -65,7 +65,7 @@ def train_and_publish(panel: DataFrame, output_dir: str, forest: ForestSettings
         if name == RISK_FOREST:
             write_csv(feature_importances(spark, model), child(folder, "feature_importances.csv"))
         metrics = _judge_classifier(predictions, folder) if label == RISK else _judge_regressor(predictions)
-        line = {"model": name, **sizes.asDict(), **(metrics if model else {})}
+        line = {"model": name, **sizes.asDict(), **metrics}
         return [line.get(column) for column in schema.names]
 
     return small_table(spark, map_concurrently(spark, publish, fits), schema)
@@ -100,6 +100,8 @@ def _judge_classifier(predictions: DataFrame, folder: str) -> dict:
     write_csv(evaluation.classification_report(best), child(folder, "classification_report.csv"))
     write_csv(evaluation.confusion_matrix(best), child(folder, "confusion_matrix.csv"))
     tuned = best.selectExpr("threshold AS best_threshold", "macro_f1").first()
+    if tuned is None:
+        return {}
     return evaluation.ranking_metrics(predictions, RISK, OUTPUTS[RISK]).first().asDict() | tuned.asDict()
 
 

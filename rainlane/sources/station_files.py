@@ -134,7 +134,7 @@ def _cell(name: str, data_type: str) -> Column:
     if data_type != "string":
         return text
     escaped = F.regexp_replace(F.replace(text, F.lit('"'), F.lit('""')), r"\r\n?|\n", r"\\n")
-    return F.when(text.rlike(r'[",\r\n]'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(text)
+    return F.when(F.col(name).rlike(r'[",\r\n]|\A\z'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(text)
 
 
 def _file_stem(station: Column) -> Column:

@@ -5,9 +5,12 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rainlane.plans.sql import definition
 from rainlane.sources.tables import SCHEMAS
 
 LARGE_TABLE_SETTINGS = {
@@ -25,6 +28,17 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def stated(name: str, tables_dir: str) -> pd.DataFrame:
+    """The result of one of the library's SQL definitions."""
+    return run_sql(definition(name), tables_dir).to_pandas()
+
+
+def roc_area(labels, scores) -> float:
+    """The share of all pairs of a positive and a negative that the scores put in the right order."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows, in any row order."""
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
