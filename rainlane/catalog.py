@@ -19,3 +19,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]:
                 found[name] = function
     return found
+
+
+def writes_files(job: Callable[..., DataFrame]) -> bool:
+    """Whether a job stores more than its result, and so takes an ``output_dir``."""
+    return "output_dir" in inspect.signature(job).parameters

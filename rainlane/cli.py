@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainlane.catalog import jobs
+from rainlane.catalog import jobs, writes_files
 from rainlane.plans.exploration import explore
 from rainlane.plans.hypotheses import main_hypotheses
 from rainlane.plans.inputs import PANEL_FILE
@@ -34,8 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a job on a folder of Parquet tables and store its result."""
     job = jobs()[options.job]
-    writes_files = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.input, output_dir=options.output) if writes_files else job(spark, options.input)
+    result = job(spark, options.input, output_dir=options.output) if writes_files(job) else job(spark, options.input)
     store = store_csv if options.format == "csv" else store_parquet
     return store(result, child(options.output, "results", f"{options.job}.{options.format}"))
 

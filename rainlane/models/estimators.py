@@ -4,10 +4,10 @@ Each function returns ``None`` when its rows cannot support a model: there are n
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import fmean
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -16,18 +16,19 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.models.linear import LinearFit
-from rainlane.operators.frames import small_table
+from rainlane.models.linear import LinearFit, product_matrix
+from rainlane.operators.frames import evaluate_once, named, small_table
 from rainlane.operators.splitting import SEED
 from rainlane.workspace import materialize
 
 LOGISTIC_MAX_ITERATIONS = 3000
-LOGISTIC_TOLERANCE = 1e-8
+MAX_NEWTON_STEPS = 50
+NEGLIGIBLE_GAIN_PER_ROW = 1e-9
 
 # MLlib passes over the rows many times. Tasks get enough rows to be worth starting, and few enough to
 # keep their per-tree bookkeeping in memory.
 MIN_ROWS_PER_FOREST_TASK = 500
-MIN_ROWS_PER_LOGISTIC_TASK = 100_000
+MIN_ROWS_PER_LOGISTIC_TASK = 50_000
 MAX_ROWS_PER_TASK = 200_000
 
 _VECTOR = "_feature_vector"
@@ -55,35 +56,32 @@ class ForestSettings:
         }
 
 
-def fit_logistic(
-    train: DataFrame, features: Sequence[str], label: str, indicator_groups: Iterable[Sequence[str]] = ()
-) -> LinearFit | None:
+def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> LinearFit | None:
     """Minimise the class-balanced log loss plus half the squared coefficients of the unscaled features.
 
-    ``indicator_groups`` are sets of features that add up to 1 in every row. Raising a whole set and
-    lowering the intercept changes only the penalty, a slope too slight for the optimiser to see on a
-    large table. The penalty is least when the set sums to 0, so that step is taken exactly.
+    MLlib stops where the loss looks flat. On a large table it looks so along directions that only the
+    penalty decides, such as raising all season coefficients and lowering the intercept. Newton steps
+    cover the rest of the way, and one is nearly always enough.
     """
     zeros, ones = class_sizes(train, label)
     if not (zeros and ones):
         return None
-    size = zeros + ones
-    examples = _examples(train, features, label, size, MIN_ROWS_PER_LOGISTIC_TASK, balanced_weight(label, zeros, ones))
+    size, weight = zeros + ones, balanced_weight(label, zeros, ones)
+    examples = _examples(train, features, label, weight, _task_count(train, size, MIN_ROWS_PER_LOGISTIC_TASK))
     model = LogisticRegression(
         featuresCol=_VECTOR,
         weightCol="weight",
         family="binomial",
         regParam=1 / size,
         standardization=False,
-        maxIter=LOGISTIC_MAX_ITERATIONS,
-        tol=LOGISTIC_TOLERANCE,
+        maxIter=LOGISTIC_MAX_ITERATIONS - MAX_NEWTON_STEPS,
     ).fit(examples)
-    intercept, coefficients = model.intercept, dict(zip(features, model.coefficients.toArray().tolist()))
-    for group in indicator_groups:
-        level = fmean(coefficients[name] for name in group)
-        intercept += level
-        coefficients |= {name: coefficients[name] - level for name in group}
-    return LinearFit(intercept, coefficients)
+    fit = LinearFit.of(features, np.append(model.intercept, model.coefficients.toArray()))
+    for _ in range(MAX_NEWTON_STEPS):
+        fit, gain = _newton_step(examples, fit)
+        if gain < NEGLIGIBLE_GAIN_PER_ROW * size:
+            return fit
+    raise ArithmeticError("The logistic regression did not converge")
 
 
 def fit_forest_classifier(
@@ -94,7 +92,7 @@ def fit_forest_classifier(
     if not (zeros and ones):
         return None
     weight = balanced_weight(label, zeros, ones) if balanced else F.lit(1.0)
-    examples = _examples(train, features, label, zeros + ones, MIN_ROWS_PER_FOREST_TASK, weight)
+    examples = _examples(train, features, label, weight, _task_count(train, zeros + ones, MIN_ROWS_PER_FOREST_TASK))
     forest = RandomForestClassifier(**settings.params(), featureSubsetStrategy="sqrt", weightCol="weight").fit(examples)
     # A copy leaves the training summary behind. It holds the session, which cannot always be sent to a task.
     scorer = forest.copy().setProbabilityCol(_CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
@@ -108,7 +106,7 @@ def fit_forest_regressor(
     size, lowest, highest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
     if not size:
         return None
-    examples = _examples(train, features, label, size, MIN_ROWS_PER_FOREST_TASK, F.lit(1.0))
+    examples = _examples(train, features, label, F.lit(1.0), _task_count(train, size, MIN_ROWS_PER_FOREST_TASK))
     forest = RandomForestRegressor(**settings.params(), featureSubsetStrategy="all", predictionCol=output).fit(examples)
     # On a handful of rows a tree's bootstrap sample can be empty, and such a tree predicts 0.
     in_range = f"least(greatest({output}, {float(lowest)!r}D), {float(highest)!r}D) AS {output}"
@@ -150,15 +148,29 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
 
 
-def _examples(
-    train: DataFrame, features: Sequence[str], label: str, size: int, min_rows_per_task: int, weight: Column
-) -> DataFrame:
+def _task_count(train: DataFrame, size: int, min_rows_per_task: int) -> int:
+    worthwhile = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(size / min_rows_per_task))
+    return max(worthwhile, math.ceil(size / MAX_ROWS_PER_TASK))
+
+
+def _examples(train: DataFrame, features: Sequence[str], label: str, weight: Column, tasks: int) -> DataFrame:
     """The rows as MLlib takes them, in a stored layout that depends only on their content.
 
     Bootstrap samples are drawn by position, so a task that is run again must see the same rows in the
     same order.
     """
-    worthwhile = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(size / min_rows_per_task))
-    tasks = max(worthwhile, math.ceil(size / MAX_ROWS_PER_TASK))
-    rows = train.select(*features, F.col(label).cast("double").alias("label"), weight.alias("weight"), F.xxhash64("*").alias("_row"))
-    return _assembler(features).transform(materialize(rows.repartition(tasks, "_row").sortWithinPartitions("_row")))
+    columns = {"label": F.col(label).cast("double"), "weight": weight, "_row": F.xxhash64("*")}
+    laid_out = train.select(*features, *named(columns)).repartition(tasks, "_row").sortWithinPartitions("_row")
+    return _assembler(features).transform(materialize(laid_out))
+
+
+def _newton_step(examples: DataFrame, fit: LinearFit) -> tuple[LinearFit, float]:
+    """The logistic fit after one Newton step, and by how much that step lowers the loss."""
+    chance = evaluate_once(examples, _chance=F.expr(f"1 / (1 + exp(-({fit.formula()})))"))
+    terms = ["1", *[f"`{name}`" for name in fit.coefficients]]
+    curvatures = [f"weight * _chance * (1 - _chance) * {term}" for term in terms]
+    sums = product_matrix(chance, terms, [*curvatures, "weight * (label - _chance)"])
+    penalty = np.diag([0.0] + [1.0] * len(fit.coefficients))
+    downhill = sums[:, -1] - penalty @ fit.weights
+    step = np.linalg.solve(sums[:, :-1] + penalty, downhill)
+    return LinearFit.of(list(fit.coefficients), fit.weights + step), downhill @ step / 2

@@ -59,7 +59,7 @@ class Experiment:
 
     def logistic_fit(self) -> LinearFit | None:
         """The coefficients of the class-balanced logistic regression of the risk label."""
-        return fit_logistic(self.prepared("train"), self.features, RISK, self.preparation.indicator_groups)
+        return fit_logistic(self.prepared("train"), self.features, RISK)
 
     def logistic_model(self) -> PipelineModel | None:
         """:meth:`logistic_fit` as a model."""

@@ -61,11 +61,6 @@ class Preparation:
         """The model inputs, unscaled: the numbers first, then the indicators."""
         return list(self._expressions())
 
-    @property
-    def indicator_groups(self) -> list[list[str]]:
-        """The indicator columns of each text feature."""
-        return [list(columns) for columns in self._indicators().values()]
-
     def stage(self) -> SQLTransformer:
         """The preparation as a stage that can be saved with a model and applied to a stream."""
         expressions = self._expressions()

@@ -33,6 +33,16 @@ class LinearFit:
     intercept: float
     coefficients: Mapping[str, float]
 
+    @classmethod
+    def of(cls, features: Sequence[str], weights: np.ndarray) -> "LinearFit":
+        """The fit with these :attr:`weights`."""
+        return cls(float(weights[0]), dict(zip(features, weights[1:].tolist(), strict=True)))
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The intercept followed by the coefficients."""
+        return np.array([self.intercept, *self.coefficients.values()])
+
     def formula(self) -> str:
         """The linear predictor as a SQL expression."""
         terms = [f"{float(value)!r}D * `{name}`" for name, value in self.coefficients.items()]
@@ -95,7 +105,8 @@ class Moments:
         return self.scatter[:-1, :-1], self.scatter[:-1, -1]
 
     def _fit(self, solution: np.ndarray) -> LinearFit:
-        return LinearFit(float(self.means[-1] - self.means[:-1] @ solution), dict(zip(self.features, solution.tolist())))
+        intercept = self.means[-1] - self.means[:-1] @ solution
+        return LinearFit.of(self.features, np.append(intercept, solution))
 
 
 def moments(train: DataFrame, features: Sequence[str], label: str) -> Moments | None:
@@ -105,10 +116,11 @@ def moments(train: DataFrame, features: Sequence[str], label: str) -> Moments |
     if origin is None:
         return None
     # Measuring from one of the rows keeps the sums small, and makes those of a constant column exactly 0.
-    shifted = [f"`{name}` - {float(value)!r}D" for name, value in zip(columns, origin)]
-    sums = np.array([row.sums for row in sorted(_cross_products(train, shifted).collect())])
+    terms = ["1", *[f"`{name}` - {float(value)!r}D" for name, value in zip(columns, origin)]]
+    sums = product_matrix(train, terms, terms)
     size, totals = sums[0, 0], sums[0, 1:]
-    return Moments(features, size, np.array(origin, float) + totals / size, sums[1:, 1:] - np.outer(totals, totals) / size)
+    scatter = sums[1:, 1:] - np.outer(totals, totals) / size
+    return Moments(features, size, np.array(origin, float) + totals / size, scatter)
 
 
 def ridge_per_group(
@@ -127,7 +139,8 @@ def ridge_per_group(
         sums = np.stack(cells.to_numpy()).reshape(-1, width, width)
         return pd.Series(list(np.linalg.solve(sums[:, :-1, :-1] + penalty, sums[:, :-1, -1:])[:, :, 0]))
 
-    lines = _cross_products(train, [f"`{name}`" for name in (*features, label)], by)
+    terms = ["1", *[f"`{name}`" for name in (*features, label)]]
+    lines = _product_lines(train, terms, terms, by)
     matrices = lines.groupBy(*by).agg(F.expr("flatten(sort_array(collect_list(struct(line, sums))).sums) AS cells"))
     return matrices.select(*by, F.expr("bigint(cells[0]) AS train_rows"), solve("cells").alias("weights"))
 
@@ -140,13 +153,19 @@ def with_group_prediction(
     return join_lookup(rows, fits, by, "inner").withColumn(output, F.expr(" + ".join(terms))).drop("weights")
 
 
-def _cross_products(rows: DataFrame, expressions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The summed products of a constant 1 and the expressions, as one row of ``sums`` per matrix ``line``."""
-    names = [f"x{index}" for index in range(len(expressions) + 1)]
-    values = rows.selectExpr(*by, *[f"double({value}) AS {name}" for name, value in zip(names, ["1", *expressions])])
-    sums = ", ".join(f"sum(factor * {name})" for name in names)
+def product_matrix(rows: DataFrame, left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """The sum over all rows of each ``left`` SQL expression times each ``right`` one."""
+    return np.array([row.sums for row in sorted(_product_lines(rows, left, right).collect())])
+
+
+def _product_lines(rows: DataFrame, left: Sequence[str], right: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each group's :func:`product_matrix` as one row of ``sums`` per matrix ``line``."""
+    factors = ", ".join(f"double({expression})" for expression in left)
+    values = [f"double({expression}) AS value_{index}" for index, expression in enumerate(right)]
+    sums = ", ".join(f"sum(factor * value_{index})" for index in range(len(right)))
     return (
-        values.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (line, factor)")
+        rows.selectExpr(*by, f"array({factors}) AS factors", *values)
+        .selectExpr("*", "posexplode_outer(factors) AS (line, factor)")
         .groupBy(*by, "line")
         .agg(F.expr(f"array({sums}) AS sums"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainlane.operators.joins import join_lookup
-from rainlane.workspace import materialize
+from rainlane.workspace import materialize, with_known_size
 
 POINTS_PER_CELL = 4096
 
@@ -54,7 +54,7 @@ def _file_in_cells(sites: DataFrame, per_cell: int) -> tuple[DataFrame, list[Dat
     levels = []
     while len(levels) < _MAX_LEVELS and not (cuts := _cuts(sites, per_cell)).isEmpty():
         levels.append(cuts)
-        sites = materialize(join_lookup(sites, cuts, ["cell"]).withColumns(descent).select(sites.columns))
+        sites = materialize(sites.join(cuts, "cell", "left").withColumns(descent).select(sites.columns))
     return sites, levels
 
 
@@ -71,7 +71,7 @@ def _cuts(sites: DataFrame, limit: int) -> DataFrame:
         F.expr("sort_array(collect_list(struct(axis, mean))).mean AS centre"),
         F.expr("sum(deviation * deviation) AS spread"),
     )
-    return materialize(cells.select("cell", "widest.axis", "widest.edges", "centre", "spread"))
+    return with_known_size(cells.select("cell", "widest.axis", "widest.edges", "centre", "spread"))
 
 
 def _visits(at_home: DataFrame, levels: list[DataFrame], wanted: int) -> DataFrame:
@@ -90,7 +90,7 @@ def _visits(at_home: DataFrame, levels: list[DataFrame], wanted: int) -> DataFra
     }
     for cuts in levels:
         walking = (
-            join_lookup(walking, cuts, ["cell"])
+            walking.join(cuts, "cell", "left")
             .selectExpr("*", "explode_outer(sequence(0, array_size(edges) - 2)) AS part")
             .withColumns(step)
             .where("aggregate(gaps, 0D, (total, gap) -> total + gap * gap) <= reach * (1 + 1e-9)")

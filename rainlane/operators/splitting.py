@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.values import seeded_hash
 from rainlane.operators.city_days import CITY, CITY_DAY
-from rainlane.operators.joins import join_lookup
 from rainlane.operators.ranking import row_at
-from rainlane.workspace import materialize
+from rainlane.workspace import materialize, with_known_size
 
 TRAIN_SHARE = 0.8
 SEED = 42
@@ -113,12 +112,13 @@ def _draw(rows: DataFrame, stratum: str, quota: Column, chance: Column, keys: Se
         .select("_stratum", "_bucket", "_place")
     )
     last_lots = (
-        lots.join(boundaries, ["_stratum", "_bucket"])
+        lots.join(with_known_size(boundaries), ["_stratum", "_bucket"])
         .withColumn("_position", F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("lot")))
         .where("_position = _place")
         .selectExpr("_stratum", "lot AS _last_lot")
     )
-    return join_lookup(lots, last_lots, ["_stratum"]).withColumn("is_drawn", F.expr("(lot <= _last_lot) IS TRUE"))
+    compared = lots.join(with_known_size(last_lots), "_stratum", "left")
+    return compared.withColumn("is_drawn", F.expr("(lot <= _last_lot) IS TRUE"))
 
 
 def _exact(share: float) -> Fraction:

@@ -9,7 +9,7 @@ from rainlane.functions.times import parse_date
 from rainlane.functions.values import finite, flag
 from rainlane.operators.city_days import CITY, CITY_DAY
 from rainlane.operators.frames import available, evaluate_once
-from rainlane.operators.joins import join_every_match, join_lookup, suffix_clashes
+from rainlane.operators.joins import join_every_match, suffix_clashes
 
 # The readings that every job uses, by their names in the station files.
 MAIN_READINGS = {"actual_mean_temp": "temperature", "actual_precipitation": "precipitation"}
@@ -50,7 +50,7 @@ def first_readings(readings: DataFrame, keys: Sequence[str] = CITY_DAY) -> DataF
 def with_weather(days: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY_DAY) -> DataFrame:
     """Add each day's first reading, or nulls. A column that both sides have gets ``_weather`` on the right."""
     first = suffix_clashes(first_readings(readings, keys).drop("readings"), days, keys, "_weather")
-    return join_lookup(days, first, keys).select(*days.columns, *first.columns[len(keys) :])
+    return days.join(first, list(keys), "left").select(*days.columns, *first.columns[len(keys) :])
 
 
 def with_every_reading(days: DataFrame, readings: DataFrame) -> DataFrame:

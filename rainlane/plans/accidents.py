@@ -1,5 +1,7 @@
 """Jobs on the raw accident export."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +14,13 @@ from rainlane.plans.inputs import Inputs
 from rainlane.sources.cache import cached_table
 from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_by_verdict
-from rainlane.sources.raw_files import RawFolder
-from rainlane.workspace import application_folder, new_folder
-
-NO_ACCIDENTS = "No accident matches the station cities and the listed years"
+from rainlane.workspace import cache_folder, new_folder
 
 
 def clean_accidents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the usable accidents of the station cities for the analysis years, cached as Parquet."""
     inputs = Inputs(spark, tables_dir)
-    cache = child(output_dir or application_folder(spark), f"clean_accidents-{inputs.version('accidents', 'stations')}")
+    cache = child(output_dir or cache_folder(spark), f"clean_accidents-{inputs.version('accidents', 'stations')}")
 
     def build() -> DataFrame:
         return accidents.clean_accidents(inputs.table("accidents"), inputs.table("stations"))
@@ -32,14 +31,23 @@ def clean_accidents(spark: SparkSession, tables_dir: str, output_dir: str | None
 def accident_subset(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the wide accident CSV down to the station cities and the first and last year, cached as CSV."""
     inputs = Inputs(spark, tables_dir)
-    cache = child(output_dir or application_folder(spark), f"accident_subset-{inputs.version('accidents', 'stations')}")
+    return cached_subset(
+        lambda: inputs.as_raw_files("accidents").accidents(),
+        inputs.table("stations"),
+        output_dir or cache_folder(spark),
+        inputs.version("accidents", "stations"),
+    )
+
+
+def cached_subset(read_export: Callable[[], DataFrame], stations: DataFrame, cache_dir: str, version: str) -> DataFrame:
+    """The stored subset of this version of the export. It is built first if need be, and must not be empty."""
 
     def build() -> DataFrame:
-        raw = RawFolder(spark, new_folder(spark, "raw"))
-        raw.write("accidents", inputs.table("accidents"))
-        return require_rows(accidents.accidents_of_years(raw.accidents(), inputs.table("stations")), NO_ACCIDENTS)
+        subset = accidents.accidents_of_years(read_export(), stations)
+        return require_rows(subset, "No accident matches the station cities and the listed years")
 
-    return cached_table(spark, cache, accidents.CLEAN_SCHEMA, build, "csv")
+    path = child(cache_dir, f"accident_subset-{version}")
+    return cached_table(stations.sparkSession, path, accidents.CLEAN_SCHEMA, build, "csv")
 
 
 def city_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

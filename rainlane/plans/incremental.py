@@ -25,7 +25,7 @@ from rainlane.streaming.panel_refresh import StoredPanel, panel_table
 from rainlane.streaming.replay import divide, replay
 from rainlane.streaming.runner import start_appends
 from rainlane.streaming.scoring import SCORE_SCHEMA, RiskScorer
-from rainlane.workspace import materialize, new_folder
+from rainlane.workspace import new_folder, with_known_size
 
 
 def stream_city_day_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +70,8 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, output_dir: str |
     if model is None:
         return small_table(spark, [], SCORE_SCHEMA)
     trained_until = experiment.rows.where("split = 'train'").agg(F.max("date")).first()[0]
-    scorer = RiskScorer.of(model, experiment.rows, inputs.table("stations"), materialize(inputs.calendar()), trained_until)
+    calendar = with_known_size(inputs.calendar())
+    scorer = RiskScorer.of(model, experiment.rows, inputs.table("stations"), calendar, trained_until)
     path = child(output_dir, "risk_scores")
     lines = inputs.table("station_weather")
     replay(lines, F.col("line_no"), _replay_folder(path), lambda stream: start_appends(scorer.scores(stream), path))
@@ -100,8 +101,9 @@ def _replay_folder(table_path: str) -> str:
 
 
 def _static(inputs: Inputs) -> dict[str, DataFrame]:
-    """The tables that stay the same from batch to batch, parsed once."""
-    readings, calendar = map_concurrently(inputs.spark, materialize, (inputs.readings(), inputs.calendar()))
+    """The tables that stay the same from batch to batch, parsed once and stored by date."""
+    parsed = inputs.readings().sortWithinPartitions("date"), inputs.calendar()
+    readings, calendar = map_concurrently(inputs.spark, with_known_size, parsed)
     return {"stations": inputs.table("stations"), "readings": readings, "calendar": calendar}
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainlane.concurrency import map_concurrently
 from rainlane.operators.accidents import located_accidents
 from rainlane.operators.calendar import holiday_calendar
 from rainlane.operators.city_days import city_day_counts, station_city_days
@@ -11,8 +12,10 @@ from rainlane.operators.panel import build_panel
 from rainlane.operators.weather import OPTIONAL_READINGS, city_readings
 from rainlane.sources.cache import fingerprint
 from rainlane.sources.csv_files import store_csv
-from rainlane.sources.folders import child
+from rainlane.sources.folders import Folder, child
+from rainlane.sources.raw_files import RawFolder
 from rainlane.sources.tables import read_table, table_path
+from rainlane.workspace import new_folder
 
 PANEL_FILE = "city_day_panel.csv"
 
@@ -32,6 +35,13 @@ class Inputs:
         """A text that changes whenever one of these tables does."""
         return fingerprint(self.spark, *[table_path(self.tables_dir, name) for name in names])
 
+    def as_raw_files(self, *names: str, raw_dir: str | None = None) -> RawFolder:
+        """Hand tables over to the file-based jobs. One that is already finished in ``raw_dir`` is left as it is."""
+        raw = RawFolder(self.spark, raw_dir or new_folder(self.spark, "raw"))
+        missing = [name for name in names if not Folder(self.spark, raw.path_of(name)).is_finished()]
+        map_concurrently(self.spark, lambda name: raw.write(name, self.table(name)), missing)
+        return raw
+
     def calendar(self) -> DataFrame:
         """One row per holiday date."""
         return holiday_calendar(self.table("holidays"))

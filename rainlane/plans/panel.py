@@ -2,21 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainlane.concurrency import map_concurrently
 from rainlane.operators import history, weather
-from rainlane.operators.accidents import CLEAN_SCHEMA, accidents_of_years
 from rainlane.operators.calendar import holiday_calendar, with_holiday_adjacency
 from rainlane.operators.city_days import CITY, CITY_DAY, city_day_counts, station_city_days
-from rainlane.operators.frames import require_rows
 from rainlane.operators.nearest_station import with_nearest_weather
 from rainlane.operators.panel import PANEL_SCHEMA, build_panel
-from rainlane.plans.accidents import NO_ACCIDENTS
+from rainlane.plans.accidents import cached_subset
 from rainlane.plans.inputs import PANEL_FILE, Inputs
-from rainlane.sources.cache import cached_table, fingerprint
+from rainlane.sources.cache import fingerprint
 from rainlane.sources.csv_files import read_csv, store_csv
-from rainlane.sources.folders import Folder, child
+from rainlane.sources.folders import child
 from rainlane.sources.raw_files import RawFolder
-from rainlane.workspace import application_folder, new_folder
+from rainlane.workspace import cache_folder, new_folder
 
 EXPORT_TABLES = ("accidents", "stations", "station_weather", "holidays")
 
@@ -36,37 +33,30 @@ def station_city_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_day_panel_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the panel with the figures of the census file and accidents per 100,000 residents."""
     inputs = Inputs(spark, tables_dir)
-    raw = RawFolder(spark, new_folder(spark, "raw"))
-    raw.write("demographics", inputs.table("demographics"))
-    census = raw.demographics().drop("state", "lat", "lng")
+    census = inputs.as_raw_files("demographics").demographics().drop("state", "lat", "lng")
     return build_panel(inputs.city_days(), inputs.readings(), inputs.calendar(), census)
 
 
 def city_day_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the tables out as raw files and run :func:`export_panel` on them. A second run resumes the first."""
-    inputs = Inputs(spark, tables_dir)
-    version = inputs.version(*EXPORT_TABLES)
-    output_dir = output_dir or child(application_folder(spark), f"export-{version}")
-    raw = RawFolder(spark, child(output_dir, f"raw-{version}"))
-    missing = [name for name in EXPORT_TABLES if not Folder(spark, raw.path_of(name)).is_finished()]
-    map_concurrently(spark, lambda name: raw.write(name, inputs.table(name)), missing)
-    return export_panel(spark, raw.path, output_dir)
+    """Lay the tables out as raw files and export the panel from those. A second run resumes the first."""
+    inputs, cache_dir = Inputs(spark, tables_dir), output_dir or cache_folder(spark)
+    raw = inputs.as_raw_files(*EXPORT_TABLES, raw_dir=child(cache_dir, f"raw-{inputs.version(*EXPORT_TABLES)}"))
+    return export_panel(spark, raw.path, output_dir or new_folder(spark, "export"), cache_dir)
 
 
-def export_panel(spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = True) -> DataFrame:
+def export_panel(
+    spark: SparkSession, input_dir: str, output_dir: str, cache_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Turn a folder of raw files into ``city_day_panel.csv``, sorted by city and date, and return its rows.
 
     The accidents are those of the first and the last analysis year. That subset is the costly step, so
-    it is stored and reused until the files change. Every weather reading of a city-day gives a row.
+    it is stored, in ``cache_dir`` or beside the panel, and reused until the files change. Every weather
+    reading of a city-day gives a row.
     """
     raw = RawFolder(spark, input_dir)
     stations = raw.stations()
     version = fingerprint(spark, *[raw.path_of(name) for name in ("accidents", "stations") if raw.has(name)])
-
-    def build_subset() -> DataFrame:
-        return require_rows(accidents_of_years(raw.accidents(multiline), stations), NO_ACCIDENTS)
-
-    subset = cached_table(spark, child(output_dir, f"accident_subset-{version}"), CLEAN_SCHEMA, build_subset, "csv")
+    subset = cached_subset(lambda: raw.accidents(multiline), stations, cache_dir or output_dir, version)
     readings = weather.city_readings(raw.station_weather(), stations)
     panel = build_panel(city_day_counts(subset), readings, holiday_calendar(raw.holidays()), every_reading=True)
     return store_csv(panel.orderBy("city", "date", "state"), child(output_dir, PANEL_FILE))
@@ -88,8 +78,7 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 def load_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the holiday file into a calendar with one row per date."""
-    raw = RawFolder(spark, new_folder(spark, "raw"))
-    raw.write("holidays", Inputs(spark, tables_dir).table("holidays"))
+    raw = Inputs(spark, tables_dir).as_raw_files("holidays")
     return holiday_calendar(raw.holidays(date_column="holiday_date"))
 
 

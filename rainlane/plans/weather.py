@@ -11,7 +11,6 @@ from rainlane.sources.csv_files import write_csv
 from rainlane.sources.folders import child
 from rainlane.sources.page_files import read_page_files
 from rainlane.sources.parquet_files import store_by_verdict
-from rainlane.sources.raw_files import RawFolder
 from rainlane.sources.station_files import write_station_files
 from rainlane.streaming.weather import backfill, station_day_table
 from rainlane.workspace import materialize, new_folder
@@ -22,9 +21,7 @@ HISTOGRAM_BINS = 10
 def load_station_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read station files with differing headers into one table of city, date, temperature and precipitation."""
     inputs = Inputs(spark, tables_dir)
-    raw = RawFolder(spark, new_folder(spark, "raw"))
-    raw.write("station_weather", inputs.table("station_weather"))
-    return city_readings(raw.station_weather(), inputs.table("stations"))
+    return city_readings(inputs.as_raw_files("station_weather").station_weather(), inputs.table("stations"))
 
 
 def parse_weather_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +38,8 @@ def publish_pages(pages: DataFrame, output_dir: str) -> DataFrame:
     """Write ``weather/<station>.csv`` and ``rejected_pages.csv``, and return the accepted station-days."""
     latest = materialize(weather_pages.latest_pages(pages))
     accepted = weather_pages.accepted_days(latest)
-    write_station_files(weather_pages.as_file_lines(accepted), child(output_dir, "weather"), F.to_date("date"))
+    lines, stations = weather_pages.as_file_lines(accepted), latest.where("date IS NOT NULL")
+    write_station_files(lines, child(output_dir, "weather"), F.to_date("date"), also_for=stations)
     write_csv(latest.where("reasons != ''").select("file_path", "reasons"), child(output_dir, "rejected_pages.csv"))
     return accepted
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
+from rainlane.sources.folders import Folder
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads whatever equals its null text as null. Unicode non-characters keep "" from doing so.
@@ -18,6 +20,7 @@ _NULL_TEXT = "\ufdd0\ufdd1"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV files, replacing an earlier version of the table."""
+    Folder(rows.sparkSession, path).require_table_or_nothing()
     # Spark's own time format stops at milliseconds.
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
     exact = rows.withColumns({name: F.col(name).cast("string") for name in times})

@@ -12,6 +12,9 @@ from rainlane.functions.values import percent_decode
 
 FINISHED_MARKER = "_SUCCESS"
 
+# What Spark leaves in a table's folder: part files, partition folders and hidden bookkeeping.
+_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``."""
@@ -22,7 +25,9 @@ class Folder:
     """A folder, handled through Hadoop's file system API. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._to_path = self._hadoop.Path
         self._files = self._to_path(str(path)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(self._to_path(str(path))).toString()
 
@@ -38,29 +43,39 @@ class Folder:
         """Record that a write to this folder ran to its end."""
         self._files.create(self._path(FINISHED_MARKER)).close()
 
-    def matching(self, pattern: str) -> Iterator[str]:
+    def require_table_or_nothing(self) -> None:
+        """Fail if writing a table here would replace anything but an earlier table."""
+        for name in () if self.is_finished() else self.matching("*"):
+            if not _TABLE_ENTRY.match(name):
+                raise FileExistsError(f"{self._root} is not a table that Spark wrote: it holds {name}")
+
+    def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._root)
-        for status in self._files.globStatus(self._to_path(child(literal_root, pattern))) or ():
-            yield "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
+        found = self._files.globStatus(self._to_path(child(literal_root, pattern))) or ()
+        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
 
     def make(self, name: str) -> None:
         """Create a folder, unless it exists."""
         self._files.mkdirs(self._path(name))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder."""
+        """Rename a file or folder. A file takes the place of an earlier one of the same name."""
         if not self._files.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {source} to {target} in {self._root}")
+            options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(self._path(source), self._path(target), options)
 
     @contextmanager
-    def temporary(self, prefix: str) -> Iterator[str]:
-        """A fresh token. The folder ``<prefix><token>`` that the caller then makes is removed afterwards."""
-        token = uuid.uuid4().hex
+    def temporary(self) -> Iterator[str]:
+        """Make a hidden subfolder with a new random name, and remove it afterwards."""
+        name = f"_temporary-{uuid.uuid4().hex}"
+        self.make(name)
         try:
-            yield token
+            yield name
         finally:
-            self._files.delete(self._path(prefix + token), True)
+            self._files.delete(self._path(name), True)
 
     def relative_path(self) -> Column:
         """In a scan of this folder, the path of each row's file below it."""

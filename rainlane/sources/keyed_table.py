@@ -64,17 +64,16 @@ class KeyedTable:
             self._write(_SNAPSHOT, change, self.read())
 
     def merge(self, change: str, arrivals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of the arrivals and of the stored rows with the same keys.
+        """Upsert what ``combine`` makes of the arrivals and of the stored rows with the same keys."""
+        if change not in self.applied():
+            arrivals = materialize(arrivals)
+            self.upsert(change, combine(arrivals, self.read(self.same_keys_as(arrivals))))
 
-        Files are sorted by day, so the scan skips stored rows outside the arrivals' range of days.
-        """
-        if change in self.applied():
-            return
-        arrivals = materialize(arrivals)
+    def same_keys_as(self, arrivals: DataFrame) -> Narrowing:
+        """Narrows rows to the arrivals' keys. Files are sorted by day, so a scan skips the days outside their range."""
         first, last = arrivals.agg(F.min(self.day), F.max(self.day)).first()
         in_range = F.col(self.day).between(first, last)
-        stored = self.read(lambda rows: rows.where(in_range).join(arrivals, list(self.keys), "left_semi"))
-        self.upsert(change, combine(arrivals, stored))
+        return lambda rows: rows.where(in_range).join(arrivals, list(self.keys), "left_semi")
 
     def _write(self, kind: str, name: str, rows: DataFrame) -> None:
         version = len(self._folders()) + 1

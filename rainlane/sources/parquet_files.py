@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainlane.sources.folders import Folder
+
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows as Parquet, replacing an earlier version of the table."""
+    Folder(rows.sparkSession, path).require_table_or_nothing()
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 

@@ -6,12 +6,13 @@ Each file has its own header. Characters that a file name cannot hold are percen
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rainlane.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from rainlane.functions.values import percent_decode
-from rainlane.operators.frames import evaluate_once
-from rainlane.operators.joins import join_lookup
+from rainlane.operators.frames import evaluate_once, union_by_name
 from rainlane.sources.csv_files import as_struct, from_text
-from rainlane.sources.folders import Folder
+from rainlane.sources.folders import Folder, child
 from rainlane.sources.tables import SCHEMAS
+from rainlane.workspace import with_known_size
 
 # Other headers under which a column is found.
 HEADER_ALIASES = {"obs_date": "date", "file_index": "index"}
@@ -40,7 +41,8 @@ def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("counter"),
     )
-    located = join_lookup(lines, _block_layouts(lines, [field.name for field in fields]), ["file", "block"])
+    layouts = with_known_size(_block_layouts(lines, [field.name for field in fields]))
+    located = lines.join(layouts, ["file", "block"], "left")
     position = F.col("counter") + F.col("counter_to_position")
     is_record = ~position.eqNullSafe(0) & (F.col("line") != "")
     records = evaluate_once(located.where(is_record), cells=_cells(F.col("line")))
@@ -49,47 +51,50 @@ def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("station", *[value.alias(name) for name, value in values.items()])
 
 
-def write_station_files(rows: DataFrame, folder: str, order: Column, omit_empty_columns: bool = False) -> None:
-    """Write each station's rows, without the ``station`` column, to its file, replacing earlier output.
+def write_station_files(
+    rows: DataFrame, folder: str, order: Column, omit_empty_columns: bool = False, also_for: DataFrame | None = None
+) -> None:
+    """Write each station's rows, without the ``station`` column, to its file. Other stations' files stay.
 
-    With ``omit_empty_columns`` a file leaves out the columns in which its station has no value.
+    With ``omit_empty_columns`` a file leaves out the columns in which its station has no value. The
+    stations in ``also_for`` get a file even if they have no rows.
     """
-    columns = [name for name in rows.columns if name != "station"]
-    kept = [f"count({name}) > 0" if omit_empty_columns else "true" for name in columns]
-    layouts = rows.groupBy("station").agg(F.expr(f"array({', '.join(kept)})").alias("kept"))
-    layouts = layouts.withColumn("stem", _file_stem(F.col("station")))
-
-    def line(cells: list[Column]) -> Column:
-        return F.concat_ws(",", *[F.when(F.expr(f"kept[{i}]"), cell) for i, cell in enumerate(cells)]).alias("line")
-
-    types = dict(rows.dtypes)
-    headers = layouts.select("stem", F.lit(True).alias("is_header"), line([F.lit(name) for name in columns]))
-    records = join_lookup(rows, layouts, ["station"]).select(
-        "stem", F.lit(False).alias("is_header"), order.alias("rank"), line([_cell(n, types[n]) for n in columns])
+    types = dict(rows.drop("station").dtypes)
+    kept = ", ".join(f"count({name}) > 0" if omit_empty_columns else "true" for name in types)
+    listed = rows if also_for is None else union_by_name([rows, also_for.select("station")])
+    layouts = listed.groupBy("station").agg(F.expr(f"array({kept}) AS kept"))
+    layouts = with_known_size(layouts.withColumn("file", F.hex(_file_stem(F.col("station")))))
+
+    def line(cells: list[str]) -> Column:
+        shown = ", ".join(f"if(kept[{index}], {cell}, NULL)" for index, cell in enumerate(cells))
+        return F.expr(f"concat_ws(',', {shown}) AS line")
+
+    headers = layouts.select("file", F.lit(0).alias("part"), line([f"'{name}'" for name in types]))
+    records = rows.join(layouts, "station", "left").select(
+        "file", F.lit(1).alias("part"), order.alias("rank"), line([_cell(*column) for column in types.items()])
     )
-    _write_lines(records.unionByName(headers, allowMissingColumns=True), folder)
+    _write_lines(union_by_name([records, headers]), folder)
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:
-    """Stream each stem's lines, in order, to its file.
+    """Stream each file's lines to it, in order.
 
     Spark picks its own file names, so the write ends as Spark's own commit does, with a rename per file.
     """
-    folder = Folder(lines.sparkSession, path)
-    with folder.temporary("_run=") as run:
-        (
-            lines.withColumns({"_run": F.lit(run), "_file": F.hex("stem")})
-            .repartition(lines.sparkSession.sparkContext.defaultParallelism, "_file")
-            .sortWithinPartitions("_run", "_file", F.desc("is_header"), "rank")
-            .select("_run", "_file", "line")
-            .write.mode("overwrite")
-            .options(maxRecordsPerFile=0, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": False})
-            .partitionBy("_run", "_file")
-            .text(path)
-        )
-        for part in folder.matching(f"_run={run}/*/part-*"):
-            stem = bytes.fromhex(part.split("/")[1].removeprefix("_file=")).decode()
+    spark, folder = lines.sparkSession, Folder(lines.sparkSession, path)
+
+    def rename(parts: list[str]) -> None:
+        for part in parts:
+            stem = bytes.fromhex(part.split("/")[1].removeprefix("file=")).decode()
             folder.move(part, f"{stem}.csv")
+
+    with folder.temporary() as unnamed:
+        # Opening a file costs more than its few bytes, so Spark must not merge these tasks by size.
+        dealt = lines.repartition(spark.sparkContext.defaultParallelism, "file")
+        ordered = dealt.sortWithinPartitions("file", "part", "rank").select("file", "line")
+        ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file").text(child(path, unnamed))
+        written = folder.matching(f"{unnamed}/*/part-*")
+        map_concurrently(spark, rename, [written[start::MAX_CONCURRENT_JOBS] for start in range(MAX_CONCURRENT_JOBS)])
     folder.mark_finished()
 
 
@@ -128,13 +133,11 @@ def _value(cell: str) -> Column:
     return F.expr(f"""if(startswith({cell}, '"'), regexp_replace({cell}, '^"|"$|"(")', '$1'), nullif({cell}, ''))""")
 
 
-def _cell(name: str, data_type: str) -> Column:
-    """A value as a CSV field. A line break, which no reading holds, is spelled ``\\n`` to keep the line whole."""
-    text = F.expr(f"coalesce(string({name}), '')")
-    if data_type != "string":
-        return text
-    escaped = F.regexp_replace(F.replace(text, F.lit('"'), F.lit('""')), r"\r\n?|\n", r"\\n")
-    return F.when(F.col(name).rlike(r'[",\r\n]|\A\z'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(text)
+def _cell(name: str, data_type: str) -> str:
+    """SQL for a value as a CSV field. A line break, which no reading holds, is spelled out to keep the line whole."""
+    text = f"coalesce(string({name}), '')"
+    quoted = rf"""'"' || regexp_replace(replace({name}, '"', '""'), r'[\r\n]', r'\\n') || '"' """
+    return rf"""if({name} RLIKE r'[",\r\n]|^$', {quoted}, {text})""" if data_type == "string" else text
 
 
 def _file_stem(station: Column) -> Column:

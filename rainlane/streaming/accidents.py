@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainlane.functions.values import SEVERE
 from rainlane.operators.accidents import in_station_cities, located_accidents, usable_accidents
-from rainlane.operators.calendar import with_holiday_flag
 from rainlane.operators.city_days import (
     CITY,
     CITY_DAY,
@@ -15,9 +14,11 @@ from rainlane.operators.city_days import (
     city_day_totals,
     with_severity_measures,
 )
-from rainlane.operators.weather import with_weather, with_weather_flags
+from rainlane.operators.panel import with_day_features
+from rainlane.operators.weather import with_weather
 from rainlane.sources.keyed_table import KeyedTable
 from rainlane.streaming.runner import start_updates
+from rainlane.workspace import materialize
 
 WINDOW_DAYS = 7
 
@@ -85,14 +86,12 @@ def start_severe_day_alerts(
 ) -> StreamingQuery:
     """Log a city-day, once, in the batch that brings its first severe accident; the batch's worst is named."""
 
-    def raise_new(arrivals: DataFrame, logged: DataFrame) -> DataFrame:
-        new = arrivals.join(logged, list(CITY_DAY), "left_anti")
-        needed = readings.join(arrivals, list(CITY_DAY), "left_semi")
-        return with_holiday_flag(with_weather_flags(with_weather(new, needed)), calendar)
-
     def apply(change: str, batch: DataFrame) -> None:
         severe = usable_accidents(batch).where(F.col("severity") >= SEVERE)
         worst = severe.groupBy(*CITY_DAY).agg(F.max(F.struct("severity", "accident_id")).alias("worst"))
-        table.merge(change, in_station_cities(worst, stations).select(*CITY_DAY, "worst.*"), raise_new)
+        days = materialize(in_station_cities(worst, stations).select(*CITY_DAY, "worst.*"))
+        of_these_days = table.same_keys_as(days)
+        new = days.join(table.read(of_these_days), list(CITY_DAY), "left_anti")
+        table.upsert(change, with_day_features(with_weather(new, of_these_days(readings)), calendar))
 
     return start_updates(accidents, table, apply, interval)

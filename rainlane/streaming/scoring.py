@@ -12,7 +12,7 @@ from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.history import history_window, with_history
 from rainlane.operators.panel import with_day_features
 from rainlane.operators.weather import city_readings
-from rainlane.workspace import materialize
+from rainlane.workspace import with_known_size
 
 SCORE_SCHEMA = "station string, line_no bigint, city string, state string, date date, probability double"
 
@@ -48,7 +48,7 @@ class RiskScorer:
             F.col("accident_count_7d_ma").alias("prior_count_mean"),
         )
         weeks = F.explode(F.sequence(_week(F.col("known_from")), _week(F.col("known_until"))))
-        filed = materialize(stretches.where("known_from <= known_until").withColumn("known_week", weeks))
+        filed = with_known_size(stretches.where("known_from <= known_until").withColumn("known_week", weeks))
         return cls(model, filed, stations, calendar, after, horizon)
 
     def scores(self, lines: DataFrame) -> DataFrame:

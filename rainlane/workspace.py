@@ -5,7 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainlane import __version__
 from rainlane.sources.folders import child
+from rainlane.sources.parquet_files import store_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,17 +26,28 @@ def shared_folder(spark: SparkSession) -> str:
     return named or context.getCheckpointDir()
 
 
-def application_folder(spark: SparkSession) -> str:
-    """This Spark application's own part of the shared folder."""
-    return child(shared_folder(spark), f"rainlane-{spark.sparkContext.applicationId}")
+def cache_folder(spark: SparkSession) -> str:
+    """Where jobs keep the tables that later runs, also of other applications, may reuse."""
+    return child(shared_folder(spark), f"rainlane-cache-{__version__}")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return child(application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A path, in this application's part of the shared folder, that no other run uses."""
+    application = f"rainlane-{spark.sparkContext.applicationId}"
+    return child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def with_known_size(lookup: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose true size Spark can check.
+
+    Spark takes an aggregate of a large table for large, and learns better only after it has shuffled
+    the other side of a join. Knowing the size, it broadcasts a small lookup from the start and still
+    shuffles a large one.
+    """
+    return store_parquet(lookup, new_folder(lookup.sparkSession, "lookup"))

@@ -5,7 +5,7 @@ from importlib.resources import files
 
 import pytest
 
-from rainlane.catalog import jobs
+from rainlane.catalog import jobs, writes_files
 from rainlane.operators.frames import NoRowsError
 from rainlane.plans import sql
 from tests.support import LARGE_TABLE_SETTINGS, assert_same_table, configured, run_sql
@@ -23,13 +23,19 @@ NEED_ACCIDENTS = ("accident_subset", "city_day_export")
 
 
 @pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
-def runs(request, spark):
+def runs(request, spark, tmp_path_factory):
     """The tables, and the selected jobs running on them side by side. The awkward ones are planned as if large."""
-    tables_dir = request.getfixturevalue(request.param)
+    tables_dir, outputs = request.getfixturevalue(request.param), tmp_path_factory.mktemp("outputs")
+
+    def run(name):
+        options = {"output_dir": str(outputs / name)} if writes_files(JOBS[name]) else {}
+        return JOBS[name](spark, tables_dir, **options).toArrow()
+
     chosen = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     names = [params["name"] for params in chosen if params["runs"] == request.param]
-    with configured(spark, LARGE_TABLE_SETTINGS if request.param == "odd_tables" else {}), ThreadPoolExecutor(4) as pool:
-        yield tables_dir, {name: pool.submit(lambda job: job(spark, tables_dir).toArrow(), JOBS[name]) for name in names}
+    settings = LARGE_TABLE_SETTINGS if request.param == "odd_tables" else {}
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield tables_dir, {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

@@ -79,8 +79,7 @@ def test_least_squares_and_ridge(spark, case):
 
 def test_lasso(spark, case):
     experiment = Experiment.by_time(Inputs(spark, case.tables).panel())
-    fit = moments(experiment.prepared("train"), experiment.features, COUNT).lasso()
-    weights = np.array([fit.intercept, *fit.coefficients.values()])
+    weights = moments(experiment.prepared("train"), experiment.features, COUNT).lasso().weights
     assert direct.lasso_violation(case.x(case.train), case.train[COUNT], weights) < 1e-7
     assert 0 in weights
     result = by_key(count_models.lasso_count_model(spark, case.tables))
@@ -90,10 +89,10 @@ def test_lasso(spark, case):
 def test_logistic_regression(spark, case):
     weights = direct.logistic(case.x(case.train), case.train[RISK])
     result = by_key(risk_models.logistic_risk_model(spark, case.tables))
-    assert result["probability"].to_numpy() == pytest.approx(direct.probability(weights, case.x(case.test)), abs=1e-5)
+    assert result["probability"].to_numpy() == pytest.approx(direct.probability(weights, case.x(case.test)), abs=1e-7)
     terms = risk_models.logistic_risk_coefficients(spark, case.tables).toPandas()
     assert terms["feature"].tolist() == ["intercept", *case.x(case.train)]
-    assert np.log(terms["odds_ratio"].to_numpy()) == pytest.approx(weights, abs=1e-4)
+    assert np.log(terms["odds_ratio"].to_numpy()) == pytest.approx(weights, abs=1e-7)
 
 
 def test_logistic_regression_on_all_features(spark, sample):
@@ -103,7 +102,7 @@ def test_logistic_regression_on_all_features(spark, sample):
     weights = direct.logistic(prepare(full.train, full.train, numbers), full.train[RISK])
     expected = direct.probability(weights, prepare(full.test, full.train, numbers))
     result = by_key(risk_models.full_feature_risk_model(spark, sample.tables))
-    assert result["probability"].to_numpy() == pytest.approx(expected, abs=1e-4)
+    assert result["probability"].to_numpy() == pytest.approx(expected, abs=1e-7)
 
 
 def test_rate_per_resident(spark, case):
@@ -155,7 +154,7 @@ def test_saved_models_score_every_row(spark, case):
     x, everything = case.x(case.train), case.x(case.rows)
     result = by_key(model_suite.saved_model_scoring(spark, case.tables))
     chances = direct.probability(direct.logistic(x, case.train[RISK]), everything)
-    assert result["probability"].to_numpy() == pytest.approx(chances, abs=1e-5)
+    assert result["probability"].to_numpy() == pytest.approx(chances, abs=1e-7)
     assert (result["high_risk"] == (result["probability"] >= 0.5)).all()
     counts = direct.predict(direct.least_squares(x, case.train[COUNT]), everything)
     assert result["predicted_count"].to_numpy() == pytest.approx(counts, abs=1e-7)
@@ -174,7 +173,7 @@ def test_streamed_weather_is_scored_once_with_the_history_before_it(spark, case,
     expected = direct.probability(direct.logistic(case.x(case.train), case.train[RISK]), case.x(lines))
     for _ in range(2):
         result = incremental.stream_risk_scoring(spark, case.tables, str(tmp_path)).toPandas()
-        assert result.sort_values(["station", "line_no"])["probability"].to_numpy() == pytest.approx(expected, abs=1e-5)
+        assert result.sort_values(["station", "line_no"])["probability"].to_numpy() == pytest.approx(expected, abs=1e-7)
 
 
 def test_forests_hold_up_on_later_days(spark, sample):

@@ -69,20 +69,16 @@ def test_linear_fits_reach_the_exact_minimum_on_collinear_unscaled_features(spar
     y = x @ [2, 0.01, 0, 1, -1, 0, 0, 1e-6] + random.normal(size=size)
     table, names = matrix_table(spark, x, y)
     summary = moments(table, names, "y")
-
-    def weights(fit):
-        return np.array([fit.intercept, *fit.coefficients.values()])
-
-    assert weights(summary.least_squares()) == pytest.approx(direct.least_squares(x, y), abs=1e-6)
-    assert weights(summary.ridge()) == pytest.approx(direct.ridge(x, y), abs=1e-6)
-    assert direct.lasso_violation(x, y, weights(summary.lasso())) < 1e-7
+    assert summary.least_squares().weights == pytest.approx(direct.least_squares(x, y), abs=1e-6)
+    assert summary.ridge().weights == pytest.approx(direct.ridge(x, y), abs=1e-6)
+    assert direct.lasso_violation(x, y, summary.lasso().weights) < 1e-7
 
 
 def test_logistic_regression_converges_on_separable_rows(spark):
     x, y = np.array([[0.0, 100], [1, 100], [2, 100], [50, 100], [60, 100]]), np.array([0, 0, 0, 1, 1])
     table, names = matrix_table(spark, x, y)
     fit = fit_logistic(table, names, "y")
-    assert [fit.intercept, *fit.coefficients.values()] == pytest.approx(direct.logistic(x, y), abs=1e-3)
+    assert fit.weights == pytest.approx(direct.logistic(x, y), abs=1e-6)
     assert fit_logistic(table.where("y = 1"), names, "y") is None
 
 

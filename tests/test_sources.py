@@ -11,8 +11,9 @@ from rainlane.operators.calendar import holiday_calendar
 from rainlane.operators.frames import NoRowsError, small_table
 from rainlane.plans.accidents import accident_subset, clean_accidents
 from rainlane.sources.cache import cached_table
-from rainlane.sources.csv_files import read_csv, store_csv
+from rainlane.sources.csv_files import read_csv, store_csv, write_csv
 from rainlane.sources.keyed_table import KeyedTable
+from rainlane.sources.parquet_files import write_parquet
 from rainlane.sources.raw_files import RawFolder, read_demographics_file, read_holiday_file
 from rainlane.sources.station_files import read_station_files, write_station_files
 from rainlane.sources.tables import read_table
@@ -69,13 +70,25 @@ def test_station_files_are_read_by_header_and_numbered_across_splits(spark, tmp_
         assert_same_rows(lines.select("station", "line_no", "file_index", "obs_date", "actual_mean_temp"), expected)
 
 
-def test_station_files_are_ordered_and_replace_earlier_output(spark, tmp_path):
-    folder = tmp_path / "weather"
-    for station in ("OLD", "NEW"):
-        rows = spark.range(300).repartition(5).withColumn("station", F.lit(station))
-        write_station_files(rows, str(folder), F.col("id"))
-    assert [file.name for file in folder.iterdir() if file.name[0] != "." and file.name != "_SUCCESS"] == ["NEW.csv"]
-    assert (folder / "NEW.csv").read_text().split() == ["id", *map(str, range(300))]
+def test_station_files_are_ordered_and_replace_only_their_own_predecessors(spark, tmp_path):
+    for name in ("REWRITTEN", "EMPTIED", "OTHER"):
+        (tmp_path / f"{name}.csv").write_text("earlier\n")
+    rows = spark.range(300).repartition(5).withColumn("station", F.lit("REWRITTEN"))
+    write_station_files(rows, str(tmp_path), F.col("id"), also_for=spark.sql("SELECT 'EMPTIED' AS station"))
+    assert {file.name: file.read_text().split() for file in tmp_path.glob("[!.]*")} == {
+        "REWRITTEN.csv": ["id", *map(str, range(300))],
+        "EMPTIED.csv": ["id"],
+        "OTHER.csv": ["earlier"],
+        "_SUCCESS": [],
+    }
+
+
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_a_table_never_replaces_a_folder_of_other_files(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_holiday_file_keeps_its_own_flags_and_first_lines(spark, tmp_path):
