@@ -13,7 +13,7 @@ from rainlane.models.linear import LinearFit, Moments, moments
 from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.frames import available
 from rainlane.operators.history import with_prior_mean
-from rainlane.operators.splitting import chronological_split
+from rainlane.operators.splitting import chronological_split, stratified_split
 
 RISK = "high_severity_flag"
 COUNT = "accident_count"
@@ -48,6 +48,11 @@ class Experiment:
         """Train on a panel's earliest four fifths and test on the rest."""
         return cls.of(chronological_split(labelled_rows(panel, candidates)), candidates)
 
+    @classmethod
+    def at_random(cls, panel: DataFrame, candidates: Sequence[str] = CANDIDATE_FEATURES) -> "Experiment":
+        """Train on a random four fifths of each risk class and test on the rest."""
+        return cls.of(stratified_split(labelled_rows(panel, candidates), RISK), candidates)
+
     @property
     def features(self) -> list[str]:
         """The columns that models take from prepared rows."""

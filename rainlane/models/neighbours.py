@@ -47,8 +47,9 @@ def _file_in_cells(sites: DataFrame, per_cell: int) -> tuple[DataFrame, list[Dat
     """
     sites = materialize(sites.withColumns({"cell": F.lit(""), "reach": F.lit(float("inf"))}))
     to_centre = "aggregate(zip_with(vector, centre, (a, b) -> pow(a - b, 2)), 0D, (total, part) -> total + part)"
+    part = " + ".join(f"int(edges[{index}] <= vector[axis])" for index in (1, 2, 3))
     descent = {
-        "cell": F.expr("if(axis IS NULL, cell, cell || size(filter(slice(edges, 2, 3), edge -> edge <= vector[axis])))"),
+        "cell": F.expr(f"concat_ws('', cell, {part})"),
         "reach": F.expr(f"least(reach, 2 * ({to_centre} + spread))"),
     }
     levels = []

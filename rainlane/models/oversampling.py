@@ -9,6 +9,7 @@ from rainlane.functions.values import seeded_fraction, seeded_hash
 from rainlane.models.estimators import class_sizes
 from rainlane.models.neighbours import with_nearest_neighbours
 from rainlane.operators.city_days import CITY_DAY
+from rainlane.operators.frames import union_by_name
 from rainlane.operators.ranking import with_row_number
 from rainlane.operators.splitting import SEED
 
@@ -34,18 +35,17 @@ def synthetic_rows(
     vector = F.array(*features).cast("array<double>").alias("vector")
     rare = with_row_number(train.where(F.col(label) == minority).select(*keys, vector), "id", keys)
 
-    def in_role(role: str, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(name).alias(f"{role}_{name}") for name in rows.columns])
-
-    choice = F.pmod(seeded_hash(seed, "neighbour", "sample_no"), F.size("base_neighbours")).cast("int")
+    draws = train.sparkSession.range(1, lacking + 1).select(
+        F.col("id").alias("sample_no"),
+        (F.pmod(seeded_hash(seed, "base", "id"), F.lit(max(size, 1))) + 1).alias("base_id"),
+        seeded_hash(seed, "neighbour", "id").alias("choice"),
+        seeded_fraction(seed, "gap", "id").alias("gap"),
+    )
     between = F.zip_with("base_vector", "neighbour_vector", lambda start, end: start + F.col("gap") * (end - start))
     return (
-        train.sparkSession.range(1, lacking + 1)
-        .toDF("sample_no")
-        .withColumn("base_id", F.pmod(seeded_hash(seed, "base", "sample_no"), F.lit(max(size, 1))) + 1)
-        .join(in_role("base", with_nearest_neighbours(rare, neighbours)), "base_id")
-        .withColumns({"neighbour_id": F.get("base_neighbours", choice), "gap": seeded_fraction(seed, "gap", "sample_no")})
-        .join(in_role("neighbour", rare), "neighbour_id")
+        draws.join(_in_role("base", with_nearest_neighbours(rare, neighbours)), "base_id")
+        .withColumn("neighbour_id", F.expr("base_neighbours[int(pmod(choice, size(base_neighbours)))]"))
+        .join(_in_role("neighbour", rare), "neighbour_id")
         .select(
             "sample_no",
             F.lit(minority).alias("label"),
@@ -59,4 +59,8 @@ def synthetic_rows(
 def with_synthetic_rows(train: DataFrame, synthetic: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The train rows and their :func:`synthetic_rows` as one table; only the latter have a ``sample_no``."""
     columns = [F.col("features")[index].alias(name) for index, name in enumerate(features)]
-    return train.unionByName(synthetic.select("sample_no", F.col("label").alias(label), *columns), allowMissingColumns=True)
+    return union_by_name([train, synthetic.select("sample_no", F.col("label").alias(label), *columns)])
+
+
+def _in_role(role: str, rows: DataFrame) -> DataFrame:
+    return rows.select([F.col(name).alias(f"{role}_{name}") for name in rows.columns])

@@ -6,17 +6,21 @@ are left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainlane.functions.values import finite
 from rainlane.operators.city_days import CITY_DAY
+from rainlane.operators.frames import stack
 from rainlane.operators.joins import join_lookup
 from rainlane.operators.ranking import with_running_totals
+from rainlane.workspace import materialize
 
 # The decision thresholds that a sweep tries: 0.05, 0.10, ... 0.95.
 THRESHOLDS = tuple(step / 20 for step in range(1, 20))
 
+CLASS_MEASURES = ("precision", "recall", "f1")
+
 # An estimated ROC area stands on this many quantiles per class, each within a rank error of
 # 1 / SKETCH_ACCURACY. It is then off by at most 1 / SKETCH_POINTS + 2 / SKETCH_ACCURACY.
 SKETCH_POINTS = 250
@@ -52,22 +56,18 @@ def ranking_metrics(scored: DataFrame, label: str, score: str, by: Sequence[str]
 
     Rows with equal scores enter the curves together. The area is null when a class is absent.
     """
-    counts = (
-        scored.dropna(subset=[score])
-        .groupBy(*by, score)
-        .agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros"))
+    counts = scored.dropna(subset=[score]).groupBy(*by, score).agg(*_class_sizes(label))
+    curve = with_running_totals(counts, [F.desc(score)], ["positives", "negatives"], by).selectExpr(
+        "*",
+        "negatives * (positives_before + positives / 2) AS wins",
+        "positives_before + positives AS tp",
+        "negatives_before + negatives AS fp",
     )
-    wins = "sum(zeros * (ones_before + ones / 2))"
-    precision = "try_divide(ones_before + ones, ones_before + ones + zeros_before + zeros)"
-    return (
-        with_running_totals(counts, [F.desc(score)], ["ones", "zeros"], by)
-        .groupBy(*by)
-        .agg(
-            F.sum("ones").alias("positives"),
-            F.sum("zeros").alias("negatives"),
-            F.expr(f"try_divide({wins}, double(sum(ones)) * sum(zeros)) AS roc_auc"),
-            F.expr(f"coalesce(try_divide(sum(ones * {precision}), sum(ones)), 0) AS average_precision"),
-        )
+    return curve.groupBy(*by).agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.expr("try_divide(sum(wins), double(sum(positives)) * sum(negatives)) AS roc_auc"),
+        _share("sum(positives * try_divide(tp, tp + fp))", "sum(positives)").alias("average_precision"),
     )
 
 
@@ -77,17 +77,13 @@ def estimated_roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[st
     Evenly spaced quantiles stand in for each class's scores, wherever and however narrowly those lie.
     """
     fractions = ", ".join(f"{(index + 0.5) / SKETCH_POINTS}D" for index in range(SKETCH_POINTS))
-    points = f"percentile_approx({score}, array({fractions}), {SKETCH_ACCURACY}) FILTER (WHERE {label} = {{0}})"
-    tagged = f"transform(coalesce({points}, array()), point -> struct(point, {{0}} AS class))"
-    sketches = (
-        scored.dropna(subset=[score])
-        .groupBy(*by)
-        .agg(
-            F.count_if(F.col(label) == 1).alias("positives"),
-            F.count_if(F.col(label) == 0).alias("negatives"),
-            F.expr(f"concat({tagged.format(1)}, {tagged.format(0)}) AS points"),
-        )
-    )
+
+    def points(of_class: int) -> str:
+        sketch = f"percentile_approx(if({label} = {of_class}, {score}, NULL), array({fractions}), {SKETCH_ACCURACY})"
+        return f"transform(coalesce({sketch}, array()), point -> struct(point, {of_class} AS class))"
+
+    both_classes = F.expr(f"concat({points(1)}, {points(0)}) AS points")
+    sketches = scored.dropna(subset=[score]).groupBy(*by).agg(*_class_sizes(label), both_classes)
     by_score = Window.partitionBy(*by).orderBy("point")
     average_rank = (F.rank().over(by_score) + F.count("*").over(by_score)) / 2
     area = (F.sum(F.col("rank") * F.col("class")) / SKETCH_POINTS - (SKETCH_POINTS + 1) / 2) / SKETCH_POINTS
@@ -106,32 +102,27 @@ def threshold_sweep(
 
     ``is_best`` marks the highest macro F1, and the lowest threshold on a tie.
     """
-    hits = "count_if({label} = {actual} AND {score} >= {threshold!r}D)"
     steps = ", ".join(
-        f"struct({step} AS step, {threshold!r}D AS threshold, "
-        f"{hits.format(label=label, actual=1, score=score, threshold=threshold)} AS tp, "
-        f"{hits.format(label=label, actual=0, score=score, threshold=threshold)} AS fp)"
+        f"""struct({step} AS step, {threshold!r}D AS threshold,
+                   count_if({label} = 1 AND {score} >= {threshold!r}D) AS tp,
+                   count_if({label} = 0 AND {score} >= {threshold!r}D) AS fp)"""
         for step, threshold in enumerate(sorted(map(float, thresholds)), start=1)
     )
-    counted = (
+    outcomes = (
         scored.dropna(subset=[score])
         .groupBy(*by)
-        .agg(
-            F.count_if(F.col(label) == 1).alias("ones"),
-            F.count_if(F.col(label) == 0).alias("zeros"),
-            F.expr(f"array({steps}) AS steps"),
-        )
+        .agg(*_class_sizes(label), F.expr(f"array({steps}) AS steps"))
+        .selectExpr("*", "inline(steps)")
+        .selectExpr("* EXCEPT (steps)", "positives - tp AS fn", "negatives - fp AS tn")
     )
     # A class's F1 is null when the class is neither true nor predicted; the mean then covers the other.
-    f1 = {hit: f"try_divide(2 * s.{hit}, 2 * s.{hit} + s.fp + s.fn)" for hit in ("tp", "tn")}
-    macro_f1 = f"coalesce(({f1['tp']} + {f1['tn']}) / 2, {f1['tp']}, {f1['tn']})"
-    cells = "transform(steps, s -> struct(s.step, s.threshold, s.tp, s.fp, ones - s.tp AS fn, zeros - s.fp AS tn))"
+    one, zero = (F.expr(f"try_divide(2 * {hits}, 2 * {hits} + fp + fn)") for hits in ("tp", "tn"))
+    sweep = Window.partitionBy(*by, "positives", "negatives")
     return (
-        counted.selectExpr(*by, f"{cells} AS steps")
-        .selectExpr("*", f"transform(steps, s -> {macro_f1}) AS scores")
-        .selectExpr("*", f"array_position(transform(scores, f -> f >= array_max(scores) - {_ROUNDING}), true) AS best")
-        .selectExpr("*", "inline(steps)")
-        .selectExpr(*by, "step", "threshold", "tp", "fp", "fn", "tn", "scores[step - 1] AS macro_f1", "step = best AS is_best")
+        outcomes.withColumn("macro_f1", F.coalesce((one + zero) / 2, one, zero))
+        .withColumn("is_top", F.col("macro_f1") >= F.max("macro_f1").over(sweep) - _ROUNDING)
+        .withColumn("is_best", F.col("step") == F.min(F.when(F.col("is_top"), F.col("step"))).over(sweep))
+        .select(*by, "step", "threshold", "tp", "fp", "fn", "tn", "macro_f1", "is_best")
     )
 
 
@@ -151,42 +142,48 @@ def threshold_holdout(scored: DataFrame, label: str, score: str, by: Sequence[st
             "best_macro_f1": F.max("macro_f1").over(Window.partitionBy(*by, period)),
         }
     )
-    return compared.where("tuned_on IS NOT NULL").select(*by, period, "tuned_on", "threshold", "macro_f1", "best_macro_f1")
+    carried_over = compared.where("tuned_on IS NOT NULL")
+    return carried_over.select(*by, period, "tuned_on", "threshold", "macro_f1", "best_macro_f1")
 
 
 def confusion_matrix(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four cells, empty ones included, of each row of :func:`best_threshold`."""
-    cells = outcomes.selectExpr("*", "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (actual, predicted, row_count)")
-    return cells.select(*by, "actual", "predicted", "threshold", "row_count")
+    cells = [
+        {"actual": F.lit(actual), "predicted": F.lit(predicted), "row_count": F.col(count)}
+        for actual, predicted, count in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))
+    ]
+    return stack(outcomes, cells, keep=[*by, "threshold"]).select(*by, "actual", "predicted", "threshold", "row_count")
 
 
 def classification_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support per class and on average, for each row of :func:`best_threshold`."""
-    measures = ("precision", "recall", "f1")
-    classes = outcomes.selectExpr(
-        *by,
-        "tp + fp + fn + tn AS size",
-        "tp + tn AS correct",
-        f"{_class_entry('0', hits='tn', false_alarms='fn', misses='fp')} AS zero",
-        f"{_class_entry('1', hits='tp', false_alarms='fp', misses='fn')} AS one",
-    )
-    macro = [f"coalesce((zero.{m} + one.{m}) / 2, zero.{m}, one.{m})" for m in measures]
-    weighted = [f"coalesce((zero.{m} * zero.support + one.{m} * one.support) / size, zero.{m}, one.{m})" for m in measures]
+    """Precision, recall, F1 and support per class and on average, for each row of :func:`best_threshold`.
+
+    A class that is neither true nor predicted has no line and no part in the averages.
+    """
     entries = [
-        "zero",
-        "one",
-        _entry("accuracy", "NULL", "NULL", "try_divide(correct, size)", "size"),
-        _entry("macro avg", *macro, "size"),
-        _entry("weighted avg", *weighted, "size"),
+        {"entry": F.lit("0"), **_class_figures(hits="tn", false_alarms="fn", misses="fp")},
+        {"entry": F.lit("1"), **_class_figures(hits="tp", false_alarms="fp", misses="fn")},
+    ]
+    classes = materialize(stack(outcomes, entries, keep=by).where("occurs"))
+    averages = {
+        "accuracy": {"precision": "NULL", "recall": "NULL", "f1": "sum(hits) / sum(support)"},
+        "macro avg": {name: f"avg({name})" for name in CLASS_MEASURES},
+        "weighted avg": {name: f"sum({name} * support) / sum(support)" for name in CLASS_MEASURES},
+    }
+    lines = [
+        F.struct(F.lit(entry).alias("entry"), *[F.expr(formula).alias(name) for name, formula in formulas.items()])
+        for entry, formulas in averages.items()
     ]
-    return classes.selectExpr(*by, f"inline(array_compact(array({', '.join(entries)})))")
+    overall = classes.groupBy(*by).agg(F.array(*lines).alias("lines"), F.sum("support").alias("support"))
+    per_class = classes.select(*by, "entry", *CLASS_MEASURES, "support")
+    return per_class.unionByName(overall.select(*by, F.inline("lines"), "support"))
 
 
 def with_positive_class_measures(outcomes: DataFrame) -> DataFrame:
     """Add ``accuracy`` and class 1's ``precision``, ``recall`` and ``f1`` to rows of outcome counts."""
-    precision, recall, f1 = _class_measures(hits="tp", false_alarms="fp", misses="fn")
+    figures = _class_figures(hits="tp", false_alarms="fp", misses="fn")
     accuracy = _share("tp + tn", "tp + fp + fn + tn")
-    return outcomes.selectExpr("*", f"{accuracy} AS accuracy", f"{precision} AS precision", f"{recall} AS recall", f"{f1} AS f1")
+    return outcomes.withColumns({"accuracy": accuracy, **{name: figures[name] for name in CLASS_MEASURES}})
 
 
 def regression_metrics(scored: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
@@ -209,24 +206,21 @@ def regression_metrics(scored: DataFrame, actual: str, predicted: str, by: Seque
     return errors.selectExpr("* EXCEPT (variance)", "sqrt(mse) AS rmse", r2)
 
 
-def _share(part: str, whole: str) -> str:
-    return f"coalesce(try_divide({part}, {whole}), 0)"
-
-
-def _class_measures(hits: str, false_alarms: str, misses: str) -> list[str]:
-    """A class's precision, recall and F1."""
-    return [
-        _share(hits, f"{hits} + {false_alarms}"),
-        _share(hits, f"{hits} + {misses}"),
-        _share(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
-    ]
+def _class_sizes(label: str) -> list[Column]:
+    return [F.expr(f"count_if({label} = 1) AS positives"), F.expr(f"count_if({label} = 0) AS negatives")]
 
 
-def _class_entry(name: str, hits: str, false_alarms: str, misses: str) -> str:
-    """A class's line of the report; null when the class is neither true nor predicted."""
-    entry = _entry(name, *_class_measures(hits, false_alarms, misses), f"{hits} + {misses}")
-    return f"CASE WHEN {hits} + {false_alarms} + {misses} > 0 THEN {entry} END"
+def _class_figures(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:
+    """What a class's three outcome counts say about it."""
+    return {
+        "precision": _share(hits, f"{hits} + {false_alarms}"),
+        "recall": _share(hits, f"{hits} + {misses}"),
+        "f1": _share(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
+        "support": F.expr(f"{hits} + {misses}"),
+        "hits": F.col(hits),
+        "occurs": F.expr(f"{hits} + {false_alarms} + {misses} > 0"),
+    }
 
 
-def _entry(name: str, precision: str, recall: str, f1: str, support: str) -> str:
-    return f"struct('{name}' AS entry, {precision} AS precision, {recall} AS recall, {f1} AS f1, {support} AS support)"
+def _share(part: str, whole: str) -> Column:
+    return F.expr(f"coalesce(try_divide({part}, {whole}), 0)")

@@ -7,7 +7,7 @@ has, so its size is bounded by the calendar.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rainlane.operators.city_days import CITY, CITY_DAY
@@ -73,7 +73,7 @@ def dense_history(days: DataFrame) -> DataFrame:
     )
 
 
-def _history_columns(window: WindowSpec) -> dict:
+def _history_columns(window: WindowSpec) -> dict[str, Column]:
     return {
         "accident_count_lag1": F.lag("accident_count").over(window).cast("double"),
         "accident_count_7d_ma": F.avg("accident_count").over(window.rowsBetween(1 - SPAN, 0)),

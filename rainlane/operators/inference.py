@@ -51,7 +51,8 @@ def spearman_test(rows: DataFrame, x: str, y: str, alpha: float = SIGNIFICANCE)
     """
     complete = rows.selectExpr(f"double({x}) AS x", f"double({y}) AS y").dropna()
     pairs = materialize(complete.groupBy("x", "y").agg(F.count("*").alias("copies")))
-    values = pairs.unpivot("copies", ["x", "y"], "axis", "value").groupBy("axis", "value").agg(F.sum("copies").alias("n"))
+    cells = pairs.unpivot("copies", ["x", "y"], "axis", "value")
+    values = cells.groupBy("axis", "value").agg(F.sum("copies").alias("n"))
     ranks = with_running_totals(values, ["value"], ["n"], by=["axis"])
     for axis in ("x", "y"):
         centred = ranks.where(F.col("axis") == axis).selectExpr(

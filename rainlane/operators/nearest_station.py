@@ -35,13 +35,19 @@ def nearest_stations(cities: DataFrame, stations: DataFrame, per_cell: int = STA
     frontier = _with_axes(cities).withColumn("cell", _cell(0))
     for level in range(1, depth + 1):
         frontier = _descend(frontier, sites, level)
-    filed = sites.select(_cell(depth).alias("cell"), "station", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"))
-    distance = great_circle_km(F.col("lat"), F.col("lng"), F.col("to_lat"), F.col("to_lng"))
-    nearest = F.min(F.struct(distance.alias("distance_km"), "station")).alias("nearest")
-    return frontier.join(filed, "cell").groupBy(*CITY).agg(nearest).select(*CITY, "nearest.station", "nearest.distance_km")
+    filed = sites.withColumn("cell", _cell(depth)).withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
+    distance = great_circle_km(F.col("lat"), F.col("lng"), F.col("site_lat"), F.col("site_lng"))
+    return (
+        frontier.join(filed, "cell")
+        .groupBy(*CITY)
+        .agg(F.min(F.struct(distance.alias("distance_km"), "station")).alias("nearest"))
+        .select(*CITY, "nearest.station", "nearest.distance_km")
+    )
 
 
-def with_nearest_weather(days: DataFrame, demographics: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
+def with_nearest_weather(
+    days: DataFrame, demographics: DataFrame, stations: DataFrame, readings: DataFrame
+) -> DataFrame:
     """Add to city-days their nearest station and its first reading of the day; nulls where one is unknown."""
     assigned = days.join(nearest_stations(city_positions(demographics), stations), list(CITY), "left")
     return with_weather(assigned, readings, keys=("station", "date"))

@@ -1,4 +1,7 @@
-"""Describe the columns of any table. Each operator scans its input once, however many columns it covers."""
+"""Describe the columns of any table. Each operator scans its input once, however many columns it covers.
+
+Null and NaN both count as missing.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -7,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
-from rainlane.functions.values import nan_to_null
-from rainlane.operators.frames import stack, with_blank_row
+from rainlane.operators.frames import with_blank_row
 from rainlane.operators.joins import join_group_figures
 from rainlane.operators.quantiles import QUARTILES, counted_mean, quartiles, ranked_values, value_counts
 from rainlane.operators.ranking import with_running_totals
@@ -24,16 +26,16 @@ def long_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
 
     Without groups, every column has a row even when the table is empty.
     """
-    types = dict(rows.dtypes)
-    cells = [f"unix_date(`{name}`)" if types[name] == "date" else f"`{name}`" for name in columns]
-    wide = rows.selectExpr(*by, *[f"cast({cell} AS {as_type}) AS `{name}`" for name, cell in zip(columns, cells)])
+    cells = [f"cast({cell} AS {as_type}) AS `{name}`" for name, cell in _cells(rows, columns).items()]
+    wide = rows.selectExpr(*by, *cells)
     return (wide if by else with_blank_row(wide)).unpivot(list(by), None, "column_name", "value")
 
 
 def missingness(rows: DataFrame) -> DataFrame:
     """Each column's type, filled count and missing share, ranked from the emptiest."""
+    cells = _cells(rows, rows.columns)
     entries = ", ".join(
-        f"struct(count(`{name}`) AS non_null_count, '{name}' AS column_name, '{data_type}' AS data_type)"
+        f"struct(count({cells[name]}) AS non_null_count, '{name}' AS column_name, '{data_type}' AS data_type)"
         for name, data_type in rows.dtypes
     )
     counted = rows.selectExpr("count(*) AS row_count", f"sort_array(array({entries})) AS entries")
@@ -54,7 +56,10 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str] | None = None, by: S
     counts = value_counts(long_values(rows, columns, by), "value", group).withColumn("mass", F.expr("value * copies"))
     ranked = with_running_totals(counts, ["value"], ["copies", "mass"], group)
     squares = "sum(copies * pow(value - try_divide(mass_total, copies_total), 2))"
-    deviation = F.expr(f"CASE WHEN sum(copies) > 1 THEN if(count(value) = 1, 0, sqrt({squares} / (sum(copies) - 1))) END")
+    deviation = F.expr(
+        f"""CASE WHEN sum(copies) < 2 THEN NULL WHEN count(value) = 1 THEN 0
+                 ELSE sqrt({squares} / (sum(copies) - 1)) END"""
+    )
     return ranked.groupBy(*group).agg(
         F.sum("copies").alias("value_count"),
         counted_mean().alias("mean"),
@@ -134,7 +139,7 @@ def skewness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of columns, each over the rows that have both values."""
-    values = ", ".join(f"double(`{name}`)" for name in columns)
+    values = ", ".join(f"double({cell})" for cell in _cells(rows, columns).values())
     pairs = ", ".join(f"({i}, {j})" for i, j in combinations_with_replacement(range(len(columns)), 2))
     measured = (
         with_blank_row(rows.selectExpr(f"array({values}) AS values"))
@@ -143,10 +148,10 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("i", "j")
         .agg(F.regr_count("x", "y").alias("pair_count"), pearson_r("x", "y").alias("r"))
     )
-    names = F.lit(list(columns))
-    mirrored = measured.selectExpr("*", "explode(array_distinct(array(i, j))) AS first")
-    return mirrored.select(
-        F.get(names, "first").alias("column_x"), F.get(names, F.expr("i + j - first")).alias("column_y"), "pair_count", "r"
+    return (
+        measured.withColumn("names", F.lit(list(columns)))
+        .selectExpr("*", "explode(array_distinct(array(i, j))) AS first")
+        .selectExpr("names[first] AS column_x", "names[i + j - first] AS column_y", "pair_count", "r")
     )
 
 
@@ -187,21 +192,22 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
     """Each column's exact filled count and an estimate of its distinct values, in bounded memory."""
-    aggregates, lines = [F.count("*").alias("row_count")], []
-    for index, (name, data_type) in enumerate(rows.dtypes):
-        value = nan_to_null(rows[name]) if data_type in ("double", "float") else rows[name]
+    lines = []
+    for name, cell in _cells(rows, rows.columns).items():
         # A sketch takes only some types and skips empty text, so it is fed hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
-        aggregates += [F.count(value).alias(f"filled_{index}"), F.hll_sketch_estimate(sketch).alias(f"distinct_{index}")]
+        sketch = f"hll_sketch_agg(if({cell} IS NULL, NULL, xxhash64({cell})), {DISTINCT_SKETCH_BITS})"
         lines.append(
-            {
-                "column_name": F.lit(name),
-                "row_count": F.col("row_count"),
-                "value_count": F.col(f"filled_{index}"),
-                "distinct_estimate": F.col(f"distinct_{index}"),
-            }
+            f"""struct('{name}' AS column_name, count(*) AS row_count, count({cell}) AS value_count,
+                       hll_sketch_estimate({sketch}) AS distinct_estimate)"""
         )
-    return stack(rows.agg(*aggregates), lines)
+    return rows.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
+
+
+def _cells(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """SQL for each column's values, with null for NaN and days since 1970 for a date."""
+    forms = {"double": "nanvl(`{}`, NULL)", "float": "nanvl(`{}`, NULL)", "date": "unix_date(`{}`)"}
+    types = dict(rows.dtypes)
+    return {name: forms.get(types[name], "`{}`").format(name) for name in columns}
 
 
 def _columns_of(rows: DataFrame, *types: type) -> list[str]:

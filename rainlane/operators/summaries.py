@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainlane.functions.times import SEASONS, day_type
@@ -53,7 +53,7 @@ def period_trend(panel: DataFrame, grains: Sequence[str] = ("month", "year")) ->
 def segment_stats(panel: DataFrame, by: Sequence[str], means: Mapping[str, str] | None = None) -> DataFrame:
     """Each segment's size and its mean and exact median count; ``means`` names further columns to average."""
     means = means or {}
-    sums = [F.struct(F.sum(column).alias("sum"), F.count(column).alias("n")).alias(name) for name, column in means.items()]
+    sums = [F.expr(f"struct(sum({column}) AS sum, count({column}) AS n) AS {name}") for name, column in means.items()]
     return (
         ranked_values(panel, "accident_count", by, also=sums)
         .groupBy(*by)
@@ -151,5 +151,5 @@ def road_feature_severity(accidents: DataFrame, stations: DataFrame, readings: D
     )
 
 
-def _size_and_mean_count() -> list:
+def _size_and_mean_count() -> list[Column]:
     return [F.count("*").alias("city_days"), F.avg("accident_count").alias("mean_count")]

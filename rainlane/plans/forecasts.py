@@ -51,7 +51,8 @@ def forecast_regression_metrics(spark: SparkSession, tables_dir: str) -> DataFra
 
 def forecast_residual_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count each model's residuals in 30 equal bins, to show bias and heavy tails that a mean error hides."""
-    return profiling.histograms(forecast_outcomes(spark, tables_dir), ["residual"], RESIDUAL_BINS, MODEL).drop("column_name")
+    outcomes = forecast_outcomes(spark, tables_dir)
+    return profiling.histograms(outcomes, ["residual"], RESIDUAL_BINS, MODEL).drop("column_name")
 
 
 def forecast_threshold_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ class Inputs:
 
     def readings(self, optional: bool = False) -> DataFrame:
         """The dated weather lines with their city; ``optional`` adds snow, visibility and wind."""
-        return city_readings(self.table("station_weather"), self.table("stations"), OPTIONAL_READINGS if optional else ())
+        extra = OPTIONAL_READINGS if optional else ()
+        return city_readings(self.table("station_weather"), self.table("stations"), extra)
 
     def all_city_days(self) -> DataFrame:
         """Accident counts of every city and year."""
@@ -60,7 +61,9 @@ class Inputs:
 
     def panel(self, weather: bool = True, holidays: bool = True) -> DataFrame:
         """The city-day panel, without the columns of a source that a job has no use for."""
-        return build_panel(self.city_days(), self.readings() if weather else None, self.calendar() if holidays else None)
+        readings = self.readings() if weather else None
+        calendar = self.calendar() if holidays else None
+        return build_panel(self.city_days(), readings, calendar)
 
     def weather_panel(self) -> DataFrame:
         """The panel with every weather reading and flag, and without holidays."""

@@ -48,7 +48,7 @@ def train_and_publish(panel: DataFrame, output_dir: str, forest: ForestSettings
     """
     spark = panel.sparkSession
     experiment = Experiment.by_time(panel)
-    sizes = experiment.rows.selectExpr(*[f"count_if(split = '{side}') AS {side}_rows" for side in ("train", "test")]).first()
+    sizes = dict(experiment.rows.groupBy("split").count().collect())
     fits: dict[str, tuple[str, Callable[[], PipelineModel | None]]] = {
         LOGISTIC: (RISK, experiment.logistic_model),
         RISK_FOREST: (RISK, partial(experiment.risk_forest, forest)),
@@ -65,7 +65,7 @@ def train_and_publish(panel: DataFrame, output_dir: str, forest: ForestSettings
         if name == RISK_FOREST:
             write_csv(feature_importances(spark, model), child(folder, "feature_importances.csv"))
         metrics = _judge_classifier(predictions, folder) if label == RISK else _judge_regressor(predictions)
-        line = {"model": name, **sizes.asDict(), **metrics}
+        line = {"model": name, "train_rows": sizes.get("train", 0), "test_rows": sizes.get("test", 0), **metrics}
         return [line.get(column) for column in schema.names]
 
     return small_table(spark, map_concurrently(spark, publish, fits), schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.models.estimators import ForestSettings, feature_importances, fit_forest_classifier
-from rainlane.models.experiment import RISK, Experiment, labelled_rows
+from rainlane.models.experiment import RISK, Experiment
 from rainlane.models.features import CANDIDATE_FEATURES
 from rainlane.models.oversampling import synthetic_rows, with_synthetic_rows
 from rainlane.operators import evaluation
@@ -12,7 +12,6 @@ from rainlane.operators.city_days import CITY
 from rainlane.operators.demographics import city_populations
 from rainlane.operators.frames import small_table
 from rainlane.operators.panel import build_panel
-from rainlane.operators.splitting import stratified_split
 from rainlane.operators.weather import OPTIONAL_READINGS
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.folders import child
@@ -65,7 +64,7 @@ def smote_forest_model(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Judge a forest that learns from a stratified split whose train side is balanced with synthetic rows."""
-    experiment = Experiment.of(stratified_split(labelled_rows(Inputs(spark, tables_dir).panel()), RISK).transform(materialize))
+    experiment = Experiment.at_random(Inputs(spark, tables_dir).panel())
     train, features = experiment.prepared("train"), experiment.features
     balanced = materialize(with_synthetic_rows(train, synthetic_rows(train, features, RISK), features, RISK))
     model = fit_forest_classifier(balanced, features, RISK, forest, balanced=False)

@@ -9,8 +9,10 @@ WITH named AS (
     QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY file_path)
 ), cut AS (
     SELECT *,
-        [trim(text) FOR text IN regexp_extract_all(body, '["''=\s]wx-value(?:["''\s][^>]*)?>([^<]*)</span>', 1)] AS spans,
-        [trim(regexp_extract(cell, '[^(]*$'), ') ') FOR cell IN regexp_extract_all(body, '(?s)<td(.*?)</td>', 1)] AS cells
+        [trim(text)
+            FOR text IN regexp_extract_all(body, '["''=\s]wx-value(?:["''\s][^>]*)?>([^<]*)</span>', 1)] AS spans,
+        [trim(regexp_extract(cell, '[^(]*$'), ') ')
+            FOR cell IN regexp_extract_all(body, '(?s)<td(.*?)</td>', 1)] AS cells
     FROM named
     WHERE date IS NOT NULL
 ), numbers AS (

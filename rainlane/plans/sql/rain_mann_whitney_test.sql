@@ -13,7 +13,8 @@ WITH ranked AS (
         CASE WHEN abs(shift) <= 0.5 THEN 0 ELSE shift - sign(shift) / 2 END / sqrt(variance) AS z
     FROM sums
 ), tails AS (
-    SELECT *, sqrt(2 / pi()) * list_sum([exp(s / 8 - (abs(z) + exp(s / 8)) ^ 2 / 2) / 8 FOR s IN range(-320, 40)]) AS tail
+    SELECT *,
+        sqrt(2 / pi()) * list_sum([exp(s / 8 - (abs(z) + exp(s / 8)) ^ 2 / 2) / 8 FOR s IN range(-320, 40)]) AS tail
     FROM tested
 )
 SELECT n1, n0, u, z, if(tail < 1e-300, 0, tail) AS p_value, (tail < 0.05) IS TRUE AS reject_null FROM tails

@@ -50,8 +50,8 @@ def read_holiday_file(spark: SparkSession, path: str, date_column: str = "date")
     if "is_holiday" in lines.columns:
         as_number = "coalesce(int(try_cast(is_holiday AS boolean)), try_cast(try_cast(is_holiday AS double) AS int))"
         lines = lines.withColumn("is_holiday", F.expr(as_number))
-    has_numbers = "line_no" in lines.columns
-    return lines.withColumn("line_no", F.col("line_no").try_cast("long") if has_numbers else F.monotonically_increasing_id())
+    line_no = F.col("line_no").try_cast("long") if "line_no" in lines.columns else F.monotonically_increasing_id()
+    return lines.withColumn("line_no", line_no)
 
 
 def read_demographics_file(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,8 @@ from rainlane.sources.keyed_table import KeyedTable
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = 10_000) -> DataFrame:
     """The rows of the Parquet files that appear below a folder, as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(inbox)
 
 
 def start_updates(

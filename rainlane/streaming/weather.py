@@ -12,7 +12,8 @@ from rainlane.streaming.runner import start_updates
 STATION_DAY = ("station", "date")
 
 STATION_DAY_SCHEMA = "station string, date date, temperature double, precipitation double, origin string"
-PAGE_SCHEMA = "station string, date date, fetch_id bigint, is_accepted boolean, temperature double, precipitation double"
+PAGE_SCHEMA = """
+    station string, date date, fetch_id bigint, is_accepted boolean, temperature double, precipitation double"""
 
 
 def station_day_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -26,11 +27,12 @@ def page_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def backfill(table: KeyedTable, change: str, pages: DataFrame) -> None:
-    """Upsert the accepted pages. A day's ``origin`` becomes ``updated`` if the station files had it, else ``inserted``."""
+    """Upsert the accepted pages. A day's ``origin`` is ``updated`` if the station files had it, else ``inserted``."""
 
     def with_origin(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
-        return arrivals.join(stored.select(*STATION_DAY, "origin"), list(STATION_DAY), "left").withColumn("origin", origin)
+        known = stored.select(*STATION_DAY, "origin")
+        return arrivals.join(known, list(STATION_DAY), "left").withColumn("origin", origin)
 
     table.merge(change, _page_readings(pages).where("is_accepted"), with_origin)
 
@@ -42,7 +44,10 @@ def start_newest_pages(pages: DataFrame, table: KeyedTable, interval: str | None
         held = stored.select(*STATION_DAY, F.col("fetch_id").alias("held_id"))
         return arrivals.join(held, list(STATION_DAY), "left").where("held_id IS NULL OR fetch_id > held_id")
 
-    return start_updates(pages, table, lambda change, batch: table.merge(change, _page_readings(batch), only_newer), interval)
+    def apply(change: str, batch: DataFrame) -> None:
+        table.merge(change, _page_readings(batch), only_newer)
+
+    return start_updates(pages, table, apply, interval)
 
 
 def _page_readings(pages: DataFrame) -> DataFrame:

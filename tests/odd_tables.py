@@ -221,5 +221,6 @@ def _risk_forecasts(pick: random.Random) -> list[tuple]:
     for number in range(600):
         model = pick.choice(list(scores))
         count = None if model == "silent" else pick.choice([None, NAN, -1.5, pick.uniform(0, 5)])
-        rows.append((number, model, *pick.choice(PLACES), pick.choice([*DAYS, None]), datetime(2020, 1, 1), scores[model](), count))
+        city_day = (*pick.choice(PLACES), pick.choice([*DAYS, None]))
+        rows.append((number, model, *city_day, datetime(2020, 1, 1), scores[model](), count))
     return [*rows, (600, "once", "Alder", "AA", DAYS[5], datetime(2020, 1, 1), 0.99, 2.0)]

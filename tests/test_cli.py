@@ -80,6 +80,7 @@ def test_any_job_runs_by_name(odd_tables, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())
     run("run", odd_tables, tmp_path, "accident_quarantine")
-    accepted, rejected = (pd.read_parquet(tmp_path / "checked_accidents" / f"verdict={v}") for v in ("accepted", "rejected"))
+    accepted = pd.read_parquet(tmp_path / "checked_accidents" / "verdict=accepted")
+    rejected = pd.read_parquet(tmp_path / "checked_accidents" / "verdict=rejected")
     assert len(accepted) + len(rejected) == len(pd.read_parquet(f"{odd_tables}/accidents.parquet"))
     assert len(rejected) == len(pd.read_parquet(tmp_path / "results" / "accident_quarantine.parquet")) > 0

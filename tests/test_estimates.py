@@ -56,7 +56,8 @@ def test_monthly_roc_area(spark, tables):
 
 def test_the_roc_estimate_holds_for_many_crowded_scores(spark):
     label = (F.col("id") % 3 == 0).cast("int")
-    scored = spark.range(100_000).select(F.lit("m").alias("model"), label.alias("label"), (7 + 1e-9 * (F.randn(1) + label)).alias("score"))
+    score = 7 + 1e-9 * (F.randn(1) + label)
+    scored = spark.range(100_000).withColumns({"model": F.lit("m"), "label": label, "score": score})
     exact = evaluation.ranking_metrics(scored, "label", "score").first().roc_auc
     estimate = evaluation.estimated_roc_auc(scored, "label", "score", ["model"]).first().roc_auc_estimate
     assert estimate == pytest.approx(exact, abs=0.005)

@@ -14,7 +14,8 @@ from tests.odd_tables import INFINITY, NAN, ODD_TIMES
 
 
 def evaluate(spark, expression, inputs, data_type="string"):
-    return [row[0] for row in small_table(spark, [(value,) for value in inputs], f"x {data_type}").select(expression).collect()]
+    table = small_table(spark, [(value,) for value in inputs], f"x {data_type}")
+    return [row[0] for row in table.select(expression).collect()]
 
 
 def time_by_hand(text):
@@ -28,8 +29,9 @@ def time_by_hand(text):
 def test_times_parse_as_a_strict_reading_says(spark):
     # Made-up times, with up to three characters corrupted, removed or added.
     pick, texts = random.Random(1), list(ODD_TIMES)
+    sound = ["2020-02-29 23:59:59", "2016-03-13T02:30:00", "2014-7-1", "2019-1-12 10:00:05.25"]
     for _ in range(20_000):
-        characters = list(pick.choice(["2020-02-29 23:59:59", "2016-03-13T02:30:00", "2014-7-1", "2019-1-12 10:00:05.25"]))
+        characters = list(pick.choice(sound))
         for _ in range(pick.randrange(4)):
             at = pick.randrange(len(characters))
             characters[at : at + pick.randrange(2)] = pick.choice(["", *"0123569 -:.T+Z\t٣"])
@@ -42,13 +44,14 @@ def test_times_parse_as_a_strict_reading_says(spark):
 def test_other_formats_and_parsed_columns_keep_a_skipped_hour(spark):
     skipped = datetime(2016, 3, 13, 2, 30)
     parsed = times.parse_time("x", ["M/d/yyyy H:mm"])
-    assert evaluate(spark, parsed, ["3/13/2016 2:30", "2016-03-13 02:30:00", "13/13/2016 2:30"]) == [skipped, skipped, None]
+    texts = ["3/13/2016 2:30", "2016-03-13 02:30:00", "13/13/2016 2:30"]
+    assert evaluate(spark, parsed, texts) == [skipped, skipped, None]
     assert evaluate(spark, times.parse_time("x"), [skipped], "timestamp_ntz") == [skipped]
 
 
 def test_the_text_filter_on_years_loses_no_time_in_them(spark):
     texts = ["2015-12-31", "2016-1-1", "  2018-01-01", "2021-9-30", "2021-12-31 23:59:59", "2022-01-01"]
-    assert evaluate(spark, times.may_be_in_years(F.col("x"), 2016, 2021), texts) == [False, True, True, True, True, False]
+    assert evaluate(spark, times.may_be_in_years(F.col("x"), 2016, 2021), texts) == [False, *[True] * 4, False]
 
 
 def test_seasons_start_in_december(spark):
@@ -89,12 +92,13 @@ def test_tail_probabilities_match_closed_forms(spark):
         (distributions.normal_two_sided(-x), lambda z: math.erfc(z / math.sqrt(2))),
     ]
     for expression, closed_form in cases:
-        assert evaluate(spark, expression, points, "double") == pytest.approx(list(map(closed_form, points)), rel=1e-9, abs=0)
+        expected = [closed_form(point) for point in points]
+        assert evaluate(spark, expression, points, "double") == pytest.approx(expected, rel=1e-9, abs=0)
 
 
 def test_tails_hold_for_huge_samples_and_end_in_zero(spark):
-    tails = evaluate(spark, distributions.student_t_two_sided(F.col("x"), F.lit(1e11)), [1.959964, 37.5, None], "double")
-    assert tails == [pytest.approx(0.05, rel=1e-4), 0.0, None]
+    tail = distributions.student_t_two_sided(F.col("x"), F.lit(1e11))
+    assert evaluate(spark, tail, [1.959964, 37.5, None], "double") == [pytest.approx(0.05, rel=1e-4), 0.0, None]
 
 
 def test_distances_cross_the_date_line_and_reach_the_antipode(spark):

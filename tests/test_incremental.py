@@ -50,7 +50,8 @@ def test_a_stream_that_fails_inside_a_batch_resumes_without_loss_or_doubling(
 def test_a_running_stream_counts_late_records(spark, tmp_path):
     inbox, table = tmp_path / "inbox", accidents.totals_table(spark, str(tmp_path / "totals"))
     inbox.mkdir()
-    query = accidents.start_city_day_totals(read_inbox(spark, str(inbox), ACCIDENT_CORE_SCHEMA), table, "100 milliseconds")
+    stream = read_inbox(spark, str(inbox), ACCIDENT_CORE_SCHEMA)
+    query = accidents.start_city_day_totals(stream, table, interval="100 milliseconds")
     try:
         for number, delivery in enumerate([alder(spark, (1, 1), (30, 2)), alder(spark, (1, 4), (1, None))]):
             delivery.write.parquet(str(tmp_path / "outbox"))
@@ -67,7 +68,8 @@ def test_every_severe_day_raises_exactly_one_alert(spark, request, tables, tmp_p
     tables_dir = request.getfixturevalue(tables)
     alerts = incremental.stream_severe_day_alerts(spark, tables_dir, str(tmp_path))
     described = alerts.drop("accident_id", "severity")
-    assert_same_rows(described, Inputs(spark, tables_dir).panel().where("high_severity_flag = 1").select(described.columns))
+    severe_days = Inputs(spark, tables_dir).panel().where("high_severity_flag = 1")
+    assert_same_rows(described, severe_days.select(described.columns))
     severe = stated("clean_accidents", tables_dir).query("severity >= 3")[alerts.columns[:5]]
     assert {alert[:5] for alert in alerts.collect()} <= set(map(tuple, severe.values.tolist()))
     logged = [str(file) for file in (tmp_path / "severe_day_alerts").rglob("part-*")]
@@ -77,11 +79,13 @@ def test_every_severe_day_raises_exactly_one_alert(spark, request, tables, tmp_p
 def test_the_newest_download_wins_in_any_order(spark, tmp_path):
     downloads = [(5, "A/2014-7-1.html", page(mean="5")), (2, "A/2014-7-2.html", page())]
     downloads += [(1, "A/2014-7-1.html", page(mean="1")), (3, "A/2014-7-2.html", None)]
-    pages = small_table(spark, [(at, *row) for at, row in enumerate(downloads)], "at int, fetch_id long, file_path string, html string")
+    schema = "at int, fetch_id long, file_path string, html string"
+    pages = small_table(spark, [(at, *row) for at, row in enumerate(downloads)], schema)
     table = weather.page_table(spark, str(tmp_path / "pages"))
     replay(pages, F.col("at"), str(tmp_path / "replay"), partial(weather.start_newest_pages, table=table), deliveries=2)
     assert table.applied() == ["batch 0", "batch 1"]
-    assert_same_rows(table.read(), [("A", date(2014, 7, 1), 5, True, 5.0, 0.0), ("A", date(2014, 7, 2), 3, False, None, None)])
+    expected = [("A", date(2014, 7, 1), 5, True, 5.0, 0.0), ("A", date(2014, 7, 2), 3, False, None, None)]
+    assert_same_rows(table.read(), expected)
 
 
 def test_merging_the_same_pages_again_changes_nothing(spark, odd_tables, tmp_path):

@@ -11,6 +11,7 @@ from rainlane.models.experiment import COUNT, RISK, Experiment, labelled_rows
 from rainlane.models.linear import moments
 from rainlane.plans import count_models, incremental, model_suite, risk_models, training_data
 from rainlane.plans.inputs import Inputs
+from rainlane.plans.model_suite import COUNT_FOREST, LINEAR, LOGISTIC, RISK_FOREST
 from rainlane.plans.panel import read_panel
 from rainlane.sources.csv_files import scan_csv
 from tests import direct
@@ -46,6 +47,14 @@ def prepare(rows, train, numbers=NUMBERS):
     return rows[medians.index].fillna(medians).assign(**seasons).astype(float)
 
 
+def mae(errors):
+    return errors.abs().mean()
+
+
+def rmse(errors):
+    return (errors**2).mean() ** 0.5
+
+
 def by_key(result):
     return result.toPandas().sort_values(KEYS, ignore_index=True)
 
@@ -70,7 +79,8 @@ def sample(sample_tables):
 
 
 def test_least_squares_and_ridge(spark, case):
-    for job, solve in ((count_models.linear_count_model, direct.least_squares), (count_models.ridge_count_model, direct.ridge)):
+    solvers = {count_models.linear_count_model: direct.least_squares, count_models.ridge_count_model: direct.ridge}
+    for job, solve in solvers.items():
         result = by_key(job(spark, case.tables))
         assert result[[*KEYS, COUNT]].values.tolist() == case.test[[*KEYS, COUNT]].values.tolist()
         expected = direct.predict(solve(case.x(case.train), case.train[COUNT]), case.x(case.test))
@@ -122,8 +132,9 @@ def test_one_model_per_city(spark, case):
     assert sorted(row[:2] for row in result) == sorted(trains.keys() & tests.keys())
     for row in result:
         train, test = trains[row[:2]], tests[row[:2]]
-        own, shared = (test[COUNT] - direct.predict(w, case.x(test)) for w in (direct.ridge(case.x(train), train[COUNT]), pooled))
-        assert row[2:] == pytest.approx((len(train), len(test), own.abs().mean(), (own**2).mean() ** 0.5, shared.abs().mean()))
+        own = test[COUNT] - direct.predict(direct.ridge(case.x(train), train[COUNT]), case.x(test))
+        shared = test[COUNT] - direct.predict(pooled, case.x(test))
+        assert row[2:] == pytest.approx((len(train), len(test), mae(own), rmse(own), mae(shared)))
 
 
 def test_backtest_learns_from_earlier_years_only(spark, case):
@@ -131,9 +142,10 @@ def test_backtest_learns_from_earlier_years_only(spark, case):
     assert [row.test_year for row in result] == sorted(set(case.rows["year"]))[1:]
     for row in result:
         train, test = case.rows[case.rows["year"] < row.test_year], case.rows[case.rows["year"] == row.test_year]
-        errors = test[COUNT] - direct.predict(direct.least_squares(prepare(train, train), train[COUNT]), prepare(test, train))
-        baseline = (test[COUNT] - prepare(test, train)["prior_count_mean"]).abs().mean()
-        assert row[1:] == pytest.approx((len(train), len(test), errors.abs().mean(), (errors**2).mean() ** 0.5, baseline))
+        weights = direct.least_squares(prepare(train, train), train[COUNT])
+        errors = test[COUNT] - direct.predict(weights, prepare(test, train))
+        baseline = test[COUNT] - prepare(test, train)["prior_count_mean"]
+        assert row[1:] == pytest.approx((len(train), len(test), mae(errors), rmse(errors), mae(baseline)))
 
 
 def test_synthetic_rows_lie_between_true_neighbours(spark, case):
@@ -162,9 +174,9 @@ def test_saved_models_score_every_row(spark, case):
 
 def test_streamed_weather_is_scored_once_with_the_history_before_it(spark, case, tmp_path):
     lines = stated("load_station_weather", case.tables).merge(stated("calendar_days", case.tables))
-    lines = lines[lines["state"].notna() & (lines["date"] > case.train["date"].max())].sort_values(["station", "line_no"])
-    history = case.rows.sort_values(["date", "state"])
-    before = [history[COUNT][(history["city"] == line.city) & (history["date"] < line.date)] for line in lines.itertuples()]
+    lines = lines[lines["date"] > case.train["date"].max()].dropna(subset="state").sort_values(["station", "line_no"])
+    days = case.rows.sort_values(["date", "state"])
+    before = [days[COUNT][(days["city"] == line.city) & (days["date"] < line.date)] for line in lines.itertuples()]
     lines = lines.assign(
         is_rainy=lines["precipitation"] > 0,
         accident_count_lag1=[counts.tail(1).mean() for counts in before],
@@ -182,7 +194,7 @@ def test_forests_hold_up_on_later_days(spark, sample):
     assert roc_area(risks[RISK], risks["probability"]) > roc_area(sample.test[RISK], logistic) - 0.05
     counts = by_key(count_models.forest_count_model(spark, sample.tables, SMALL_FOREST))
     assert len(risks) == len(counts) == len(sample.test)
-    assert (counts[COUNT] - counts["predicted_count"]).abs().mean() < (counts[COUNT] - sample.train[COUNT].mean()).abs().mean()
+    assert mae(counts[COUNT] - counts["predicted_count"]) < mae(counts[COUNT] - sample.train[COUNT].mean())
 
 
 def test_importances_are_ranked_shares(spark, sample):
@@ -198,26 +210,29 @@ def test_the_oversampled_forest_reports_its_stored_predictions(spark, sample, tm
     assert report[:3] == (quotas.sum(), quotas.max() - quotas.min(), len(sample.rows) - quotas.sum())
     stored = pd.read_parquet(tmp_path / "test_predictions")
     called = stored["probability"] >= 0.5
-    expected = ((called == stored[RISK]).mean(), stored[RISK][called].mean(), roc_area(stored[RISK], stored["probability"]))
-    assert (report.accuracy, report.precision, report.roc_auc) == pytest.approx(expected)
+    assert report.accuracy == pytest.approx((called == stored[RISK]).mean())
+    assert report.precision == pytest.approx(stored[RISK][called].mean())
+    assert report.roc_auc == pytest.approx(roc_area(stored[RISK], stored["probability"]))
     assert report.roc_auc > 0.6
 
 
 def test_the_model_report_can_be_rebuilt_from_what_it_stores(spark, sample, tmp_path):
-    report = {row.model: row for row in model_suite.model_report(spark, sample.tables, str(tmp_path), SMALL_FOREST).collect()}
+    lines = model_suite.model_report(spark, sample.tables, str(tmp_path), SMALL_FOREST).collect()
+    report = {row.model: row for row in lines}
     assert {row[1:3] for row in report.values()} == {(len(sample.train), len(sample.test))}
     rows = labelled_rows(read_panel(spark, str(tmp_path / "city_day_panel.csv")))
-    for risk, count in ((model_suite.LOGISTIC, model_suite.LINEAR), (model_suite.RISK_FOREST, model_suite.COUNT_FOREST)):
-        risks, counts = (pd.read_parquet(tmp_path / name / "test_predictions").sort_values(KEYS) for name in (risk, count))
+    for risk, count in ((LOGISTIC, LINEAR), (RISK_FOREST, COUNT_FOREST)):
+        risks = pd.read_parquet(tmp_path / risk / "test_predictions").sort_values(KEYS)
+        counts = pd.read_parquet(tmp_path / count / "test_predictions").sort_values(KEYS)
         assert report[risk].roc_auc == pytest.approx(roc_area(risks[RISK], risks["probability"]))
-        assert report[count].rmse == pytest.approx(((counts[COUNT] - counts["predicted_count"]) ** 2).mean() ** 0.5)
+        assert report[count].rmse == pytest.approx(rmse(counts[COUNT] - counts["predicted_count"]))
         assert report[risk].mae is None and report[count].roc_auc is None
         again = by_key(model_suite.score_with_saved_models(rows, str(tmp_path), risk, count)).merge(sample.test[KEYS])
         assert again["probability"].to_numpy() == pytest.approx(risks["probability"].to_numpy())
         assert again["predicted_count"].to_numpy() == pytest.approx(counts["predicted_count"].to_numpy())
         assert scan_csv(spark, str(tmp_path / risk / "confusion_matrix.csv")).count() == 4
         assert scan_csv(spark, str(tmp_path / risk / "classification_report.csv")).count() == 5
-    assert scan_csv(spark, str(tmp_path / model_suite.RISK_FOREST / "feature_importances.csv")).count() == 13
+    assert scan_csv(spark, str(tmp_path / RISK_FOREST / "feature_importances.csv")).count() == 13
 
 
 @pytest.mark.parametrize(

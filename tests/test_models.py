@@ -26,8 +26,8 @@ def matrix_table(spark, x, y):
 
 def test_preparation_learns_from_train_rows_only(spark):
     schema = "number double, blank double, text string"
-    train = small_table(spark, [(1, None, "b"), (2, None, "a"), (3, NAN, "b"), (10, None, "a"), (NAN, None, None)], schema)
-    preparation = fit_preparation(train, ["text", "number", "blank", "other"])
+    train = [(1, None, "b"), (2, None, "a"), (3, NAN, "b"), (10, None, "a"), (NAN, None, None)]
+    preparation = fit_preparation(small_table(spark, train, schema), ["text", "number", "blank", "other"])
     assert_same_rows(
         preparation.parameters(spark),
         [
@@ -39,7 +39,8 @@ def test_preparation_learns_from_train_rows_only(spark):
     )
     test = small_table(spark, [(None, 1, None), (7, 1, "b"), (8, 1, "unseen")], schema)
     assert preparation.columns == ["number", "text_a", "text_b"]
-    assert_same_rows(preparation.apply(test).select(preparation.columns), [(2.5, 1.0, 0.0), (7.0, 0.0, 1.0), (8.0, 0.0, 0.0)])
+    prepared = preparation.apply(test).select(preparation.columns)
+    assert_same_rows(prepared, [(2.5, 1.0, 0.0), (7.0, 0.0, 1.0), (8.0, 0.0, 0.0)])
 
 
 def test_any_category_survives_saving(spark, tmp_path):
@@ -49,7 +50,7 @@ def test_any_category_survives_saving(spark, tmp_path):
     fit = LinearFit(0.0, {name: float(index) for index, name in enumerate(preparation.columns)})
     path = str(tmp_path / "model")
     save_model(preparation.then(fit.regressor("position")), path)
-    assert_same_rows(score(load_model(path), rows).select("text", "position"), [(c, float(n)) for n, c in enumerate(categories)])
+    assert_same_rows(score(load_model(path), rows).selectExpr("int(position)", "text"), enumerate(categories))
     save_model(None, path)
     assert load_model(path) is None
 
@@ -65,7 +66,8 @@ def test_linear_fits_reach_the_exact_minimum_on_collinear_unscaled_features(spar
     random = np.random.default_rng(size)
     free = random.normal(size=(size, 2))
     population = random.choice([2e4, 8e6, 3e5], size)
-    x = np.column_stack([free, 3 * free[:, 0], np.eye(3)[random.integers(3, size=size)], np.full(size, 0.1), population])
+    indicators = np.eye(3)[random.integers(3, size=size)]
+    x = np.column_stack([free, 3 * free[:, 0], indicators, np.full(size, 0.1), population])
     y = x @ [2, 0.01, 0, 1, -1, 0, 0, 1e-6] + random.normal(size=size)
     table, names = matrix_table(spark, x, y)
     summary = moments(table, names, "y")
@@ -85,7 +87,8 @@ def test_logistic_regression_converges_on_separable_rows(spark):
 def test_a_forest_finds_a_planted_signal_whatever_the_layout(spark):
     x = np.random.default_rng(0).normal(size=(1200, 3))
     table, names = matrix_table(spark, x, np.abs(x[:, 1]) > 1.5)
-    forests = [fit_forest_classifier(rows, names, "y", ForestSettings(trees=10)) for rows in (table, table.repartition(7))]
+    layouts = table, table.repartition(7)
+    forests = [fit_forest_classifier(rows, names, "y", ForestSettings(trees=10)) for rows in layouts]
     assert score(forests[0], table).selectExpr("avg(int((probability >= 0.5) = (y = 1)))").first()[0] > 0.95
     assert forests[0].stages[-1].featureImportances[1] > 0.8
     assert_same_rows(score(forests[0], table), score(forests[1], table))
@@ -114,7 +117,8 @@ def test_neighbours_are_those_of_a_full_search(spark):
 
 @pytest.mark.parametrize(("ones", "zeros", "expected"), [(2, 9, 7), (9, 3, 6), (1, 9, 0), (4, 4, 0), (0, 3, 0)])
 def test_oversampling_makes_up_the_difference(spark, ones, zeros, expected):
-    table, names = matrix_table(spark, np.arange(ones + zeros, dtype=float)[:, None], np.array([1] * ones + [0] * zeros))
+    labels = np.array([1] * ones + [0] * zeros)
+    table, names = matrix_table(spark, np.arange(len(labels), dtype=float)[:, None], labels)
     made = synthetic_rows(table, names, "y", keys=["row"]).collect()
     assert sorted(row.sample_no for row in made) == list(range(1, expected + 1))
     assert all(row.label == int(ones < zeros) and row.base_row != row.neighbour_row for row in made)

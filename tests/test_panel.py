@@ -83,7 +83,8 @@ def test_an_export_without_ids_counts_severities(accidents):
 
 def test_weather_uses_the_columns_it_has_and_renames_clashes(spark, accidents, stations):
     schema = "station string, line_no long, obs_date string, actual_mean_temp int"
-    readings = city_readings(small_table(spark, [("KSEA", 2, "2018-1-15", 40), ("KSEA", 1, "2018-01-15", 41)], schema), stations)
+    lines = small_table(spark, [("KSEA", 2, "2018-1-15", 40), ("KSEA", 1, "2018-01-15", 41)], schema)
+    readings = city_readings(lines, stations)
     twice = with_weather(with_weather(station_city_days(accidents, stations), readings), readings)
     assert_same_rows(twice.where("temperature IS NOT NULL").select("city", "temperature_weather"), [("Seattle", 41.0)])
     assert "is_rainy" not in with_weather_flags(twice).columns
@@ -133,11 +134,14 @@ def test_the_nearest_station_is_that_of_a_full_search(spark):
         (lat, lng), (to_lat, to_lng) = map(math.radians, a), map(math.radians, b)
         return math.sin((lat - to_lat) / 2) ** 2 + math.cos(lat) * math.cos(to_lat) * math.sin((lng - to_lng) / 2) ** 2
 
-    positions = [place() for place in (anywhere, downtown) for _ in range(150)] + [(10.0, -179.99)] * 20 + [(90.0, 180.0)]
+    positions = [place() for place in (anywhere, downtown) for _ in range(150)]
+    positions += [(10.0, -179.99)] * 20 + [(90.0, 180.0)]
     sites = {f"S{number:03d}": position for number, position in enumerate(positions)}
-    cities = [place() for place in (anywhere, downtown) for _ in range(100)] + [(10.0, 179.99), (89.99, -20.0), (-90.0, 0.0)]
+    cities = [place() for place in (anywhere, downtown) for _ in range(100)]
+    cities += [(10.0, 179.99), (89.99, -20.0), (-90.0, 0.0)]
+    city_rows = [(str(number), "AA", *at) for number, at in enumerate(cities)]
     found = nearest_stations(
-        small_table(spark, [(str(n), "AA", *at) for n, at in enumerate(cities)], "city string, state string, lat double, lng double"),
+        small_table(spark, city_rows, "city string, state string, lat double, lng double"),
         small_table(spark, [(code, *at) for code, at in sites.items()], "station string, lat double, lng double"),
         per_cell=16,
     )

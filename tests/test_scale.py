@@ -25,7 +25,8 @@ SPLIT_SMALL_PARTITIONS = {
 @pytest.fixture
 def lopsided(spark):
     """Rows of which a third belong to one city."""
-    return spark.range(0, 30_000, 1, 12).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 500)) AS city", "'AA' AS state")
+    city = "if(id % 3 = 0, 'hot', string(id % 500)) AS city"
+    return spark.range(0, 30_000, 1, 12).selectExpr("id", city, "'AA' AS state")
 
 
 def largest_task_share(rows) -> float:

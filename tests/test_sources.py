@@ -56,7 +56,8 @@ def test_station_files_give_back_every_line(spark, odd_tables, tmp_path):
 
 
 def test_station_files_are_read_by_header_and_numbered_across_splits(spark, tmp_path):
-    (tmp_path / "A.csv").write_text("index,date,actual_mean_temp\n" + "".join(f"{n},2014-7-1,{n}\n" for n in range(500)))
+    many_lines = "".join(f"{n},2014-7-1,{n}\n" for n in range(500))
+    (tmp_path / "A.csv").write_text(f"index,date,actual_mean_temp\n{many_lines}")
     (tmp_path / "B.csv").write_bytes(b'Actual_Mean_Temp,other,"date"\r\n71.0,"x,y",2014-7-2\r\n\r\n,,2014-7-3\r\n')
     (tmp_path / "empty.csv").write_text("date\n")
     (tmp_path / "notes.txt").write_text("date\n2014-7-4\n")
@@ -93,7 +94,8 @@ def test_a_table_never_replaces_a_folder_of_other_files(spark, tmp_path, write):
 
 def test_a_holiday_file_keeps_its_own_flags_and_first_lines(spark, tmp_path):
     path = tmp_path / "holidays.csv"
-    path.write_text('When,Holiday_Name,Is_Holiday\n2020-01-01,"One, first",True\n2020-1-1,Two,0\n2020-01-02,Three,0.0\nsoon,Four,1\n')
+    lines = ['2020-01-01,"One, first",True', "2020-1-1,Two,0", "2020-01-02,Three,0.0", "soon,Four,1"]
+    path.write_text("\n".join(["When,Holiday_Name,Is_Holiday", *lines]))
     calendar = holiday_calendar(read_holiday_file(spark, str(path), date_column="When"))
     assert_same_rows(calendar, [(DAY, 1, "One, first"), (date(2020, 1, 2), 0, "Three")])
 

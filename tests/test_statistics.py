@@ -30,7 +30,8 @@ def test_profile(numbers):
 
 def test_histogram_keeps_empty_bins_and_widens_a_constant(numbers):
     bins = profiling.histograms(numbers, ["x", "constant", "blank"], 3)
-    assert_same_rows(bins.where("column_name = 'x'"), [("x", 0, 1.0, 4.0, 3), ("x", 1, 4.0, 7.0, 0), ("x", 2, 7.0, 10.0, 1)])
+    expected = [("x", 0, 1.0, 4.0, 3), ("x", 1, 4.0, 7.0, 0), ("x", 2, 7.0, 10.0, 1)]
+    assert_same_rows(bins.where("column_name = 'x'"), expected)
     assert_same_rows(bins.where("column_name != 'x'").select("bin", "value_count"), [(0, 0), (1, 5), (2, 0)])
 
 
@@ -49,7 +50,7 @@ def test_skewness(numbers):
 
 
 def test_correlations_use_each_pairs_complete_rows(spark):
-    rows = pairs(spark, [1, 2, 3, None, 7], [1, 4, 5, 9, None])
+    rows = pairs(spark, [1, 2, 3, None, 7], [1, 4, 5, 9, float("nan")])
     expected = [("x", "x", 4, 1.0), ("y", "y", 4, 1.0), ("x", "y", 3, 0.960769), ("y", "x", 3, 0.960769)]
     assert_same_rows(profiling.correlations(rows, ["x", "y"]), expected, SIX_DIGITS)
 
@@ -121,7 +122,8 @@ def test_a_class_that_never_occurs_is_left_out(spark):
     scored = pairs(spark, [0, 0], [0.1, 0.2])
     assert_same_rows(evaluation.ranking_metrics(scored, "x", "y"), [(0, 2, None, 0.0)])
     report = evaluation.classification_report(evaluation.best_threshold(scored, "x", "y"))
-    assert_same_rows(report.select("entry", "f1"), [(name, 1.0) for name in ("0", "accuracy", "macro avg", "weighted avg")])
+    entries = ("0", "accuracy", "macro avg", "weighted avg")
+    assert_same_rows(report.select("entry", "f1"), [(entry, 1.0) for entry in entries])
 
 
 @pytest.mark.parametrize(

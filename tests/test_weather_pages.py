@@ -19,7 +19,7 @@ SAME_PAGE = {
     "plain": page(),
     "no quotes": page().replace('"', ""),
     "capital tags": page().replace("span", "SPAN").replace("td>", "TD>").replace("<table id", "<TABLE ID"),
-    "other attributes": page().replace(OPENING, "<table title='a > b id=x' data-id=\"y\"\n id = 'historyTable' hidden>"),
+    "attributes": page().replace(OPENING, "<table title='a > b id=x' data-id=\"y\"\n id = 'historyTable' hidden>"),
     "other classes": page().replace(SPAN, '<span data-class="x" class="n wx-value\tbig">'),
     "another element": page().replace("table>", "div>").replace("<table ", "<div "),
     "nested tables": page().replace("Temperature", "<table><tr><th><table></table></th></tr></table>"),
@@ -46,7 +46,7 @@ REJECTED = {
 @pytest.fixture(scope="module")
 def parsed(spark):
     pages = SAME_PAGE | {name: html for name, (html, _) in REJECTED.items()}
-    table = small_table(spark, [(name, 1, html) for name, html in pages.items()], "file_path string, fetch_id long, html string")
+    table = small_table(spark, pages.items(), "file_path string, html string").selectExpr("*", "1L AS fetch_id")
     return {row.file_path: row for row in parse_pages(table).collect()}
 
 
