@@ -31,6 +31,10 @@ MIN_ROWS_PER_FOREST_TASK = 500
 MIN_ROWS_PER_LOGISTIC_TASK = 50_000
 MAX_ROWS_PER_TASK = 200_000
 
+# The features on which trees tend to split first. Sorting by them keeps rows that take the same
+# branches together, which the processor's cache repays.
+LEADING_FEATURES = ("is_holiday", "is_rainy", "is_weekend", "prior_count_mean", "accident_count_lag1")
+
 _VECTOR = "_feature_vector"
 _CLASS_CHANCES = "_class_chances"
 
@@ -160,7 +164,8 @@ def _examples(train: DataFrame, features: Sequence[str], label: str, weight: Col
     same order.
     """
     columns = {"label": F.col(label).cast("double"), "weight": weight, "_row": F.xxhash64("*")}
-    laid_out = train.select(*features, *named(columns)).repartition(tasks, "_row").sortWithinPartitions("_row")
+    order = [*[name for name in LEADING_FEATURES if name in features], "_row"]
+    laid_out = train.select(*features, *named(columns)).repartition(tasks, "_row").sortWithinPartitions(*order)
     return _assembler(features).transform(materialize(laid_out))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rainlane.functions.geo import great_circle_km, is_position, unit_vector
 from rainlane.operators.city_days import CITY
 from rainlane.operators.joins import join_lookup
-from rainlane.operators.weather import with_weather
+from rainlane.operators.weather import STATION_DAY, daily_weather, with_weather
 from rainlane.workspace import materialize
 
 # Level n cuts the map into 4 ** n cells each way: 90 degrees wide at level 1, and 15 cm at level 14.
@@ -50,7 +50,7 @@ def with_nearest_weather(
 ) -> DataFrame:
     """Add to city-days their nearest station and its first reading of the day; nulls where one is unknown."""
     assigned = days.join(nearest_stations(city_positions(demographics), stations), list(CITY), "left")
-    return with_weather(assigned, readings, keys=("station", "date"))
+    return with_weather(assigned, daily_weather(readings, STATION_DAY), STATION_DAY)
 
 
 def _descend(frontier: DataFrame, sites: DataFrame, level: int) -> DataFrame:

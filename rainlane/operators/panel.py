@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rainlane.operators.calendar import with_calendar_features, with_holiday_flag
 from rainlane.operators.demographics import with_demographics
 from rainlane.operators.history import with_history, with_repeated_history
-from rainlane.operators.weather import with_every_reading, with_weather, with_weather_flags
+from rainlane.operators.weather import daily_weather, with_every_reading, with_weather, with_weather_flags
 
 PANEL_SCHEMA = """
     city string, state string, date date, accident_count bigint, average_severity double, max_severity int,
@@ -32,9 +32,11 @@ def build_panel(
     join and for history: the name alone, or the name and the state.
     """
     panel, ties = days, []
-    if readings is not None:
-        panel = with_every_reading(days, readings) if every_reading else with_weather(days, readings)
-        ties += _added(panel, days) if every_reading else []
+    if readings is not None and every_reading:
+        panel = with_every_reading(days, readings)
+        ties += _added(panel, days)
+    elif readings is not None:
+        panel = with_weather(days, daily_weather(readings))
     panel = with_day_features(panel, calendar)
     if demographics is not None:
         plain, panel = panel, with_demographics(panel, demographics, city_keys)

@@ -13,7 +13,7 @@ from rainlane.operators.city_days import CITY, CITY_DAY
 from rainlane.operators.frames import stack
 from rainlane.operators.quantiles import counted_mean, quantile, ranked_values
 from rainlane.operators.ranking import with_row_number
-from rainlane.operators.weather import with_weather
+from rainlane.operators.weather import daily_weather, with_weather
 
 ROAD_FEATURES = ("junction", "traffic_signal", "crossing")
 
@@ -138,7 +138,7 @@ def road_feature_severity(accidents: DataFrame, stations: DataFrame, readings: D
     )
     weather = F.expr("CASE WHEN precipitation > 0 THEN 'wet' WHEN precipitation IS NULL THEN 'unknown' ELSE 'dry' END")
     return (
-        with_weather(in_station_cities(groups, stations), readings)
+        with_weather(in_station_cities(groups, stations), daily_weather(readings))
         .withColumn("weather", weather)
         .unpivot(["weather", *sums], list(ROAD_FEATURES), "feature", "is_present")
         .where("is_present IS NOT NULL")

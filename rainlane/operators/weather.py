@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.times import parse_date
@@ -11,6 +11,8 @@ from rainlane.operators.city_days import CITY, CITY_DAY
 from rainlane.operators.frames import available, evaluate_once
 from rainlane.operators.joins import join_every_match, suffix_clashes
 
+STATION_DAY = ("station", "date")
+
 # The readings that every job uses, by their names in the station files.
 MAIN_READINGS = {"actual_mean_temp": "temperature", "actual_precipitation": "precipitation"}
 OPTIONAL_READINGS = ("snow", "visibility", "wind_speed")
@@ -39,22 +41,21 @@ def city_readings(lines: DataFrame, stations: DataFrame, extra: Sequence[str] =
     return served.selectExpr("station", "line_no", "coalesce(city, station) AS city", "state", *readings.columns[2:])
 
 
-def first_readings(readings: DataFrame, keys: Sequence[str] = CITY_DAY) -> DataFrame:
-    """One row per key, from the smallest station and then the earliest line, and how many ``readings`` it had."""
+def daily_weather(readings: DataFrame, keys: Sequence[str] = CITY_DAY, also: Sequence[Column] = ()) -> DataFrame:
+    """One reading per key: that of the smallest station, then of the earliest line. ``also`` adds aggregates."""
     measures = [name for name in readings.columns if name not in ("station", "line_no", *CITY_DAY)]
-    first = F.min(F.struct("station", "line_no", *measures)).alias("first")
-    grouped = readings.groupBy(*keys).agg(first, F.count("*").alias("readings"))
-    return grouped.select(*keys, *[f"first.{name}" for name in measures], "readings")
+    first = F.min(F.struct("station", "line_no", *measures))
+    return readings.groupBy(*keys).agg(*[first[name].alias(name) for name in measures], *also)
 
 
-def with_weather(days: DataFrame, readings: DataFrame, keys: Sequence[str] = CITY_DAY) -> DataFrame:
-    """Add each day's first reading, or nulls. A column that both sides have gets ``_weather`` on the right."""
-    first = suffix_clashes(first_readings(readings, keys).drop("readings"), days, keys, "_weather")
-    return days.join(first, list(keys), "left").select(*days.columns, *first.columns[len(keys) :])
+def with_weather(days: DataFrame, weather: DataFrame, keys: Sequence[str] = CITY_DAY) -> DataFrame:
+    """Add :func:`daily_weather`, or nulls. A column that both sides have gets ``_weather`` on the right."""
+    added = suffix_clashes(weather, days, keys, "_weather")
+    return days.join(added, list(keys), "left").select(*days.columns, *added.drop(*keys).columns)
 
 
 def with_every_reading(days: DataFrame, readings: DataFrame) -> DataFrame:
-    """Like :func:`with_weather`, but a city-day is repeated for each of its readings."""
+    """Repeat a city-day for each of its :func:`city_readings`; one without any stays, with nulls."""
     matches = suffix_clashes(readings.drop("station", "line_no"), days, CITY_DAY, "_weather")
     return join_every_match(days, matches, CITY_DAY)
 
@@ -79,7 +80,7 @@ def with_weather_flags(rows: DataFrame, fog_miles: float = FOG_MILES, keep_unkno
 
 def coverage_audit(days: DataFrame, readings: DataFrame) -> DataFrame:
     """Per city and year, how many accident days find weather, find it repeatedly, or lack a rain reading."""
-    matched = days.select(*CITY_DAY).join(first_readings(readings), list(CITY_DAY), "left")
+    matched = with_weather(days, daily_weather(readings, also=[F.count("*").alias("readings")]))
     return matched.groupBy(*CITY, F.year("date").alias("year")).agg(
         F.count("*").alias("panel_days"),
         F.count("readings").alias("matched_days"),

@@ -15,6 +15,7 @@ from rainlane.models.experiment import Experiment
 from rainlane.models.store import load_model, save_model
 from rainlane.operators.city_days import counts_from_totals
 from rainlane.operators.frames import small_table
+from rainlane.operators.weather import daily_weather
 from rainlane.plans.inputs import Inputs
 from rainlane.plans.model_suite import LOGISTIC, model_path
 from rainlane.sources.csv_files import as_struct
@@ -83,8 +84,8 @@ def incremental_panel_refresh(spark: SparkSession, tables_dir: str, output_dir:
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "refresh")
     panel = StoredPanel(panel_table(spark, child(output_dir, "city_day_panel")), **_static(inputs))
     records, folder = _accident_records(inputs), _replay_folder(panel.table.path)
-    for delivery in divide(records, lambda: F.year("received_at"), folder):
-        panel.apply(delivery, spark.read.schema(records.schema).parquet(child(folder, delivery)))
+    names = divide(records, lambda: F.year("received_at"), folder)
+    panel.apply({name: spark.read.schema(records.schema).parquet(child(folder, name)) for name in names})
     return panel.read()
 
 
@@ -102,9 +103,9 @@ def _replay_folder(table_path: str) -> str:
 
 def _static(inputs: Inputs) -> dict[str, DataFrame]:
     """The tables that stay the same from batch to batch, parsed once and stored by date."""
-    parsed = inputs.readings().sortWithinPartitions("date"), inputs.calendar()
-    readings, calendar = map_concurrently(inputs.spark, with_known_size, parsed)
-    return {"stations": inputs.table("stations"), "readings": readings, "calendar": calendar}
+    parsed = daily_weather(inputs.readings()).sortWithinPartitions("date"), inputs.calendar()
+    daily, calendar = map_concurrently(inputs.spark, with_known_size, parsed)
+    return {"stations": inputs.table("stations"), "weather": daily, "calendar": calendar}
 
 
 def _seconds(time: str) -> Column:

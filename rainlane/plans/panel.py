@@ -91,8 +91,8 @@ def holiday_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_condition_flags(spark: SparkSession, tables_dir: str, fog_miles: float = weather.FOG_MILES) -> DataFrame:
     """Flag each city-day as rainy, snowy, low in visibility or foggy."""
     inputs = Inputs(spark, tables_dir)
-    days = weather.with_weather(inputs.city_days().select(*CITY_DAY), inputs.readings(optional=True))
-    return weather.with_weather_flags(days.drop("temperature"), fog_miles)
+    conditions = weather.daily_weather(inputs.readings(optional=True).drop("temperature"))
+    return weather.with_weather_flags(weather.with_weather(inputs.city_days().select(*CITY_DAY), conditions), fog_miles)
 
 
 def nearest_station_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

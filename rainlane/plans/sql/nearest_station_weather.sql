@@ -2,7 +2,7 @@
 WITH places AS (
     SELECT city, state, lat, lng
     FROM demographics
-    WHERE abs(lat) <= 90 AND abs(lng) <= 180
+    WHERE isfinite(lat + lng) AND abs(lat) <= 90 AND abs(lng) <= 180
     QUALIFY row_number() OVER (PARTITION BY city, state ORDER BY lat, lng) = 1
 ), nearest AS (
     SELECT p.city, p.state, best.*
@@ -11,7 +11,7 @@ WITH places AS (
             sin(radians(s.lat - p.lat) / 2) ^ 2
             + cos(radians(p.lat)) * cos(radians(s.lat)) * sin(radians(s.lng - p.lng) / 2) ^ 2))) AS distance_km
         FROM stations s
-        WHERE abs(s.lat) <= 90 AND abs(s.lng) <= 180
+        WHERE isfinite(s.lat + s.lng) AND abs(s.lat) <= 90 AND abs(s.lng) <= 180
         ORDER BY distance_km, station
         LIMIT 1
     ) best

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.operators import profiling, weather_pages, weather_records
-from rainlane.operators.weather import city_readings, first_readings, station_readings
+from rainlane.operators.frames import on_all_cores
+from rainlane.operators.weather import city_readings, daily_weather, station_readings
 from rainlane.operators.weather_checks import WEATHER_VALUES, numeric_weather, with_weather_faults
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.csv_files import write_csv
@@ -66,7 +67,7 @@ def weather_backfill_merge(spark: SparkSession, tables_dir: str, output_dir: str
     """Store one weather row per station and day, then fill and correct it from the accepted pages."""
     inputs = Inputs(spark, tables_dir)
     table = station_day_table(spark, child(output_dir or new_folder(spark, "backfill"), "station_days"))
-    start = first_readings(station_readings(inputs.table("station_weather")), table.keys)
+    start = daily_weather(station_readings(inputs.table("station_weather")), table.keys)
     table.upsert("station files", start.withColumn("origin", F.lit("kept")))
     backfill(table, f"pages {inputs.version('station_pages')}", inputs.table("station_pages"))
     return table.read()
@@ -89,11 +90,11 @@ def record_days_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_weather_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarise each weather column per station, to check that values lie in the expected range."""
-    numbers = numeric_weather(Inputs(spark, tables_dir).table("station_weather"))
+    numbers = numeric_weather(on_all_cores(Inputs(spark, tables_dir).table("station_weather"), "station"))
     return profiling.numeric_profile(numbers, WEATHER_VALUES, by=["station"])
 
 
 def station_weather_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count each weather column's values in ten bins per station, to spot impossible readings."""
-    numbers = numeric_weather(Inputs(spark, tables_dir).table("station_weather"))
+    numbers = numeric_weather(on_all_cores(Inputs(spark, tables_dir).table("station_weather"), "station"))
     return profiling.histograms(numbers, WEATHER_VALUES, HISTOGRAM_BINS, by=["station"])

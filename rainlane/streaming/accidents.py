@@ -80,7 +80,7 @@ def start_severe_day_alerts(
     accidents: DataFrame,
     table: KeyedTable,
     stations: DataFrame,
-    readings: DataFrame,
+    weather: DataFrame,
     calendar: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -92,6 +92,6 @@ def start_severe_day_alerts(
         days = materialize(in_station_cities(worst, stations).select(*CITY_DAY, "worst.*"))
         of_these_days = table.same_keys_as(days)
         new = days.join(table.read(of_these_days), list(CITY_DAY), "left_anti")
-        table.upsert(change, with_day_features(with_weather(new, of_these_days(readings)), calendar))
+        table.upsert(change, with_day_features(with_weather(new, of_these_days(weather)), calendar))
 
     return start_updates(accidents, table, apply, interval)

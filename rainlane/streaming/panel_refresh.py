@@ -1,12 +1,16 @@
 """Keep a stored city-day panel current, one delivery of accidents at a time."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rainlane.concurrency import map_concurrently
 from rainlane.operators.accidents import in_station_cities, usable_accidents
 from rainlane.operators.city_days import CITY_DAY, add_totals, city_day_totals, with_severity_measures
+from rainlane.operators.frames import union_by_name
 from rainlane.operators.history import SPAN, history_window, with_history
 from rainlane.operators.panel import PANEL_SCHEMA, with_day_features
 from rainlane.operators.weather import with_weather
@@ -28,33 +32,39 @@ class StoredPanel:
 
     table: KeyedTable
     stations: DataFrame
-    readings: DataFrame
+    weather: DataFrame
     calendar: DataFrame
 
     def read(self) -> DataFrame:
         """The current panel."""
         return self.table.read().drop(*_SUMS)
 
-    def apply(self, delivery: str, accidents: DataFrame) -> None:
-        """Add a delivery of raw accidents, unless one of this name is already applied.
+    def apply(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Add named deliveries of raw accidents, one upsert each and in order, skipping those already applied.
 
-        Only its own accidents are read. Only their city-days are written, and the six rows after each,
+        Only their own accidents are read. Only their city-days are written, and the six rows after each,
         whose history they change.
         """
-        if delivery in self.table.applied():
-            return
-        arrivals = materialize(in_station_cities(city_day_totals(usable_accidents(accidents)), self.stations))
-        first_day = arrivals.agg(F.min("date")).first()[0]
+        applied = set(self.table.applied())
+        pending = {name: accidents for name, accidents in deliveries.items() if name not in applied}
+        for name, arrivals in zip(pending, map_concurrently(self.table.spark, self._roll_up, pending.values())):
+            self.table.upsert(name, self._changed_rows(*arrivals))
+
+    def _roll_up(self, accidents: DataFrame) -> tuple[DataFrame, date | None]:
+        """A delivery's totals per city-day and its first day."""
+        totals = materialize(in_station_cities(city_day_totals(usable_accidents(accidents)), self.stations))
+        return totals, totals.agg(F.min("date")).first()[0]
+
+    def _changed_rows(self, arrivals: DataFrame, first_day: date | None) -> DataFrame:
         if first_day is None:
-            self.table.upsert(delivery, self.table.read().limit(0))
-            return
+            return self.table.read().limit(0)
         stored = self.table.read(lambda rows: _around_changes(rows, arrivals)).select(arrivals.columns)
-        both = arrivals.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        both = union_by_name([arrivals.withColumn("is_new", F.lit(True)), stored])
         totals = add_totals(both.repartition("city"), F.bool_or("is_new").alias("is_new"))
         is_changed = F.bool_or("is_new").over(history_window().rowsBetween(1 - SPAN, 0))
         changed = with_history(with_severity_measures(totals)).withColumn("is_changed", is_changed).where("is_changed")
-        recent_readings = self.readings.where(F.col("date") >= first_day)
-        self.table.upsert(delivery, with_day_features(with_weather(changed, recent_readings), self.calendar))
+        recent_weather = self.weather.where(F.col("date") >= first_day)
+        return with_day_features(with_weather(changed, recent_weather), self.calendar)
 
 
 def _around_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

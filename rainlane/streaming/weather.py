@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rainlane.operators.weather import MAIN_READINGS
+from rainlane.operators.weather import MAIN_READINGS, STATION_DAY
 from rainlane.operators.weather_pages import latest_pages
 from rainlane.sources.keyed_table import KeyedTable
 from rainlane.streaming.runner import start_updates
 
-STATION_DAY = ("station", "date")
-
 STATION_DAY_SCHEMA = "station string, date date, temperature double, precipitation double, origin string"
 PAGE_SCHEMA = """
     station string, date date, fetch_id bigint, is_accepted boolean, temperature double, precipitation double"""

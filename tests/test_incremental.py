@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainlane.operators.city_days import station_city_days
 from rainlane.operators.frames import small_table
 from rainlane.operators.panel import build_panel
+from rainlane.operators.weather import daily_weather
 from rainlane.plans import incremental
 from rainlane.plans.inputs import Inputs
 from rainlane.plans.weather import weather_backfill_merge
@@ -98,8 +99,9 @@ def test_merging_the_same_pages_again_changes_nothing(spark, odd_tables, tmp_pat
 
 def test_a_delivery_rewrites_only_what_it_changes(spark, odd_tables, tmp_path):
     inputs = Inputs(spark, odd_tables)
-    static = inputs.table("stations"), inputs.readings(), inputs.calendar()
-    panel, delivered = StoredPanel(panel_table(spark, str(tmp_path)), *static), alder(spark)
+    stations, readings, calendar = inputs.table("stations"), inputs.readings(), inputs.calendar()
+    panel = StoredPanel(panel_table(spark, str(tmp_path)), stations, daily_weather(readings), calendar)
+    delivered = alder(spark)
     deliveries = {
         "month": (alder(spark, *[(day, 1) for day in range(1, 31) for _ in range(day % 4) if day != 11]), 22),
         "late": (alder(spark, (11, 4)), 7),
@@ -107,9 +109,9 @@ def test_a_delivery_rewrites_only_what_it_changes(spark, odd_tables, tmp_path):
         "useless": (alder(spark, (5, None)), 0),
     }
     for name, (rows, rewritten) in deliveries.items():
-        panel.apply(name, rows)
-        panel.apply(name, rows)
+        panel.apply({name: rows})
+        panel.apply({name: rows})
         delivered = delivered.union(rows)
-        assert_same_rows(panel.read(), build_panel(station_city_days(delivered, static[0]), *static[1:]))
+        assert_same_rows(panel.read(), build_panel(station_city_days(delivered, stations), readings, calendar))
         assert spark.read.parquet(str(next(tmp_path.glob(f"*-{name}")))).count() == rewritten
     assert panel.table.applied() == list(deliveries)

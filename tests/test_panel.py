@@ -13,7 +13,7 @@ from rainlane.operators.frames import small_table
 from rainlane.operators.history import with_prior_mean, with_repeated_history
 from rainlane.operators.nearest_station import nearest_stations
 from rainlane.operators.panel import build_panel
-from rainlane.operators.weather import city_readings, with_weather, with_weather_flags
+from rainlane.operators.weather import city_readings, daily_weather, with_weather, with_weather_flags
 from rainlane.sources.raw_files import DEFAULT_STATIONS
 from rainlane.sources.tables import ACCIDENT_CORE_SCHEMA
 from tests.support import assert_same_rows
@@ -84,8 +84,8 @@ def test_an_export_without_ids_counts_severities(accidents):
 def test_weather_uses_the_columns_it_has_and_renames_clashes(spark, accidents, stations):
     schema = "station string, line_no long, obs_date string, actual_mean_temp int"
     lines = small_table(spark, [("KSEA", 2, "2018-1-15", 40), ("KSEA", 1, "2018-01-15", 41)], schema)
-    readings = city_readings(lines, stations)
-    twice = with_weather(with_weather(station_city_days(accidents, stations), readings), readings)
+    weather = daily_weather(city_readings(lines, stations))
+    twice = with_weather(with_weather(station_city_days(accidents, stations), weather), weather)
     assert_same_rows(twice.where("temperature IS NOT NULL").select("city", "temperature_weather"), [("Seattle", 41.0)])
     assert "is_rainy" not in with_weather_flags(twice).columns
 
