@@ -7,9 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.models.estimators import ForestSettings, fit_forest_classifier, fit_forest_regressor, fit_logistic, score
 from rainlane.models.features import CANDIDATE_FEATURES, Preparation, fit_preparation
+from rainlane.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from rainlane.models.linear import LinearFit, Moments, moments
+from rainlane.models.logistic import fit_logistic
+from rainlane.models.serving import score
 from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.frames import available
 from rainlane.operators.history import with_prior_mean

@@ -102,7 +102,6 @@ def _visits(at_home: DataFrame, levels: list[DataFrame], wanted: int) -> DataFra
 
 def _search(probes: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
     """Add to each probe the ``ids`` and squared ``distances`` of the nearest sites of its cell."""
-    block_size = _PROBES_PER_BLOCK
 
     def search_cell(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or held.empty:
@@ -111,7 +110,7 @@ def _search(probes: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
         centred = vectors - vectors[0]
         lengths = (centred**2).sum(axis=1)
         found_ids, found_distances = [], []
-        for block in np.array_split(np.stack(asking["vector"]), -(-len(asking) // block_size)):
+        for block in np.array_split(np.stack(asking["vector"]), 1 + len(asking) // _PROBES_PER_BLOCK):
             # A matrix product draws up a generous shortlist, and exact distances decide it.
             rough = (block - vectors[0]) @ (-2 * centred.T) + lengths
             last = np.partition(rough, count - 1, axis=1)[:, count - 1 : count]

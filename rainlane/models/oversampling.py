@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.values import seeded_fraction, seeded_hash
-from rainlane.models.estimators import class_sizes
+from rainlane.models.examples import class_sizes
 from rainlane.models.neighbours import with_nearest_neighbours
 from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.frames import union_by_name

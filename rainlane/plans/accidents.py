@@ -18,7 +18,11 @@ from rainlane.workspace import cache_folder, new_folder
 
 
 def clean_accidents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the usable accidents of the station cities for the analysis years, cached as Parquet."""
+    """Keep the usable accidents of the station cities for the analysis years, cached as Parquet.
+
+    A row is usable when it has a valid start time, a city, a state and a severity. The cache is named after
+    the input files, so it is reused until they change, and it is rebuilt if its write never finished.
+    """
     inputs = Inputs(spark, tables_dir)
     cache = child(output_dir or cache_folder(spark), f"clean_accidents-{inputs.version('accidents', 'stations')}")
 
@@ -29,7 +33,11 @@ def clean_accidents(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def accident_subset(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the wide accident CSV down to the station cities and the first and last year, cached as CSV."""
+    """Cut the wide accident CSV down to the station cities and the first and last year, cached as CSV.
+
+    The table is first laid out as the export that the file-based jobs take. Rows without a severity stay.
+    The job fails, and stores nothing, if no row matches; a later run reads only the stored subset.
+    """
     inputs = Inputs(spark, tables_dir)
     return cached_subset(
         lambda: inputs.as_raw_files("accidents").accidents(),
@@ -51,17 +59,27 @@ def cached_subset(read_export: Callable[[], DataFrame], stations: DataFrame, cac
 
 
 def city_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Roll the whole export up to one row per city and day."""
+    """Roll the whole export up to one row per city and day.
+
+    No year or station filter applies. Rows without an id affect the severity but not the count.
+    """
     return Inputs(spark, tables_dir).all_city_days()
 
 
 def accident_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse each accident's times and derive its calendar parts and hour."""
+    """Parse each accident's times and derive its calendar parts and hour.
+
+    Rows without a valid start are left out. An invalid end becomes null, and one before the start stays.
+    """
     return accidents.time_parts(Inputs(spark, tables_dir).table("accidents"))
 
 
 def accident_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store sound and unusable accidents apart, and list the unusable ones with their reasons."""
+    """Store sound and unusable accidents apart, and list the unusable ones with their reasons.
+
+    The reasons are ``start_time``, ``end_time``, ``severity``, ``location`` and ``coordinates``. Both sets
+    go to ``checked_accidents`` with all their columns, so that a rejected row can be repaired.
+    """
     checked = accidents.with_rejection_reasons(Inputs(spark, tables_dir).table("accidents"))
     stored = store_by_verdict(checked, child(output_dir or new_folder(spark, "quarantine"), "checked_accidents"))
     coordinates = [nan_to_null(F.col(name)).alias(name) for name in ("start_lat", "start_lng")]
@@ -71,7 +89,10 @@ def accident_quarantine(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def top_city_accidents(spark: SparkSession, tables_dir: str, cities: int = 10) -> DataFrame:
-    """Narrow the sound accidents to the busiest cities."""
+    """Narrow the sound accidents to the busiest cities.
+
+    Every row of those cities is returned, with the city's rank and size. Ties go to the smaller name.
+    """
     sound = accidents.accepted_accidents(Inputs(spark, tables_dir).table("accidents"))
     return accidents.in_busiest_cities(sound, cities).select(
         "accident_id", "start_time", "city", "state", "severity", "city_rank", "city_rows"
@@ -79,37 +100,55 @@ def top_city_accidents(spark: SparkSession, tables_dir: str, cities: int = 10) -
 
 
 def accident_scope_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the raw accidents that each cleaning rule removes, and the namesakes that slip through."""
+    """Count the raw accidents that each cleaning rule removes, and the namesakes that slip through.
+
+    Each row counts under the first rule that it fails, so the seven outcomes add up to the export.
+    """
     inputs = Inputs(spark, tables_dir)
     return accidents.scope_funnel(inputs.table("accidents"), inputs.table("stations"))
 
 
 def rush_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show per state how sound accidents spread over the hours of weekdays, weekends and holidays."""
+    """Show per state how sound accidents spread over the hours of weekdays, weekends and holidays.
+
+    An hour's share is of its state and day type, and the busiest hour, the earliest on a tie, is the peak.
+    """
     inputs = Inputs(spark, tables_dir)
     return summaries.rush_hour_profile(accidents.accepted_accidents(inputs.table("accidents")), inputs.calendar())
 
 
 def road_feature_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how severe accidents are at junctions, signals and crossings, in wet and dry weather."""
+    """Show how severe accidents are at junctions, signals and crossings, in wet and dry weather.
+
+    A clean accident counts once for each feature that it reports as present or absent.
+    """
     inputs = Inputs(spark, tables_dir)
     usable = accidents.usable_accidents(inputs.table("accidents"))
     return summaries.road_feature_severity(usable, inputs.table("stations"), inputs.readings())
 
 
 def city_rate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank all cities, each year, by accidents per 100,000 residents."""
+    """Rank all cities, each year, by accidents per 100,000 residents.
+
+    A city's population is the largest that the census gives it. A city without one has no rate and no rank.
+    """
     inputs = Inputs(spark, tables_dir)
     return rate_ranking(accidents.located_accidents(inputs.table("accidents")), inputs.table("demographics"))
 
 
 def approx_accident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the filled values of every column of the export and estimate how many are distinct."""
+    """Count the filled values of every column of the export and estimate how many are distinct.
+
+    Sketches keep this to one pass and bounded memory, with a standard error under one percent.
+    """
     return profiling.approximate_profile(Inputs(spark, tables_dir).table("accidents"))
 
 
 def approx_accident_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate, per state, the quartiles of the accidents' position, length and duration."""
+    """Estimate, per state, the quartiles of the accidents' position, length and duration.
+
+    Counts and ranges are exact, and a quartile's rank is off by well under a thousandth of the values.
+    """
     measures = {name: finite(F.col(name)) for name in ("start_lat", "start_lng", "distance_mi")}
     measures["duration_minutes"] = minutes_between(parse_time("start_time"), parse_time("end_time"))
     measured = evaluate_once(Inputs(spark, tables_dir).table("accidents").where("state IS NOT NULL"), **measures)

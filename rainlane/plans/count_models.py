@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.concurrency import map_concurrently
-from rainlane.models.estimators import ForestSettings, score
 from rainlane.models.experiment import COUNT, Experiment, labelled_rows
+from rainlane.models.forests import ForestSettings
 from rainlane.models.linear import LinearFit, Moments, moments, ridge_per_group, with_group_prediction
+from rainlane.models.serving import score
 from rainlane.operators.city_days import CITY, CITY_DAY
 from rainlane.operators.demographics import with_largest_population
 from rainlane.operators.evaluation import with_residual
@@ -20,7 +21,11 @@ BACKTEST_SCHEMA = "test_year int, train_rows bigint, test_rows bigint, mae doubl
 
 
 def linear_count_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast daily counts with a least-squares baseline and list its residuals."""
+    """Forecast daily counts with a least-squares baseline and list its residuals.
+
+    The model learns from the earliest 80% of the panel, and the result has a forecast for each later row.
+    Forecasts are neither rounded nor clipped.
+    """
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     return with_residual(experiment.test_predictions(experiment.linear_model(), COUNT), COUNT, "predicted_count")
 
@@ -44,7 +49,10 @@ def forest_count_model(spark: SparkSession, tables_dir: str, forest: ForestSetti
 
 
 def per_capita_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast daily accidents per 100,000 residents, with population and density among the features."""
+    """Forecast daily accidents per 100,000 residents, with population and density among the features.
+
+    Only cities with residents take part, on the split and with the features of the count models.
+    """
     inputs = Inputs(spark, tables_dir)
     shared = Experiment.by_time(inputs.panel())
     populated = materialize(with_largest_population(shared.prepared(), inputs.table("demographics")))
@@ -56,7 +64,10 @@ def per_capita_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit one ridge forecast per city and compare its errors with those of the pooled model."""
+    """Fit one ridge forecast per city and compare its errors with those of the pooled model.
+
+    There is a row for each city with both train and test days. It shows where a local model would pay.
+    """
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     train, features = experiment.prepared("train"), experiment.features
     summary = moments(train, features, COUNT)
@@ -71,7 +82,10 @@ def city_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test the least-squares forecast on each year, trained on the years before, against the recent mean."""
+    """Test the least-squares forecast on each year, trained on the years before, against the recent mean.
+
+    Fill values are learned anew for each year too, so nothing later can leak into its figures.
+    """
     rows = materialize(labelled_rows(Inputs(spark, tables_dir).panel()))
     sizes = dict(rows.groupBy(F.year("date")).count().collect())
 

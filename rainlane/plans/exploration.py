@@ -75,7 +75,10 @@ SECTIONS = {
 
 
 def eda_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the panel, run the whole exploration on the stored copy and publish its ten tables."""
+    """Store the panel, run the whole exploration on the stored copy and publish its ten tables.
+
+    Each table is that of the job with the same name, and the result holds all their numbers in long form.
+    """
     output_dir = output_dir or new_folder(spark, "exploration")
     return explore(Inputs(spark, tables_dir).stored_panel(output_dir), output_dir)
 
@@ -101,7 +104,10 @@ def panel_missingness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Describe the panel's numeric and date columns with moments and exact quartiles."""
+    """Describe the panel's numeric and date columns with moments and exact quartiles.
+
+    Dates are measured in days since 1970 and have no deviation.
+    """
     return profiling.numeric_profile(Inputs(spark, tables_dir).panel())
 
 
@@ -116,22 +122,34 @@ def panel_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correlate the accident measures with weather and recent history."""
+    """Correlate the accident measures with weather and recent history.
+
+    Each pair uses the rows that have both values. A constant column has no correlation.
+    """
     return _correlations(Inputs(spark, tables_dir).panel(holidays=False))
 
 
 def rate_weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correlate the accident measures and the rate per resident with every weather reading."""
+    """Correlate the accident measures and the rate per resident with every weather reading.
+
+    A city-day counts once for each census row of its city name, as in the panel with demographics.
+    """
     return profiling.correlations(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES)
 
 
 def skewness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure how lopsided the accident and weather measures are."""
+    """Measure how lopsided the accident and weather measures are.
+
+    A city-day counts once for each census row of its city name, as in the panel with demographics.
+    """
     return profiling.skewness(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES)
 
 
 def city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank cities by total accidents, with their mean daily count and severity."""
+    """Rank cities by total accidents, with their mean daily count and severity.
+
+    The means are over the days with an accident, each day weighing the same.
+    """
     return summaries.city_summary(Inputs(spark, tables_dir).city_days())
 
 
@@ -161,7 +179,11 @@ def day_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure how each holiday, its eve and the day after differ from a city's ordinary days."""
+    """Measure how each holiday, its eve and the day after differ from a city's ordinary days.
+
+    A day is expected to match its city's mean for that weekday away from holidays. A ``ratio`` above 1
+    means more accidents than expected.
+    """
     inputs = Inputs(spark, tables_dir)
     return summaries.holiday_effects(inputs.city_days(), inputs.calendar())
 
@@ -172,12 +194,18 @@ def rain_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare clear, rainy and snowy days within each season."""
+    """Compare clear, rainy and snowy days within each season.
+
+    Snow takes precedence over rain, and days without a rain reading form a segment of their own.
+    """
     return summaries.weather_segment_stats(Inputs(spark, tables_dir).weather_panel())
 
 
 def rain_cohort_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Draw up to 5,000 rainy and 5,000 clear city-days at random, for charts."""
+    """Draw up to 5,000 rainy and 5,000 clear city-days at random, for charts.
+
+    The draw is without replacement and is the same on every run.
+    """
     days = Inputs(spark, tables_dir).panel(holidays=False).select("is_rainy", *CITY_DAY, "accident_count")
     return capped_sample(days, "is_rainy", COHORT_SAMPLE_SIZE).select("is_rainy", "draw_no", *days.columns[1:])
 

@@ -11,7 +11,11 @@ RESIDUAL_BINS = 30
 
 
 def forecast_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set each stored forecast beside what happened, with its residual."""
+    """Set each stored forecast beside what happened, with its residual.
+
+    Forecasts speak only of days with accidents, so those for other days are left out. Reissued ones all
+    count.
+    """
     inputs = Inputs(spark, tables_dir)
     return evaluation.forecast_outcomes(inputs.table("risk_forecasts"), inputs.all_city_days())
 
@@ -29,7 +33,10 @@ def forecast_average_precision(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def forecast_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Try 19 decision thresholds per model and mark the one with the best macro F1."""
+    """Try 19 decision thresholds per model and mark the one with the best macro F1.
+
+    A day is called high-risk when its score reaches the threshold. On a tie the lowest threshold is best.
+    """
     return evaluation.threshold_sweep(forecast_outcomes(spark, tables_dir), "label", "risk_score", MODEL)
 
 

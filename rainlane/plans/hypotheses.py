@@ -21,12 +21,18 @@ ADVERSE_MEASURES = ("accident_count", "average_severity")
 
 
 def hypothesis_test_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the panel and test whether rain changes counts, holidays change severity, and rainfall tracks counts."""
+    """Store the panel and test whether rain changes counts, holidays change severity, and rainfall tracks counts.
+
+    The first two are Welch tests and the third is Spearman's. All are two-sided and decided at 5%.
+    """
     return main_hypotheses(Inputs(spark, tables_dir).stored_panel(output_dir or new_folder(spark, "hypotheses")))
 
 
 def city_hypothesis_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the three main tests for every city on its own, so that large cities do not mask small ones."""
+    """Run the three main tests for every city on its own, so that large cities do not mask small ones.
+
+    A city with too little data keeps its rows, with null results. Nothing corrects for the number of tests.
+    """
     measures = ("is_rainy", "is_holiday", "accident_count", "average_severity", "precipitation")
     return main_hypotheses(materialize(Inputs(spark, tables_dir).panel().select(*CITY, *measures)), per_city=True)
 
@@ -56,7 +62,10 @@ def adverse_weather_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rain_mann_whitney_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test by ranks whether daily counts differ between rainy and clear days."""
+    """Test by ranks whether daily counts differ between rainy and clear days.
+
+    Daily counts have a long tail, to which this test is less sensitive than a comparison of means.
+    """
     return inference.mann_whitney_test(Inputs(spark, tables_dir).panel(holidays=False), "accident_count", "is_rainy")
 
 

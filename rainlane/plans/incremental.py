@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rainlane.concurrency import map_concurrently
 from rainlane.models.experiment import Experiment
-from rainlane.models.store import load_model, save_model
+from rainlane.models.serving import load_model, save_model
 from rainlane.operators.city_days import counts_from_totals
 from rainlane.operators.frames import small_table
 from rainlane.operators.weather import daily_weather
@@ -30,7 +30,10 @@ from rainlane.workspace import new_folder, with_known_size
 
 
 def stream_city_day_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the city-day counts current as accident records stream in."""
+    """Keep the city-day counts current as accident records stream in.
+
+    A record counts for the day on which it happened, however late it arrives.
+    """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "stream")
     table = accidents.totals_table(spark, child(output_dir, "city_day_counts"))
     _replay_accidents(inputs, table.path, partial(accidents.start_city_day_totals, table=table))
@@ -38,7 +41,10 @@ def stream_city_day_counts(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def stream_weekly_windows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each station city's accidents over a sliding seven-day window as records stream in."""
+    """Track each station city's accidents over a sliding seven-day window as records stream in.
+
+    A window starts on every day, so each accident lies in seven of them.
+    """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "stream")
     table = accidents.window_table(spark, child(output_dir, "weekly_windows"))
     start = partial(accidents.start_weekly_windows, table=table, stations=inputs.table("stations"))
@@ -47,7 +53,10 @@ def stream_weekly_windows(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def stream_severe_day_alerts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise one alert per city-day as soon as a severe accident arrives, with the day's weather and holiday."""
+    """Raise one alert per city-day as soon as a severe accident arrives, with the day's weather and holiday.
+
+    Alerts are appended to a log, and neither a repeated record nor a restart raises one again.
+    """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "stream")
     table = accidents.alert_table(spark, child(output_dir, "severe_day_alerts"))
     _replay_accidents(inputs, table.path, partial(accidents.start_severe_day_alerts, table=table, **_static(inputs)))
@@ -55,7 +64,10 @@ def stream_severe_day_alerts(spark: SparkSession, tables_dir: str, output_dir: s
 
 
 def stream_weather_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse weather pages as they arrive and keep each station-day's newest download."""
+    """Parse weather pages as they arrive and keep each station-day's newest download.
+
+    An older download never replaces a newer one, and a newer broken page does replace a good one.
+    """
     table = weather.page_table(spark, child(output_dir or new_folder(spark, "stream"), "newest_pages"))
     pages = Inputs(spark, tables_dir).table("station_pages")
     replay(pages, _seconds("fetched_at"), _replay_folder(table.path), partial(weather.start_newest_pages, table=table))
@@ -63,7 +75,10 @@ def stream_weather_pages(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def stream_risk_scoring(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the logistic risk model, then score each arriving weather line that is newer than its train rows."""
+    """Save the logistic risk model, then score each arriving weather line that is newer than its train rows.
+
+    A line is scored whether or not its day had accidents. There are no rows if the model cannot be fitted.
+    """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "stream")
     experiment = Experiment.by_time(inputs.panel())
     save_model(experiment.logistic_model(), model_path(output_dir, LOGISTIC))
@@ -80,7 +95,10 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def incremental_panel_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the stored panel from one delivery of accidents per year of arrival, late records included."""
+    """Build the stored panel from one delivery of accidents per year of arrival, late records included.
+
+    The result equals the panel built in one go, but each delivery writes only the rows that it changes.
+    """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "refresh")
     panel = StoredPanel(panel_table(spark, child(output_dir, "city_day_panel")), **_static(inputs))
     records, folder = _accident_records(inputs), _replay_folder(panel.table.path)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainlane.concurrency import map_concurrently
-from rainlane.models.estimators import ForestSettings, feature_importances
 from rainlane.models.experiment import COUNT, OUTPUTS, RISK, Experiment, scored_or_null
-from rainlane.models.store import load_model, save_model
+from rainlane.models.forests import ForestSettings, feature_importances
+from rainlane.models.serving import load_model, save_model
 from rainlane.operators import evaluation
 from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.frames import small_table
@@ -34,7 +34,10 @@ REPORT_SCHEMA = """
 def model_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Store the panel, then train, evaluate and save two risk models and two count models on the stored copy."""
+    """Store the panel, then train, evaluate and save two risk models and two count models on the stored copy.
+
+    See :func:`train_and_publish` for the outputs. A model that cannot be fitted has null metrics.
+    """
     output_dir = output_dir or new_folder(spark, "models")
     return train_and_publish(Inputs(spark, tables_dir).stored_panel(output_dir), output_dir, forest)
 
@@ -72,7 +75,10 @@ def train_and_publish(panel: DataFrame, output_dir: str, forest: ForestSettings
 
 
 def saved_model_scoring(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the logistic and the least-squares model, load them again and score the whole panel."""
+    """Save the logistic and the least-squares model, load them again and score the whole panel.
+
+    A saved model carries its own fill values and categories, so it takes the panel's rows as they are.
+    """
     output_dir = output_dir or new_folder(spark, "models")
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     fits = {LOGISTIC: experiment.logistic_model, LINEAR: experiment.linear_model}

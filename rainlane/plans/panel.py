@@ -19,7 +19,11 @@ EXPORT_TABLES = ("accidents", "stations", "station_weather", "holidays")
 
 
 def city_day_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the main table: accidents per city and day, with weather, holiday, calendar and history."""
+    """Build the main table: accidents per city and day, with weather, holiday, calendar and history.
+
+    There is one row per station city and day with a clean accident. A day takes the first of its weather
+    readings, flags are 0 where the weather is unknown, and history counts rows, not calendar days.
+    """
     return Inputs(spark, tables_dir).panel()
 
 
@@ -31,7 +35,11 @@ def station_city_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_day_panel_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the panel with the figures of the census file and accidents per 100,000 residents."""
+    """Build the panel with the figures of the census file and accidents per 100,000 residents.
+
+    The census is matched by city name alone, so a city-day is repeated for each row of that name, and
+    history runs over the repeated rows.
+    """
     inputs = Inputs(spark, tables_dir)
     census = inputs.as_raw_files("demographics").demographics().drop("state", "lat", "lng")
     return build_panel(inputs.city_days(), inputs.readings(), inputs.calendar(), census)
@@ -77,26 +85,41 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the holiday file into a calendar with one row per date."""
+    """Read the holiday file into a calendar with one row per date.
+
+    The table is first laid out as that file. Lines without a valid date are dropped, and a date's earliest
+    line names it.
+    """
     raw = Inputs(spark, tables_dir).as_raw_files("holidays")
     return holiday_calendar(raw.holidays(date_column="holiday_date"))
 
 
 def holiday_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mark each city-day as a holiday, the day before one or the day after one."""
+    """Mark each city-day as a holiday, the day before one or the day after one.
+
+    Travel peaks around holidays as well as on them. Inside a run of holidays all three flags can be 1.
+    """
     inputs = Inputs(spark, tables_dir)
     return with_holiday_adjacency(inputs.city_days().select(*CITY_DAY, "accident_count"), inputs.calendar())
 
 
 def weather_condition_flags(spark: SparkSession, tables_dir: str, fog_miles: float = weather.FOG_MILES) -> DataFrame:
-    """Flag each city-day as rainy, snowy, low in visibility or foggy."""
+    """Flag each city-day as rainy, snowy, low in visibility or foggy.
+
+    The readings come from the line that gives the panel its weather. Fog is a visibility below
+    ``fog_miles``.
+    """
     inputs = Inputs(spark, tables_dir)
     conditions = weather.daily_weather(inputs.readings(optional=True).drop("temperature"))
     return weather.with_weather_flags(weather.with_weather(inputs.city_days().select(*CITY_DAY), conditions), fog_miles)
 
 
 def nearest_station_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give every city-day in the country the weather of the city's nearest station."""
+    """Give every city-day in the country the weather of the city's nearest station.
+
+    Most cities have no station of their own. A city stands where the census puts it, there is no limit on
+    the distance, and a city without a position keeps its rows with nulls.
+    """
     inputs = Inputs(spark, tables_dir)
     return with_nearest_weather(
         inputs.all_city_days().select(*CITY_DAY, "accident_count"),
@@ -107,11 +130,17 @@ def nearest_station_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill accident-free days with zeros and derive true calendar lags and moving averages."""
+    """Fill accident-free days with zeros and derive true calendar lags and moving averages.
+
+    Each city and state gets every day from its first accident to its last.
+    """
     return history.dense_history(Inputs(spark, tables_dir).city_days())
 
 
 def weather_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show per city and year how many accident days have weather, and how many only pass for dry."""
+    """Show per city and year how many accident days have weather, and how many only pass for dry.
+
+    The panel counts an unknown day as not rainy, so low coverage here weakens every comparison by rain.
+    """
     inputs = Inputs(spark, tables_dir)
     return weather.coverage_audit(inputs.city_days(), inputs.readings())

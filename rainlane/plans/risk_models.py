@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.models.estimators import ForestSettings, feature_importances, fit_forest_classifier
 from rainlane.models.experiment import RISK, Experiment
 from rainlane.models.features import CANDIDATE_FEATURES
+from rainlane.models.forests import ForestSettings, feature_importances, fit_forest_classifier
 from rainlane.models.oversampling import synthetic_rows, with_synthetic_rows
 from rainlane.operators import evaluation
 from rainlane.operators.city_days import CITY
@@ -25,13 +25,20 @@ ALL_FEATURES = (*CANDIDATE_FEATURES, *OPTIONAL_READINGS, "is_foggy", "population
 
 
 def logistic_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict high-severity city-days with a class-balanced logistic regression."""
+    """Predict high-severity city-days with a class-balanced logistic regression.
+
+    The model learns from the earliest 80% of the panel, and the result has a probability for each later
+    row. There are no rows if the train rows lack a class.
+    """
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     return experiment.test_predictions(experiment.logistic_model(), RISK)
 
 
 def logistic_risk_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how each feature moves the risk, as the logistic regression's coefficients and odds ratios."""
+    """Show how each feature moves the risk, as the logistic regression's coefficients and odds ratios.
+
+    A coefficient is per unit of the unscaled feature, such as a degree or an inch.
+    """
     fit = Experiment.by_time(Inputs(spark, tables_dir).panel()).logistic_fit()
     terms = {"intercept": fit.intercept, **fit.coefficients} if fit else {}
     table = small_table(spark, terms.items(), "feature string, coefficient double")
@@ -48,7 +55,10 @@ def full_feature_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_risk_model(spark: SparkSession, tables_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
-    """Predict high-severity city-days with a class-balanced random forest."""
+    """Predict high-severity city-days with a class-balanced random forest.
+
+    The split and the result are those of :func:`logistic_risk_model`.
+    """
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     return experiment.test_predictions(experiment.risk_forest(forest), RISK)
 
@@ -63,7 +73,11 @@ def forest_feature_importances(
 def smote_forest_model(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Judge a forest that learns from a stratified split whose train side is balanced with synthetic rows."""
+    """Judge a forest that learns from a stratified split whose train side is balanced with synthetic rows.
+
+    The one row holds the sizes and the test metrics at a threshold of 0.5. The test rows stay real, and
+    their predictions are stored as ``test_predictions``.
+    """
     experiment = Experiment.at_random(Inputs(spark, tables_dir).panel())
     train, features = experiment.prepared("train"), experiment.features
     balanced = materialize(with_synthetic_rows(train, synthetic_rows(train, features, RISK), features, RISK))

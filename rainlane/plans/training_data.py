@@ -13,7 +13,10 @@ from rainlane.plans.inputs import Inputs
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the city-days by time into the first 80% for training and the rest for testing."""
+    """Split the city-days by time into the first 80% for training and the rest for testing.
+
+    Rows are ordered by date, city and state, so no model learns from a day after one that it is tested on.
+    """
     return splitting.chronological_split(Inputs(spark, tables_dir).city_days().select(*CITY_DAY))
 
 
@@ -30,12 +33,18 @@ def yearly_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the city-days at random, 80 to 20, with the same share of high-severity days on both sides."""
+    """Split the city-days at random, 80 to 20, with the same share of high-severity days on both sides.
+
+    Each class is cut exactly, and the split is the same on every run.
+    """
     return splitting.stratified_split(Inputs(spark, tables_dir).city_days().select(*CITY_DAY, RISK), RISK)
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turn city-days into model inputs. A feature that the train rows lack keeps its column, as nulls."""
+    """Turn city-days into model inputs. A feature that the train rows lack keeps its column, as nulls.
+
+    Gaps are filled with the train rows' medians, and each season gets a 0/1 column. Nothing is scaled.
+    """
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     numbers = [f.name for f in experiment.preparation.features if f.status != "absent" and f.name != "season"]
     columns = [*numbers, *[indicator_name("season", season) for season in sorted(SEASONS)]]
@@ -49,6 +58,9 @@ def preprocessing_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Make the synthetic rows that balance the train rows' two risk classes."""
+    """Make the synthetic rows that balance the train rows' two risk classes.
+
+    Each names the real row that it starts from and the near neighbour that it moves towards.
+    """
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     return synthetic_rows(experiment.prepared("train"), experiment.features, RISK)

@@ -20,13 +20,20 @@ HISTOGRAM_BINS = 10
 
 
 def load_station_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read station files with differing headers into one table of city, date, temperature and precipitation."""
+    """Read station files with differing headers into one table of city, date, temperature and precipitation.
+
+    The table is first laid out as those files. Every line with a valid date stays, repeated days included.
+    """
     inputs = Inputs(spark, tables_dir)
     return city_readings(inputs.as_raw_files("station_weather").station_weather(), inputs.table("stations"))
 
 
 def parse_weather_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the downloaded pages into validated station files."""
+    """Turn the downloaded pages into validated station files.
+
+    Only a path's newest download counts. A page that is broken or contradicts its own records is listed for
+    fetching again, and the accepted station-days are returned.
+    """
     return publish_pages(Inputs(spark, tables_dir).table("station_pages"), output_dir or new_folder(spark, "pages"))
 
 
@@ -46,25 +53,38 @@ def publish_pages(pages: DataFrame, output_dir: str) -> DataFrame:
 
 
 def weather_page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the page to fetch for every station and day of the download year."""
+    """List the page to fetch for every station and day of the download year.
+
+    This is the work list for a downloader; the job itself fetches nothing.
+    """
     return weather_pages.page_manifest(Inputs(spark, tables_dir).table("stations"))
 
 
 def weather_refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the station-days of the download year that still lack valid weather, and why."""
+    """List the station-days of the download year that still lack valid weather, and why.
+
+    The reason is ``rejected_page``, ``invalid_row`` or ``absent``, whichever applies first.
+    """
     inputs = Inputs(spark, tables_dir)
     return weather_pages.refetch_list(*map(inputs.table, ("stations", "station_pages", "station_weather")))
 
 
 def validate_station_weather(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every weather line against its own records, and store valid and invalid lines apart."""
+    """Check every weather line against its own records, and store valid and invalid lines apart.
+
+    The result has every line, with the rules that it breaks; a valid line has empty text there.
+    """
     checked = with_weather_faults(Inputs(spark, tables_dir).table("station_weather"))
     stored = store_by_verdict(checked, child(output_dir or new_folder(spark, "validation"), "checked_weather"))
     return stored.select("station", "line_no", "is_valid", "reasons")
 
 
 def weather_backfill_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one weather row per station and day, then fill and correct it from the accepted pages."""
+    """Store one weather row per station and day, then fill and correct it from the accepted pages.
+
+    ``origin`` tells whether a day was ``kept`` from the station files, ``updated`` or ``inserted``. Merging
+    the same pages again changes nothing.
+    """
     inputs = Inputs(spark, tables_dir)
     table = station_day_table(spark, child(output_dir or new_folder(spark, "backfill"), "station_days"))
     start = daily_weather(station_readings(inputs.table("station_weather")), table.keys)
@@ -84,12 +104,18 @@ def record_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_days_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count record-setting hot and cold days per station and year."""
+    """Count record-setting hot and cold days per station and year.
+
+    Equalling a record counts, and a day that is listed twice counts once.
+    """
     return weather_records.record_days_by_year(Inputs(spark, tables_dir).table("station_weather"))
 
 
 def station_weather_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summarise each weather column per station, to check that values lie in the expected range."""
+    """Summarise each weather column per station, to check that values lie in the expected range.
+
+    Every line counts, also one with a bad date, and quartiles are exact.
+    """
     numbers = numeric_weather(on_all_cores(Inputs(spark, tables_dir).table("station_weather"), "station"))
     return profiling.numeric_profile(numbers, WEATHER_VALUES, by=["station"])
 

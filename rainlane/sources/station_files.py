@@ -28,19 +28,11 @@ def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
     file has such a column.
 
     Spark's CSV reader applies one header to all files, so the files are scanned as lines and every
-    line is joined to its file's header. That takes the same two scans however many headers there are,
-    and a very large file is still split between tasks.
+    line is joined to its file's header. That takes one scan however many headers there are, and a very
+    large file is still split between tasks.
     """
     fields = [field for field in as_struct(SCHEMAS["station_weather"]) if field.name != "station"]
-    # Listing recursively keeps Spark from taking subfolders for partitions; their files are never opened.
-    files = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    # The counter follows a plain file scan, so every scan and every retry numbers the lines alike.
-    lines = files.where(~Folder(spark, folder).relative_path().contains("/")).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("counter"),
-    )
+    lines = _numbered_lines(spark, folder)
     layouts = with_known_size(_block_layouts(lines, [field.name for field in fields]))
     located = lines.join(layouts, ["file", "block"], "left")
     position = F.col("counter") + F.col("counter_to_position")
@@ -98,6 +90,23 @@ def _write_lines(lines: DataFrame, path: str) -> None:
     folder.mark_finished()
 
 
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` with its ``file``, the ``block`` of the file that one task read, and a rising ``counter``.
+
+    Spark cuts files into blocks by the number of cores that it has at the moment. The lines are stored,
+    so that they keep their numbers when executors come or go.
+    """
+    # Listing recursively keeps Spark from taking subfolders for partitions; their files are never opened.
+    files = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = files.where(~Folder(spark, folder).relative_path().contains("/")).selectExpr(
+        "value AS line",
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS counter",
+    )
+    return materialize(lines)
+
+
 def _block_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Per block of a file: its station, where its lines stand in the file and which cell holds each column."""
     blocks = lines.groupBy("file", "block").agg(

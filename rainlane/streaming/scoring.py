@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.models.estimators import score
+from rainlane.models.serving import score
 from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.history import history_window, with_history
 from rainlane.operators.panel import with_day_features

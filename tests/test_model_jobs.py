@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rainlane.models.estimators import ForestSettings
 from rainlane.models.experiment import COUNT, RISK, Experiment, labelled_rows
+from rainlane.models.forests import ForestSettings
 from rainlane.models.linear import moments
 from rainlane.plans import count_models, incremental, model_suite, risk_models, training_data
 from rainlane.plans.inputs import Inputs

@@ -6,12 +6,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rainlane.models import features
-from rainlane.models.estimators import ForestSettings, fit_forest_classifier, fit_forest_regressor, fit_logistic, score
 from rainlane.models.features import fit_preparation
+from rainlane.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from rainlane.models.linear import LinearFit, moments
+from rainlane.models.logistic import fit_logistic
 from rainlane.models.neighbours import with_nearest_neighbours
 from rainlane.models.oversampling import synthetic_rows
-from rainlane.models.store import load_model, save_model
+from rainlane.models.serving import load_model, save_model, score
 from rainlane.operators.frames import small_table
 from tests import direct
 from tests.odd_tables import NAN
