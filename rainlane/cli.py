@@ -7,16 +7,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rainlane.catalog import jobs, writes_files
+from rainlane.operators.accidents import ANALYSIS_YEARS
+from rainlane.operators.history import with_prior_mean
 from rainlane.plans.exploration import explore
 from rainlane.plans.hypotheses import main_hypotheses
 from rainlane.plans.inputs import PANEL_FILE
-from rainlane.plans.model_suite import train_and_publish
+from rainlane.plans.model_suite import (
+    COUNT_FOREST,
+    LINEAR,
+    LOGISTIC,
+    RISK_FOREST,
+    score_with_saved_models,
+    train_and_publish,
+)
 from rainlane.plans.panel import export_panel, panel_from_files, read_panel
 from rainlane.plans.weather import parse_page_folder
 from rainlane.session import build_session
 from rainlane.sources.csv_files import store_csv
 from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_parquet
+from rainlane.sources.raw_files import FILE_NAMES, RawFolder
 
 PREVIEW_ROWS = 20
 
@@ -40,13 +50,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Build the panel of the first and last analysis year from a folder of raw files."""
-    return export_panel(spark, options.input, options.output, multiline=not options.single_line)
+    """Build the panel of some listed years from a folder of raw files, by way of a cached accident subset."""
+    return export_panel(_raw_folder(spark, options), options.output, options.years)
 
 
 def _panel(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Build the panel of all analysis years, with any census figures, from a folder of raw files."""
-    panel = panel_from_files(spark, options.input, multiline=not options.single_line)
+    """Build the panel of a range of years, with any census figures, from a folder of raw files."""
+    panel = panel_from_files(_raw_folder(spark, options), tuple(options.years))
     return store_csv(panel, child(options.output, PANEL_FILE))
 
 
@@ -71,24 +81,49 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store_csv(report, child(options.output, "model_report.csv"))
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score a panel CSV with models that 'train' has saved."""
+    names = (RISK_FOREST, COUNT_FOREST) if options.forests else (LOGISTIC, LINEAR)
+    scores = score_with_saved_models(with_prior_mean(read_panel(spark, options.input)), options.models, *names)
+    return store_csv(scores, child(options.output, "scores.csv"))
+
+
+def _raw_folder(spark: SparkSession, options: argparse.Namespace) -> RawFolder:
+    file_names = {table: getattr(options, table) for table in FILE_NAMES if getattr(options, table)}
+    return RawFolder(spark, options.input, file_names, multiline=not options.single_line)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rainlane", description="Road accidents, weather and the calendar.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that 'run' knows.")
-    for action in (_run, _export, _panel, _pages, _explore, _test, _train):
-        command = commands.add_parser(action.__name__.lstrip("_"), help=_summary(action), description=_summary(action))
+
+    def add(name: str, action: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=_summary(action), description=_summary(action))
         command.set_defaults(action=action)
         command.add_argument("--input", required=True, help="the folder or file to read")
         command.add_argument("--output", required=True, help="the folder to write into")
-        if action is _run:
-            command.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="a name from 'list'")
-            command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-        if action in (_export, _panel):
-            command.add_argument(
-                "--single-line",
-                action="store_true",
-                help="no accident field holds a line break, so one large file can be read in parallel",
-            )
+        return command
+
+    run = add("run", _run)
+    run.add_argument("job", choices=sorted(jobs()), metavar="JOB", help="a name from 'list'")
+    run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
+    panel, export = add("panel", _panel), add("export", _export)
+    panel.add_argument("--years", type=int, nargs=2, default=ANALYSIS_YEARS, metavar=("FIRST", "LAST"))
+    export.add_argument("--years", type=int, nargs="+", default=ANALYSIS_YEARS, metavar="YEAR")
+    for command in (panel, export):
+        command.add_argument("--single-line", action="store_true", help="no accident field holds a line break")
+        for table, name in FILE_NAMES.items():
+            command.add_argument(f"--{table.replace('_', '-')}", metavar="NAME", help=f"read this instead of {name}")
+
+    add("pages", _pages)
+    add("explore", _explore)
+    add("test", _test)
+    add("train", _train)
+    score = add("score", _score)
+    score.add_argument("--models", required=True, help="the output folder of 'train'")
+    score.add_argument("--forests", action="store_true", help="use the forests instead of the regressions")
     return parser
 
 

@@ -18,3 +18,8 @@ def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """:func:`map_concurrently` for different jobs without arguments."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -11,11 +11,13 @@ from rainlane.models.features import CANDIDATE_FEATURES, Preparation, fit_prepar
 from rainlane.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from rainlane.models.linear import LinearFit, Moments, moments
 from rainlane.models.logistic import fit_logistic
+from rainlane.models.oversampling import synthetic_rows, with_synthetic_rows
 from rainlane.models.serving import score
 from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.frames import available
 from rainlane.operators.history import with_prior_mean
 from rainlane.operators.splitting import chronological_split, stratified_split
+from rainlane.workspace import materialize
 
 RISK = "high_severity_flag"
 COUNT = "accident_count"
@@ -71,22 +73,32 @@ class Experiment:
     def logistic_model(self) -> PipelineModel | None:
         """:meth:`logistic_fit` as a model."""
         fit = self.logistic_fit()
-        return fit and self.preparation.then(fit.classifier())
+        return self.preparation.then(fit.classifier()) if fit else None
 
     def linear_model(self, solve: Callable[[Moments], LinearFit] = Moments.least_squares) -> PipelineModel | None:
         """A linear model of the count; ``solve`` picks least squares, ridge or lasso."""
         summary = moments(self.prepared("train"), self.features, COUNT)
-        return summary and self.preparation.then(solve(summary).regressor(OUTPUTS[COUNT]))
+        return self.preparation.then(solve(summary).regressor(OUTPUTS[COUNT])) if summary else None
 
     def risk_forest(self, settings: ForestSettings = ForestSettings()) -> PipelineModel | None:
         """A class-balanced random forest of the risk label."""
         forest = fit_forest_classifier(self.prepared("train"), self.features, RISK, settings)
-        return forest and self.preparation.then(forest)
+        return self.preparation.then(forest) if forest else None
+
+    def oversampled_train(self) -> DataFrame:
+        """The prepared train rows and the synthetic ones that balance them; only those have a ``sample_no``."""
+        train = self.prepared("train")
+        return materialize(with_synthetic_rows(train, synthetic_rows(train, self.features, RISK), self.features, RISK))
+
+    def unweighted_risk_forest(self, train: DataFrame, settings: ForestSettings) -> PipelineModel | None:
+        """A random forest of the risk label, fitted to rows that are balanced already."""
+        forest = fit_forest_classifier(train, self.features, RISK, settings, balanced=False)
+        return self.preparation.then(forest) if forest else None
 
     def count_forest(self, settings: ForestSettings = ForestSettings()) -> PipelineModel | None:
         """A random forest of the count."""
         forest = fit_forest_regressor(self.prepared("train"), self.features, COUNT, OUTPUTS[COUNT], settings)
-        return forest and self.preparation.then(forest)
+        return self.preparation.then(forest) if forest else None
 
     def test_predictions(self, model: PipelineModel | None, label: str) -> DataFrame:
         """Each test row's label beside the model's output; no rows without a model."""

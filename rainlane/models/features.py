@@ -9,7 +9,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.concurrency import map_concurrently
+from rainlane.concurrency import run_concurrently
 from rainlane.operators.frames import available, small_table
 from rainlane.operators.quantiles import quantile, ranked_values
 
@@ -47,7 +47,9 @@ class Feature:
     @property
     def status(self) -> str:
         """``absent`` from the table, ``dropped`` for having no value in it, or ``used``."""
-        return "absent" if self.missing_count is None else "dropped" if self.fill is None else "used"
+        if self.missing_count is None:
+            return "absent"
+        return "dropped" if self.fill is None else "used"
 
 
 @dataclass(frozen=True)
@@ -86,25 +88,15 @@ class Preparation:
             lines.append((feature.name, feature.status, feature.missing_count, *learned))
         return small_table(spark, lines, PARAMETER_SCHEMA)
 
-    def _indicators(self) -> dict[Feature, dict[str, str]]:
-        """Each text feature's indicator columns, with the category that each stands for."""
-        taken = {feature.name for feature in self.features}
-        indicators = {feature: {} for feature in self.features if feature.categories}
-        for feature, columns in indicators.items():
-            for category in feature.categories:
-                name = indicator_name(feature.name, category)
-                while name in taken:
-                    name += "_"
-                taken.add(name)
-                columns[name] = category
-        return indicators
-
     def _expressions(self) -> dict[str, str]:
         numbers = [feature for feature in self.features if feature.status == "used" and not feature.categories]
         expressions = {feature.name: f"coalesce({_number(feature.name)}, {feature.fill!r}D)" for feature in numbers}
-        for feature, columns in self._indicators().items():
-            filled = f"coalesce(`{feature.name}`, {_text(feature.fill)})"
-            expressions |= {name: f"double({filled} = {_text(category)})" for name, category in columns.items()}
+        for feature in self.features:
+            for category in feature.categories:
+                name = indicator_name(feature.name, category)
+                while name in expressions:
+                    name += "_"
+                expressions[name] = f"double(coalesce(`{feature.name}`, {_text(feature.fill)}) = {_text(category)})"
         return expressions
 
 
@@ -113,10 +105,8 @@ def fit_preparation(train: DataFrame, candidates: Sequence[str] = CANDIDATE_FEAT
     types = dict(train.dtypes)
     texts = [name for name in available(train, candidates) if types[name] == "string"]
     numbers = [name for name in available(train, candidates) if types[name] != "string"]
-    steps = [(fit, names) for fit, names in ((_fit_numbers, numbers), (_fit_texts, texts)) if names]
-    learned = {name: Feature(name, missing_count=0) for name in texts + numbers}
-    for features in map_concurrently(train.sparkSession, lambda step: step[0](train, step[1]), steps):
-        learned |= {feature.name: feature for feature in features}
+    fits = run_concurrently(train.sparkSession, lambda: _fit_numbers(train, numbers), lambda: _fit_texts(train, texts))
+    learned = {feature.name: feature for features in fits for feature in features}
     return Preparation(tuple(learned.get(name, Feature(name)) for name in candidates))
 
 
@@ -126,12 +116,18 @@ def indicator_name(feature: str, category: str) -> str:
 
 
 def _fit_numbers(train: DataFrame, names: list[str]) -> list[Feature]:
+    if not names:
+        return []
     cells = train.selectExpr(*[f"{_number(name)} AS `{name}`" for name in names]).unpivot([], None, "feature", "cell")
     ranked = ranked_values(cells, "cell", ["feature"], also=[F.count_if(F.isnull("cell")).alias("missing")])
-    return [Feature(*row) for row in ranked.groupBy("feature").agg(F.sum("missing"), quantile(0.5)).collect()]
+    medians = ranked.groupBy("feature").agg(F.sum("missing"), quantile(0.5))
+    found = {name: Feature(name, missing, median) for name, missing, median in medians.collect()}
+    return [found.get(name, Feature(name, missing_count=0)) for name in names]
 
 
 def _fit_texts(train: DataFrame, names: list[str]) -> list[Feature]:
+    if not names:
+        return []
     limit = (MAX_CATEGORIES + 1) * len(names)
     counts = train.unpivot([], names, "feature", "cell").groupBy("feature", "cell").count().take(limit + 1)
     if len(counts) > limit:

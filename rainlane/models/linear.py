@@ -23,7 +23,7 @@ LASSO_ALPHA = 0.05
 # Directions in which the standardised features vary less than this count as exactly collinear.
 COLLINEAR = 1e-11
 LASSO_TOLERANCE = 1e-10
-LASSO_MAX_SWEEPS = 100_000
+LASSO_MAX_SWEEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -72,11 +72,10 @@ class Moments:
         # Rank is judged on standardised features, or a population column would drown a 0/1 flag.
         scale = np.sqrt(np.where(np.diag(products) > 0, np.diag(products), 1.0))
         variances, directions = np.linalg.eigh(products / np.outer(scale, scale))
-        directions = directions / scale[:, None]
-        informative, flat = directions[:, variances > COLLINEAR], directions[:, variances <= COLLINEAR]
-        solution = informative @ (informative.T @ targets / variances[variances > COLLINEAR])
-        flat_basis = np.linalg.qr(flat).Q if flat.size else flat
-        return self._fit(solution - flat_basis @ (flat_basis.T @ solution))
+        directions, varies = directions / scale[:, None], variances > COLLINEAR
+        solution = directions[:, varies] @ (directions[:, varies].T @ targets / variances[varies])
+        flat = np.linalg.qr(directions[:, ~varies]).Q
+        return self._fit(solution - flat @ (flat.T @ solution))
 
     def ridge(self, alpha: float = RIDGE_ALPHA) -> LinearFit:
         """The minimum of the squared residuals plus ``alpha`` times the squared coefficients."""
@@ -86,7 +85,8 @@ class Moments:
     def lasso(self, alpha: float = LASSO_ALPHA) -> LinearFit:
         """The minimum of half the mean squared residual plus ``alpha`` times the absolute coefficients.
 
-        Coordinate descent on the cross products (Friedman, Hastie and Tibshirani, 2010).
+        Coordinate descent (Friedman, Hastie and Tibshirani, 2010) finds the coefficients' signs. It crawls
+        when features are nearly collinear, so after each sweep the values for those signs are solved for.
         """
         products, targets = (part / self.size for part in self._normal_equations())
         variances = np.diag(products).clip(0)
@@ -99,6 +99,7 @@ class Moments:
                 solution[j] = np.sign(pull) * max(abs(pull) - alpha, 0) / variances[j]
             if np.all(np.abs(solution - before) * np.sqrt(variances) <= small_enough):
                 return self._fit(solution)
+            _settle_within_signs(products, targets, solution, alpha)
         raise ArithmeticError(f"The lasso did not converge in {LASSO_MAX_SWEEPS} sweeps")
 
     def _normal_equations(self) -> tuple[np.ndarray, np.ndarray]:
@@ -171,5 +172,20 @@ def _product_lines(rows: DataFrame, left: Sequence[str], right: Sequence[str], b
     )
 
 
+def _settle_within_signs(products: np.ndarray, targets: np.ndarray, solution: np.ndarray, alpha: float) -> None:
+    """Move a lasso solution to the minimum for its signs, dropping each coefficient that reaches 0 on the way."""
+    while solution.any():
+        active = np.flatnonzero(solution)
+        block = products[np.ix_(active, active)]
+        downhill = (targets - products @ solution - alpha * np.sign(solution))[active]
+        # Along a collinear direction this gives a very long step, which ends at the first 0.
+        step = np.linalg.solve(block + COLLINEAR * np.diag(np.diag(block)), downhill)
+        shrinkage = -step / solution[active]
+        solution[active] += step / max(shrinkage.max(), 1)
+        if shrinkage.max() < 1:
+            return
+        solution[active[shrinkage.argmax()]] = 0
+
+
 def _formula_model(column: str) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")])

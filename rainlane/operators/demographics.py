@@ -23,6 +23,40 @@ def with_demographics(days: DataFrame, demographics: DataFrame, keys: Sequence[s
     return _with_rate(paired, "accident_count") if "population" in paired.columns else paired
 
 
+def with_weighted_rates(days: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Stand-ins, each with a ``weight``, for the rows that :func:`with_demographics` would make of each city-day.
+
+    However many census rows share a name, a day gets at most three. One stands for the rows without a
+    rate. The others are the two points that have the same count, mean, variance and skew as the rates,
+    so those statistics and all correlations come out exactly as they would over every pair.
+    """
+    cities = (
+        demographics.selectExpr("city", "nullif(population, 0) AS population")
+        .withColumn("rate", rate_per_100k(F.lit(1), F.col("population")))
+        .groupBy("city")
+        .agg(
+            F.count("rate").alias("known"),
+            F.count_if(F.isnull("rate")).alias("unknown"),
+            F.expr("if(min(population) = max(population), min(population), NULL) AS only_population"),
+            F.avg("rate").alias("mean"),
+            F.stddev_pop("rate").alias("deviation"),
+            F.exp(F.asinh(F.coalesce(F.skewness("rate"), F.lit(0)) / 2)).alias("lean"),
+        )
+    )
+    points = cities.selectExpr(
+        "city",
+        """stack(3,
+            NULL, NULL, double(unknown),
+            only_population, mean + deviation * lean, if(only_population IS NULL, known / (1 + lean * lean), known),
+            NULL, mean - deviation / lean, if(only_population IS NULL, known / (1 + 1 / (lean * lean)), 0)
+        ) AS (population, rate_per_accident, weight)""",
+    )
+    count = F.col("accident_count")
+    rate = F.coalesce(rate_per_100k(count, F.col("population")), count * F.col("rate_per_accident"))
+    paired = days.join(points.where("weight > 0"), "city", "left")
+    return paired.select(*days.columns, rate.alias("accidents_per_100k"), F.expr("coalesce(weight, 1) AS weight"))
+
+
 def with_largest_population(days: DataFrame, demographics: DataFrame) -> DataFrame:
     """The city-days whose city has residents, with its ``population``, ``density`` and their accident rate."""
     return _with_rate(days.join(city_populations(demographics), list(CITY)), "accident_count")

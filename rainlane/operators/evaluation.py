@@ -129,7 +129,7 @@ def threshold_sweep(
 def best_threshold(
     scored: DataFrame, label: str, score: str, by: Sequence[str] = (), thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:
-    """The best row of each :func:`threshold_sweep`. Pass a single threshold to measure at that one."""
+    """The best row of each :func:`threshold_sweep` that has scored rows. Pass one threshold to measure at that one."""
     return threshold_sweep(scored, label, score, by, thresholds).where("is_best").drop("step", "is_best")
 
 

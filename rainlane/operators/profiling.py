@@ -3,7 +3,7 @@
 Null and NaN both count as missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -125,41 +125,53 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def skewness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's bias-corrected sample skew: null under three values, and 0 for a constant column."""
-    corrected = """CASE WHEN n < 3 THEN NULL WHEN is_constant THEN 0
-                        ELSE skew * sqrt(double(n) * (n - 1)) / (n - 2) END AS skewness"""
-    return (
-        long_values(rows, columns)
+def skewness(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Each column's bias-corrected sample skew: null under three values, and 0 for a constant column.
+
+    A ``weight`` column says how many rows each row stands for.
+    """
+    moments = (
+        _centred(rows, columns, weight or "1")
+        .unpivot("weight", None, "column_name", "value")
         .groupBy("column_name")
-        .agg(F.count("value").alias("n"), F.skewness("value").alias("skew"), is_constant("value").alias("is_constant"))
-        .selectExpr("column_name", "n AS value_count", corrected)
+        .agg(
+            _weighted_count("value").alias("n"),
+            is_constant("value").alias("is_constant"),
+            *[F.expr(f"{_weighted_mean(f'pow(value, {power})')} AS m{power}") for power in (1, 2, 3)],
+        )
     )
+    corrected = """
+        CASE WHEN n < 3 THEN NULL WHEN is_constant THEN 0
+             ELSE (m3 - 3 * m1 * m2 + 2 * pow(m1, 3)) / pow(m2 - m1 * m1, 1.5) * sqrt(double(n) * (n - 1)) / (n - 2)
+        END AS skewness"""
+    return moments.selectExpr("column_name", "n AS value_count", corrected)
+
 
+def correlations(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Pearson's ``r`` for every ordered pair of columns, each over the rows that have both values.
 
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for every ordered pair of columns, each over the rows that have both values."""
+    A ``weight`` column says how many rows each row stands for.
+    """
+    if weight:
+        rows, count, r = _centred(rows, columns, weight), _weighted_count("x + y"), _weighted_r("x", "y")
+    else:
+        rows, count, r = with_blank_row(rows.select(*columns)), F.regr_count("x", "y"), pearson_r("x", "y")
     values = ", ".join(f"double({cell})" for cell in _cells(rows, columns).values())
     pairs = ", ".join(f"({i}, {j})" for i, j in combinations_with_replacement(range(len(columns)), 2))
-    measured = (
-        with_blank_row(rows.selectExpr(f"array({values}) AS values"))
-        .selectExpr("values", f"inline(array({pairs})) AS (i, j)")
-        .selectExpr("i", "j", "values[i] AS x", "values[j] AS y")
-        .groupBy("i", "j")
-        .agg(F.regr_count("x", "y").alias("pair_count"), pearson_r("x", "y").alias("r"))
-    )
     return (
-        measured.withColumn("names", F.lit(list(columns)))
-        .selectExpr("*", "explode(array_distinct(array(i, j))) AS first")
-        .selectExpr("names[first] AS column_x", "names[i + j - first] AS column_y", "pair_count", "r")
+        rows.selectExpr("*", f"array({values}) AS _values")
+        .selectExpr("*", f"inline(array({pairs})) AS (_i, _j)")
+        .withColumns({"x": F.expr("_values[_i]"), "y": F.expr("_values[_j]")})
+        .groupBy("_i", "_j")
+        .agg(count.alias("pair_count"), r.alias("r"), F.lit(list(columns)).alias("names"))
+        .selectExpr("*", "explode(array_distinct(array(_i, _j))) AS first")
+        .selectExpr("names[first] AS column_x", "names[_i + _j - first] AS column_y", "pair_count", "r")
     )
 
 
 def pearson_r(x: str, y: str) -> Column:
     """Aggregate to the correlation over complete pairs; null where Spark's ``corr`` would divide by zero."""
-    x, y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
-    r = f"try_divide(covar_pop({x}, {y}), sqrt(covar_pop({x}, {x}) * covar_pop({y}, {y})))"
-    return F.expr(f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN {r} / greatest(abs({r}), 1) END")
+    return _correlation(x, y, lambda a, b: f"covar_pop({a}, {b})")
 
 
 def is_constant(value: str) -> Column:
@@ -203,6 +215,36 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
 
 
+def _centred(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """The ``weight`` and the columns less their means. Spark has no weighted moments, and raw sums would cancel."""
+    cells = [f"double({cell}) AS `{name}`" for name, cell in _cells(rows, columns).items()]
+    stored = materialize(rows.selectExpr(f"double({weight}) AS weight", *cells))
+    means = stored.selectExpr(*[_weighted_mean(f"`{name}`") for name in columns]).first()
+    deviations = [(stored[name] - (mean or 0.0)).alias(name) for name, mean in zip(columns, means)]
+    return with_blank_row(stored.select("weight", *deviations))
+
+
+def _weighted_count(value: str) -> Column:
+    return F.expr(f"bigint(rint(sum(if({value} IS NULL, 0, weight))))")
+
+
+def _weighted_mean(value: str) -> str:
+    return f"try_divide(sum(weight * {value}), sum(if({value} IS NULL, 0, weight)))"
+
+
+def _weighted_r(x: str, y: str) -> Column:
+    def covariance(a: str, b: str) -> str:
+        return f"({_weighted_mean(f'{a} * {b}')} - {_weighted_mean(a)} * {_weighted_mean(b)})"
+
+    return _correlation(x, y, covariance)
+
+
+def _correlation(x: str, y: str, covariance: Callable[[str, str], str]) -> Column:
+    x, y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
+    r = f"try_divide({covariance(x, y)}, sqrt({covariance(x, x)} * {covariance(y, y)}))"
+    return F.expr(f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN {r} / greatest(abs({r}), 1) END")
+
+
 def _cells(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """SQL for each column's values, with null for NaN and days since 1970 for a date."""
     forms = {"double": "nanvl(`{}`, NULL)", "float": "nanvl(`{}`, NULL)", "date": "unix_date(`{}`)"}

@@ -1,6 +1,6 @@
 """Jobs on the raw accident export."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,14 +47,20 @@ def accident_subset(spark: SparkSession, tables_dir: str, output_dir: str | None
     )
 
 
-def cached_subset(read_export: Callable[[], DataFrame], stations: DataFrame, cache_dir: str, version: str) -> DataFrame:
+def cached_subset(
+    read_export: Callable[[], DataFrame],
+    stations: DataFrame,
+    cache_dir: str,
+    version: str,
+    years: Sequence[int] = accidents.ANALYSIS_YEARS,
+) -> DataFrame:
     """The stored subset of this version of the export. It is built first if need be, and must not be empty."""
 
     def build() -> DataFrame:
-        subset = accidents.accidents_of_years(read_export(), stations)
+        subset = accidents.accidents_of_years(read_export(), stations, years)
         return require_rows(subset, "No accident matches the station cities and the listed years")
 
-    path = child(cache_dir, f"accident_subset-{version}")
+    path = child(cache_dir, "-".join(["accident_subset", *map(str, years), version]))
     return cached_table(stations.sparkSession, path, accidents.CLEAN_SCHEMA, build, "csv")
 
 

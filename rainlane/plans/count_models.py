@@ -1,5 +1,7 @@
 """Jobs that forecast how many accidents a city-day will see."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,8 @@ def per_capita_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     populated = materialize(with_largest_population(shared.prepared(), inputs.table("demographics")))
     census = Experiment.of(populated, ("population", "density"))
     summary = moments(census.prepared("train"), shared.features + census.features, RATE)
-    return _predict(summary and summary.least_squares(), census.prepared("test"), "predicted_rate").select(
-        *CITY_DAY, RATE, "predicted_rate"
-    )
+    predicted = _predict(summary, Moments.least_squares, census.prepared("test"), "predicted_rate")
+    return predicted.select(*CITY_DAY, RATE, "predicted_rate")
 
 
 def city_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def city_count_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     experiment = Experiment.by_time(Inputs(spark, tables_dir).panel())
     train, features = experiment.prepared("train"), experiment.features
     summary = moments(train, features, COUNT)
-    pooled = _predict(summary and summary.ridge(), experiment.prepared("test"), "pooled")
+    pooled = _predict(summary, Moments.ridge, experiment.prepared("test"), "pooled")
     both = with_group_prediction(pooled, ridge_per_group(train, features, COUNT, CITY), features, CITY, "own")
     return both.groupBy(*CITY, "train_rows").agg(
         F.count("*").alias("test_rows"),
@@ -100,11 +101,13 @@ def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return small_table(spark, map_concurrently(spark, test_on, sorted(sizes)[1:]), BACKTEST_SCHEMA)
 
 
-def _predict(fit: LinearFit | None, prepared: DataFrame, output: str) -> DataFrame:
-    """The rows with the fit's prediction; no rows without a fit."""
-    if fit is None:
+def _predict(
+    summary: Moments | None, solve: Callable[[Moments], LinearFit], prepared: DataFrame, output: str
+) -> DataFrame:
+    """The rows with a linear fit's prediction; no rows if there was nothing to fit."""
+    if summary is None:
         return prepared.limit(0).withColumn(output, F.lit(None).cast("double"))
-    return prepared.withColumn(output, F.expr(fit.formula()))
+    return prepared.withColumn(output, F.expr(solve(summary).formula()))
 
 
 def _mae(predicted: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from rainlane.concurrency import map_concurrently
 from rainlane.operators import profiling, summaries
 from rainlane.operators.city_days import CITY_DAY
-from rainlane.operators.demographics import with_demographics
+from rainlane.operators.demographics import with_weighted_rates
 from rainlane.operators.frames import available, union_by_name
 from rainlane.operators.splitting import capped_sample
 from rainlane.plans.inputs import Inputs
@@ -134,7 +134,7 @@ def rate_weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
 
     A city-day counts once for each census row of its city name, as in the panel with demographics.
     """
-    return profiling.correlations(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES)
+    return profiling.correlations(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES, "weight")
 
 
 def skewness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def skewness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A city-day counts once for each census row of its city name, as in the panel with demographics.
     """
-    return profiling.skewness(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES)
+    return profiling.skewness(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES, "weight")
 
 
 def city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,4 +217,4 @@ def rain_cohort_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rates_and_weather(inputs: Inputs) -> DataFrame:
-    return with_demographics(inputs.weather_panel(), inputs.table("demographics").select("city", "population"))
+    return with_weighted_rates(inputs.weather_panel(), inputs.table("demographics"))

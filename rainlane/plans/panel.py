@@ -1,8 +1,12 @@
 """Jobs that build the city-day panel and its variants."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rainlane.concurrency import run_concurrently
 from rainlane.operators import history, weather
+from rainlane.operators.accidents import ANALYSIS_YEARS
 from rainlane.operators.calendar import holiday_calendar, with_holiday_adjacency
 from rainlane.operators.city_days import CITY, CITY_DAY, city_day_counts, station_city_days
 from rainlane.operators.nearest_station import with_nearest_weather
@@ -49,32 +53,35 @@ def city_day_export(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Lay the tables out as raw files and export the panel from those. A second run resumes the first."""
     inputs, cache_dir = Inputs(spark, tables_dir), output_dir or cache_folder(spark)
     raw = inputs.as_raw_files(*EXPORT_TABLES, raw_dir=child(cache_dir, f"raw-{inputs.version(*EXPORT_TABLES)}"))
-    return export_panel(spark, raw.path, output_dir or new_folder(spark, "export"), cache_dir)
+    return export_panel(raw, output_dir or new_folder(spark, "export"), cache_dir=cache_dir)
 
 
 def export_panel(
-    spark: SparkSession, input_dir: str, output_dir: str, cache_dir: str | None = None, multiline: bool = True
+    raw: RawFolder, output_dir: str, years: Sequence[int] = ANALYSIS_YEARS, cache_dir: str | None = None
 ) -> DataFrame:
     """Turn a folder of raw files into ``city_day_panel.csv``, sorted by city and date, and return its rows.
 
-    The accidents are those of the first and the last analysis year. That subset is the costly step, so
-    it is stored, in ``cache_dir`` or beside the panel, and reused until the files change. Every weather
-    reading of a city-day gives a row.
+    The accidents are those of the listed years, not of the years between them. That subset is the costly
+    step, so it is stored, in ``cache_dir`` or beside the panel, and reused until the files change. Every
+    weather reading of a city-day gives a row.
     """
-    raw = RawFolder(spark, input_dir)
     stations = raw.stations()
-    version = fingerprint(spark, *[raw.path_of(name) for name in ("accidents", "stations") if raw.has(name)])
-    subset = cached_subset(lambda: raw.accidents(multiline), stations, cache_dir or output_dir, version)
-    readings = weather.city_readings(raw.station_weather(), stations)
-    panel = build_panel(city_day_counts(subset), readings, holiday_calendar(raw.holidays()), every_reading=True)
+    version = fingerprint(raw.spark, *[raw.path_of(name) for name in ("accidents", "stations") if raw.has(name)])
+    subset, lines, holidays = run_concurrently(
+        raw.spark,
+        lambda: cached_subset(raw.accidents, stations, cache_dir or output_dir, version, years),
+        raw.station_weather,
+        raw.holidays,
+    )
+    readings = weather.city_readings(lines, stations)
+    panel = build_panel(city_day_counts(subset), readings, holiday_calendar(holidays), every_reading=True)
     return store_csv(panel.orderBy("city", "date", "state"), child(output_dir, PANEL_FILE))
 
 
-def panel_from_files(spark: SparkSession, input_dir: str, multiline: bool = True) -> DataFrame:
-    """Build the panel for all analysis years from a folder of raw files, with census figures if it has any."""
-    raw = RawFolder(spark, input_dir)
+def panel_from_files(raw: RawFolder, years: tuple[int, int] = ANALYSIS_YEARS) -> DataFrame:
+    """Build the panel for a range of years from a folder of raw files, with census figures if it has any."""
     stations = raw.stations()
-    days = station_city_days(raw.accidents(multiline), stations)
+    days = station_city_days(raw.accidents(), stations, years)
     readings = weather.city_readings(raw.station_weather(), stations)
     return build_panel(days, readings, holiday_calendar(raw.holidays()), raw.demographics())
 

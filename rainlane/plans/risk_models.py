@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rainlane.models.experiment import RISK, Experiment
 from rainlane.models.features import CANDIDATE_FEATURES
-from rainlane.models.forests import ForestSettings, feature_importances, fit_forest_classifier
-from rainlane.models.oversampling import synthetic_rows, with_synthetic_rows
+from rainlane.models.forests import ForestSettings, feature_importances
 from rainlane.operators import evaluation
 from rainlane.operators.city_days import CITY
 from rainlane.operators.demographics import city_populations
@@ -16,7 +15,7 @@ from rainlane.operators.weather import OPTIONAL_READINGS
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_parquet
-from rainlane.workspace import materialize, new_folder
+from rainlane.workspace import new_folder
 
 # The probability from which a day is called high-risk when no threshold has been tuned.
 DEFAULT_THRESHOLD = 0.5
@@ -79,17 +78,15 @@ def smote_forest_model(
     their predictions are stored as ``test_predictions``.
     """
     experiment = Experiment.at_random(Inputs(spark, tables_dir).panel())
-    train, features = experiment.prepared("train"), experiment.features
-    balanced = materialize(with_synthetic_rows(train, synthetic_rows(train, features, RISK), features, RISK))
-    model = fit_forest_classifier(balanced, features, RISK, forest, balanced=False)
+    train = experiment.oversampled_train()
     predictions = store_parquet(
-        experiment.test_predictions(model and experiment.preparation.then(model), RISK),
+        experiment.test_predictions(experiment.unweighted_risk_forest(train, forest), RISK),
         child(output_dir or new_folder(spark, "oversampled-forest"), "test_predictions"),
     )
-    real, synthetic = balanced.agg(F.count_if(F.isnull("sample_no")), F.count("sample_no")).first()
+    real, synthetic = train.agg(F.count_if(F.isnull("sample_no")), F.count("sample_no")).first()
     roc_auc = evaluation.ranking_metrics(predictions, RISK, "probability").first().roc_auc
     outcomes = evaluation.best_threshold(predictions, RISK, "probability", thresholds=[DEFAULT_THRESHOLD])
-    return evaluation.with_positive_class_measures(outcomes.where(F.lit(model is not None))).select(
+    return evaluation.with_positive_class_measures(outcomes).select(
         F.lit(real).cast("long").alias("train_rows"),
         F.lit(synthetic).cast("long").alias("synthetic_rows"),
         F.expr("tp + fp + fn + tn AS test_rows"),

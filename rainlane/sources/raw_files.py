@@ -1,6 +1,7 @@
 """The raw inputs as their publishers deliver them: CSV files in one folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,31 +57,35 @@ def read_holiday_file(spark: SparkSession, path: str, date_column: str = "date")
 
 def read_demographics_file(spark: SparkSession, path: str) -> DataFrame:
     """A census file with any columns. Known ones get their declared types; only the others' are inferred."""
-    types = {field.name: field.dataType for field in as_struct(SCHEMAS["demographics"])}
-    texts = scan_csv(spark, path)
-    if not types.keys() >= set(texts.columns):
-        types = {field.name: field.dataType for field in scan_csv(spark, path, infer_types=True).schema} | types
+    texts, schema = scan_csv(spark, path), as_struct(SCHEMAS["demographics"])
+    inferred = scan_csv(spark, path, infer_types=True).schema if set(texts.columns) - set(schema.names) else []
+    types = {column.name: column.dataType for column in (*inferred, *schema)}
     return texts.select([from_text(F.col(name), types[name]).alias(name) for name in texts.columns])
 
 
 @dataclass(frozen=True)
 class RawFolder:
-    """Reads and writes the files named in ``FILE_NAMES``."""
+    """Reads and writes the files named in ``FILE_NAMES``, or in ``file_names`` where a folder differs.
+
+    Turn ``multiline`` off if no accident field holds a line break; one large file is then read in parallel.
+    """
 
     spark: SparkSession
     path: str
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    multiline: bool = True
 
     def path_of(self, table: str) -> str:
         """Where a table's file lies."""
-        return child(self.path, FILE_NAMES[table])
+        return child(self.path, self._name_of(table))
 
     def has(self, table: str) -> bool:
-        """Whether the folder holds a table's file."""
-        return Folder(self.spark, self.path).has(FILE_NAMES[table])
+        """Whether there is a file to read for a table. One that the caller named must exist."""
+        return table in self.file_names or Folder(self.spark, self.path).has(self._name_of(table))
 
-    def accidents(self, multiline: bool = True) -> DataFrame:
+    def accidents(self) -> DataFrame:
         """The accident export's core columns."""
-        return read_accident_file(self.spark, self.path_of("accidents"), multiline)
+        return read_accident_file(self.spark, self.path_of("accidents"), self.multiline)
 
     def holidays(self, date_column: str = "date") -> DataFrame:
         """The lines of the holiday list."""
@@ -106,3 +111,6 @@ class RawFolder:
             write_station_files(rows, self.path_of(table), F.col("line_no"), omit_empty_columns=True)
         else:
             write_csv(rows, self.path_of(table))
+
+    def _name_of(self, table: str) -> str:
+        return self.file_names.get(table, FILE_NAMES[table])

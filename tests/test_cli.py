@@ -8,7 +8,10 @@ import pytest
 from rainlane.catalog import jobs
 from rainlane.cli import main
 from rainlane.plans.exploration import SECTIONS
+from rainlane.plans.inputs import Inputs
+from rainlane.plans.model_suite import saved_model_scoring
 from rainlane.plans.panel import read_panel
+from rainlane.sources.csv_files import read_csv
 from tests.support import assert_same_rows
 
 # Made-up rows in the layout of the public exports.
@@ -67,6 +70,19 @@ def test_the_panel_feeds_the_reports(raw, tmp_path):
     assert sorted(parts(tmp_path / "hypothesis_tests.csv")["n1"]) == [1, 1, 1]
 
 
+def test_years_and_file_names_can_be_chosen(raw, tmp_path):
+    (raw / "accidents.csv").rename(raw / "other (1).csv")
+    run("export", raw, tmp_path, "--years", "2018", "--accidents", "other (1).csv")
+    assert parts(tmp_path / "city_day_panel.csv")["date"].tolist() == ["2018-01-15"]
+
+
+def test_saved_models_score_a_panel_file(spark, odd_tables, tmp_path):
+    expected = saved_model_scoring(spark, odd_tables, str(tmp_path / "models"))
+    Inputs(spark, odd_tables).stored_panel(str(tmp_path))
+    run("score", tmp_path / "city_day_panel.csv", tmp_path, "--models", str(tmp_path / "models"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "scores.csv"), expected.schema), expected)
+
+
 def test_exploration_skips_what_a_panel_lacks(raw, tmp_path):
     run("panel", raw, tmp_path)
     reduced = parts(tmp_path / "city_day_panel.csv").drop(columns=["precipitation", "is_rainy", "is_holiday"])

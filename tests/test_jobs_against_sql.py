@@ -1,13 +1,13 @@
 """Every job whose result SQL can state gives that result, on realistic, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from rainlane.catalog import jobs, writes_files
+from rainlane.catalog import jobs
 from rainlane.operators.frames import NoRowsError
 from rainlane.plans import sql
+from tests.job_runs import JobRuns
 from tests.support import LARGE_TABLE_SETTINGS, assert_same_table, configured, run_sql
 
 # Incremental jobs must end up with the same rows as a query over all the data.
@@ -24,26 +24,20 @@ NEED_ACCIDENTS = ("accident_subset", "city_day_export")
 
 @pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
 def runs(request, spark, tmp_path_factory):
-    """The tables, and the selected jobs running on them side by side. The awkward ones are planned as if large."""
+    """The jobs on one set of tables. The awkward ones are planned as if they were large."""
     tables_dir, outputs = request.getfixturevalue(request.param), tmp_path_factory.mktemp("outputs")
-
-    def run(name):
-        options = {"output_dir": str(outputs / name)} if writes_files(JOBS[name]) else {}
-        return JOBS[name](spark, tables_dir, **options).toArrow()
-
-    chosen = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    names = [params["name"] for params in chosen if params["runs"] == request.param]
-    settings = LARGE_TABLE_SETTINGS if request.param == "odd_tables" else {}
-    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
-        yield tables_dir, {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    with (
+        configured(spark, LARGE_TABLE_SETTINGS if request.param == "odd_tables" else {}),
+        JobRuns(spark, tables_dir, outputs, [JOBS[name] for name in STATED]) as started,
+    ):
+        yield started
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(runs, name):
-    tables_dir, results = runs
-    expected = run_sql(sql.definition(STATED[name]), tables_dir)
+    expected = run_sql(sql.definition(STATED[name]), runs.tables_dir)
     if name in NEED_ACCIDENTS and len(expected) == 0:
-        assert isinstance(results[name].exception(), NoRowsError)
+        with pytest.raises(NoRowsError):
+            runs.result(JOBS[name])
     else:
-        assert_same_table(results[name].result(), expected)
+        assert_same_table(runs.result(JOBS[name]), expected)

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from rainlane.models.experiment import COUNT, RISK, Experiment, labelled_rows
-from rainlane.models.forests import ForestSettings
 from rainlane.models.linear import moments
 from rainlane.plans import count_models, incremental, model_suite, risk_models, training_data
 from rainlane.plans.inputs import Inputs
@@ -15,20 +15,48 @@ from rainlane.plans.model_suite import COUNT_FOREST, LINEAR, LOGISTIC, RISK_FORE
 from rainlane.plans.panel import read_panel
 from rainlane.sources.csv_files import scan_csv
 from tests import direct
+from tests.job_runs import SMALL_FOREST, JobRuns
 from tests.odd_tables import write_tables
 from tests.support import roc_area, stated
 
 KEYS = ["city", "state", "date"]
 NUMBERS = ["month", "day_of_week", "is_weekend", "is_holiday", "temperature", "precipitation", "is_rainy"]
 NUMBERS += ["accident_count_lag1", "prior_count_mean"]
-SMALL_FOREST = ForestSettings(trees=20)
+
+EXACT_JOBS = [
+    count_models.linear_count_model,
+    count_models.ridge_count_model,
+    count_models.lasso_count_model,
+    risk_models.logistic_risk_model,
+    risk_models.logistic_risk_coefficients,
+    count_models.per_capita_rate_model,
+    count_models.city_count_models,
+    count_models.yearly_backtest,
+    training_data.smote_oversample,
+    model_suite.saved_model_scoring,
+    incremental.stream_risk_scoring,
+]
+# These need tables with a real signal.
+ACCURACY_JOBS = [
+    risk_models.full_feature_risk_model,
+    risk_models.forest_risk_model,
+    count_models.forest_count_model,
+    risk_models.forest_feature_importances,
+    risk_models.smote_forest_model,
+]
 
 
 @dataclass
 class Case:
-    tables: str
+    """The jobs' results on one set of tables, beside the split panel that SQL makes of those tables."""
+
+    runs: JobRuns
     rows: pd.DataFrame
 
+    @property
+    def tables(self):
+        return self.runs.tables_dir
+
     @property
     def train(self):
         return self.rows[self.rows["split"] == "train"]
@@ -40,6 +68,12 @@ class Case:
     def x(self, rows):
         return prepare(rows, self.train)
 
+    def by_key(self, job):
+        return self.runs.result(job).to_pandas().sort_values(KEYS, ignore_index=True)
+
+    def rows_of(self, job):
+        return [Row(**row) for row in self.runs.result(job).to_pylist()]
+
 
 def prepare(rows, train, numbers=NUMBERS):
     seasons = {f"season_{name.lower()}": rows["season"] == name for name in sorted(set(train["season"]))}
@@ -55,33 +89,39 @@ def rmse(errors):
     return (errors**2).mean() ** 0.5
 
 
-def by_key(result):
-    return result.toPandas().sort_values(KEYS, ignore_index=True)
-
-
 def largest_census_rows(tables):
     census = pd.read_parquet(f"{tables}/demographics.parquet").query("population > 0")
     return census.sort_values(["population", "density"], ascending=False).drop_duplicates(["city", "state"])
 
 
-def load_case(tables):
-    return Case(tables, stated("split_panel", tables).sort_values(KEYS, ignore_index=True))
+@pytest.fixture(scope="module")
+def sample(spark, sample_tables, tmp_path_factory):
+    jobs = [*EXACT_JOBS, *ACCURACY_JOBS, model_suite.model_report]
+    with JobRuns(spark, sample_tables, tmp_path_factory.mktemp("outputs"), jobs) as runs:
+        yield Case(runs, stated("split_panel", sample_tables).sort_values(KEYS, ignore_index=True))
 
 
-@pytest.fixture(scope="module", params=["sample_tables", "odd_tables"])
-def case(request):
-    return load_case(request.getfixturevalue(request.param))
+@pytest.fixture(scope="module")
+def odd(spark, odd_tables, tmp_path_factory):
+    with JobRuns(spark, odd_tables, tmp_path_factory.mktemp("outputs"), EXACT_JOBS) as runs:
+        yield Case(runs, stated("split_panel", odd_tables).sort_values(KEYS, ignore_index=True))
 
 
 @pytest.fixture(scope="module")
-def sample(sample_tables):
-    return load_case(sample_tables)
+def empty_runs(spark, empty_tables, tmp_path_factory):
+    with JobRuns(spark, empty_tables, tmp_path_factory.mktemp("outputs"), EXACT_JOBS + ACCURACY_JOBS) as runs:
+        yield runs
+
+
+@pytest.fixture(params=["sample", "odd"])
+def case(request):
+    return request.getfixturevalue(request.param)
 
 
-def test_least_squares_and_ridge(spark, case):
+def test_least_squares_and_ridge(case):
     solvers = {count_models.linear_count_model: direct.least_squares, count_models.ridge_count_model: direct.ridge}
     for job, solve in solvers.items():
-        result = by_key(job(spark, case.tables))
+        result = case.by_key(job)
         assert result[[*KEYS, COUNT]].values.tolist() == case.test[[*KEYS, COUNT]].values.tolist()
         expected = direct.predict(solve(case.x(case.train), case.train[COUNT]), case.x(case.test))
         assert result["predicted_count"].to_numpy() == pytest.approx(expected, abs=1e-7)
@@ -92,43 +132,43 @@ def test_lasso(spark, case):
     weights = moments(experiment.prepared("train"), experiment.features, COUNT).lasso().weights
     assert direct.lasso_violation(case.x(case.train), case.train[COUNT], weights) < 1e-7
     assert 0 in weights
-    result = by_key(count_models.lasso_count_model(spark, case.tables))
+    result = case.by_key(count_models.lasso_count_model)
     assert result["predicted_count"].to_numpy() == pytest.approx(direct.predict(weights, case.x(case.test)))
 
 
-def test_logistic_regression(spark, case):
+def test_logistic_regression(case):
     weights = direct.logistic(case.x(case.train), case.train[RISK])
-    result = by_key(risk_models.logistic_risk_model(spark, case.tables))
+    result = case.by_key(risk_models.logistic_risk_model)
     assert result["probability"].to_numpy() == pytest.approx(direct.probability(weights, case.x(case.test)), abs=1e-7)
-    terms = risk_models.logistic_risk_coefficients(spark, case.tables).toPandas()
+    terms = case.runs.result(risk_models.logistic_risk_coefficients).to_pandas()
     assert terms["feature"].tolist() == ["intercept", *case.x(case.train)]
     assert np.log(terms["odds_ratio"].to_numpy()) == pytest.approx(weights, abs=1e-7)
 
 
-def test_logistic_regression_on_all_features(spark, sample):
+def test_logistic_regression_on_all_features(sample):
     flags = stated("weather_condition_flags", sample.tables).drop(columns=["precipitation", "is_rainy"])
-    full = Case(sample.tables, sample.rows.merge(flags).merge(largest_census_rows(sample.tables), "left", KEYS[:2]))
+    full = Case(sample.runs, sample.rows.merge(flags).merge(largest_census_rows(sample.tables), "left", KEYS[:2]))
     numbers = [name for name in risk_models.ALL_FEATURES if name != "season"]
     weights = direct.logistic(prepare(full.train, full.train, numbers), full.train[RISK])
     expected = direct.probability(weights, prepare(full.test, full.train, numbers))
-    result = by_key(risk_models.full_feature_risk_model(spark, sample.tables))
+    result = sample.by_key(risk_models.full_feature_risk_model)
     assert result["probability"].to_numpy() == pytest.approx(expected, abs=1e-7)
 
 
-def test_rate_per_resident(spark, case):
+def test_rate_per_resident(case):
     rows = pd.concat([case.rows[[*KEYS, "split", COUNT]], case.x(case.rows)], axis=1)
-    kept = Case(case.tables, rows.merge(largest_census_rows(case.tables), on=KEYS[:2]))
+    kept = Case(case.runs, rows.merge(largest_census_rows(case.tables), on=KEYS[:2]))
     kept.rows["density"] = kept.rows["density"].fillna(kept.train["density"].median())
     features = [*case.x(case.rows), "population", "density"]
     weights = direct.least_squares(kept.train[features], kept.train[COUNT] / kept.train["population"] * 1e5)
-    result = by_key(count_models.per_capita_rate_model(spark, case.tables))
+    result = case.by_key(count_models.per_capita_rate_model)
     assert result["predicted_rate"].to_numpy() == pytest.approx(direct.predict(weights, kept.test[features]), abs=1e-5)
 
 
-def test_one_model_per_city(spark, case):
+def test_one_model_per_city(case):
     pooled = direct.ridge(case.x(case.train), case.train[COUNT])
     trains, tests = (dict(list(side.groupby(KEYS[:2]))) for side in (case.train, case.test))
-    result = count_models.city_count_models(spark, case.tables).collect()
+    result = case.rows_of(count_models.city_count_models)
     assert sorted(row[:2] for row in result) == sorted(trains.keys() & tests.keys())
     for row in result:
         train, test = trains[row[:2]], tests[row[:2]]
@@ -137,8 +177,8 @@ def test_one_model_per_city(spark, case):
         assert row[2:] == pytest.approx((len(train), len(test), mae(own), rmse(own), mae(shared)))
 
 
-def test_backtest_learns_from_earlier_years_only(spark, case):
-    result = count_models.yearly_backtest(spark, case.tables).collect()
+def test_backtest_learns_from_earlier_years_only(case):
+    result = case.rows_of(count_models.yearly_backtest)
     assert [row.test_year for row in result] == sorted(set(case.rows["year"]))[1:]
     for row in result:
         train, test = case.rows[case.rows["year"] < row.test_year], case.rows[case.rows["year"] == row.test_year]
@@ -148,11 +188,11 @@ def test_backtest_learns_from_earlier_years_only(spark, case):
         assert row[1:] == pytest.approx((len(train), len(test), mae(errors), rmse(errors), mae(baseline)))
 
 
-def test_synthetic_rows_lie_between_true_neighbours(spark, case):
+def test_synthetic_rows_lie_between_true_neighbours(case):
     sizes = case.train[RISK].value_counts()
     rare = case.train[case.train[RISK] == sizes.idxmin()]
     vectors, positions = case.x(rare).to_numpy(), {tuple(key): at for at, key in enumerate(rare[KEYS].values)}
-    made = training_data.smote_oversample(spark, case.tables).collect()
+    made = case.rows_of(training_data.smote_oversample)
     assert sorted(row.sample_no for row in made) == list(range(1, sizes.max() - sizes.min() + 1))
     for row in made:
         base, neighbour = vectors[positions[row[2:5]]], vectors[positions[row[5:8]]]
@@ -162,9 +202,9 @@ def test_synthetic_rows_lie_between_true_neighbours(spark, case):
     assert np.mean([row.gap for row in made]) == pytest.approx(0.5, abs=1.2 / len(made) ** 0.5)
 
 
-def test_saved_models_score_every_row(spark, case):
+def test_saved_models_score_every_row(case):
     x, everything = case.x(case.train), case.x(case.rows)
-    result = by_key(model_suite.saved_model_scoring(spark, case.tables))
+    result = case.by_key(model_suite.saved_model_scoring)
     chances = direct.probability(direct.logistic(x, case.train[RISK]), everything)
     assert result["probability"].to_numpy() == pytest.approx(chances, abs=1e-7)
     assert (result["high_risk"] == (result["probability"] >= 0.5)).all()
@@ -172,7 +212,7 @@ def test_saved_models_score_every_row(spark, case):
     assert result["predicted_count"].to_numpy() == pytest.approx(counts, abs=1e-7)
 
 
-def test_streamed_weather_is_scored_once_with_the_history_before_it(spark, case, tmp_path):
+def test_streamed_weather_is_scored_once_with_the_history_before_it(spark, case):
     lines = stated("load_station_weather", case.tables).merge(stated("calendar_days", case.tables))
     lines = lines[lines["date"] > case.train["date"].max()].dropna(subset="state").sort_values(["station", "line_no"])
     days = case.rows.sort_values(["date", "state"])
@@ -183,32 +223,34 @@ def test_streamed_weather_is_scored_once_with_the_history_before_it(spark, case,
         prior_count_mean=[counts.tail(7).mean() for counts in before],
     )
     expected = direct.probability(direct.logistic(case.x(case.train), case.train[RISK]), case.x(lines))
-    for _ in range(2):
-        result = incremental.stream_risk_scoring(spark, case.tables, str(tmp_path)).toPandas()
+    job = incremental.stream_risk_scoring
+    first = case.runs.result(job).to_pandas()
+    resumed = job(spark, case.tables, str(case.runs.output_dir(job))).toPandas()
+    for result in (first, resumed):
         assert result.sort_values(["station", "line_no"])["probability"].to_numpy() == pytest.approx(expected, abs=1e-7)
 
 
-def test_forests_hold_up_on_later_days(spark, sample):
+def test_forests_hold_up_on_later_days(sample):
     logistic = direct.probability(direct.logistic(sample.x(sample.train), sample.train[RISK]), sample.x(sample.test))
-    risks = by_key(risk_models.forest_risk_model(spark, sample.tables, SMALL_FOREST))
+    risks = sample.by_key(risk_models.forest_risk_model)
     assert roc_area(risks[RISK], risks["probability"]) > roc_area(sample.test[RISK], logistic) - 0.05
-    counts = by_key(count_models.forest_count_model(spark, sample.tables, SMALL_FOREST))
+    counts = sample.by_key(count_models.forest_count_model)
     assert len(risks) == len(counts) == len(sample.test)
     assert mae(counts[COUNT] - counts["predicted_count"]) < mae(counts[COUNT] - sample.train[COUNT].mean())
 
 
-def test_importances_are_ranked_shares(spark, sample):
-    ranked = risk_models.forest_feature_importances(spark, sample.tables, SMALL_FOREST).toPandas()
+def test_importances_are_ranked_shares(sample):
+    ranked = sample.runs.result(risk_models.forest_feature_importances).to_pandas()
     assert set(ranked["feature"]) == set(sample.x(sample.train))
     assert ranked["importance"].sum() == pytest.approx(1)
     assert ranked.sort_values("importance_rank")["importance"].is_monotonic_decreasing
 
 
-def test_the_oversampled_forest_reports_its_stored_predictions(spark, sample, tmp_path):
-    report = risk_models.smote_forest_model(spark, sample.tables, str(tmp_path), SMALL_FOREST).first()
+def test_the_oversampled_forest_reports_its_stored_predictions(sample):
+    (report,) = sample.rows_of(risk_models.smote_forest_model)
     quotas = sample.rows[RISK].value_counts() * 4 // 5
     assert report[:3] == (quotas.sum(), quotas.max() - quotas.min(), len(sample.rows) - quotas.sum())
-    stored = pd.read_parquet(tmp_path / "test_predictions")
+    stored = pd.read_parquet(sample.runs.output_dir(risk_models.smote_forest_model) / "test_predictions")
     called = stored["probability"] >= 0.5
     assert report.accuracy == pytest.approx((called == stored[RISK]).mean())
     assert report.precision == pytest.approx(stored[RISK][called].mean())
@@ -216,42 +258,29 @@ def test_the_oversampled_forest_reports_its_stored_predictions(spark, sample, tm
     assert report.roc_auc > 0.6
 
 
-def test_the_model_report_can_be_rebuilt_from_what_it_stores(spark, sample, tmp_path):
-    lines = model_suite.model_report(spark, sample.tables, str(tmp_path), SMALL_FOREST).collect()
+def test_the_model_report_can_be_rebuilt_from_what_it_stores(spark, sample):
+    output = sample.runs.output_dir(model_suite.model_report)
+    lines = sample.rows_of(model_suite.model_report)
     report = {row.model: row for row in lines}
     assert {row[1:3] for row in report.values()} == {(len(sample.train), len(sample.test))}
-    rows = labelled_rows(read_panel(spark, str(tmp_path / "city_day_panel.csv")))
+    rows = labelled_rows(read_panel(spark, str(output / "city_day_panel.csv")))
     for risk, count in ((LOGISTIC, LINEAR), (RISK_FOREST, COUNT_FOREST)):
-        risks = pd.read_parquet(tmp_path / risk / "test_predictions").sort_values(KEYS)
-        counts = pd.read_parquet(tmp_path / count / "test_predictions").sort_values(KEYS)
+        risks = pd.read_parquet(output / risk / "test_predictions").sort_values(KEYS)
+        counts = pd.read_parquet(output / count / "test_predictions").sort_values(KEYS)
         assert report[risk].roc_auc == pytest.approx(roc_area(risks[RISK], risks["probability"]))
         assert report[count].rmse == pytest.approx(rmse(counts[COUNT] - counts["predicted_count"]))
         assert report[risk].mae is None and report[count].roc_auc is None
-        again = by_key(model_suite.score_with_saved_models(rows, str(tmp_path), risk, count)).merge(sample.test[KEYS])
+        again = sample.test[KEYS].merge(model_suite.score_with_saved_models(rows, str(output), risk, count).toPandas())
         assert again["probability"].to_numpy() == pytest.approx(risks["probability"].to_numpy())
         assert again["predicted_count"].to_numpy() == pytest.approx(counts["predicted_count"].to_numpy())
-        assert scan_csv(spark, str(tmp_path / risk / "confusion_matrix.csv")).count() == 4
-        assert scan_csv(spark, str(tmp_path / risk / "classification_report.csv")).count() == 5
-    assert scan_csv(spark, str(tmp_path / RISK_FOREST / "feature_importances.csv")).count() == 13
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        count_models.city_count_models,
-        count_models.forest_count_model,
-        count_models.lasso_count_model,
-        count_models.per_capita_rate_model,
-        count_models.yearly_backtest,
-        incremental.stream_risk_scoring,
-        risk_models.forest_feature_importances,
-        risk_models.logistic_risk_coefficients,
-        risk_models.smote_forest_model,
-        training_data.smote_oversample,
-    ],
-)
-def test_no_train_rows_give_no_rows(spark, empty_tables, job):
-    assert job(spark, empty_tables).collect() == []
+        assert scan_csv(spark, str(output / risk / "confusion_matrix.csv")).count() == 4
+        assert scan_csv(spark, str(output / risk / "classification_report.csv")).count() == 5
+    assert scan_csv(spark, str(output / RISK_FOREST / "feature_importances.csv")).count() == 13
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS + ACCURACY_JOBS)
+def test_no_train_rows_give_no_rows(empty_runs, job):
+    assert len(empty_runs.result(job)) == 0
 
 
 def test_one_class_leaves_only_the_count_models(spark, tmp_path):

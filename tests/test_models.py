@@ -77,6 +77,15 @@ def test_linear_fits_reach_the_exact_minimum_on_collinear_unscaled_features(spar
     assert direct.lasso_violation(x, y, summary.lasso().weights) < 1e-7
 
 
+def test_the_lasso_converges_when_one_city_dwarfs_the_rest(spark):
+    random = np.random.default_rng(4)
+    level = np.where(np.arange(400) < 20, 1e7, 3)
+    x = np.column_stack([random.poisson(level), random.poisson(7 * level) / 7, random.normal(size=400)])
+    y = random.poisson(level)
+    table, names = matrix_table(spark, x, y)
+    assert direct.lasso_violation(x, y, moments(table, names, "y").lasso().weights) < 1e-4
+
+
 def test_logistic_regression_converges_on_separable_rows(spark):
     x, y = np.array([[0.0, 100], [1, 100], [2, 100], [50, 100], [60, 100]]), np.array([0, 0, 0, 1, 1])
     table, names = matrix_table(spark, x, y)

@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rainlane.operators import profiling
 from rainlane.operators.accidents import in_station_cities
+from rainlane.operators.demographics import with_demographics, with_weighted_rates
 from rainlane.operators.joins import join_every_match, join_lookup
 from rainlane.operators.ranking import with_running_totals
 from rainlane.plans.panel import city_day_panel
@@ -69,6 +71,16 @@ def test_a_hot_key_among_the_matches_is_salted(spark, lopsided, as_if_large):
     assert largest_task_share(joined) < 0.25
 
 
+def test_three_weighted_rows_give_the_statistics_of_any_number_of_census_rows(spark, lopsided):
+    census = lopsided.selectExpr("city", "CASE WHEN id % 11 > 0 THEN id % 977 * 100 END AS population")
+    days = spark.range(12).selectExpr("array('hot', '1', 'absent')[int(id % 3)] AS city", "id * id AS accident_count")
+    weighted, paired = with_weighted_rates(days, census), with_demographics(days, census)
+    assert weighted.count() <= 3 * days.count()
+    columns = ["accident_count", "accidents_per_100k"]
+    for describe in (profiling.skewness, profiling.correlations):
+        assert_same_rows(describe(weighted, columns, "weight"), describe(paired, columns), tolerance=1e-10)
+
+
 @pytest.mark.parametrize("by", [[], ["group"]])
 def test_running_totals_are_exact_across_slices(spark, as_if_large, by):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN id % 7 END AS group", "id % 5 AS amount")
