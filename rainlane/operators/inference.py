@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.distributions import f_upper_tail, normal_two_sided, student_t_two_sided
 from rainlane.operators.joins import join_lookup
-from rainlane.operators.profiling import is_constant, pearson_r
+from rainlane.operators.moments import is_constant, pearson_r
 from rainlane.operators.ranking import with_running_totals
 from rainlane.workspace import materialize
 

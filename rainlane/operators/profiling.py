@@ -3,10 +3,9 @@
 Null and NaN both count as missing.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
@@ -16,9 +15,12 @@ from rainlane.operators.quantiles import QUARTILES, counted_mean, quartiles, ran
 from rainlane.operators.ranking import with_running_totals
 from rainlane.workspace import materialize
 
-# Sketch sizes: a rank error of at most 1/4000, and a distinct count with a standard error of 0.8%.
-QUANTILE_ACCURACY = 4000
-DISTINCT_SKETCH_BITS = 14
+
+def cell_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """SQL for each column's values, with null for NaN and days since 1970 for a date."""
+    forms = {"double": "nanvl(`{}`, NULL)", "float": "nanvl(`{}`, NULL)", "date": "unix_date(`{}`)"}
+    types = dict(rows.dtypes)
+    return {name: forms.get(types[name], "`{}`").format(name) for name in columns}
 
 
 def long_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_type: str = "double") -> DataFrame:
@@ -26,14 +28,14 @@ def long_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
 
     Without groups, every column has a row even when the table is empty.
     """
-    cells = [f"cast({cell} AS {as_type}) AS `{name}`" for name, cell in _cells(rows, columns).items()]
+    cells = [f"cast({cell} AS {as_type}) AS `{name}`" for name, cell in cell_values(rows, columns).items()]
     wide = rows.selectExpr(*by, *cells)
     return (wide if by else with_blank_row(wide)).unpivot(list(by), None, "column_name", "value")
 
 
 def missingness(rows: DataFrame) -> DataFrame:
     """Each column's type, filled count and missing share, ranked from the emptiest."""
-    cells = _cells(rows, rows.columns)
+    cells = cell_values(rows, rows.columns)
     entries = ", ".join(
         f"struct(count({cells[name]}) AS non_null_count, '{name}' AS column_name, '{data_type}' AS data_type)"
         for name, data_type in rows.dtypes
@@ -125,132 +127,5 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def skewness(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Each column's bias-corrected sample skew: null under three values, and 0 for a constant column.
-
-    A ``weight`` column says how many rows each row stands for.
-    """
-    moments = (
-        _centred(rows, columns, weight or "1")
-        .unpivot("weight", None, "column_name", "value")
-        .groupBy("column_name")
-        .agg(
-            _weighted_count("value").alias("n"),
-            is_constant("value").alias("is_constant"),
-            *[F.expr(f"{_weighted_mean(f'pow(value, {power})')} AS m{power}") for power in (1, 2, 3)],
-        )
-    )
-    corrected = """
-        CASE WHEN n < 3 THEN NULL WHEN is_constant THEN 0
-             ELSE (m3 - 3 * m1 * m2 + 2 * pow(m1, 3)) / pow(m2 - m1 * m1, 1.5) * sqrt(double(n) * (n - 1)) / (n - 2)
-        END AS skewness"""
-    return moments.selectExpr("column_name", "n AS value_count", corrected)
-
-
-def correlations(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Pearson's ``r`` for every ordered pair of columns, each over the rows that have both values.
-
-    A ``weight`` column says how many rows each row stands for.
-    """
-    if weight:
-        rows, count, r = _centred(rows, columns, weight), _weighted_count("x + y"), _weighted_r("x", "y")
-    else:
-        rows, count, r = with_blank_row(rows.select(*columns)), F.regr_count("x", "y"), pearson_r("x", "y")
-    values = ", ".join(f"double({cell})" for cell in _cells(rows, columns).values())
-    pairs = ", ".join(f"({i}, {j})" for i, j in combinations_with_replacement(range(len(columns)), 2))
-    return (
-        rows.selectExpr("*", f"array({values}) AS _values")
-        .selectExpr("*", f"inline(array({pairs})) AS (_i, _j)")
-        .withColumns({"x": F.expr("_values[_i]"), "y": F.expr("_values[_j]")})
-        .groupBy("_i", "_j")
-        .agg(count.alias("pair_count"), r.alias("r"), F.lit(list(columns)).alias("names"))
-        .selectExpr("*", "explode(array_distinct(array(_i, _j))) AS first")
-        .selectExpr("names[first] AS column_x", "names[_i + _j - first] AS column_y", "pair_count", "r")
-    )
-
-
-def pearson_r(x: str, y: str) -> Column:
-    """Aggregate to the correlation over complete pairs; null where Spark's ``corr`` would divide by zero."""
-    return _correlation(x, y, lambda a, b: f"covar_pop({a}, {b})")
-
-
-def is_constant(value: str) -> Column:
-    """Aggregate to whether all values are equal. A variance cannot tell, because it is rounded."""
-    return F.expr(f"min({value}) = max({value})")
-
-
-def approximate_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Exact count and range and estimated quartiles per group and ``measure``, in bounded memory."""
-    fractions = list(QUARTILES.values())
-    summaries = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            F.min(name).alias("min"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("estimates"),
-            F.max(name).alias("max"),
-        )
-        for name in columns
-    ]
-    estimates = [f"estimates[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    return (
-        rows.groupBy(*by)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*by, F.inline("summaries"))
-        .where("value_count > 0")
-        .selectExpr(*by, "measure", "value_count", "min", *estimates, "max")
-    )
-
-
-def approximate_profile(rows: DataFrame) -> DataFrame:
-    """Each column's exact filled count and an estimate of its distinct values, in bounded memory."""
-    lines = []
-    for name, cell in _cells(rows, rows.columns).items():
-        # A sketch takes only some types and skips empty text, so it is fed hashes.
-        sketch = f"hll_sketch_agg(if({cell} IS NULL, NULL, xxhash64({cell})), {DISTINCT_SKETCH_BITS})"
-        lines.append(
-            f"""struct('{name}' AS column_name, count(*) AS row_count, count({cell}) AS value_count,
-                       hll_sketch_estimate({sketch}) AS distinct_estimate)"""
-        )
-    return rows.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
-
-
-def _centred(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """The ``weight`` and the columns less their means. Spark has no weighted moments, and raw sums would cancel."""
-    cells = [f"double({cell}) AS `{name}`" for name, cell in _cells(rows, columns).items()]
-    stored = materialize(rows.selectExpr(f"double({weight}) AS weight", *cells))
-    means = stored.selectExpr(*[_weighted_mean(f"`{name}`") for name in columns]).first()
-    deviations = [(stored[name] - (mean or 0.0)).alias(name) for name, mean in zip(columns, means)]
-    return with_blank_row(stored.select("weight", *deviations))
-
-
-def _weighted_count(value: str) -> Column:
-    return F.expr(f"bigint(rint(sum(if({value} IS NULL, 0, weight))))")
-
-
-def _weighted_mean(value: str) -> str:
-    return f"try_divide(sum(weight * {value}), sum(if({value} IS NULL, 0, weight)))"
-
-
-def _weighted_r(x: str, y: str) -> Column:
-    def covariance(a: str, b: str) -> str:
-        return f"({_weighted_mean(f'{a} * {b}')} - {_weighted_mean(a)} * {_weighted_mean(b)})"
-
-    return _correlation(x, y, covariance)
-
-
-def _correlation(x: str, y: str, covariance: Callable[[str, str], str]) -> Column:
-    x, y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
-    r = f"try_divide({covariance(x, y)}, sqrt({covariance(x, x)} * {covariance(y, y)}))"
-    return F.expr(f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN {r} / greatest(abs({r}), 1) END")
-
-
-def _cells(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """SQL for each column's values, with null for NaN and days since 1970 for a date."""
-    forms = {"double": "nanvl(`{}`, NULL)", "float": "nanvl(`{}`, NULL)", "date": "unix_date(`{}`)"}
-    types = dict(rows.dtypes)
-    return {name: forms.get(types[name], "`{}`").format(name) for name in columns}
-
-
 def _columns_of(rows: DataFrame, *types: type) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.times import minutes_between, parse_time
 from rainlane.functions.values import finite, nan_to_null
-from rainlane.operators import accidents, profiling, summaries
+from rainlane.operators import accidents, sketches, summaries
 from rainlane.operators.demographics import rate_ranking
 from rainlane.operators.frames import evaluate_once, require_rows
 from rainlane.plans.inputs import Inputs
@@ -147,7 +147,7 @@ def approx_accident_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Sketches keep this to one pass and bounded memory, with a standard error under one percent.
     """
-    return profiling.approximate_profile(Inputs(spark, tables_dir).table("accidents"))
+    return sketches.approximate_profile(Inputs(spark, tables_dir).table("accidents"))
 
 
 def approx_accident_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,4 +158,4 @@ def approx_accident_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame
     measures = {name: finite(F.col(name)) for name in ("start_lat", "start_lng", "distance_mi")}
     measures["duration_minutes"] = minutes_between(parse_time("start_time"), parse_time("end_time"))
     measured = evaluate_once(Inputs(spark, tables_dir).table("accidents").where("state IS NOT NULL"), **measures)
-    return profiling.approximate_quartiles(measured, list(measures), by=["state"])
+    return sketches.approximate_quartiles(measured, list(measures), by=["state"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rainlane.concurrency import map_concurrently
-from rainlane.operators import profiling, summaries
+from rainlane.operators import moments, profiling, summaries
 from rainlane.operators.city_days import CITY_DAY
 from rainlane.operators.demographics import with_weighted_rates
 from rainlane.operators.frames import available, union_by_name
@@ -49,7 +49,7 @@ def _histograms(panel: DataFrame) -> DataFrame:
 
 
 def _correlations(panel: DataFrame) -> DataFrame:
-    return profiling.correlations(panel, available(panel, MAIN_MEASURES + HISTORY_MEASURES))
+    return moments.correlations(panel, available(panel, MAIN_MEASURES + HISTORY_MEASURES))
 
 
 def _weekend_holiday_stats(panel: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def rate_weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
 
     A city-day counts once for each census row of its city name, as in the panel with demographics.
     """
-    return profiling.correlations(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES, "weight")
+    return moments.correlations(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES, "weight")
 
 
 def skewness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def skewness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A city-day counts once for each census row of its city name, as in the panel with demographics.
     """
-    return profiling.skewness(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES, "weight")
+    return moments.skewness(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES, "weight")
 
 
 def city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,11 +49,12 @@ class Folder:
             if not _TABLE_ENTRY.match(name):
                 raise FileExistsError(f"{self._root} is not a table that Spark wrote: it holds {name}")
 
-    def matching(self, pattern: str) -> list[str]:
-        """The relative paths that match a glob pattern."""
+    def matching(self, pattern: str, descending: bool = False) -> Iterator[str]:
+        """The relative paths that match a glob pattern, in order of name."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._root)
         found = self._files.globStatus(self._to_path(child(literal_root, pattern))) or ()
-        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
+        for status in reversed(found) if descending else found:
+            yield "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
 
     def make(self, name: str) -> None:
         """Create a folder, unless it exists."""

@@ -17,6 +17,8 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 _CHANGE = "change"
 _SNAPSHOT = "snapshot"
+_VERSION_DIGITS = 8
+_ANY_VERSION = "[0-9]" * _VERSION_DIGITS
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,17 @@ class KeyedTable:
 
     def applied(self) -> list[str]:
         """The names of the changes applied so far, in order."""
-        parts = (folder.split("-", 2) for folder in self._folders())
-        return [unquote(name) for _, kind, name in parts if kind == _CHANGE]
+        markers = Folder(self.spark, self.path).matching(f"{_ANY_VERSION}-{_CHANGE}-*/{FINISHED_MARKER}")
+        return [unquote(marker.partition("/")[0].split("-", 2)[2]) for marker in markers]
+
+    def is_applied(self, change: str) -> bool:
+        """Whether the table holds a change of this name."""
+        marker = f"{_ANY_VERSION}-{_CHANGE}-{quote(change, safe='')}/{FINISHED_MARKER}"
+        return any(Folder(self.spark, self.path).matching(marker))
 
     def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows. ``narrow`` may select by key, and does so before any row is shuffled."""
-        folders = _live(self._folders())
+        folders = self._live_folders()
         schema = f"{self.schema}, _version int"
         paths = [child(self.path, folder) for folder in folders]
         versions = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
@@ -57,15 +64,17 @@ class KeyedTable:
 
     def upsert(self, change: str, rows: DataFrame) -> None:
         """Insert or replace rows, one per key, unless a change of this name is already applied."""
-        if change in self.applied():
+        if self.is_applied(change):
             return
-        self._write(_CHANGE, change, rows)
-        if len(_live(self._folders())) > self.snapshot_every:
-            self._write(_SNAPSHOT, change, self.read())
+        live = self._live_folders()
+        version = int(live[0][:_VERSION_DIGITS]) + 1 if live else 1
+        self._write(version, _CHANGE, change, rows)
+        if len(live) >= self.snapshot_every:
+            self._write(version + 1, _SNAPSHOT, change, self.read())
 
     def merge(self, change: str, arrivals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the arrivals and of the stored rows with the same keys."""
-        if change not in self.applied():
+        if not self.is_applied(change):
             arrivals = materialize(arrivals)
             self.upsert(change, combine(arrivals, self.read(self.same_keys_as(arrivals))))
 
@@ -75,18 +84,17 @@ class KeyedTable:
         in_range = F.col(self.day).between(first, last)
         return lambda rows: rows.where(in_range).join(arrivals, list(self.keys), "left_semi")
 
-    def _write(self, kind: str, name: str, rows: DataFrame) -> None:
-        version = len(self._folders()) + 1
+    def _write(self, version: int, kind: str, name: str, rows: DataFrame) -> None:
         stamped = rows.select(*as_struct(self.schema).names, F.lit(version).alias("_version"))
-        folder = f"{version:08d}-{kind}-{quote(name, safe='')}"
+        folder = f"{version:0{_VERSION_DIGITS}d}-{kind}-{quote(name, safe='')}"
         write_parquet(stamped.sortWithinPartitions(self.day), child(self.path, folder))
 
-    def _folders(self) -> list[str]:
-        markers = Folder(self.spark, self.path).matching(f"*-*-*/{FINISHED_MARKER}")
-        return sorted(marker.partition("/")[0] for marker in markers)
-
-
-def _live(folders: list[str]) -> list[str]:
-    """The newest snapshot and the changes after it."""
-    snapshots = [index for index, folder in enumerate(folders) if folder.split("-")[1] == _SNAPSHOT]
-    return folders[max(snapshots, default=0) :]
+    def _live_folders(self) -> list[str]:
+        """The finished folders from the newest back to the last snapshot; older ones are not looked at."""
+        table, live = Folder(self.spark, self.path), []
+        for folder in table.matching(f"{_ANY_VERSION}-*-*", descending=True):
+            if table.has(child(folder, FINISHED_MARKER)):
+                live.append(folder)
+                if folder.split("-")[1] == _SNAPSHOT:
+                    break
+        return live

@@ -43,11 +43,14 @@ def read_accident_file(spark: SparkSession, path: str, multiline: bool = True) -
     return read_csv(spark, path, ACCIDENT_CORE_SCHEMA, {"id": "accident_id"}, multiline)
 
 
-def read_holiday_file(spark: SparkSession, path: str, date_column: str = "date") -> DataFrame:
-    """A holiday list, with ``date_column`` as ``holiday_date`` and ``line_no`` in file order if it has none."""
+def read_holiday_file(spark: SparkSession, path: str, date_column: str | None = None) -> DataFrame:
+    """A holiday list with its dates as ``holiday_date``, and with ``line_no`` in file order if it has none.
+
+    Name the ``date_column`` unless it is headed ``date`` or ``holiday_date``.
+    """
     lines = scan_csv(spark, path, {"holiday_name": "holiday"})
-    if column_name(date_column) in lines.columns or "holiday_date" not in lines.columns:
-        lines = lines.withColumn("holiday_date", F.col(column_name(date_column)))
+    usual = "date" if "date" in lines.columns else "holiday_date"
+    lines = lines.withColumn("holiday_date", F.col(column_name(date_column or usual)))
     if "is_holiday" in lines.columns:
         as_number = "coalesce(int(try_cast(is_holiday AS boolean)), try_cast(try_cast(is_holiday AS double) AS int))"
         lines = lines.withColumn("is_holiday", F.expr(as_number))
@@ -87,7 +90,7 @@ class RawFolder:
         """The accident export's core columns."""
         return read_accident_file(self.spark, self.path_of("accidents"), self.multiline)
 
-    def holidays(self, date_column: str = "date") -> DataFrame:
+    def holidays(self, date_column: str | None = None) -> DataFrame:
         """The lines of the holiday list."""
         return read_holiday_file(self.spark, self.path_of("holidays"), date_column)
 

@@ -85,7 +85,7 @@ def _write_lines(lines: DataFrame, path: str) -> None:
         dealt = lines.repartition(spark.sparkContext.defaultParallelism, "file")
         ordered = dealt.sortWithinPartitions("file", "part", "rank").select("file", "line")
         ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file").text(child(path, unnamed))
-        written = folder.matching(f"{unnamed}/*/part-*")
+        written = list(folder.matching(f"{unnamed}/*/part-*"))
         map_concurrently(spark, rename, [written[start::MAX_CONCURRENT_JOBS] for start in range(MAX_CONCURRENT_JOBS)])
     folder.mark_finished()
 

@@ -45,8 +45,7 @@ class StoredPanel:
         Only their own accidents are read. Only their city-days are written, and the six rows after each,
         whose history they change.
         """
-        applied = set(self.table.applied())
-        pending = {name: accidents for name, accidents in deliveries.items() if name not in applied}
+        pending = {name: accidents for name, accidents in deliveries.items() if not self.table.is_applied(name)}
         for name, arrivals in zip(pending, map_concurrently(self.table.spark, self._roll_up, pending.values())):
             self.table.upsert(name, self._changed_rows(*arrivals))
 

@@ -16,6 +16,7 @@ def spark():
         "spark.driver.memory": "6g",
         # Test tables are too small to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rainlane.operators import profiling
+from rainlane.operators import moments
 from rainlane.operators.accidents import in_station_cities
 from rainlane.operators.demographics import with_demographics, with_weighted_rates
 from rainlane.operators.joins import join_every_match, join_lookup
@@ -77,7 +77,7 @@ def test_three_weighted_rows_give_the_statistics_of_any_number_of_census_rows(sp
     weighted, paired = with_weighted_rates(days, census), with_demographics(days, census)
     assert weighted.count() <= 3 * days.count()
     columns = ["accident_count", "accidents_per_100k"]
-    for describe in (profiling.skewness, profiling.correlations):
+    for describe in (moments.skewness, moments.correlations):
         assert_same_rows(describe(weighted, columns, "weight"), describe(paired, columns), tolerance=1e-10)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rainlane.operators import evaluation, inference, profiling
+from rainlane.operators import evaluation, inference, moments, profiling
 from rainlane.operators.frames import small_table
 from tests.support import assert_same_rows
 
@@ -46,13 +46,13 @@ def test_null_is_a_group_like_any_other(numbers):
 
 def test_skewness(numbers):
     expected = [("x", 4, 1.763633), ("constant", 5, 0.0), ("blank", 0, None)]
-    assert_same_rows(profiling.skewness(numbers, ["x", "constant", "blank"]), expected, SIX_DIGITS)
+    assert_same_rows(moments.skewness(numbers, ["x", "constant", "blank"]), expected, SIX_DIGITS)
 
 
 def test_correlations_use_each_pairs_complete_rows(spark):
     rows = pairs(spark, [1, 2, 3, None, 7], [1, 4, 5, 9, float("nan")])
     expected = [("x", "x", 4, 1.0), ("y", "y", 4, 1.0), ("x", "y", 3, 0.960769), ("y", "x", 3, 0.960769)]
-    assert_same_rows(profiling.correlations(rows, ["x", "y"]), expected, SIX_DIGITS)
+    assert_same_rows(moments.correlations(rows, ["x", "y"]), expected, SIX_DIGITS)
 
 
 @pytest.mark.parametrize(
