@@ -13,6 +13,7 @@ from rainlane.concurrency import run_concurrently
 from rainlane.operators.frames import available, small_table
 from rainlane.operators.quantiles import quantile, ranked_values
 
+# The calendar, weather and history columns that models use, as far as a panel has them.
 CANDIDATE_FEATURES = (
     "month",
     "day_of_week",

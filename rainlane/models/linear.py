@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rainlane.operators.joins import join_lookup
 
+# The default strengths of the two penalties.
 RIDGE_ALPHA = 1.0
 LASSO_ALPHA = 0.05
 

@@ -14,6 +14,7 @@ from rainlane.operators.moments import is_constant, pearson_r
 from rainlane.operators.ranking import with_running_totals
 from rainlane.workspace import materialize
 
+# A null hypothesis is rejected below this p-value.
 SIGNIFICANCE = 0.05
 
 

@@ -15,6 +15,7 @@ from rainlane.operators.city_days import CITY, CITY_DAY
 from rainlane.operators.ranking import row_at
 from rainlane.workspace import materialize, with_known_size
 
+# The share of the rows that trains a model, and the seed of every random draw.
 TRAIN_SHARE = 0.8
 SEED = 42
 

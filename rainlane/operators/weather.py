@@ -17,6 +17,7 @@ STATION_DAY = ("station", "date")
 MAIN_READINGS = {"actual_mean_temp": "temperature", "actual_precipitation": "precipitation"}
 OPTIONAL_READINGS = ("snow", "visibility", "wind_speed")
 
+# Visibility below this counts as low.
 LOW_VISIBILITY_MILES = 5.0
 # Five eighths of a mile, or one kilometre: the visibility below which weather reports speak of fog.
 FOG_MILES = 0.625

@@ -18,10 +18,12 @@ from rainlane.sources.csv_files import store_csv
 from rainlane.sources.folders import child
 from rainlane.workspace import materialize, new_folder
 
+# The sizes of the distribution charts: of a panel measure, and of the rainy and the clear cohort.
 HISTOGRAM_BINS = 30
 COHORT_BINS = 10
 COHORT_SAMPLE_SIZE = 5000
 
+# The columns that histograms and correlation tables cover.
 MAIN_MEASURES = ("accident_count", "average_severity", "high_severity_flag", "temperature", "precipitation")
 HISTORY_MEASURES = ("accident_count_lag1", "accident_count_7d_ma")
 RATE_AND_WEATHER_MEASURES = (

@@ -1,8 +1,9 @@
 -- The panel paired with every census row of its city name; history runs over the pairs.
+-- NaN is found by its text, because DuckDB may answer isnan from file statistics that leave NaN out.
 WITH paired AS (
     SELECT p.* EXCLUDE (accident_count_lag1, accident_count_7d_ma), population,
-        if(isnan(density), NULL, density) AS density,
-        if(isnan(median_income), NULL, median_income) AS median_income,
+        if(density::text LIKE '%nan', NULL, density) AS density,
+        if(median_income::text LIKE '%nan', NULL, median_income) AS median_income,
         accident_count / nullif(population, 0) * 100000 AS accidents_per_100k
     FROM city_day_panel p
     LEFT JOIN demographics d ON d.city = p.city

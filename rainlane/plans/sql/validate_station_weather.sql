@@ -1,9 +1,10 @@
 -- The rules that each weather line breaks.
+-- NaN is found by its text, because DuckDB may answer isnan from file statistics that leave NaN out.
 WITH lines AS (
     SELECT * REPLACE (
-        if(isnan(actual_precipitation), NULL, actual_precipitation) AS actual_precipitation,
-        if(isnan(average_precipitation), NULL, average_precipitation) AS average_precipitation,
-        if(isnan(record_precipitation), NULL, record_precipitation) AS record_precipitation)
+        if(actual_precipitation::text LIKE '%nan', NULL, actual_precipitation) AS actual_precipitation,
+        if(average_precipitation::text LIKE '%nan', NULL, average_precipitation) AS average_precipitation,
+        if(record_precipitation::text LIKE '%nan', NULL, record_precipitation) AS record_precipitation)
     FROM station_weather
 ), judged AS (
     SELECT station, line_no, concat_ws(',',

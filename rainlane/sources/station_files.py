@@ -3,6 +3,8 @@
 Each file has its own header. Characters that a file name cannot hold are percent-encoded in it.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,7 +117,8 @@ def _block_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
         F.min_by("line", "counter").alias("first_line"),
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    header = F.lower(F.regexp_replace(F.first("first_line").over(in_file), r'[\ufeff" ]', ""))
+    # Drops quotes, spaces and a byte order mark, and folds case without the slow start of Spark's ``lower``.
+    header = F.translate(F.first("first_line").over(in_file), ascii_uppercase + '" \ufeff', ascii_lowercase)
     described = blocks.select(
         "file",
         "block",
