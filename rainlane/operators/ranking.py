@@ -29,7 +29,7 @@ def with_running_totals(
     ranges = rows.repartitionByRange(*by, *order)
     sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice", "true AS _whole_table"))
     summed = sliced.withColumns(_totals(amounts, Window.partitionBy("_slice", *group).orderBy(*order)))
-    if sliced.rdd.getNumPartitions() > 1:
+    if not sliced.where("_slice > 0").isEmpty():
         summed = _add_other_slices(summed, sliced, amounts, group)
     return summed.drop("_slice", "_whole_table")
 

@@ -22,14 +22,14 @@ def child(folder: str, *names: str) -> str:
 
 
 class Folder:
-    """A folder, handled through Hadoop's file system API. Methods take paths relative to it."""
+    """A folder, handled through Hadoop's file system API. Methods take paths relative to its ``location``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._to_path = self._hadoop.Path
         self._files = self._to_path(str(path)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._root = self._files.makeQualified(self._to_path(str(path))).toString()
+        self.location = self._files.makeQualified(self._to_path(str(path))).toString()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
@@ -47,11 +47,11 @@ class Folder:
         """Fail if writing a table here would replace anything but an earlier table."""
         for name in () if self.is_finished() else self.matching("*"):
             if not _TABLE_ENTRY.match(name):
-                raise FileExistsError(f"{self._root} is not a table that Spark wrote: it holds {name}")
+                raise FileExistsError(f"{self.location} is not a table that Spark wrote: it holds {name}")
 
     def matching(self, pattern: str, descending: bool = False) -> Iterator[str]:
         """The relative paths that match a glob pattern, in order of name."""
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._root)
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location)
         found = self._files.globStatus(self._to_path(child(literal_root, pattern))) or ()
         for status in reversed(found) if descending else found:
             yield "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
@@ -80,9 +80,9 @@ class Folder:
 
     def relative_path(self) -> Column:
         """In a scan of this folder, the path of each row's file below it."""
-        depth = self._to_path(self._root).depth()
+        depth = self._to_path(self.location).depth()
         root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
         return percent_decode(F.regexp_replace("_metadata.file_path", root, ""))
 
     def _path(self, name: str):
-        return self._to_path(child(self._root, name))
+        return self._to_path(child(self.location, name))
