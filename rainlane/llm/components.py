@@ -1,5 +1,9 @@
 """Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +14,17 @@ from rainlane.operators.joins import join_lookup
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """For links between the nodes ``a`` and ``b``: each ``node`` that has a neighbour, and its ``component``.
 
-    In every step a node takes the name of its neighbour, or itself, with the smallest hash, and nodes of
-    one name become one. The hashes change from step to step, so a constant share of the nodes is expected to
-    go each time, even along a chain. A hub's links are reduced in each task before they are shuffled.
+    In every step a node takes the name of the node with the smallest hash that it reaches within a batch of
+    links, and nodes of one name become one. The hashes change from step to step, so a constant share of the
+    nodes is expected to go each time, even along a chain. A hub sends one row per task into the shuffle.
     """
     edges = store(links.select("a", "b").where("a != b"))
     renamings = []
     while not edges.isEmpty():
-        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        first = F.min(F.struct(F.xxhash64("neighbour", F.lit(len(renamings))), "neighbour"))
-        names = store(around.groupBy("node").agg(first["neighbour"].alias("component")))
+        step = len(renamings)
+        drawn = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS a_hash", f"xxhash64(b, {step}) AS b_hash")
+        reached = drawn.mapInArrow(_roots_within_batches, edges.toDF("node", "root").schema)
+        names = store(reached.groupBy("node").agg(F.expr(f"min(struct(xxhash64(root, {step}), root)).root component")))
         renamings.append(names)
         edges = store(_rename(_rename(edges, "a", names), "b", names).where("a != b").distinct())
     components = renamings.pop() if renamings else edges.toDF("node", "component")
@@ -28,6 +33,25 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     return store(components)
 
 
+def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the smallest number that these links lead to."""
+    roots = np.arange(count)
+    while len(apart := np.flatnonzero(roots[a] != roots[b])):
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _roots_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        by_hash = np.argsort(np.append(batch["a_hash"], batch["b_hash"]))
+        nodes = pa.concat_arrays([batch["a"], batch["b"]]).take(by_hash).dictionary_encode()
+        roots = local_roots(len(nodes.dictionary), *nodes.indices.to_numpy()[np.argsort(by_hash)].reshape(2, -1))
+        yield pa.record_batch({"node": nodes.dictionary, "root": nodes.dictionary.take(roots)})
+
+
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     joined = join_lookup(rows, names.toDF(column, "new_name"), [column])
     return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainlane.llm.bloom import bloom_filter, with_suspicion
-from rainlane.llm.components import connected_components
+from rainlane.llm.components import connected_components, local_roots
 from rainlane.llm.corpus_counts import COUNTED, count_keys, map_counted_blocks, word_blocks
 from rainlane.llm.frames import Store, release_shuffles, scratch_tables, store, unwrap, wrapped
 from rainlane.llm.partenum import SETS_SCHEMA, PartEnum
@@ -191,7 +191,7 @@ def _compare(tiles: DataFrame, threshold: Fraction, every_link: bool) -> DataFra
         rows, columns = np.nonzero(np.triu(is_link, 1) if np.array_equal(left, right) else is_link)
         a, b = left[rows], right[columns]
         if not every_link:
-            roots = _roots(len(sets), a, b)
+            roots = local_roots(len(sets), a, b)
             a = np.flatnonzero(roots != np.arange(len(sets)))
             return pa.table({"a": sets["set_id"].take(a), "b": sets["set_id"].take(roots[a])})
         jaccard = shared[rows, columns] / (totals - shared)[rows, columns]
@@ -221,14 +221,3 @@ def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
             strip[rows[inside], columns[inside] - start] = 1
         shared += (strips[0] @ strips[1].T).astype(np.int64)
     return shared
-
-
-def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of a tile's sets, the first set that its links lead to."""
-    roots = np.arange(count)
-    while len(apart := np.flatnonzero(roots[a] != roots[b])):
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
