@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.llm.exact_dedup import drop_exact_duplicates
-from rainlane.llm.frames import release_shuffles, scratch_tables, store, unwrap, wrapped
+from rainlane.llm.frames import scratch_tables, store, unwrap, wrapped
 from rainlane.llm.jaccard_join import drop_near_duplicates
 from rainlane.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, tokenizer_path
 from rainlane.llm.language_id import fit_languages, identify_languages
@@ -61,5 +61,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_tables(spark) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
-            release_shuffles(spark)
         return store(last(spark, docs, sf_dir))
