@@ -1,6 +1,5 @@
 """DataFrame helpers that the corpus operators share."""
 
-import gc
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +16,8 @@ from rainlane.workspace import new_folder
 Built = TypeVar("Built")
 Store = Callable[[DataFrame], DataFrame]
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text() -> Column:
     """The ``text`` column as Python can read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -37,7 +38,7 @@ def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them as Parquet in the shared folder, where they outlive any executor."""
-    return store_parquet(rows, new_folder(rows.sparkSession, "corpus"))
+    return _store_at(rows, new_folder(rows.sparkSession, "corpus"))
 
 
 def store_numbered(rows: DataFrame) -> DataFrame:
@@ -50,13 +51,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like :func:`store` whose tables are removed when the block ends."""
     root = new_folder(spark, "scratch")
     with Folder(spark, root).temporary() as name:
-        yield lambda rows: store_parquet(rows, child(root, name, uuid.uuid4().hex))
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the disk of finished shuffles now. It otherwise waits for its periodic garbage collection."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+        yield lambda rows: _store_at(rows, child(root, name, uuid.uuid4().hex))
 
 
 def once_per_worker(spark: SparkSession, content: bytes, build: Callable[[bytes], Built]) -> Callable[[], Built]:
@@ -80,3 +75,14 @@ def sample_texts(rows: DataFrame, by: str, share: Column, limit: int) -> DataFra
     drawn = rows.where(draw < share).select(by, "text").distinct()
     place = F.row_number().over(Window.partitionBy(by).orderBy(draw, "text"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def _store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Have Spark free the write's shuffle files as it ends. They would otherwise wait for a garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        return store_parquet(rows, path)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)

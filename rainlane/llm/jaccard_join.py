@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rainlane.llm.bloom import bloom_filter, with_suspicion
 from rainlane.llm.components import connected_components, local_roots
 from rainlane.llm.corpus_counts import COUNTED, count_keys, map_counted_blocks, word_blocks
-from rainlane.llm.frames import Store, release_shuffles, scratch_tables, store, unwrap, wrapped
+from rainlane.llm.frames import Store, scratch_tables, store, unwrap, wrapped
 from rainlane.llm.partenum import SETS_SCHEMA, PartEnum
 from rainlane.operators.joins import join_lookup
 
@@ -108,7 +108,6 @@ def _candidates(docs: DataFrame, scheme: PartEnum, keep: Store) -> tuple[DataFra
     with scratch_tables(docs.sparkSession) as keep_briefly:
         blocks = word_blocks(docs, F.lit(COUNTED), keep_briefly)
         answers = keep_briefly(count_keys(blocks, scheme.signatures))
-        release_shuffles(docs.sparkSession)
         sets = keep(map_counted_blocks(blocks, answers, scheme.describe_sets, SETS_SCHEMA))
     # A rare signature has few sets, and most such buckets repeat another one exactly.
     rare = (

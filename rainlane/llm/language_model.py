@@ -29,7 +29,7 @@ from rainlane.llm.corpus_counts import (
     map_counted_blocks,
     word_blocks,
 )
-from rainlane.llm.frames import release_shuffles, scratch_tables, store, whole_text
+from rainlane.llm.frames import scratch_tables, store, whole_text
 
 BUCKETS = 64
 
@@ -71,7 +71,6 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3, delete
     role = F.when(is_training, F.when(is_deleted, SET_ASIDE).otherwise(COUNTED)).otherwise(UNCOUNTED)
     blocks = word_blocks(docs, role, store)
     answers = store(count_keys(blocks, partial(_ngrams, order=order)))
-    release_shuffles(docs.sparkSession)
 
     retained, training = _size(blocks, COUNTED), _size(blocks, COUNTED, SET_ASIDE)
     vocabulary = answers.where("kind = 0").agg(F.sum("distinct_keys")).first()[0] or 0
