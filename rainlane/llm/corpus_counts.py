@@ -12,7 +12,8 @@ would shuffle many times the size of the corpus.
 Keys are 64-bit hashes. Among ten trillion distinct keys, about one in two million shares its count with another.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from rainlane.llm.arrays import bounds_of, pack, slices, unpack
 from rainlane.llm.frames import Store, whole_text
 from rainlane.llm.words import hash_strings, split_words
+from rainlane.operators.frames import union_by_name
 
 # The roles of a text. One that is set aside is counted too, but also learns the counts without any such text.
 COUNTED, SET_ASIDE, UNCOUNTED = range(3)
@@ -41,8 +43,8 @@ class WordBlock(NamedTuple):
     bounds: np.ndarray
 
 
-# Gives a block's keys, as one array for each kind of key.
-KeyMaker = Callable[[WordBlock], Iterable[np.ndarray]]
+# Gives a block's keys of one kind.
+KeyMaker = Callable[[WordBlock], np.ndarray]
 # Gives the corpus count of each of a block's keys, for a kind and all the keys of that kind.
 CountLookup = Callable[[int, np.ndarray], np.ndarray]
 
@@ -63,25 +65,20 @@ def word_blocks(docs: DataFrame, role: Column, store: Store) -> DataFrame:
     return store(texts.mapInArrow(to_blocks, schema).withColumn("block", F.monotonically_increasing_id()))
 
 
-def count_keys(blocks: DataFrame, make_keys: KeyMaker) -> DataFrame:
-    """The answers to all blocks, for :func:`map_counted_blocks`.
+def count_keys(blocks: DataFrame, kinds: Sequence[KeyMaker], store: Store) -> DataFrame:
+    """Store the answers to all blocks, for :func:`map_counted_blocks`. One kind is shuffled at a time.
 
     ``counts`` covers all counted texts and ``counts_without`` leaves out those set aside. The sum of
     ``distinct_keys`` over a ``kind`` is the number of its keys that were counted.
     """
     ranges = 1 + (blocks.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_RANGE
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                sender = {name: batch[name][row].as_py() for name in ("block", "role")}
-                for kind, keys in enumerate(make_keys(_read_block(batch, row))):
-                    if len(keys):
-                        yield pa.RecordBatch.from_pylist([sender | {"kind": kind} | q for q in _questions(keys, ranges)])
-
-    questions = blocks.mapInArrow(ask, "block bigint, role bigint, kind bigint, range bigint, gaps binary, own binary")
-    schema = "block bigint, kind bigint, range bigint, counts binary, counts_without binary, distinct_keys bigint"
-    return questions.groupBy("kind", "range").applyInArrow(_answer, schema)
+    asked = "block bigint, role bigint, range bigint, gaps binary, own binary"
+    told = "block bigint, range bigint, counts binary, counts_without binary, distinct_keys bigint"
+    answers = []
+    for kind, make_keys in enumerate(kinds):
+        questions = blocks.mapInArrow(partial(_ask, make_keys, ranges), asked)
+        answers.append(store(questions.groupBy("range").applyInArrow(_answer, told)).withColumn("kind", F.lit(kind)))
+    return union_by_name(answers)
 
 
 def map_counted_blocks(
@@ -125,6 +122,14 @@ def _read_block(rows: pa.RecordBatch | pa.Table, row: int) -> WordBlock:
     return WordBlock(rows["doc_ids"][row].values, hashes, bounds_of(unpack(lengths)))
 
 
+def _ask(make_keys: KeyMaker, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            sender = {name: batch[name][row].as_py() for name in ("block", "role")}
+            if len(keys := make_keys(_read_block(batch, row))):
+                yield pa.RecordBatch.from_pylist([sender | question for question in _questions(keys, ranges)])
+
+
 def _questions(keys: np.ndarray, ranges: int) -> Iterator[dict]:
     distinct, own = np.unique(keys, return_counts=True)
     numbers = (distinct >> 32) * ranges >> 32
@@ -144,7 +149,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     asked = np.split(places, bounds[1:-1])
     set_aside = [pack(without[part]) if role == SET_ASIDE else None for part, role in zip(asked, senders)]
     return pa.table(
-        {name: questions[name] for name in ("block", "kind", "range")}
+        {name: questions[name] for name in ("block", "range")}
         | {
             "counts": pa.array([pack(totals[part]) for part in asked], pa.binary()),
             "counts_without": pa.array(set_aside, pa.binary()),

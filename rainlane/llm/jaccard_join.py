@@ -107,7 +107,7 @@ def _candidates(docs: DataFrame, scheme: PartEnum, keep: Store) -> tuple[DataFra
     """Every document's set; the sets' seats in buckets; and the shingles of the sets that have a seat."""
     with scratch_tables(docs.sparkSession) as keep_briefly:
         blocks = word_blocks(docs, F.lit(COUNTED), keep_briefly)
-        answers = keep_briefly(count_keys(blocks, scheme.signatures))
+        answers = count_keys(blocks, [scheme.signatures], keep_briefly)
         sets = keep(map_counted_blocks(blocks, answers, scheme.describe_sets, SETS_SCHEMA))
     # A rare signature has few sets, and most such buckets repeat another one exactly.
     rare = (

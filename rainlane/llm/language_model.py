@@ -70,7 +70,7 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3, delete
     is_deleted = F.pmod(F.crc32(whole_text()), F.lit(deleted_one_in)) == 0
     role = F.when(is_training, F.when(is_deleted, SET_ASIDE).otherwise(COUNTED)).otherwise(UNCOUNTED)
     blocks = word_blocks(docs, role, store)
-    answers = store(count_keys(blocks, partial(_ngrams, order=order)))
+    answers = count_keys(blocks, [partial(_ngrams, order=k) for k in range(1, order + 1)], store)
 
     retained, training = _size(blocks, COUNTED), _size(blocks, COUNTED, SET_ASIDE)
     vocabulary = answers.where("kind = 0").agg(F.sum("distinct_keys")).first()[0] or 0
@@ -98,20 +98,19 @@ def _previous(values: np.ndarray, block: WordBlock, at_start: int) -> np.ndarray
     return shifted
 
 
-def _ngrams(block: WordBlock, order: int) -> Iterator[np.ndarray]:
-    """For each order, the hash of the n-gram that ends at each token."""
+def _ngrams(block: WordBlock, order: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each token."""
     ngrams = tokens = np.insert(block.hashes, block.bounds[1:], _END)
-    yield ngrams
     for _ in range(1, order):
         ngrams = chain(_previous(ngrams, block, _START), tokens)
-        yield ngrams
+    return ngrams
 
 
 def _counts(block: WordBlock, look_up: CountLookup, order: int, size: _Size) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the count of each token's n-gram and of its context, the shorter n-gram just before it."""
     contexts = np.full(_token_bounds(block)[-1], size.tokens)
-    for kind, ngrams in enumerate(_ngrams(block, order)):
-        counts = look_up(kind, ngrams)
+    for kind in range(order):
+        counts = look_up(kind, _ngrams(block, kind + 1))
         yield counts, contexts
         contexts = _previous(counts, block, size.texts)
 

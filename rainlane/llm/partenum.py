@@ -13,7 +13,6 @@ spoiling them all would take more differences than it can afford. The rarest sig
 sets share is kept by both.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -59,9 +58,9 @@ class PartEnum:
     threshold: Fraction
     shingle_words: int
 
-    def signatures(self, block: WordBlock) -> Iterator[np.ndarray]:
+    def signatures(self, block: WordBlock) -> np.ndarray:
         """All signatures of all documents, to be counted."""
-        yield self._sign(self._shingle_sets(block)).signatures.ravel()
+        return self._sign(self._shingle_sets(block)).signatures.ravel()
 
     def describe_sets(self, block: WordBlock, look_up: CountLookup) -> pa.Table:
         """One row of ``SETS_SCHEMA`` per document.
