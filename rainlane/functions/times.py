@@ -1,6 +1,7 @@
 """Dates and times. Every time is a local wall-clock reading, so the session's zone never matters."""
 
 from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -51,6 +52,12 @@ def may_be_in_years(text: Column, first: int, last: int) -> Column:
     return text.between(f"{first:04d}-", f"{last:04d}.") | text.startswith(" ")
 
 
+def on_days(name: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of these days, in a form that reaches a Parquet scan."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{name} IN ({listed or 'NULL'})")
+
+
 def in_period(day: Column, start: date, end: date) -> Column:
     """Whether ``start <= day < end``."""
     return (day >= start) & (day < end)

@@ -1,11 +1,14 @@
 """Jobs that build a stored table by replaying history through the stream or refresh that maintains it.
 
-Given the same ``output_dir`` again, each goes on from where it stopped.
+Given the same ``output_dir`` again, each goes on from where it stopped and takes in the rows that its
+streamed table has gained. It fails if delivered rows, or a table that it takes to be static, have changed.
 """
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +22,16 @@ from rainlane.operators.weather import daily_weather
 from rainlane.plans.inputs import Inputs
 from rainlane.plans.model_suite import LOGISTIC, model_path
 from rainlane.sources.csv_files import as_struct
-from rainlane.sources.folders import child
+from rainlane.sources.folders import Folder, child
 from rainlane.sources.tables import ACCIDENT_CORE_SCHEMA
 from rainlane.streaming import accidents, weather
 from rainlane.streaming.panel_refresh import StoredPanel, panel_table
-from rainlane.streaming.replay import divide, replay
+from rainlane.streaming.replay import replay, require_unchanged, stage_new_rows
 from rainlane.streaming.runner import start_appends
 from rainlane.streaming.scoring import SCORE_SCHEMA, RiskScorer
-from rainlane.workspace import new_folder, with_known_size
+from rainlane.workspace import materialize, new_folder, with_known_size
+
+_TRAINED_UNTIL = "trained_until.txt"
 
 
 def stream_city_day_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,6 +52,7 @@ def stream_weekly_windows(spark: SparkSession, tables_dir: str, output_dir: str
     """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "stream")
     table = accidents.window_table(spark, child(output_dir, "weekly_windows"))
+    _require_static(inputs, table.path, "stations")
     start = partial(accidents.start_weekly_windows, table=table, stations=inputs.table("stations"))
     _replay_accidents(inputs, table.path, start)
     return table.read()
@@ -59,7 +65,8 @@ def stream_severe_day_alerts(spark: SparkSession, tables_dir: str, output_dir: s
     """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "stream")
     table = accidents.alert_table(spark, child(output_dir, "severe_day_alerts"))
-    _replay_accidents(inputs, table.path, partial(accidents.start_severe_day_alerts, table=table, **_static(inputs)))
+    start = partial(accidents.start_severe_day_alerts, table=table, **_static(inputs, table.path))
+    _replay_accidents(inputs, table.path, start)
     return table.read()
 
 
@@ -78,17 +85,16 @@ def stream_risk_scoring(spark: SparkSession, tables_dir: str, output_dir: str |
     """Save the logistic risk model, then score each arriving weather line that is newer than its train rows.
 
     A line is scored whether or not its day had accidents. There are no rows if the model cannot be fitted.
+    A run that resumes keeps the saved model, so that all stored scores come from one.
     """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "stream")
-    experiment = Experiment.by_time(inputs.panel())
-    save_model(experiment.logistic_model(), model_path(output_dir, LOGISTIC))
-    model = load_model(model_path(output_dir, LOGISTIC))
+    model, trained_until = _saved_risk_model(inputs, output_dir)
     if model is None:
         return small_table(spark, [], SCORE_SCHEMA)
-    trained_until = experiment.rows.where("split = 'train'").agg(F.max("date")).first()[0]
-    calendar = with_known_size(inputs.calendar())
-    scorer = RiskScorer.of(model, experiment.rows, inputs.table("stations"), calendar, trained_until)
     path = child(output_dir, "risk_scores")
+    _require_static(inputs, path, "stations", "holidays")
+    days, calendar = materialize(inputs.city_days()), with_known_size(inputs.calendar())
+    scorer = RiskScorer.of(model, days, inputs.table("stations"), calendar, trained_until)
     lines = inputs.table("station_weather")
     replay(lines, F.col("line_no"), _replay_folder(path), lambda stream: start_appends(scorer.scores(stream), path))
     return spark.read.schema(SCORE_SCHEMA).parquet(path)
@@ -100,9 +106,10 @@ def incremental_panel_refresh(spark: SparkSession, tables_dir: str, output_dir:
     The result equals the panel built in one go, but each delivery writes only the rows that it changes.
     """
     inputs, output_dir = Inputs(spark, tables_dir), output_dir or new_folder(spark, "refresh")
-    panel = StoredPanel(panel_table(spark, child(output_dir, "city_day_panel")), **_static(inputs))
-    records, folder = _accident_records(inputs), _replay_folder(panel.table.path)
-    names = divide(records, lambda: F.year("received_at"), folder)
+    table = panel_table(spark, child(output_dir, "city_day_panel"))
+    panel = StoredPanel(table, **_static(inputs, table.path))
+    records, folder = _accident_records(inputs), _replay_folder(table.path)
+    names = stage_new_rows(records, lambda new: F.year(new["received_at"]), folder)
     panel.apply({name: spark.read.schema(records.schema).parquet(child(folder, name)) for name in names})
     return panel.read()
 
@@ -119,8 +126,25 @@ def _replay_folder(table_path: str) -> str:
     return f"{table_path}_deliveries"
 
 
-def _static(inputs: Inputs) -> dict[str, DataFrame]:
+def _saved_risk_model(inputs: Inputs, output_dir: str) -> tuple[PipelineModel | None, date | None]:
+    """The saved model and its last train date. That date is written last, so it also marks the model as finished."""
+    folder = Folder(inputs.spark, child(output_dir, LOGISTIC))
+    if not folder.has(_TRAINED_UNTIL):
+        experiment = Experiment.by_time(inputs.panel())
+        if (model := experiment.logistic_model()) is None:
+            return None, None
+        save_model(model, model_path(output_dir, LOGISTIC))
+        folder.write_text(_TRAINED_UNTIL, str(experiment.rows.where("split = 'train'").agg(F.max("date")).first()[0]))
+    return load_model(model_path(output_dir, LOGISTIC)), date.fromisoformat(folder.read_text(_TRAINED_UNTIL))
+
+
+def _require_static(inputs: Inputs, table_path: str, *names: str) -> None:
+    require_unchanged({name: inputs.table(name) for name in names}, _replay_folder(table_path))
+
+
+def _static(inputs: Inputs, table_path: str) -> dict[str, DataFrame]:
     """The tables that stay the same from batch to batch, parsed once and stored by date."""
+    _require_static(inputs, table_path, "stations", "station_weather", "holidays")
     parsed = daily_weather(inputs.readings()).sortWithinPartitions("date"), inputs.calendar()
     daily, calendar = map_concurrently(inputs.spark, with_known_size, parsed)
     return {"stations": inputs.table("stations"), "weather": daily, "calendar": calendar}

@@ -1,9 +1,10 @@
 """Paths on any file system that Spark can reach."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,18 @@ class Folder:
             context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
             context.rename(self._path(source), self._path(target), options)
 
+    def read_text(self, name: str) -> str:
+        """A small file's content."""
+        with closing(self._files.open(self._path(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write or replace a small file, whole or not at all."""
+        attempt = posixpath.join(posixpath.dirname(name), f"_{uuid.uuid4().hex}")
+        with closing(self._files.create(self._path(attempt))) as file:
+            file.write(text.encode())
+        self.move(attempt, name)
+
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """Make a hidden subfolder with a new random name, and remove it afterwards."""

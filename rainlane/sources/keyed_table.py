@@ -1,35 +1,44 @@
 """A stored Parquet table whose rows are replaced by key."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.operators.frames import small_table
 from rainlane.sources.csv_files import as_struct
-from rainlane.sources.folders import FINISHED_MARKER, Folder, child
+from rainlane.sources.folders import Folder, child
 from rainlane.sources.parquet_files import write_parquet
 from rainlane.workspace import materialize
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
-_CHANGE = "change"
-_SNAPSHOT = "snapshot"
-_VERSION_DIGITS = 8
-_ANY_VERSION = "[0-9]" * _VERSION_DIGITS
+_MANIFEST, _APPLIED, _SIZES = "_manifest.json", "_applied", "_sizes"
+_PARTITION = "period"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The last change's number and folder, and per month the folders that hold its current rows."""
+
+    version: int = 0
+    folder: str = ""
+    months: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Every upsert writes just its own rows, to a new numbered folder, and a key's newest row is current.
+    """Every upsert writes its rows to a new numbered folder, by month of ``day``, and a key's newest row is current.
 
-    A folder counts only once Spark has marked it finished, and its name records the change that it
-    holds. An upsert is therefore applied whole or not at all, and never twice. After ``snapshot_every``
-    changes the current rows are written out once more, so readers never combine more folders than that.
-    Nothing is deleted; once no reader needs them, the data files before a snapshot can be archived.
-    One job at a time may write.
+    A small manifest names each month's live folders and is replaced as an upsert's last step. An upsert is
+    therefore applied whole or not at all, and it opens and lists only the months that it touches. When such a
+    month has ``compact_at`` folders, the upsert rewrites it into one. Nothing is deleted; :meth:`superseded`
+    lists what can be archived. One job at a time may write.
+
+    With ``counted_by``, the table also records how many rows each value of that column has in each month.
     """
 
     spark: SparkSession
@@ -37,64 +46,95 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     day: str = "date"
-    snapshot_every: int = 32
+    compact_at: int = 16
+    counted_by: str | None = None
 
     def applied(self) -> list[str]:
         """The names of the changes applied so far, in order."""
-        markers = Folder(self.spark, self.path).matching(f"{_ANY_VERSION}-{_CHANGE}-*/{FINISHED_MARKER}")
-        return [unquote(marker.partition("/")[0].split("-", 2)[2]) for marker in markers]
+        table = Folder(self.spark, self.path)
+        folders = {self._manifest().folder, *map(table.read_text, table.matching(f"{_APPLIED}/change-*"))} - {""}
+        return [unquote(folder.split("-", 2)[2]) for folder in sorted(folders)]
 
     def is_applied(self, change: str) -> bool:
         """Whether the table holds a change of this name."""
-        marker = f"{_ANY_VERSION}-{_CHANGE}-{quote(change, safe='')}/{FINISHED_MARKER}"
-        return any(Folder(self.spark, self.path).matching(marker))
-
-    def read(self, narrow: Narrowing | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may select by key, and does so before any row is shuffled."""
-        folders = self._live_folders()
-        schema = f"{self.schema}, _version int"
-        paths = [child(self.path, folder) for folder in folders]
-        versions = self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        is_last = self._manifest().folder.partition("-")[2] == _label(change)
+        return is_last or Folder(self.spark, self.path).has(child(_APPLIED, _label(change)))
+
+    def month(self) -> Column:
+        """The month of a row's day, as text that sorts by time."""
+        return F.substring_index(F.col(self.day).cast("string"), "-", 2)
+
+    def months_of(self, rows: DataFrame) -> list[str]:
+        """The months in which these rows lie."""
+        return [month for (month,) in rows.select(self.month()).distinct().collect()]
+
+    def read(self, months: Iterable[str] | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows of some months, or of all. ``narrow`` may select by key, before any row is shuffled."""
+        live = self._manifest().months
+        chosen = live if months is None else {month: live.get(month, []) for month in months}
+        paths = [child(folder, f"{_PARTITION}={month}") for month, folders in chosen.items() for folder in folders]
+        versions = self._scan(paths, f"{self.schema}, _version int")
         rows = narrow(versions) if narrow else versions
-        columns = [name for name in versions.columns if name != "_version"]
-        if len(folders) > 1:
+        columns = versions.columns[:-1]
+        if any(len(folders) > 1 for folders in chosen.values()):
             newest = F.max_by(F.struct(*[name for name in columns if name not in self.keys]), "_version")
             rows = rows.groupBy(*self.keys).agg(newest.alias("newest")).select(*self.keys, "newest.*")
         return rows.select(*columns)
 
+    def read_matching(self, arrivals: DataFrame) -> DataFrame:
+        """The current rows with the same keys as the arrivals."""
+        return self.read(self.months_of(arrivals), lambda rows: rows.join(arrivals, list(self.keys), "left_semi"))
+
+    def month_sizes(self) -> DataFrame:
+        """For each value of ``counted_by`` and each ``month`` that has it, a lower bound on its number of ``rows``."""
+        folders = {child(_SIZES, folder) for live in self._manifest().months.values() for folder in live}
+        sizes = self._scan(sorted(folders), f"{self.counted_by} string, month string, rows bigint")
+        return sizes.groupBy(self.counted_by, "month").agg(F.max("rows").alias("rows"))
+
     def upsert(self, change: str, rows: DataFrame) -> None:
-        """Insert or replace rows, one per key, unless a change of this name is already applied."""
+        """Insert or replace rows, one per key and each with a day, unless a change of this name is already applied."""
         if self.is_applied(change):
             return
-        live = self._live_folders()
-        version = int(live[0][:_VERSION_DIGITS]) + 1 if live else 1
-        self._write(version, _CHANGE, change, rows)
-        if len(live) >= self.snapshot_every:
-            self._write(version + 1, _SNAPSHOT, change, self.read())
+        table, last = Folder(self.spark, self.path), self._manifest()
+        version, rows, compacted = last.version + 1, rows.select(*as_struct(self.schema).names), []
+        folder = f"{version:08d}-{_label(change)}"
+        crowded = {month for month, folders in last.months.items() if len(folders) >= self.compact_at}
+        if crowded or self.counted_by:
+            rows = materialize(rows)
+        if crowded and (compacted := crowded.intersection(self.months_of(rows))):
+            rows = rows.unionByName(self.read(compacted).join(rows, list(self.keys), "left_anti"))
+        if self.counted_by:
+            sizes = rows.groupBy(self.counted_by, self.month().alias("month")).agg(F.count("*").alias("rows"))
+            write_parquet(sizes, child(self.path, _SIZES, folder))
+        stamped = rows.withColumns({"_version": F.lit(version), _PARTITION: self.month()})
+        write_parquet(stamped.hint("rebalance", _PARTITION), child(self.path, folder), _PARTITION)
+
+        months = dict(last.months)
+        for month in (name.rpartition("=")[2] for name in table.matching(f"{folder}/{_PARTITION}=*")):
+            months[month] = [folder] if month in compacted else [*months.get(month, []), folder]
+        if last.folder:
+            table.write_text(child(_APPLIED, last.folder.partition("-")[2]), last.folder)
+        table.write_text(_MANIFEST, json.dumps(asdict(_Manifest(version, folder, months))))
 
     def merge(self, change: str, arrivals: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the arrivals and of the stored rows with the same keys."""
         if not self.is_applied(change):
             arrivals = materialize(arrivals)
-            self.upsert(change, combine(arrivals, self.read(self.same_keys_as(arrivals))))
-
-    def same_keys_as(self, arrivals: DataFrame) -> Narrowing:
-        """Narrows rows to the arrivals' keys. Files are sorted by day, so a scan skips the days outside their range."""
-        first, last = arrivals.agg(F.min(self.day), F.max(self.day)).first()
-        in_range = F.col(self.day).between(first, last)
-        return lambda rows: rows.where(in_range).join(arrivals, list(self.keys), "left_semi")
-
-    def _write(self, version: int, kind: str, name: str, rows: DataFrame) -> None:
-        stamped = rows.select(*as_struct(self.schema).names, F.lit(version).alias("_version"))
-        folder = f"{version:0{_VERSION_DIGITS}d}-{kind}-{quote(name, safe='')}"
-        write_parquet(stamped.sortWithinPartitions(self.day), child(self.path, folder))
-
-    def _live_folders(self) -> list[str]:
-        """The finished folders from the newest back to the last snapshot; older ones are not looked at."""
-        table, live = Folder(self.spark, self.path), []
-        for folder in table.matching(f"{_ANY_VERSION}-*-*", descending=True):
-            if table.has(child(folder, FINISHED_MARKER)):
-                live.append(folder)
-                if folder.split("-")[1] == _SNAPSHOT:
-                    break
-        return live
+            self.upsert(change, combine(arrivals, self.read_matching(arrivals)))
+
+    def superseded(self) -> list[str]:
+        """The month folders that no new reader opens."""
+        live = {f"{name}/{_PARTITION}={month}" for month, names in self._manifest().months.items() for name in names}
+        return [name for name in Folder(self.spark, self.path).matching(f"*/{_PARTITION}=*") if name not in live]
+
+    def _manifest(self) -> _Manifest:
+        table = Folder(self.spark, self.path)
+        return _Manifest(**json.loads(table.read_text(_MANIFEST))) if table.has(_MANIFEST) else _Manifest()
+
+    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+        paths = [child(self.path, folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+
+def _label(change: str) -> str:
+    return f"change-{quote(change, safe='')}"

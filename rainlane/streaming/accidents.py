@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rainlane.functions.times import on_days
 from rainlane.functions.values import SEVERE
 from rainlane.operators.accidents import in_station_cities, located_accidents, usable_accidents
 from rainlane.operators.city_days import (
@@ -90,8 +91,8 @@ def start_severe_day_alerts(
         severe = usable_accidents(batch).where(F.col("severity") >= SEVERE)
         worst = severe.groupBy(*CITY_DAY).agg(F.max(F.struct("severity", "accident_id")).alias("worst"))
         days = materialize(in_station_cities(worst, stations).select(*CITY_DAY, "worst.*"))
-        of_these_days = table.same_keys_as(days)
-        new = days.join(table.read(of_these_days), list(CITY_DAY), "left_anti")
-        table.upsert(change, with_day_features(with_weather(new, of_these_days(weather)), calendar))
+        new = days.join(table.read_matching(days), list(CITY_DAY), "left_anti")
+        dates = [day for (day,) in days.select("date").distinct().collect()]
+        table.upsert(change, with_day_features(with_weather(new, weather.where(on_days("date", dates))), calendar))
 
     return start_updates(accidents, table, apply, interval)

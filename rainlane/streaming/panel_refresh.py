@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.concurrency import map_concurrently
@@ -23,7 +23,8 @@ _SUMS = ("severity_sum", "severity_count")
 
 def panel_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :class:`StoredPanel` keeps."""
-    return KeyedTable(spark, path, ", ".join([PANEL_SCHEMA, *[f"{name} bigint" for name in _SUMS]]), CITY_DAY)
+    schema = ", ".join([PANEL_SCHEMA, *[f"{name} bigint" for name in _SUMS]])
+    return KeyedTable(spark, path, schema, CITY_DAY, counted_by="city")
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class StoredPanel:
     def apply(self, deliveries: Mapping[str, DataFrame]) -> None:
         """Add named deliveries of raw accidents, one upsert each and in order, skipping those already applied.
 
-        Only their own accidents are read. Only their city-days are written, and the six rows after each,
-        whose history they change.
+        Only their own accidents are read, and of the stored panel only the months around them. Only their
+        city-days are written, and the six rows after each, whose history they change.
         """
         pending = {name: accidents for name, accidents in deliveries.items() if not self.table.is_applied(name)}
         for name, arrivals in zip(pending, map_concurrently(self.table.spark, self._roll_up, pending.values())):
@@ -56,21 +57,30 @@ class StoredPanel:
 
     def _changed_rows(self, arrivals: DataFrame, first_day: date | None) -> DataFrame:
         if first_day is None:
-            return self.table.read().limit(0)
-        stored = self.table.read(lambda rows: _around_changes(rows, arrivals)).select(arrivals.columns)
+            return self.table.read(months=[])
+        around = materialize(_months_around_changes(self.table, arrivals))
+        months = [month for (month,) in around.select("stored_month").distinct().collect()]
+
+        def of_their_cities(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("stored_month", self.table.month()).join(around, around.columns, "left_semi")
+
+        stored = self.table.read(months, of_their_cities).select(arrivals.columns)
         both = union_by_name([arrivals.withColumn("is_new", F.lit(True)), stored])
         totals = add_totals(both.repartition("city"), F.bool_or("is_new").alias("is_new"))
         is_changed = F.bool_or("is_new").over(history_window().rowsBetween(1 - SPAN, 0))
         changed = with_history(with_severity_measures(totals)).withColumn("is_changed", is_changed).where("is_changed")
-        recent_weather = self.weather.where(F.col("date") >= first_day)
+        recent_weather = self.weather.where((F.col("date") >= first_day) & self.table.month().isin(months))
         return with_day_features(with_weather(changed, recent_weather), self.calendar)
 
 
-def _around_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows of the arrivals' cities, from six rows before each city's first change on."""
-    first_changes = arrivals.groupBy("city").agg(F.min("date").alias("first_change"))
-    # The rows from the first change on all tie for rank 1. Spark applies a limit on a rank in each task
-    # before the shuffle, so the years before it do not move.
-    earlier_row = F.expr("CASE WHEN date < first_change THEN struct(date, state) END")
-    rows_back = F.dense_rank().over(Window.partitionBy("city").orderBy(earlier_row.desc_nulls_first()))
-    return stored.join(first_changes, "city").withColumn("rows_back", rows_back).where(F.col("rows_back") <= SPAN)
+def _months_around_changes(table: KeyedTable, arrivals: DataFrame) -> DataFrame:
+    """Each ``city`` and ``stored_month`` that can hold a changed row or one of the six rows to either side."""
+    changed = arrivals.select("city", table.month().alias("month"), F.lit(True).alias("is_changed")).distinct()
+    sizes = table.month_sizes().join(changed, "city", "left_semi")
+    months = sizes.join(changed, ["city", "month"], "full").fillna({"rows": 0})
+    forwards, backwards = (f"OVER (PARTITION BY city ORDER BY month {order})" for order in ("ASC", "DESC"))
+    counted = months.selectExpr("*", f"sum(rows) {forwards} AS rows_so_far")
+    since_change = f"rows_so_far - rows - max(if(is_changed, rows_so_far, NULL)) {forwards}"
+    until_change = f"min(if(is_changed, rows_so_far - rows, NULL)) {backwards} - rows_so_far"
+    apart = counted.selectExpr("city", "month AS stored_month", f"least({since_change}, {until_change}) AS between")
+    return apart.where(F.col("between") < SPAN - 1).drop("between")

@@ -1,25 +1,60 @@
-"""Feed a table's history through an incremental job, in order of arrival, to backfill that job's output."""
+"""Feed a table's history through an incremental job, in order of arrival, to backfill that job's output.
 
-from collections.abc import Callable
+The staged deliveries are also the record of what was delivered, so a later run delivers only the rows that
+the table has gained. Rows that have changed or gone cannot be taken back, and fail the run.
+"""
+
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rainlane.functions.values import flag
-from rainlane.sources.folders import Folder, child
+from rainlane.operators.frames import union_by_name
+from rainlane.sources.folders import FINISHED_MARKER, Folder, child
 from rainlane.sources.parquet_files import write_parquet
 from rainlane.streaming.runner import read_inbox
+from rainlane.workspace import materialize
 
 DELIVERIES = 3
 
+_STATIC_DIGESTS = "_static_tables.json"
 
-def divide(rows: DataFrame, delivery: Callable[[], Column], path: str) -> list[str]:
-    """Write the rows, once, to a folder per delivery number, and name those folders in order."""
-    folder = Folder(rows.sparkSession, path)
-    if not folder.is_finished():
-        write_parquet(rows.withColumn("delivery", delivery()), path, "delivery")
-    return sorted(folder.matching("delivery=*"), key=lambda name: int(name.partition("=")[2]))
+
+class ChangedInputError(ValueError):
+    """An input no longer holds what a stored table was built from."""
+
+
+def stage_new_rows(rows: DataFrame, delivery: Callable[[DataFrame], Column], path: str) -> list[str]:
+    """Write the rows that no earlier run has staged to a folder per delivery number; name all that are waiting."""
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    runs = [marker.rpartition("/")[0] for marker in folder.matching(f"waiting/*/{FINISHED_MARKER}")]
+    folder.make("inbox")
+    if runs:
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        staged = reader.parquet(*[child(path, name) for name in ("inbox", *runs)])
+        if not staged.exceptAll(rows).isEmpty():
+            raise ChangedInputError(f"Rows delivered through {path} have changed or gone; use a new output folder")
+        rows = materialize(rows.exceptAll(staged))
+    if not runs or not rows.isEmpty():
+        runs.append(f"waiting/{len(runs):06d}")
+        write_parquet(rows.withColumn("delivery", delivery(rows)), child(path, runs[-1]), "delivery")
+    numbered = (name.rpartition("/delivery=") for name in folder.matching("waiting/*/delivery=*"))
+    return ["".join(name) for name in sorted(numbered, key=lambda name: (name[0], int(name[2]))) if name[0] in runs]
+
+
+def require_unchanged(tables: Mapping[str, DataFrame], path: str) -> None:
+    """Record a digest of the tables that a job takes to be static, and fail if an earlier run saw other rows."""
+    hashes = [rows.select(F.lit(name).alias("name"), F.xxhash64("*").alias("hash")) for name, rows in tables.items()]
+    digests = dict(union_by_name(hashes).groupBy("name").agg(F.expr("string(sum(hash::decimal(20)))")).collect())
+    folder = Folder(hashes[0].sparkSession, path)
+    if not folder.has(_STATIC_DIGESTS):
+        folder.write_text(_STATIC_DIGESTS, json.dumps(digests))
+    recorded = json.loads(folder.read_text(_STATIC_DIGESTS))
+    if changed := [name for name in tables if recorded.get(name) != digests.get(name)]:
+        raise ChangedInputError(f"{', '.join(changed)} changed since {path} was started; use a new output folder")
 
 
 def replay(
@@ -29,23 +64,22 @@ def replay(
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Cut the rows into about equal deliveries by a numeric ``arrival`` and stream them one at a time.
+    """Cut the new rows into about equal deliveries by a numeric ``arrival`` and stream them one at a time.
 
     The stream ends after each delivery and resumes from its saved progress, as a scheduled job would.
     A replay that was interrupted goes on where it stopped.
     """
 
-    def delivery_number() -> Column:
+    def delivery_number(new: DataFrame) -> Column:
         fractions = [index / deliveries for index in range(1, deliveries)]
-        bounds = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
+        bounds = new.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
         return sum((flag(arrival > bound) for bound in bounds), F.lit(0))
 
-    waiting = divide(rows, delivery_number, child(path, "waiting"))
+    waiting = stage_new_rows(rows, delivery_number, path)
     folder = Folder(rows.sparkSession, path)
-    folder.make("inbox")
     stream = read_inbox(rows.sparkSession, child(path, "inbox"), rows.schema)
     for name in waiting:
-        folder.move(f"waiting/{name}", f"inbox/{name}")
+        folder.move(name, child("inbox", name.removeprefix("waiting/").replace("/delivery=", "-")))
         start(stream).awaitTermination()
     if not waiting:
         start(stream).awaitTermination()

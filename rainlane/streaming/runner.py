@@ -15,10 +15,13 @@ from pyspark.sql.types import StructType
 from rainlane.sources.folders import child
 from rainlane.sources.keyed_table import KeyedTable
 
+# Spark skips files that are much older than the newest one it has seen, and a late delivery keeps its old time.
+_ANY_AGE = "365000d"
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int = 10_000) -> DataFrame:
-    """The rows of the Parquet files that appear below a folder, as a stream."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    """The rows of the Parquet files that appear below a folder, whatever their age, as a stream."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.schema(schema).parquet(inbox)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rainlane.operators.weather import MAIN_READINGS, STATION_DAY
 from rainlane.operators.weather_pages import latest_pages
 from rainlane.sources.keyed_table import KeyedTable
+from rainlane.streaming.replay import ChangedInputError
 from rainlane.streaming.runner import start_updates
 
 STATION_DAY_SCHEMA = "station string, date date, temperature double, precipitation double, origin string"
@@ -24,6 +25,21 @@ def page_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PAGE_SCHEMA, STATION_DAY)
 
 
+def load_station_days(table: KeyedTable, change: str, days: DataFrame) -> None:
+    """Upsert all days of the station files. A day that a page has supplied keeps that page's readings."""
+    if table.is_applied(change):
+        return
+    rows = days.withColumn("origin", F.lit("kept"))
+    if table.applied():
+        stored, keys = table.read(), list(STATION_DAY)
+        if not stored.where("origin != 'inserted'").join(days, keys, "left_anti").isEmpty():
+            raise ChangedInputError(f"The station files have lost days that {table.path} holds; use a new output folder")
+        from_pages = stored.where("origin != 'kept'")
+        updated = from_pages.join(days, keys, "left_semi").withColumn("origin", F.lit("updated"))
+        rows = rows.join(from_pages, keys, "left_anti").select(stored.columns).unionByName(updated)
+    table.upsert(change, rows)
+
+
 def backfill(table: KeyedTable, change: str, pages: DataFrame) -> None:
     """Upsert the accepted pages. A day's ``origin`` is ``updated`` if the station files had it, else ``inserted``."""
 

@@ -1,27 +1,33 @@
 """Stored tables stay right through late records, stops and repeats."""
 
+import os
+import shutil
+import time
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rainlane.concurrency import map_concurrently
 from rainlane.operators.city_days import station_city_days
 from rainlane.operators.frames import small_table
 from rainlane.operators.panel import build_panel
 from rainlane.operators.weather import daily_weather
 from rainlane.plans import incremental
 from rainlane.plans.inputs import Inputs
+from rainlane.plans.sql import definition
 from rainlane.plans.weather import weather_backfill_merge
 from rainlane.sources.keyed_table import KeyedTable
 from rainlane.sources.tables import ACCIDENT_CORE_SCHEMA
 from rainlane.streaming import accidents, weather
 from rainlane.streaming.panel_refresh import StoredPanel, panel_table
-from rainlane.streaming.replay import replay
+from rainlane.streaming.replay import ChangedInputError, replay
 from rainlane.streaming.runner import read_inbox
 from tests.odd_tables import page
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, assert_same_table, run_sql, stated
 
 
 def alder(spark, *days_and_severities):
@@ -48,7 +54,7 @@ def test_a_stream_that_fails_inside_a_batch_resumes_without_loss_or_doubling(
     assert_same_rows(resumed, Inputs(spark, odd_tables).all_city_days())
 
 
-def test_a_running_stream_counts_late_records(spark, tmp_path):
+def test_a_running_stream_counts_late_records_in_old_files(spark, tmp_path):
     inbox, table = tmp_path / "inbox", accidents.totals_table(spark, str(tmp_path / "totals"))
     inbox.mkdir()
     stream = read_inbox(spark, str(inbox), ACCIDENT_CORE_SCHEMA)
@@ -56,6 +62,8 @@ def test_a_running_stream_counts_late_records(spark, tmp_path):
     try:
         for number, delivery in enumerate([alder(spark, (1, 1), (30, 2)), alder(spark, (1, 4), (1, None))]):
             delivery.write.parquet(str(tmp_path / "outbox"))
+            for file in (tmp_path / "outbox").iterdir():
+                os.utime(file, (time.time() - number * 30 * 86_400,) * 2)
             (tmp_path / "outbox").rename(inbox / str(number))
             query.processAllAvailable()
     finally:
@@ -113,5 +121,72 @@ def test_a_delivery_rewrites_only_what_it_changes(spark, odd_tables, tmp_path):
         panel.apply({name: rows})
         delivered = delivered.union(rows)
         assert_same_rows(panel.read(), build_panel(station_city_days(delivered, stations), readings, calendar))
-        assert spark.read.parquet(str(next(tmp_path.glob(f"*-{name}")))).count() == rewritten
+        assert spark.read.schema("city string").parquet(str(next(tmp_path.glob(f"*-{name}")))).count() == rewritten
     assert panel.table.applied() == list(deliveries)
+
+
+def test_a_delivery_opens_only_the_months_around_its_days(spark, odd_tables, tmp_path, monkeypatch):
+    inputs = Inputs(spark, odd_tables)
+    stations, readings, calendar = inputs.table("stations"), inputs.readings(), inputs.calendar()
+    panel = StoredPanel(panel_table(spark, str(tmp_path)), stations, daily_weather(readings), calendar)
+    days = [f"2016-{month}-{day}" for month in (1, 2, 3, 6, 8, 10, 11, 12) for day in (5, 15, 25)]
+    year, late = (
+        small_table(spark, [("R", day, "Alder", "AA", 2) for day in some], ACCIDENT_CORE_SCHEMA)
+        for some in (days + days[::4], ["2016-6-1", "2016-6-30"])
+    )
+    panel.apply({"year": year})
+    opened, read = [], KeyedTable.read
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", lambda table, months, *how: opened.extend(months) or read(table, months, *how))
+        panel.apply({"late": late})
+    assert sorted(opened) == ["2016-02", "2016-03", "2016-06", "2016-08", "2016-10"]
+    assert_same_rows(panel.read(), build_panel(station_city_days(year.union(late), stations), readings, calendar))
+
+
+def with_half_of(tables_dir: str, folder, *names: str) -> str:
+    """A copy of the tables in which the named ones have only their first half."""
+    shutil.copytree(tables_dir, folder, copy_function=shutil.copyfile)
+    for file in (folder / f"{name}.parquet" for name in names):
+        rows = pq.read_table(file)
+        pq.write_table(rows[: len(rows) // 2], file)
+    return str(folder)
+
+
+def test_a_rerun_takes_in_new_rows_and_refuses_lost_ones(spark, odd_tables, tmp_path):
+    results = {
+        incremental.incremental_panel_refresh: ("accidents", "city_day_panel"),
+        incremental.stream_city_day_counts: ("accidents", "city_day_counts"),
+        incremental.stream_weekly_windows: ("accidents", "weekly_windows"),
+        incremental.stream_severe_day_alerts: ("accidents", None),
+        incremental.stream_weather_pages: ("station_pages", "newest_page_readings"),
+        weather_backfill_merge: ("station_weather", "weather_backfill_merge"),
+    }
+
+    def rerun(job):
+        (grown, result), output = results[job], str(tmp_path / job.__name__ / "output")
+        earlier = with_half_of(odd_tables, tmp_path / job.__name__ / "tables", grown)
+        job(spark, earlier, output)
+        rows = job(spark, odd_tables, output).toArrow()
+        if result:
+            assert_same_table(rows, run_sql(definition(result), odd_tables))
+        else:
+            assert len(rows) == stated("city_day_panel", odd_tables)["high_severity_flag"].sum()
+        with pytest.raises(ChangedInputError):
+            job(spark, earlier, output)
+
+    map_concurrently(spark, rerun, results)
+    other_stations = with_half_of(odd_tables, tmp_path / "other", "stations")
+    with pytest.raises(ChangedInputError, match="stations"):
+        incremental.stream_weekly_windows(spark, other_stations, str(tmp_path / "stream_weekly_windows" / "output"))
+
+
+def test_resumed_scoring_keeps_its_model_and_scores_the_new_lines(spark, odd_tables, tmp_path, monkeypatch):
+    output = str(tmp_path / "output")
+    earlier = with_half_of(odd_tables, tmp_path / "tables", "station_weather")
+    first = incremental.stream_risk_scoring(spark, earlier, output).collect()
+    monkeypatch.delattr(incremental, "Experiment")
+    second = incremental.stream_risk_scoring(spark, odd_tables, output).collect()
+    assert set(first) < set(second)
+    trained_until = stated("split_panel", odd_tables).query("split == 'train'")["date"].max()
+    lines = Inputs(spark, odd_tables).readings().where(F.col("state").isNotNull() & (F.col("date") > trained_until))
+    assert_same_rows([row[:2] for row in second], lines.select("station", "line_no"))
