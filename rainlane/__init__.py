@@ -1,3 +1,10 @@
 """Road accidents, weather and the calendar, analysed with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library's code with them, so executors need only its third-party dependencies.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,7 @@ from rainlane.plans.inputs import Inputs
 from rainlane.sources.cache import cached_table
 from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_by_verdict
-from rainlane.workspace import cache_folder, new_folder
+from rainlane.workspace import cache_folder, materialize, new_folder
 
 
 def clean_accidents(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def cached_subset(
     """The stored subset of this version of the export. It is built first if need be, and must not be empty."""
 
     def build() -> DataFrame:
-        subset = accidents.accidents_of_years(read_export(), stations, years)
+        subset = materialize(accidents.accidents_of_years(read_export(), stations, years))
         return require_rows(subset, "No accident matches the station cities and the listed years")
 
     path = child(cache_dir, "-".join(["accident_subset", *map(str, years), version]))

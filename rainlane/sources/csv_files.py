@@ -3,13 +3,13 @@
 Quotes are doubled, padding is kept, an empty field is null and ``""`` is empty text.
 """
 
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType, TimestampNTZType
 
+from rainlane.sources.csv_records import BLOCK_BYTES, column_name, read_headers, read_records
 from rainlane.sources.folders import Folder
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -17,6 +17,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Spark reads whatever equals its null text as null. Unicode non-characters keep "" from doing so.
 _NULL_TEXT = "\ufdd0\ufdd1"
 
+# A file of up to this many blocks is a task's usual share, and is left to Spark's own reader.
+_BLOCKS_PER_TASK = 4
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV files, replacing an earlier version of the table."""
@@ -52,14 +55,29 @@ def read_csv(
     schema: StructType | str,
     aliases: Mapping[str, str] | None = None,
     multiline: bool = True,
-    skip_absent: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Read the schema's columns by name, wherever they stand; a value of the wrong type becomes null.
 
-    A column that the file lacks is an error, unless ``skip_absent`` is set.
+    A column that the file lacks is an error. A ``.csv`` file of many blocks is read by many tasks, even if
+    its fields hold line breaks; ``multiline=False`` promises that none does, which saves a pass.
     """
     texts = scan_csv(spark, path, aliases, multiline)
-    return _typed(texts, [field for field in as_struct(schema) if field.name in texts.columns or not skip_absent])
+    if multiline:
+        files = spark.read.format("binaryFile").load(path).select("path", "length")
+        if files.agg(F.expr(f"max(length) > {_BLOCKS_PER_TASK * block_bytes} AND every(path LIKE '%.csv')")).first()[0]:
+            texts = _scan_in_blocks(files, texts.columns, block_bytes)
+    return _typed(texts, as_struct(schema))
+
+
+def read_open_csv(
+    spark: SparkSession, path: str, known: StructType | str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read all of a file's columns. The ``known`` ones get their declared types; only the others' are inferred."""
+    texts, schema = scan_csv(spark, path, aliases), as_struct(known)
+    inferred = scan_csv(spark, path, aliases, infer_types=True).schema if set(texts.columns) - set(schema.names) else []
+    fields = {field.name: field for field in (*inferred, *schema)}
+    return _typed(texts, [fields[name] for name in texts.columns])
 
 
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -69,9 +87,18 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
     return _typed(_reader(rows.sparkSession, multiline=True).schema(texts).csv(path), rows.schema)
 
 
-def column_name(header: str) -> str:
-    """A header in snake case: ``Start_Time`` is ``start_time`` and ``MedianIncome`` is ``median_income``."""
-    return re.sub(r"\W+|(?<=[a-z])(?=[A-Z])", "_", header.strip()).lower().strip("_")
+def parse_record(record: Column, width: int) -> Column:
+    """A record's first ``width`` fields, as a struct of texts named ``_c0``, ``_c1`` and so on."""
+    schema = ", ".join(f"_c{place} string" for place in range(width))
+    return F.from_csv(record, schema, _text_options(nullValue=_NULL_TEXT))
+
+
+def as_field(name: str, data_type: str) -> Column:
+    """A column's value as a CSV field. Only a text with unusual characters can need quotes."""
+    field = F.col(name).cast("string")
+    if data_type == "string":
+        field = F.when(~field.rlike(r"\A[\w.-]+\z"), F.to_csv(F.struct(name), _text_options())).otherwise(field)
+    return F.coalesce(field, F.lit(""))
 
 
 def from_text(text: Column, data_type: DataType) -> Column:
@@ -86,6 +113,17 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _scan_in_blocks(files: DataFrame, names: list[str], block_bytes: int) -> DataFrame:
+    if read_headers(files).select("names").distinct().count() > 1:
+        raise ValueError("The files' headers disagree")
+    fields = parse_record(F.col("record"), len(names))
+    return read_records(files, block_bytes).select(fields.alias("fields")).select("fields.*").toDF(*names)
+
+
+def _text_options(**more: str) -> dict[str, str]:
+    return {name: str(value) for name, value in _DIALECT.items() if name != "header"} | more
+
+
 def _reader(spark: SparkSession, multiline: bool):
     return spark.read.options(**_DIALECT, multiLine=multiline, nullValue=_NULL_TEXT, enforceSchema=False)
 

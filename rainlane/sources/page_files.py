@@ -1,9 +1,18 @@
-"""A folder of saved weather pages, laid out as ``<station>/<Y>-<M>-<D>.html``."""
+"""A folder of saved weather pages, laid out as ``<station>/<Y>-<M>-<D>.html``.
 
+Characters that a file name cannot hold are percent-encoded in it.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainlane.functions.values import percent_decode
 from rainlane.sources.folders import Folder
+from rainlane.sources.station_files import file_stem, has_file_name
+from rainlane.sources.task_files import file_system, replacing
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +24,33 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
         F.unix_micros("modificationTime").alias("fetch_id"),
-        Folder(spark, folder).relative_path().alias("file_path"),
+        percent_decode(Folder(spark, folder).relative_path()).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
+
+
+def write_page_files(pages: DataFrame, folder: str) -> None:
+    """Have the executors save each path's newest download. A null page is saved as an empty file.
+
+    A path is left out unless it has the two parts of that layout, each short enough for a name.
+    """
+    target = Folder(pages.sparkSession, folder)
+    location = target.location
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(location)
+        for batch in batches:
+            for station in batch["station"].unique().to_pylist():
+                files.create_dir(f"{root}/{station}")
+            for page in batch.to_pylist():
+                with replacing(files, f"{root}/{page['station']}/{page['name']}") as file:
+                    file.write(page["content"] or b"")
+            yield batch.select(["name"])
+
+    newest = pages.groupBy("file_path").agg(F.max_by("html", "fetch_id").cast("binary").alias("content"))
+    station, name = (F.regexp_extract("file_path", r"\A([^/]+)/([^/]+)\z", part) for part in (1, 2))
+    fitting = newest.where((name != "") & has_file_name(station) & has_file_name(name))
+    named = fitting.select(file_stem(station).alias("station"), file_stem(name).alias("name"), "content")
+    named.mapInArrow(save, "name string").count()
+    target.mark_finished()

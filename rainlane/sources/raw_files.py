@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.operators.frames import small_table
-from rainlane.sources.csv_files import as_struct, column_name, from_text, read_csv, scan_csv, write_csv
+from rainlane.sources.csv_files import read_csv, read_open_csv, scan_csv, write_csv
+from rainlane.sources.csv_records import column_name
 from rainlane.sources.folders import Folder, child
 from rainlane.sources.station_files import read_station_files, write_station_files
 from rainlane.sources.tables import ACCIDENT_CORE_SCHEMA, SCHEMAS
@@ -60,17 +61,14 @@ def read_holiday_file(spark: SparkSession, path: str, date_column: str | None =
 
 def read_demographics_file(spark: SparkSession, path: str) -> DataFrame:
     """A census file with any columns. Known ones get their declared types; only the others' are inferred."""
-    texts, schema = scan_csv(spark, path), as_struct(SCHEMAS["demographics"])
-    inferred = scan_csv(spark, path, infer_types=True).schema if set(texts.columns) - set(schema.names) else []
-    types = {column.name: column.dataType for column in (*inferred, *schema)}
-    return texts.select([from_text(F.col(name), types[name]).alias(name) for name in texts.columns])
+    return read_open_csv(spark, path, SCHEMAS["demographics"])
 
 
 @dataclass(frozen=True)
 class RawFolder:
     """Reads and writes the files named in ``FILE_NAMES``, or in ``file_names`` where a folder differs.
 
-    Turn ``multiline`` off if no accident field holds a line break; one large file is then read in parallel.
+    Turn ``multiline`` off if no accident field holds a line break; a large file is then read in one pass.
     """
 
     spark: SparkSession

@@ -1,48 +1,58 @@
-"""A folder with one CSV file per weather station, named ``<station>.csv``, one day to a line.
+"""A folder with one CSV file per weather station, named ``<station>.csv``, one day to a record.
 
 Each file has its own header. Characters that a file name cannot hold are percent-encoded in it.
 """
 
-from string import ascii_lowercase, ascii_uppercase
+import shutil
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.concurrency import MAX_CONCURRENT_JOBS, map_concurrently
 from rainlane.functions.values import percent_decode
 from rainlane.operators.frames import evaluate_once, union_by_name
-from rainlane.sources.csv_files import as_struct, from_text
+from rainlane.sources.csv_files import as_field, as_struct, from_text, parse_record
+from rainlane.sources.csv_records import BLOCK_BYTES, read_headers, read_records
 from rainlane.sources.folders import Folder, child
 from rainlane.sources.tables import SCHEMAS
-from rainlane.workspace import materialize, with_known_size
+from rainlane.sources.task_files import BUFFER_BYTES, file_system, replacing
+from rainlane.workspace import with_known_size
 
 # Other headers under which a column is found.
 HEADER_ALIASES = {"obs_date": "date", "file_index": "index"}
 
-_FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _EMPTY_CODE = "%"
+_LONGEST_STEM = 255 - len(".csv")
 
 
-def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_station_files(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read the folder's own ``*.csv`` files as one ``station_weather`` table, matching columns by name.
 
-    A column that a file lacks is null. ``line_no`` is a line's position below the header, unless the
+    A column that a file lacks is null. ``line_no`` is a record's position below the header, unless the
     file has such a column.
 
-    Spark's CSV reader applies one header to all files, so the files are scanned as lines and every
-    line is joined to its file's header. That takes one scan however many headers there are, and a very
-    large file is still split between tasks.
+    Spark's CSV reader applies one header to all files, so every record is parsed by position and joined
+    to its file's header. That takes one scan however many headers there are, and a very large file is still
+    split between tasks.
     """
     fields = [field for field in as_struct(SCHEMAS["station_weather"]) if field.name != "station"]
-    lines = _numbered_lines(spark, folder)
-    layouts = with_known_size(_block_layouts(lines, [field.name for field in fields]))
-    located = lines.join(layouts, ["file", "block"], "left")
-    position = F.col("counter") + F.col("counter_to_position")
-    is_record = ~position.eqNullSafe(0) & (F.col("line") != "")
-    records = evaluate_once(located.where(is_record), cells=_cells(F.col("line")))
-    values = {field.name: from_text(_value(f"get(cells, {field.name}_cell)"), field.dataType) for field in fields}
-    values["line_no"] = F.coalesce(values["line_no"], position)
-    return records.select("station", *[value.alias(name) for name, value in values.items()])
+    # Listing recursively keeps Spark from taking subfolders for partitions; their files are never opened.
+    listed = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
+    files = listed.where(~Folder(spark, folder).relative_path().contains("/")).select("path", "length")
+    layouts = with_known_size(_layouts(read_headers(files), [field.name for field in fields]))
+    width = layouts.agg(F.max("width")).first()[0] or 1
+    padded = F.concat("record", F.repeat(F.lit(","), width - F.col("width")))
+    located = read_records(files, block_bytes).join(layouts, "path", "left")
+    parsed = evaluate_once(located, parsed=parse_record(padded, width)).selectExpr("*", "array(parsed.*) AS cells")
+    values = {field.name: from_text(F.get("cells", F.col(f"{field.name}_cell")), field.dataType) for field in fields}
+    values["line_no"] = F.coalesce(values["line_no"], F.col("record_no"))
+    return parsed.select("station", *[value.alias(name) for name, value in values.items()])
 
 
 def write_station_files(
@@ -51,116 +61,89 @@ def write_station_files(
     """Write each station's rows, without the ``station`` column, to its file. Other stations' files stay.
 
     With ``omit_empty_columns`` a file leaves out the columns in which its station has no value. The
-    stations in ``also_for`` get a file even if they have no rows.
+    stations in ``also_for`` get a file even if they have no rows. Fails, before any file is written, unless
+    every station :func:`has_file_name`.
     """
     types = dict(rows.drop("station").dtypes)
     kept = ", ".join(f"count({name}) > 0" if omit_empty_columns else "true" for name in types)
     listed = rows if also_for is None else union_by_name([rows, also_for.select("station")])
-    layouts = listed.groupBy("station").agg(F.expr(f"array({kept}) AS kept"))
-    layouts = with_known_size(layouts.withColumn("file", F.hex(_file_stem(F.col("station")))))
+    station = F.col("station")
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("No file can be named after the station"), station))
+    file = F.when(has_file_name(station), F.concat(file_stem(station), F.lit(".csv"))).otherwise(refusal)
+    layouts = with_known_size(listed.groupBy("station").agg(F.expr(f"array({kept}) AS kept")).withColumn("file", file))
 
-    def line(cells: list[str]) -> Column:
-        shown = ", ".join(f"if(kept[{index}], {cell}, NULL)" for index, cell in enumerate(cells))
-        return F.expr(f"concat_ws(',', {shown}) AS line")
+    def line(cells: list[Column]) -> Column:
+        return F.concat_ws(",", *[F.when(F.col("kept")[index], cell) for index, cell in enumerate(cells)]).alias("line")
 
-    headers = layouts.select("file", F.lit(0).alias("part"), line([f"'{name}'" for name in types]))
+    headers = layouts.select("file", F.lit(0).alias("part"), line([F.lit(name) for name in types]))
     records = rows.join(layouts, "station", "left").select(
-        "file", F.lit(1).alias("part"), order.alias("rank"), line([_cell(*column) for column in types.items()])
+        "file", F.lit(1).alias("part"), order.alias("rank"), line([as_field(*column) for column in types.items()])
     )
     _write_lines(union_by_name([records, headers]), folder)
 
 
-def _write_lines(lines: DataFrame, path: str) -> None:
-    """Stream each file's lines to it, in order.
-
-    Spark picks its own file names, so the write ends as Spark's own commit does, with a rename per file.
-    """
-    spark, folder = lines.sparkSession, Folder(lines.sparkSession, path)
-
-    def rename(parts: list[str]) -> None:
-        for part in parts:
-            stem = bytes.fromhex(part.split("/")[1].removeprefix("file=")).decode()
-            folder.move(part, f"{stem}.csv")
-
-    with folder.temporary() as unnamed:
-        # Opening a file costs more than its few bytes, so Spark must not merge these tasks by size.
-        dealt = lines.repartition(spark.sparkContext.defaultParallelism, "file")
-        ordered = dealt.sortWithinPartitions("file", "part", "rank").select("file", "line")
-        ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file").text(child(path, unnamed))
-        written = list(folder.matching(f"{unnamed}/*/part-*"))
-        map_concurrently(spark, rename, [written[start::MAX_CONCURRENT_JOBS] for start in range(MAX_CONCURRENT_JOBS)])
-    folder.mark_finished()
-
-
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` with its ``file``, the ``block`` of the file that one task read, and a rising ``counter``.
-
-    Spark cuts files into blocks by the number of cores that it has at the moment. The lines are stored,
-    so that they keep their numbers when executors come or go.
-    """
-    # Listing recursively keeps Spark from taking subfolders for partitions; their files are never opened.
-    files = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = files.where(~Folder(spark, folder).relative_path().contains("/")).selectExpr(
-        "value AS line",
-        "_metadata.file_name AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS counter",
-    )
-    return materialize(lines)
+def has_file_name(station: Column) -> Column:
+    """Whether a station's code is short enough to name a file."""
+    return F.length(file_stem(station)) <= _LONGEST_STEM
 
 
-def _block_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Per block of a file: its station, where its lines stand in the file and which cell holds each column."""
-    blocks = lines.groupBy("file", "block").agg(
-        F.min("counter").alias("first_counter"),
-        F.count("*").alias("lines"),
-        F.min_by("line", "counter").alias("first_line"),
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    # Drops quotes, spaces and a byte order mark, and folds case without the slow start of Spark's ``lower``.
-    header = F.translate(F.first("first_line").over(in_file), ascii_uppercase + '" \ufeff', ascii_lowercase)
-    described = blocks.select(
-        "file",
-        "block",
-        _station(percent_decode(F.col("file"))).alias("station"),
-        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_counter")).alias("counter_to_position"),
-        _cells(header).alias("header"),
-    )
-    cells = [
-        f"int(coalesce(nullif(array_position(header, '{name}'), 0), "
-        f"array_position(header, '{HEADER_ALIASES.get(name, name)}'))) - 1 AS {name}_cell"
-        for name in columns
-    ]
-    return described.selectExpr("* EXCEPT (header)", *cells)
+def file_stem(station: Column) -> Column:
+    """Percent-encode a code, also where Spark would take the name for a hidden file or a glob."""
+    stem = F.url_encode(station)
+    for pattern, code in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\A\z", _EMPTY_CODE)):
+        stem = F.regexp_replace(stem, pattern, code)
+    return stem
 
 
-def _cells(line: Column) -> Column:
-    """The fields of a CSV line, still quoted. Few lines have quotes, and only those pay for the pattern."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
-    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+def _write_lines(lines: DataFrame, path: str) -> None:
+    """Sort all lines across tasks, write each task's run of a file as a piece, and join each file's pieces.
 
+    Only that last copy of bytes is serial for a file, however large its station is.
+    """
+    folder, order = Folder(lines.sparkSession, path), ("file", "part", "rank", "line")
+    with folder.temporary() as scratch:
+        ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file", "line")
+        write = partial(_write_pieces, child(folder.location, scratch))
+        pieces = ordered.mapInArrow(write, "file string, task bigint, piece string")
+        files = pieces.groupBy("file").agg(F.expr("sort_array(collect_list(struct(task, piece))).piece AS pieces"))
+        files.mapInArrow(partial(_join_pieces, folder.location), "file string").count()
+    folder.mark_finished()
 
-def _value(cell: str) -> Column:
-    """A field without its quotes; null if it is empty."""
-    return F.expr(f"""if(startswith({cell}, '"'), regexp_replace({cell}, '^"|"$|"(")', '$1'), nullif({cell}, ''))""")
 
+def _write_pieces(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["file"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
-def _cell(name: str, data_type: str) -> str:
-    """SQL for a value as a CSV field. A line break, which no reading holds, is spelled out to keep the line whole."""
-    text = f"coalesce(string({name}), '')"
-    quoted = rf"""'"' || regexp_replace(replace({name}, '"', '""'), r'[\r\n]', r'\\n') || '"' """
-    return rf"""if({name} RLIKE r'[",\r\n]|^$', {quoted}, {text})""" if data_type == "string" else text
+    files, root = file_system(location)
+    for name, own_runs in groupby(runs(), lambda run: run["file"][0].as_py()):
+        piece = f"{root}/{uuid.uuid4().hex}"
+        with files.open_output_stream(piece) as file:
+            file.writelines("\n".join([*run["line"].to_numpy(zero_copy_only=False), ""]).encode() for run in own_runs)
+        yield pa.record_batch({"file": [name], "task": [TaskContext.get().partitionId()], "piece": [piece]})
 
 
-def _file_stem(station: Column) -> Column:
-    """Percent-encode a code, also where Spark would take the name for a hidden file or a glob."""
-    stem = F.url_encode(station)
-    for pattern, code in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\A\z", _EMPTY_CODE)):
-        stem = F.regexp_replace(stem, pattern, code)
-    return stem
+def _join_pieces(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = file_system(location)
+    for batch in batches:
+        for name, pieces in zip(batch["file"].to_pylist(), batch["pieces"].to_pylist()):
+            with replacing(files, f"{root}/{name}") as file:
+                for piece in pieces:
+                    with files.open_input_stream(piece) as source:
+                        shutil.copyfileobj(source, file, BUFFER_BYTES)
+        yield batch.select(["file"])
 
 
-def _station(file_name: Column) -> Column:
-    """Undo :func:`_file_stem`."""
-    stem = F.regexp_replace(file_name, r"\.csv\z", "")
-    return F.when(stem == _EMPTY_CODE, "").otherwise(percent_decode(stem))
+def _layouts(headers: DataFrame, columns: list[str]) -> DataFrame:
+    """Per file: its station, its number of fields, and which of them holds each column."""
+    stem = F.regexp_extract("path", r"([^/]*)\.csv\z", 1)
+    cells = [
+        F.expr(
+            f"int(coalesce(nullif(array_position(names, '{name}'), 0), "
+            f"array_position(names, '{HEADER_ALIASES.get(name, name)}'))) - 1 AS {name}_cell"
+        )
+        for name in columns
+    ]
+    station = F.when(stem == _EMPTY_CODE, "").otherwise(percent_decode(stem))
+    return headers.select("path", station.alias("station"), F.size("names").alias("width"), *cells)

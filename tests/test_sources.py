@@ -1,5 +1,6 @@
 """Files, caches and stored tables."""
 
+import csv
 import random
 from datetime import date, datetime
 
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 
 from rainlane.operators.calendar import holiday_calendar
 from rainlane.operators.frames import NoRowsError, small_table
-from rainlane.plans.accidents import accident_subset, clean_accidents
+from rainlane.plans.accidents import accident_subset, cached_subset, clean_accidents
 from rainlane.sources.cache import cached_table
 from rainlane.sources.csv_files import read_csv, store_csv, write_csv
+from rainlane.sources.folders import Folder
 from rainlane.sources.keyed_table import KeyedTable
 from rainlane.sources.parquet_files import write_parquet
 from rainlane.sources.raw_files import RawFolder, read_demographics_file, read_holiday_file
 from rainlane.sources.station_files import read_station_files, write_station_files
-from rainlane.sources.tables import read_table
+from rainlane.sources.tables import ACCIDENT_CORE_SCHEMA, read_table
 from tests.odd_tables import INFINITY, NAN, ODD_TEXTS, write_tables
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows
 
 DAY = date(2020, 1, 1)
 
@@ -36,6 +38,28 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     assert_same_rows(read_csv(spark, path, "id long, b string"), [(row[3], row[1]) for row in rows])
 
 
+@pytest.mark.parametrize("block_bytes", [7, 500])
+def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, block_bytes):
+    # Made-up text from the characters that CSV treats specially.
+    pick, path = random.Random(4), tmp_path / "export.csv"
+    rows = [(n, "".join(pick.choices('",\\\n\r é', k=pick.choice([1, 2, 5, 40])))) for n in range(150)]
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("ID", "Note"), *rows])
+        file.write('150,a 5" pipe\n151,"last\none"')
+    read = read_csv(spark, str(path), "id int, note string", block_bytes=block_bytes)
+    found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], [*rows, (150, 'a 5" pipe'), (151, "last\none")])
+    assert len({row.task for row in found}) > 2
+
+
+def test_station_files_keep_line_breaks_and_quotes(spark, tmp_path):
+    texts = ["a\nb", "c\r\nd", "e\r", '"', " f,g ", "\\n", "", None]
+    rows = [("é" * 40, number, text, number) for number, text in enumerate(texts, 1)]
+    lines = small_table(spark, rows, "station string, line_no long, obs_date string, actual_mean_temp int")
+    write_station_files(lines.drop("line_no"), str(tmp_path), F.col("actual_mean_temp"))
+    assert_same_rows(read_station_files(spark, str(tmp_path)).select(lines.columns), rows)
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b"\xef\xbb\xbfID,Extra,MaxSeverity\r\nA-1,x,3.0\r\nA-2,y,high\r\n")
@@ -66,13 +90,11 @@ def test_station_files_are_read_by_header_and_numbered_across_splits(spark, tmp_
         (tmp_path / name / "C.csv").write_text("date\n2014-7-5\n")
     expected = [("A", n + 1, n, "2014-7-1", n) for n in range(500)]
     expected += [("B", 1, None, "2014-7-2", 71), ("B", 3, None, "2014-7-3", None)]
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_station_files(spark, str(tmp_path))
-    # Spark now splits the files differently, as it does when executors come or go.
+    lines = read_station_files(spark, str(tmp_path), block_bytes=1000)
     assert_same_rows(lines.select("station", "line_no", "file_index", "obs_date", "actual_mean_temp"), expected)
 
 
-def test_station_files_are_ordered_and_replace_only_their_own_predecessors(spark, tmp_path):
+def test_station_files_are_ordered_and_replace_only_their_own_predecessors(spark, tmp_path, as_if_large):
     for name in ("REWRITTEN", "EMPTIED", "OTHER"):
         (tmp_path / f"{name}.csv").write_text("earlier\n")
     rows = spark.range(300).repartition(5).withColumn("station", F.lit("REWRITTEN"))
@@ -140,13 +162,27 @@ def test_an_empty_subset_stores_nothing(spark, empty_tables, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_export_is_read_once_for_its_subset(spark, tmp_path, as_if_large):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    export = small_table(spark, [("R", "2016-3-1", "Alder", "AA", 2)] * 5, ACCIDENT_CORE_SCHEMA)
+    stations = small_table(spark, [("Alder", "AA")], "city string, state string")
+    subset = cached_subset(lambda: export.mapInArrow(counted, export.schema), stations, str(tmp_path), "1")
+    assert subset.count() == reads.value == 5
+
+
 def keyed_rows(spark, *pairs):
     return small_table(spark, [(key, DAY, value) for key, value in pairs], "key string, date date, value int")
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "key string, date date, value int", ("key", "date"), snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path), "key string, date date, value int", ("key", "date"), compact_at=3)
 
 
 def test_an_upsert_replaces_by_key_and_applies_once(spark, table):
@@ -158,18 +194,45 @@ def test_an_upsert_replaces_by_key_and_applies_once(spark, table):
     assert_same_rows(table.read().drop("date"), [("a", 1), ("b", None), ("c", 3)])
 
 
-def test_an_interrupted_upsert_is_invisible_and_can_be_repeated(spark, table, tmp_path):
+def test_an_interrupted_upsert_is_invisible_and_can_be_repeated(spark, table, monkeypatch):
+    move = Folder.move
+
+    def fail_at_the_manifest(folder, source, target):
+        if "manifest" in target:
+            raise OSError("a made-up outage")
+        move(folder, source, target)
+
     table.upsert("first", keyed_rows(spark, ("a", 1)))
-    table.upsert("second", keyed_rows(spark, ("a", 2), ("b", 2)))
-    next(tmp_path.glob("*second/_SUCCESS")).unlink()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move", fail_at_the_manifest)
+        table.upsert("second", keyed_rows(spark, ("a", 2), ("b", 2)))
     assert_same_rows(table.read().drop("date"), [("a", 1)])
     table.upsert("second", keyed_rows(spark, ("a", 3)))
     assert_same_rows(table.read().drop("date"), [("a", 3)])
 
 
-def test_a_snapshot_bounds_what_readers_open(spark, table):
+def monthly_rows(spark, months):
+    return small_table(spark, [("old", date(2019, month, 1), 0) for month in months], "key string, date date, value int")
+
+
+def opened(rows) -> list[tuple[int, str]]:
+    """The version and month of each folder that a plan reads."""
+    return sorted({(int(file.split("/")[-3][:8]), file.split("/")[-2][-7:]) for file in rows.inputFiles()})
+
+
+def test_compaction_bounds_what_readers_open_and_leaves_other_months_alone(spark, table):
+    table.upsert("old", monthly_rows(spark, [1]))
     for number in range(5):
         table.upsert(f"load {number}", keyed_rows(spark, ("shared", number), (f"own {number}", number)))
-    assert_same_rows(table.read().drop("date"), [("shared", 4), *[(f"own {n}", n) for n in range(5)]])
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
-    assert len(table.applied()) == 5
+    assert_same_rows(table.read().drop("date"), [("old", 0), ("shared", 4), *[(f"own {n}", n) for n in range(5)]])
+    assert opened(table.read()) == [(1, "2019-01"), (5, "2020-01"), (6, "2020-01")]
+    assert (len(table.applied()), len(table.superseded())) == (6, 3)
+
+
+def test_a_new_and_a_very_late_row_open_and_list_only_their_months(spark, table, monkeypatch):
+    table.upsert("year", monthly_rows(spark, range(1, 13)))
+    assert opened(table.read_matching(monthly_rows(spark, [1, 12]))) == [(1, "2019-01"), (1, "2019-12")]
+    listed, matching = [], Folder.matching
+    monkeypatch.setattr(Folder, "matching", lambda *asked: (listed.append(name) or name for name in matching(*asked)))
+    table.merge("late", monthly_rows(spark, [1, 12]), lambda arrivals, stored: arrivals)
+    assert listed == [f"00000002-change-late/period=2019-{month}" for month in ("01", "12")]
