@@ -2,21 +2,24 @@
 
 Tag and attribute names may be in any case, attributes in any order, and values in either kind of
 quotes or none. Repetition is possessive, so long pages neither backtrack nor overflow the stack.
+Elements may be nested to any depth.
 """
 
 import re
+from collections.abc import Callable, Iterable
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How deep an element may hold others of its own tag. Its content ends where the nesting goes deeper.
-MAX_NESTING = 8
-
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _REST_OF_TAG = rf"""(?:[^<>"']++|{_QUOTED})*+>"""
 _NAME_ENDS = r"(?=[\s/>])"
 _HIDDEN = rf"(?s)<(?:!--.*?(?:-->|\z)|(?i:(script|style){_NAME_ENDS}.*?(?:</\1\s*>|\z)))"
-_BLANKS = r"(?:[\s\u00a0]|&nbsp;|&#160;|&#[xX][aA]0;)++"
+_BLANKS = r"(?U:\s++)"
+_REFERENCE = r"\A&(?:#(\d+);?|#[xX](\p{XDigit}+);?|(\w+;?))"
+# The named references that can be part of a reading: those for ASCII characters and for white space.
+_NAMED = {name: text for name, text in html5.items() if text.isascii() or text.isspace()}
 
 
 def visible(html: Column) -> Column:
@@ -31,28 +34,39 @@ def element_by_id(html: Column, element_id: str) -> Column:
     """
     name = re.escape(element_id)
     opening = _attribute("id", rf"""(?:"{name}"|'{name}'|{name}(?=[\s>]))""")
-    content = _content(r"\1")
-    return F.regexp_extract(html, rf"<([a-zA-Z][\w-]*+){opening}({content})", 2)
+    pattern = rf"(?s)<(?=[a-zA-Z][\w-]*+{opening}).*"
+
+    def content(rest: Column) -> Column:
+        pieces = _split_at_tags(rest, F.regexp_extract(rest, r"\A<([\w-]+)", 1))
+        return _once(pieces, lambda tags: _content(tags, F.lit(0), F.coalesce(_closing(tags, F.lit(0)), F.size(tags))))
 
+    return _once(F.regexp_extract(html, pattern, 0), content)
 
-def elements(html: Column, tag: str, css_class: str | None = None) -> Column:
-    """The contents of the elements with this tag and class, in page order, as an array.
 
-    An element that the end of the text cuts short is left out, because its value may be cut too.
+def elements(html: Column, tag: str, positions: Iterable[int], css_class: str | None = None) -> Column:
+    """Of the elements with this tag and class, counted from 0 in page order, the contents at these positions.
+
+    An element is null if it is missing, or if the end of the text cuts it short and so may cut its value too.
     """
     opening = _REST_OF_TAG
     if css_class:
         name = re.escape(css_class)
         listed = [rf"{quote}(?:[^{quote}]*?\s)?{name}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
         opening = _attribute("class", rf"(?:{listed[0]}|{listed[1]}|{name}(?=[\s>]))")
-    pattern = rf"<(?i:{tag}){_NAME_ENDS}{opening}(?=({_content(tag)})<)"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
+    pattern = rf"\A<(?i:{tag}){_NAME_ENDS}{opening}"
+
+    def contents(tags: Column) -> Column:
+        openings = F.array_compact(F.transform(tags, lambda piece, index: F.when(piece.rlike(pattern), index)))
+        chosen = _once(openings, lambda found: F.array(*[F.get(found, position) for position in positions]))
+        return F.transform(chosen, lambda start: _content(tags, start, _closing(tags, start)))
+
+    return _once(_split_at_tags(html, F.lit(tag)), contents)
 
 
 def text_of(content: Column) -> Column:
-    """An element's content without tags and without white space at either end."""
-    without_tags = F.regexp_replace(content, rf"</?[a-zA-Z]{_REST_OF_TAG}", "")
-    return F.regexp_replace(without_tags, rf"\A{_BLANKS}|{_BLANKS}\z", "")
+    """An element's content without tags, with character references resolved, and without white space at its ends."""
+    pieces = F.split(F.regexp_replace(content, rf"</?[a-zA-Z]{_REST_OF_TAG}", ""), "(?=&)")
+    return F.regexp_replace(F.array_join(F.transform(pieces, _resolved), ""), rf"\A{_BLANKS}|{_BLANKS}\z", "")
 
 
 def _attribute(name: str, value: str) -> str:
@@ -62,11 +76,40 @@ def _attribute(name: str, value: str) -> str:
     return rf"{others}\s{assignment}{value}{_REST_OF_TAG}"
 
 
-def _content(tag: str) -> str:
-    """Matches up to the closing tag that balances an opened ``tag``."""
-    name = rf"(?i:{tag}){_NAME_ENDS}"
-    plain = rf"[^<]++|<(?!/?{name})"
-    content = rf"(?:{plain})*+"
-    for _ in range(MAX_NESTING):
-        content = rf"(?:{plain}|<{name}{content}</{name})*+"
-    return content
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Work a value out once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _split_at_tags(html: Column, tag: Column) -> Column:
+    """Cut a text before every opening and closing of a tag."""
+    return F.split(html, F.concat(F.lit("(?=</?(?i:"), tag, F.lit(f"){_NAME_ENDS})")))
+
+
+def _closing(tags: Column, start: Column) -> Column:
+    """The index of the piece that closes what the piece at ``start`` opens, found by a running depth; else null."""
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state.depth + F.when(piece.startswith("</"), -1).otherwise(1)
+        return F.when(state.depth == 0, state).otherwise(F.struct(depth.alias("depth"), (state.at + 1).alias("at")))
+
+    opened = F.struct(F.lit(1).alias("depth"), start.alias("at"))
+    later = F.slice(tags, start + 2, F.size(tags))
+    nested = F.aggregate(later, opened, step, lambda end: F.when(end.depth == 0, end.at))
+    return F.when(F.get(tags, start + 1).startswith("</"), start + 1).otherwise(nested)
+
+
+def _content(tags: Column, start: Column, end: Column) -> Column:
+    return F.regexp_replace(F.array_join(F.slice(tags, start + 1, end - start), ""), rf"\A<{_REST_OF_TAG}", "")
+
+
+def _resolved(piece: Column) -> Column:
+    """A text with the character reference at its start, if there is one, replaced by that character."""
+    decimal, hexadecimal, name = (F.regexp_extract(piece, _REFERENCE, group) for group in (1, 2, 3))
+    digits = F.when(decimal != "", F.hex(decimal.try_cast("int"))).otherwise(F.ltrim(hexadecimal, F.lit("0")))
+    is_character = digits.rlike(r"(?i)\A(?!d[89a-f]..\z)(?:.{1,5}|10....)\z")
+    numbered = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+    named = F.map_from_arrays(F.lit(list(_NAMED)), F.lit(list(_NAMED.values())))[name]
+    character = F.when(is_character, numbered).otherwise(named)
+    resolved = F.concat(character, F.regexp_replace(piece, _REFERENCE, ""))
+    return F.coalesce(F.when(piece.startswith("&"), resolved), piece)

@@ -45,21 +45,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Each download's ``file_path``, ``fetch_id``, weather values and ``reasons`` for rejecting it, if any."""
     pages = on_all_cores(pages, "file_path", "fetch_id")
     history = evaluate_once(pages, history=element_by_id(visible(F.col("html")), HISTORY_ID))
-    parts = evaluate_once(
-        history, spans=elements(F.col("history"), "span", VALUE_CLASS), cells=elements(F.col("history"), "td")
-    )
+    spans = elements(F.col("history"), "span", VALUE_SPANS.values(), VALUE_CLASS)
+    cells = elements(F.col("history"), "td", YEAR_CELLS.values())
+    parts = evaluate_once(history, parts=F.transform(F.concat(spans, cells), text_of))
     layout_fault = (
         F.when(F.col("html").isNull(), "no_page")
         .when(F.col("history") == "", "no_table")
-        .when(F.size("spans") <= max(VALUE_SPANS.values()), "incomplete_table")
-        .when(F.size("cells") <= max(YEAR_CELLS.values()), "incomplete_table")
-    )
-    texts = evaluate_once(
-        parts,
-        layout_fault=layout_fault,
-        **{name: text_of(F.get("spans", position)) for name, position in VALUE_SPANS.items()},
-        **{name: _record_year(text_of(F.get("cells", position))) for name, position in YEAR_CELLS.items()},
+        .when(F.exists("parts", lambda part: part.isNull()), "incomplete_table")
     )
+    found = {name: F.get("parts", index) for index, name in enumerate([*VALUE_SPANS, *YEAR_CELLS])}
+    years = {name: _record_year(found[name]) for name in YEAR_CELLS}
+    texts = evaluate_once(parts, layout_fault=layout_fault, **(found | years))
     values = evaluate_once(texts, **{name: _number(name) for name in WEATHER_VALUES})
     reasons = F.coalesce("layout_fault", weather_faults())
     return values.select("file_path", "fetch_id", *WEATHER_VALUES, reasons.alias("reasons"))

@@ -10,10 +10,10 @@ from rainlane.operators.weather_checks import WEATHER_VALUES, numeric_weather, w
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.csv_files import write_csv
 from rainlane.sources.folders import child
-from rainlane.sources.page_files import read_page_files
+from rainlane.sources.page_files import read_page_files, write_page_files
 from rainlane.sources.parquet_files import store_by_verdict
-from rainlane.sources.station_files import write_station_files
-from rainlane.streaming.weather import backfill, station_day_table
+from rainlane.sources.station_files import has_file_name, write_station_files
+from rainlane.streaming.weather import backfill, load_station_days, station_day_table
 from rainlane.workspace import materialize, new_folder
 
 HISTOGRAM_BINS = 10
@@ -42,14 +42,31 @@ def parse_page_folder(spark: SparkSession, pages_dir: str, output_dir: str) -> D
     return publish_pages(read_page_files(spark, pages_dir), output_dir)
 
 
+def saved_page_weather(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the newest downloads as a folder of pages, and return the accepted station-days of that folder.
+
+    Pages that the folder held before take part too, so it can serve as the archive of all downloads.
+    """
+    folder = child(output_dir or new_folder(spark, "pages"), "saved_pages")
+    write_page_files(Inputs(spark, tables_dir).table("station_pages"), folder)
+    return weather_pages.accepted_days(weather_pages.latest_pages(read_page_files(spark, folder)))
+
+
 def publish_pages(pages: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``weather/<station>.csv`` and ``rejected_pages.csv``, and return the accepted station-days."""
+    """Write ``weather/<station>.csv`` and ``rejected_pages.csv``, and return the accepted station-days.
+
+    A station whose code is too long for a file name gets no file. Its sound pages are returned, and are
+    listed as ``no_file_name``.
+    """
     latest = materialize(weather_pages.latest_pages(pages))
-    accepted = weather_pages.accepted_days(latest)
-    lines, stations = weather_pages.as_file_lines(accepted), latest.where("date IS NOT NULL")
-    write_station_files(lines, child(output_dir, "weather"), F.to_date("date"), also_for=stations)
-    write_csv(latest.where("reasons != ''").select("file_path", "reasons"), child(output_dir, "rejected_pages.csv"))
-    return accepted
+    is_filed = has_file_name(F.col("station"))
+    filed = latest.where(is_filed & F.col("date").isNotNull())
+    lines = weather_pages.as_file_lines(weather_pages.accepted_days(filed))
+    write_station_files(lines, child(output_dir, "weather"), F.to_date("date"), also_for=filed)
+    reasons = F.when(F.col("reasons") != "", F.col("reasons")).when(~is_filed, "no_file_name")
+    rejected = latest.select("file_path", reasons.alias("reasons")).where("reasons IS NOT NULL")
+    write_csv(rejected, child(output_dir, "rejected_pages.csv"))
+    return weather_pages.accepted_days(latest)
 
 
 def weather_page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,12 +100,13 @@ def weather_backfill_merge(spark: SparkSession, tables_dir: str, output_dir: str
     """Store one weather row per station and day, then fill and correct it from the accepted pages.
 
     ``origin`` tells whether a day was ``kept`` from the station files, ``updated`` or ``inserted``. Merging
-    the same pages again changes nothing.
+    the same pages again changes nothing. Changed station files are taken in beneath the pages, and the job
+    fails if they have lost a day.
     """
     inputs = Inputs(spark, tables_dir)
     table = station_day_table(spark, child(output_dir or new_folder(spark, "backfill"), "station_days"))
     start = daily_weather(station_readings(inputs.table("station_weather")), table.keys)
-    table.upsert("station files", start.withColumn("origin", F.lit("kept")))
+    load_station_days(table, f"station files {inputs.version('station_weather')}", start)
     backfill(table, f"pages {inputs.version('station_pages')}", inputs.table("station_pages"))
     return table.read()
 

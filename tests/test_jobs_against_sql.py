@@ -10,12 +10,13 @@ from rainlane.plans import sql
 from tests.job_runs import JobRuns
 from tests.support import LARGE_TABLE_SETTINGS, assert_same_table, configured, run_sql
 
-# Incremental jobs must end up with the same rows as a query over all the data.
+# Jobs that go through stored state must end up with the same rows as a query over all the data.
 SAME_RESULT = {
     "stream_city_day_counts": "city_day_counts",
     "stream_weekly_windows": "weekly_windows",
     "stream_weather_pages": "newest_page_readings",
     "incremental_panel_refresh": "city_day_panel",
+    "saved_page_weather": "parse_weather_pages",
 }
 JOBS = jobs()
 STATED = SAME_RESULT | {name: name for name in JOBS if (files(sql) / f"{name}.sql").is_file()}

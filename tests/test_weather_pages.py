@@ -6,7 +6,7 @@ import pytest
 
 from rainlane.operators.frames import small_table
 from rainlane.operators.weather_pages import page_manifest, parse_pages
-from rainlane.plans.weather import parse_page_folder
+from rainlane.plans.weather import parse_page_folder, publish_pages
 from rainlane.sources.csv_files import scan_csv
 from tests.odd_tables import page
 from tests.support import assert_same_rows
@@ -24,6 +24,10 @@ SAME_PAGE = {
     "another element": page().replace("table>", "div>").replace("<table ", "<div "),
     "nested tables": page().replace("Temperature", "<table><tr><th><table></table></th></tr></table>"),
     "nested value": page(mean="<b><span>7</span>0</b>"),
+    "deep tables": page().replace("Temperature", "<table>" * 50 + "</table>" * 50),
+    "deep value": page(mean="<span>" * 50 + "7" + "</span>" * 50 + "0"),
+    "references": page(mean="&#55;&#x30;&ensp;", rain=("&#84", "0&period;10", "2.50")).replace("(", "&lpar;"),
+    "broken references": page().replace("&nbsp;u", "&#0;&#xD800;&#x110000;&#99999999999999999999;&deg;&;&"),
     "padded value": page(mean="\n&nbsp;70 ", years=(" 1990 ", "1950")),
     "decoy in a comment": f"<!-- {DECOY} -->" + page().replace("Temperature", f"<!-- {DECOY} -->"),
     "decoy in a script": f"<script>show('{DECOY}')</script>" + page(),
@@ -39,6 +43,8 @@ REJECTED = {
     "record below actual": (page(high=("80", "78", "79")), "record_max"),
     "two faults": (page(low=("60", "39", "40"), years=(-1, 1950)), "unknown_year,record_min"),
     "trace as average": (page(rain=("0", "T", "1")), "missing_value"),
+    "escaped reference": (page(high=("&amp;#56;0", "78", "95")), "missing_value"),
+    "below a negative record": (page(low=("&#45;6", "59", "&#45;5")), "record_min"),
     "too wet": (page(rain=("3", "0.1", "2.5")), "record_precipitation"),
 }
 
@@ -76,6 +82,16 @@ def test_a_folder_of_pages_becomes_station_files(spark, tmp_path):
     assert_same_rows(rejected, [("K 1/2014-7-1.html", "no_table"), ("K 1/2014-09-29.html", "stray_path")])
 
 
+def test_long_and_foreign_station_names_do_not_stop_the_job(spark, tmp_path):
+    stations = {"x" * 130: "Busy", "Zürich 漢": page(), "é" * 130: page()}
+    rows = [(1, f"{station}/2014-7-1.html", html) for station, html in stations.items()]
+    days = publish_pages(small_table(spark, rows, "fetch_id long, file_path string, html string"), str(tmp_path))
+    assert_same_rows(days.select("station"), [("Zürich 漢",), ("é" * 130,)])
+    assert len(list((tmp_path / "weather").glob("*.csv"))) == 2
+    rejected = scan_csv(spark, str(tmp_path / "rejected_pages.csv"))
+    assert_same_rows(rejected, [(rows[0][1], "no_table"), (rows[2][1], "no_file_name")])
+
+
 def test_a_manifest_takes_any_period_and_address(spark):
     stations = small_table(spark, [("K%s",)], "station string")
     manifest = page_manifest(stations, (date(2020, 2, 29), date(2020, 3, 2)), "{day}.{month}.{year}@{station}")
