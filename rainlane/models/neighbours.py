@@ -1,9 +1,12 @@
 """Exact nearest neighbours by Euclidean distance, without comparing all pairs.
 
 Space is cut, level by level, until every cell holds a bounded number of points. A point first searches
-its own cell. That gives a radius, and the point then visits only the other cells within it.
+its own cell. That gives a radius, and the point then visits only the other cells within it: first
+the nearest, which shrinks the radius, and then the rest. A cell meets its visitors in blocks of bounded size.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -18,7 +21,10 @@ POINTS_PER_CELL = 4096
 _EDGES = "array(double('-inf'), mean - 0.675D * deviation, mean, mean + 0.675D * deviation, double('inf'))"
 # Only points that differ by rounding alone can resist this many cuts; their cell is searched as it is.
 _MAX_LEVELS = 64
+_PROBE = ("cell", "vector", "reach")
 _PROBES_PER_BLOCK = 256
+# The first visits go to the cells within this share of the squared radius.
+_NEAR_SHARE = 0.125
 
 
 def with_nearest_neighbours(points: DataFrame, k: int, per_cell: int = POINTS_PER_CELL) -> DataFrame:
@@ -31,10 +37,18 @@ def with_nearest_neighbours(points: DataFrame, k: int, per_cell: int = POINTS_PE
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id")).alias("copy_no")
     sites = points.select("id", "vector", copy_no).where(F.col("copy_no") <= wanted)
     sites, levels = _file_in_cells(sites, max(per_cell, 2 * wanted))
-    probes = sites.where("copy_no = 1").select("cell", "vector", "reach")
-    at_home = materialize(_search(probes, sites, wanted))
-    found = at_home.unionByName(_search(_visits(at_home, levels, wanted), sites, wanted)) if levels else at_home
-    best = F.expr(f"slice(sort_array(flatten(collect_list(arrays_zip(distances, ids)))).ids, 1, {wanted}) AS nearest")
+    search = partial(_search, sites=sites, wanted=wanted, per_call=per_cell)
+    found = at_home = materialize(search(sites.where("copy_no = 1").select(*_PROBE)))
+    nearest = "sort_array(flatten(collect_list(arrays_zip(distances, ids))))"
+    if levels:
+        radius = f"least(reach, get(distances, {wanted - 1}))"
+        probes = at_home.selectExpr("cell", "vector", f"{radius} AS radius", f"{radius} * {_NEAR_SHARE} AS near")
+        near = probes.selectExpr("*", "near AS reach", "-1D AS visited")
+        found = found.unionByName(materialize(search(_visits(near, levels))))
+        shrunk = found.groupBy("vector").agg(F.expr(f"get({nearest}.distances, {wanted - 1}) AS shrunk"))
+        far = probes.join(shrunk, "vector").selectExpr("*", "least(radius, shrunk) AS reach", "near AS visited")
+        found = found.unionByName(search(_visits(far, levels)))
+    best = F.expr(f"slice({nearest}.ids, 1, {wanted}) AS nearest")
     others = F.slice(F.array_remove("nearest", F.col("id")), 1, k).alias("neighbours")
     return join_lookup(points, found.groupBy("vector").agg(best), ["vector"], "inner").select(*points.columns, others)
 
@@ -75,32 +89,42 @@ def _cuts(sites: DataFrame, limit: int) -> DataFrame:
     return with_known_size(cells.select("cell", "widest.axis", "widest.edges", "centre", "spread"))
 
 
-def _visits(at_home: DataFrame, levels: list[DataFrame], wanted: int) -> DataFrame:
-    """Walk each probe down the cuts into every other cell that is no farther than its last neighbour so far."""
-    walking = at_home.selectExpr(
+def _visits(probes: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Walk each probe down the cuts into every other cell that is beyond ``visited`` and within ``reach``."""
+    walking = probes.selectExpr(
         "vector",
         "cell AS home",
         "left(cell, 0) AS cell",
-        f"least(reach, get(distances, {wanted - 1})) AS reach",
+        "reach",
         "array_repeat(0D, size(vector)) AS gaps",
+        "visited",
     )
     gap = "greatest(edges[part] - vector[axis], vector[axis] - edges[part + 1], gap)"
     step = {
         "cell": F.expr("concat_ws('', cell, part)"),
         "gaps": F.expr(f"transform(gaps, (gap, index) -> if(index = axis, {gap}, gap))"),
     }
+    to_cell = "aggregate(gaps, 0D, (total, gap) -> total + gap * gap)"
     for cuts in levels:
         walking = (
             walking.join(cuts, "cell", "left")
             .selectExpr("*", "explode_outer(sequence(0, array_size(edges) - 2)) AS part")
             .withColumns(step)
-            .where("aggregate(gaps, 0D, (total, gap) -> total + gap * gap) <= reach * (1 + 1e-9)")
+            .where(f"{to_cell} <= reach * (1 + 1e-9)")
             .select(walking.columns)
         )
-    return walking.where("cell != home").select("cell", "vector", "reach")
+    return materialize(walking.where(f"cell != home AND {to_cell} > visited * (1 + 1e-9)").select(*_PROBE))
+
+
+def _in_lanes(probes: DataFrame, sites: DataFrame, per_call: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's probes into lanes of about ``per_call``, and copy its sites into each ``lane``."""
+    lanes = probes.groupBy("cell").agg(F.ceil(F.count("*") / per_call).alias("lanes"))
+    dealt = join_lookup(probes, lanes, ["cell"]).selectExpr(*_PROBE, "pmod(xxhash64(vector), lanes) AS lane")
+    held = ("cell AS site_cell", "id", "vector AS vector", "explode(sequence(0L, lanes - 1)) AS lane")
+    return dealt, sites.join(lanes, "cell").selectExpr(*held)
 
 
-def _search(probes: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
+def _search(probes: DataFrame, sites: DataFrame, wanted: int, per_call: int) -> DataFrame:
     """Add to each probe the ``ids`` and squared ``distances`` of the nearest sites of its cell."""
 
     def search_cell(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -120,11 +144,13 @@ def _search(probes: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
             picks = order[np.searchsorted(probe, np.arange(len(block)))[:, None] + np.arange(count)]
             found_ids += list(ids[site[picks]])
             found_distances += list(distances[picks])
-        return asking.assign(ids=found_ids, distances=found_distances)
+        return asking.drop(columns="lane").assign(ids=found_ids, distances=found_distances)
 
     schema = "cell string, vector array<double>, reach double, ids array<bigint>, distances array<double>"
     # Cells are few bytes and much work, so Spark must not merge their partitions by size.
     tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = sites.selectExpr("cell AS site_cell", "id", "vector AS vector").repartition(tasks, "site_cell")
-    pairs = probes.repartition(tasks, "cell").groupBy("cell").cogroup(held.groupBy("site_cell"))
+    dealt, held = _in_lanes(probes, sites, per_call)
+    by_cell, by_site = ("cell", "lane"), ("site_cell", "lane")
+    asking = dealt.repartition(tasks, *by_cell).groupBy(*by_cell)
+    pairs = asking.cogroup(held.repartition(tasks, *by_site).groupBy(*by_site))
     return pairs.applyInPandas(search_cell, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rainlane.models import features
+from rainlane.models import neighbours
 from rainlane.models.features import fit_preparation
 from rainlane.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from rainlane.models.linear import LinearFit, moments
@@ -115,7 +116,15 @@ def test_a_forest_on_one_row_predicts_its_label(spark):
     assert score(fit_forest_regressor(table, names, "y", "guess", ForestSettings(trees=10)), table).first().guess == 7
 
 
-def test_neighbours_are_those_of_a_full_search(spark):
+def test_neighbours_are_those_of_a_full_search_in_calls_of_bounded_size(spark, monkeypatch):
+    sizes, in_lanes = [], neighbours._in_lanes
+
+    def measured(*arguments):
+        sides = in_lanes(*arguments)
+        sizes.extend(row["count"] for side in sides for row in side.groupBy(side.columns[0], "lane").count().collect())
+        return sides
+
+    monkeypatch.setattr(neighbours, "_in_lanes", measured)
     random = np.random.default_rng(2)
     spread = np.round(random.normal(size=(400, 4)) * [20, 5, 1, 0], 1)
     vectors = np.vstack([spread, np.tile(spread[0], (200, 1)), [[900, 0, 0, 0], [-900, 3, 0, 0]]])
@@ -123,6 +132,7 @@ def test_neighbours_are_those_of_a_full_search(spark):
     distances = ((vectors[:, None] - vectors) ** 2).sum(axis=2) + np.diag([np.inf] * len(vectors))
     expected = np.argsort(distances, axis=1, kind="stable")[:, :5].tolist()
     assert_same_rows(with_nearest_neighbours(points, 5, per_cell=60).select("id", "neighbours"), enumerate(expected))
+    assert max(sizes) <= 80
 
 
 @pytest.mark.parametrize(("ones", "zeros", "expected"), [(2, 9, 7), (9, 3, 6), (1, 9, 0), (4, 4, 0), (0, 3, 0)])
