@@ -6,14 +6,11 @@ one chunk after another, so its memory does not depend on the size of a record o
 Executors open the archives through PyArrow, so the folder must be a shared mount, HDFS or an object store.
 """
 
-import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +22,7 @@ from rainlane.llm.frames import store
 from rainlane.llm.warc_format import BrokenArchiveError, compress_records, stream_chunks
 from rainlane.operators.joins import join_lookup
 from rainlane.sources.folders import Folder
+from rainlane.sources.task_files import file_system, replacing
 
 CHUNK_BYTES = 64 << 10
 MIN_REVISIT_BYTES = 100
@@ -59,12 +57,10 @@ def write_archives(
         rows = (row for batch in batches for part in slices(batch["chunk"]) for row in batch[part].to_pylist())
         if (first := next(rows, None)) is None:
             return
-        files, root = _file_system(location)
-        # An attempt that is lost leaves only a hidden file, and one that is repeated replaces its own archive.
-        attempt, name = f"{root}/.{uuid.uuid4().hex}", f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-        with files.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as file:
+        files, root = file_system(location)
+        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+        with replacing(files, f"{root}/{name}") as file:
             file.writelines(compress_records(chain([first], rows), date))
-        files.move(attempt, f"{root}/{name}")
         yield pa.record_batch({"archive": [name]})
 
     target.make(".")
@@ -134,14 +130,9 @@ def _chunk_rows(pages: DataFrame, min_revisit_bytes: int, chunk_bytes: int) -> D
 
 
 def _archive_chunks(archive: str, chunk_bytes: int) -> Iterator[dict]:
-    files, path = _file_system(archive)
+    files, path = file_system(archive)
     try:
         with files.open_input_stream(path, compression=None) as file:
             yield from stream_chunks(file, chunk_bytes)
     except (BrokenArchiveError, EOFError, zlib.error) as error:
         raise BrokenArchiveError(f"{archive}: {error}") from error
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """PyArrow takes a percent-encoded URI, where Hadoop's paths are literal and name S3 after its connector."""
-    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
