@@ -29,7 +29,9 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Realistic tables, large enough for models to find their signal."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
