@@ -3,10 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainlane.catalog import jobs, writes_files
+from rainlane.models.forests import ForestSettings
 from rainlane.operators.accidents import ANALYSIS_YEARS
 from rainlane.operators.history import with_prior_mean
 from rainlane.plans.exploration import explore
@@ -66,23 +68,24 @@ def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Publish the ten exploration tables of a panel CSV."""
+    """Publish the ten exploration tables of a stored panel."""
     return explore(read_panel(spark, options.input), options.output)
 
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run the three main hypothesis tests on a panel CSV."""
+    """Run the three main hypothesis tests on a stored panel."""
     return store_csv(main_hypotheses(read_panel(spark, options.input)), child(options.output, "hypothesis_tests.csv"))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Train, evaluate and save the four models on a panel CSV."""
-    report = train_and_publish(read_panel(spark, options.input), options.output)
+    """Train, evaluate and save the four models on a stored panel."""
+    forest = ForestSettings(**{setting.name: getattr(options, setting.name) for setting in fields(ForestSettings)})
+    report = train_and_publish(read_panel(spark, options.input), options.output, forest)
     return store_csv(report, child(options.output, "model_report.csv"))
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Score a panel CSV with models that 'train' has saved."""
+    """Score a stored panel with models that 'train' has saved."""
     names = (RISK_FOREST, COUNT_FOREST) if options.forests else (LOGISTIC, LINEAR)
     scores = score_with_saved_models(with_prior_mean(read_panel(spark, options.input)), options.models, *names)
     return store_csv(scores, child(options.output, "scores.csv"))
@@ -120,7 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     add("pages", _pages)
     add("explore", _explore)
     add("test", _test)
-    add("train", _train)
+    train = add("train", _train)
+    for setting in fields(ForestSettings):
+        flag = f"--{setting.name.replace('_', '-')}"
+        train.add_argument(flag, type=int, default=setting.default, help="of both forests (default: %(default)s)")
     score = add("score", _score)
     score.add_argument("--models", required=True, help="the output folder of 'train'")
     score.add_argument("--forests", action="store_true", help="use the forests instead of the regressions")

@@ -31,10 +31,13 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=VECTOR)
 
 
-def task_count(train: DataFrame, size: int, min_rows_per_task: int) -> int:
-    """How many tasks should share ``size`` rows. MLlib makes many passes, so each task must be worth starting."""
-    worthwhile = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(size / min_rows_per_task))
-    return max(worthwhile, math.ceil(size / MAX_ROWS_PER_TASK))
+def task_count(size: int, min_rows_per_task: int) -> int:
+    """How many tasks should share ``size`` rows. MLlib makes many passes, so each task must be worth starting.
+
+    Tasks and their rows grow alike until these reach their limit. The cluster has no say, because bootstrap
+    samples are drawn per task.
+    """
+    return max(math.isqrt(2 * size // min_rows_per_task) + 1, math.ceil(size / MAX_ROWS_PER_TASK))
 
 
 def as_examples(

@@ -29,6 +29,8 @@ CANDIDATE_FEATURES = (
     "prior_count_mean",
 )
 
+ALL_FEATURES = (*CANDIDATE_FEATURES, "snow", "visibility", "wind_speed", "is_foggy", "population", "density")
+
 # Every category becomes a column, so text features with more values than this are refused.
 MAX_CATEGORIES = 1000
 

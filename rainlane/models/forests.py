@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,24 +43,6 @@ class ForestSettings:
         }
 
 
-# While it lists a model's parameters, PySpark wraps every tree in a Python object, which takes seconds.
-# It passes over plain properties, so these subclasses leave the trees alone until they are asked for.
-class _ClassificationModel(RandomForestClassificationModel):
-    trees = property(lambda self: super().trees)
-
-
-class _RegressionModel(RandomForestRegressionModel):
-    trees = property(lambda self: super().trees)
-
-
-class _Classifier(RandomForestClassifier):
-    _create_model = _ClassificationModel
-
-
-class _Regressor(RandomForestRegressor):
-    _create_model = _RegressionModel
-
-
 def fit_forest_classifier(
     train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, balanced: bool = True
 ) -> PipelineModel | None:
@@ -70,7 +52,7 @@ def fit_forest_classifier(
         return None
     weight = balanced_weight(label, zeros, ones) if balanced else F.lit(1.0)
     examples = _examples(train, features, label, weight, zeros + ones)
-    forest = _Classifier(**settings.params(), featureSubsetStrategy="sqrt", weightCol="weight").fit(examples)
+    forest = RandomForestClassifier(**settings.params(), featureSubsetStrategy="sqrt", weightCol="weight").fit(examples)
     # A copy leaves the training summary behind. It holds the session, which cannot always be sent to a task.
     scorer = forest.copy().setProbabilityCol(CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
     return PipelineModel([assembler(features), scorer])
@@ -84,7 +66,7 @@ def fit_forest_regressor(
     if not size:
         return None
     examples = _examples(train, features, label, F.lit(1.0), size)
-    forest = _Regressor(**settings.params(), featureSubsetStrategy="all", predictionCol=output).fit(examples)
+    forest = RandomForestRegressor(**settings.params(), featureSubsetStrategy="all", predictionCol=output).fit(examples)
     # On a handful of rows a tree's bootstrap sample can be empty, and such a tree predicts 0.
     in_range = f"least(greatest({output}, {float(lowest)!r}D), {float(highest)!r}D) AS {output}"
     clamp = SQLTransformer(statement=f"SELECT * EXCEPT ({output}), {in_range} FROM __THIS__")
@@ -105,4 +87,4 @@ def feature_importances(spark: SparkSession, model: PipelineModel | None, top: i
 
 def _examples(train: DataFrame, features: Sequence[str], label: str, weight: Column, size: int) -> DataFrame:
     order = available(train.select(*features), LEADING_FEATURES)
-    return as_examples(train, features, label, weight, task_count(train, size, MIN_ROWS_PER_TASK), order)
+    return as_examples(train, features, label, weight, task_count(size, MIN_ROWS_PER_TASK), order)

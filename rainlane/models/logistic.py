@@ -28,7 +28,7 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> Linea
     if not (zeros and ones):
         return None
     size, weight = zeros + ones, balanced_weight(label, zeros, ones)
-    examples = as_examples(train, features, label, weight, task_count(train, size, MIN_ROWS_PER_TASK))
+    examples = as_examples(train, features, label, weight, task_count(size, MIN_ROWS_PER_TASK))
     model = LogisticRegression(
         featuresCol=VECTOR,
         weightCol="weight",

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.functions.values import nan_to_null, rate_per_100k
+from rainlane.functions.values import finite, nan_to_null, rate_per_100k
 from rainlane.operators.city_days import CITY
-from rainlane.operators.joins import join_every_match, suffix_clashes
+from rainlane.operators.joins import join_every_match, join_lookup, suffix_clashes
 from rainlane.operators.ranking import with_rank_from_top
 
 
@@ -57,6 +57,16 @@ def with_weighted_rates(days: DataFrame, demographics: DataFrame) -> DataFrame:
     return paired.select(*days.columns, rate.alias("accidents_per_100k"), F.expr("coalesce(weight, 1) AS weight"))
 
 
+def with_census_figures(days: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Add ``population``, ``density``, ``median_income`` and the accident rate, or nulls for a city without residents.
+
+    Of a city's census rows, that with the most residents counts, then the densest, then the richest.
+    """
+    figures = F.struct("population", *[finite(F.col(name)).alias(name) for name in ("density", "median_income")])
+    cities = demographics.where("population > 0").groupBy(*CITY).agg(F.max(figures).alias("figures"))
+    return _with_rate(join_lookup(days, cities.select(*CITY, "figures.*"), CITY), "accident_count")
+
+
 def with_largest_population(days: DataFrame, demographics: DataFrame) -> DataFrame:
     """The city-days whose city has residents, with its ``population``, ``density`` and their accident rate."""
     return _with_rate(days.join(city_populations(demographics), list(CITY)), "accident_count")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from rainlane.concurrency import map_concurrently
 from rainlane.models.experiment import COUNT, Experiment, labelled_rows
+from rainlane.models.features import ALL_FEATURES
 from rainlane.models.forests import ForestSettings
 from rainlane.models.linear import LinearFit, Moments, moments, ridge_per_group, with_group_prediction
 from rainlane.models.serving import score
 from rainlane.operators.city_days import CITY, CITY_DAY
 from rainlane.operators.demographics import with_largest_population
 from rainlane.operators.evaluation import with_residual
-from rainlane.operators.frames import small_table
+from rainlane.operators.frames import small_table, union_by_name
 from rainlane.plans.inputs import Inputs
 from rainlane.workspace import materialize
 
@@ -50,6 +51,20 @@ def forest_count_model(spark: SparkSession, tables_dir: str, forest: ForestSetti
     return experiment.test_predictions(experiment.count_forest(forest), COUNT)
 
 
+def full_feature_count_models(
+    spark: SparkSession, tables_dir: str, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Forecast daily counts by least squares and by a forest that also see snow, visibility, wind and census.
+
+    Each test day has a row for either ``model``, ``linear`` and ``forest``.
+    """
+    experiment = Experiment.by_time(Inputs(spark, tables_dir).full_panel(), ALL_FEATURES)
+    models = {"linear": experiment.linear_model(), "forest": experiment.count_forest(forest)}
+    return union_by_name(
+        experiment.test_predictions(model, COUNT).withColumn("model", F.lit(name)) for name, model in models.items()
+    )
+
+
 def per_capita_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast daily accidents per 100,000 residents, with population and density among the features.
 

@@ -16,7 +16,7 @@ from rainlane.operators.splitting import capped_sample
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.csv_files import store_csv
 from rainlane.sources.folders import child
-from rainlane.workspace import materialize, new_folder
+from rainlane.workspace import new_folder, with_known_size
 
 # The sizes of the distribution charts: of a panel measure, and of the rainy and the clear cohort.
 HISTOGRAM_BINS = 30
@@ -26,6 +26,9 @@ COHORT_SAMPLE_SIZE = 5000
 # The columns that histograms and correlation tables cover.
 MAIN_MEASURES = ("accident_count", "average_severity", "high_severity_flag", "temperature", "precipitation")
 HISTORY_MEASURES = ("accident_count_lag1", "accident_count_7d_ma")
+OPTIONAL_MEASURES = ("accidents_per_100k", "snow", "wind_speed", "visibility")
+ACCIDENT_MEASURES = ("accident_count", "average_severity", "accidents_per_100k")
+CALENDAR_AND_CENSUS_MEASURES = ("month", "is_weekend", "is_holiday", "population", "density", "median_income")
 RATE_AND_WEATHER_MEASURES = (
     "accident_count",
     "average_severity",
@@ -47,11 +50,11 @@ class Section(NamedTuple):
 
 
 def _histograms(panel: DataFrame) -> DataFrame:
-    return profiling.histograms(panel, available(panel, MAIN_MEASURES), HISTOGRAM_BINS)
+    return profiling.histograms(panel, available(panel, (*MAIN_MEASURES, "accidents_per_100k")), HISTOGRAM_BINS)
 
 
 def _correlations(panel: DataFrame) -> DataFrame:
-    return moments.correlations(panel, available(panel, MAIN_MEASURES + HISTORY_MEASURES))
+    return moments.correlations(panel, available(panel, MAIN_MEASURES + HISTORY_MEASURES + OPTIONAL_MEASURES))
 
 
 def _weekend_holiday_stats(panel: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def eda_report(spark: SparkSession, tables_dir: str, output_dir: str | None = No
 
 def explore(panel: DataFrame, output_dir: str) -> DataFrame:
     """Write each of ``SECTIONS`` as CSV and return all their numbers as section, item, measure and value."""
-    panel = materialize(panel)
+    panel = with_known_size(panel)
 
     def publish(name: str) -> DataFrame:
         key, make, _ = SECTIONS[name]
@@ -131,7 +134,7 @@ def panel_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _correlations(Inputs(spark, tables_dir).panel(holidays=False))
 
 
-def rate_weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def driver_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlate the accident measures and the rate per resident with every weather reading.
 
     A city-day counts once for each census row of its city name, as in the panel with demographics.
@@ -139,6 +142,23 @@ def rate_weather_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
     return moments.correlations(_rates_and_weather(Inputs(spark, tables_dir)), RATE_AND_WEATHER_MEASURES, "weight")
 
 
+def calendar_census_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlate the accident measures with month, weekend, holiday, population, density and income.
+
+    Each city-day counts once, with the census row of its city and state that has the most residents.
+    """
+    panel = Inputs(spark, tables_dir).full_panel()
+    return moments.correlations(panel, ACCIDENT_MEASURES + CALENDAR_AND_CENSUS_MEASURES)
+
+
+def rate_weather_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Describe the rate per 100,000 residents, snow, wind and visibility with moments and exact quartiles.
+
+    Each city-day counts once, with the census row of its city and state that has the most residents.
+    """
+    return profiling.numeric_profile(Inputs(spark, tables_dir).full_panel(), OPTIONAL_MEASURES)
+
+
 def skewness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how lopsided the accident and weather measures are.
 

@@ -8,6 +8,7 @@ from rainlane.concurrency import map_concurrently
 from rainlane.operators.accidents import located_accidents
 from rainlane.operators.calendar import holiday_calendar
 from rainlane.operators.city_days import city_day_counts, station_city_days
+from rainlane.operators.demographics import with_census_figures
 from rainlane.operators.panel import build_panel
 from rainlane.operators.weather import OPTIONAL_READINGS, city_readings
 from rainlane.sources.cache import fingerprint
@@ -69,6 +70,11 @@ class Inputs:
         """The panel with every weather reading and flag, and without holidays."""
         return build_panel(self.city_days(), self.readings(optional=True))
 
+    def full_panel(self) -> DataFrame:
+        """The panel with every weather reading and flag, and with its city's census figures and rate where known."""
+        panel = build_panel(self.city_days(), self.readings(optional=True), self.calendar())
+        return with_census_figures(panel, self.table("demographics"))
+
     def stored_panel(self, output_dir: str) -> DataFrame:
         """Write the panel as CSV beside a report, so that the report can be traced to it, and read it back."""
         return store_csv(self.panel(), child(output_dir, PANEL_FILE))

@@ -3,24 +3,32 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainlane.concurrency import run_concurrently
 from rainlane.operators import history, weather
 from rainlane.operators.accidents import ANALYSIS_YEARS
 from rainlane.operators.calendar import holiday_calendar, with_holiday_adjacency
 from rainlane.operators.city_days import CITY, CITY_DAY, city_day_counts, station_city_days
+from rainlane.operators.frames import available
 from rainlane.operators.nearest_station import with_nearest_weather
 from rainlane.operators.panel import PANEL_SCHEMA, build_panel
 from rainlane.plans.accidents import cached_subset
 from rainlane.plans.inputs import PANEL_FILE, Inputs
 from rainlane.sources.cache import fingerprint
-from rainlane.sources.csv_files import read_csv, store_csv
+from rainlane.sources.csv_files import as_struct, read_open_csv, store_csv
+from rainlane.sources.csv_records import column_name
 from rainlane.sources.folders import child
 from rainlane.sources.raw_files import RawFolder
 from rainlane.workspace import cache_folder, new_folder
 
 EXPORT_TABLES = ("accidents", "stations", "station_weather", "holidays")
 
+OPTIONAL_PANEL_SCHEMA = """
+    snow double, visibility double, wind_speed double, is_snowy int, low_visibility int, is_foggy int,
+    population bigint, density double, median_income double, accidents_per_100k double"""
+_PANEL_ALIASES = {"accidents_per100k": "accidents_per_100k"}
+
 
 def city_day_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the main table: accidents per city and day, with weather, holiday, calendar and history.
@@ -87,8 +95,17 @@ def panel_from_files(raw: RawFolder, years: tuple[int, int] = ANALYSIS_YEARS) ->
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored panel CSV with its declared types, as far as it has the panel's columns."""
-    return read_csv(spark, path, PANEL_SCHEMA, skip_absent=True)
+    """Read a stored panel with all its columns: Parquet if the path ends in ``.parquet``, and CSV otherwise.
+
+    Known columns get their usual names and types, also from headers such as ``AccidentsPer100k``.
+    """
+    schema = as_struct(f"{PANEL_SCHEMA}, {OPTIONAL_PANEL_SCHEMA}")
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_open_csv(spark, path, schema, _PANEL_ALIASES)
+    stored = spark.read.parquet(path)
+    panel = stored.toDF(*[_PANEL_ALIASES.get(name, name) for name in map(column_name, stored.columns)])
+    known = {name: F.col(name).try_cast(schema[name].dataType) for name in available(panel, schema.names)}
+    return panel.withColumns(known)
 
 
 def load_holidays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.models.experiment import RISK, Experiment
-from rainlane.models.features import CANDIDATE_FEATURES
+from rainlane.models.features import ALL_FEATURES
 from rainlane.models.forests import ForestSettings, feature_importances
 from rainlane.operators import evaluation
-from rainlane.operators.city_days import CITY
-from rainlane.operators.demographics import city_populations
 from rainlane.operators.frames import small_table
-from rainlane.operators.panel import build_panel
-from rainlane.operators.weather import OPTIONAL_READINGS
 from rainlane.plans.inputs import Inputs
 from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_parquet
@@ -20,8 +16,6 @@ from rainlane.workspace import new_folder
 # The probability from which a day is called high-risk when no threshold has been tuned.
 DEFAULT_THRESHOLD = 0.5
 
-ALL_FEATURES = (*CANDIDATE_FEATURES, *OPTIONAL_READINGS, "is_foggy", "population", "density")
-
 
 def logistic_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict high-severity city-days with a class-balanced logistic regression.
@@ -33,7 +27,7 @@ def logistic_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiment.test_predictions(experiment.logistic_model(), RISK)
 
 
-def logistic_risk_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+def logistic_risk_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how each feature moves the risk, as the logistic regression's coefficients and odds ratios.
 
     A coefficient is per unit of the unscaled feature, such as a degree or an inch.
@@ -46,13 +40,18 @@ def logistic_risk_coefficients(spark: SparkSession, tables_dir: str) -> DataFram
 
 def full_feature_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict high-severity city-days by a logistic regression that also sees snow, visibility, wind and census."""
-    inputs = Inputs(spark, tables_dir)
-    panel = build_panel(inputs.city_days(), inputs.readings(optional=True), inputs.calendar())
-    populated = panel.join(city_populations(inputs.table("demographics")), list(CITY), "left")
-    experiment = Experiment.by_time(populated, ALL_FEATURES)
+    experiment = Experiment.by_time(Inputs(spark, tables_dir).full_panel(), ALL_FEATURES)
     return experiment.test_predictions(experiment.logistic_model(), RISK)
 
 
+def full_feature_forest_model(
+    spark: SparkSession, tables_dir: str, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Predict high-severity city-days by a random forest that also sees snow, visibility, wind and census."""
+    experiment = Experiment.by_time(Inputs(spark, tables_dir).full_panel(), ALL_FEATURES)
+    return experiment.test_predictions(experiment.risk_forest(forest), RISK)
+
+
 def forest_risk_model(spark: SparkSession, tables_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
     """Predict high-severity city-days with a class-balanced random forest.
 

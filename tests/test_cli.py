@@ -7,9 +7,10 @@ import pytest
 
 from rainlane.catalog import jobs
 from rainlane.cli import main
+from rainlane.models.serving import load_model
 from rainlane.plans.exploration import SECTIONS
 from rainlane.plans.inputs import Inputs
-from rainlane.plans.model_suite import saved_model_scoring
+from rainlane.plans.model_suite import RISK_FOREST, model_path, saved_model_scoring
 from rainlane.plans.panel import read_panel
 from rainlane.sources.csv_files import read_csv
 from tests.support import assert_same_rows
@@ -89,7 +90,18 @@ def test_exploration_skips_what_a_panel_lacks(raw, tmp_path):
     reduced.rename(columns={"accident_count": "AccidentCount"}).to_csv(tmp_path / "reduced.csv", index=False)
     run("explore", tmp_path / "reduced.csv", tmp_path / "report")
     assert {table.stem for table in (tmp_path / "report").iterdir()} == set(SECTIONS) - {"rain_box_stats"}
-    assert len(parts(tmp_path / "report" / "panel_correlations.csv")) == 36
+    assert len(parts(tmp_path / "report" / "panel_correlations.csv")) == 49
+    profile = parts(tmp_path / "report" / "panel_numeric_profile.csv").set_index("column_name")
+    assert profile.loc[["accidents_per_100k", "population"], "max"].tolist() == pytest.approx([0.1, 2_000_000])
+
+
+def test_training_takes_a_parquet_panel_its_flags_and_forest_settings(spark, odd_tables, tmp_path):
+    panel = Inputs(spark, odd_tables).full_panel().withColumnRenamed("accident_count", "AccidentCount")
+    panel.write.parquet(str(tmp_path / "panel.parquet"))
+    run("train", tmp_path / "panel.parquet", tmp_path / "models", "--trees", "3", "--max-depth", "9")
+    *_, assembler, forest = load_model(model_path(str(tmp_path / "models"), RISK_FOREST)).stages
+    assert {"is_snowy", "low_visibility"} <= set(assembler.getInputCols())
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (3, 9)
 
 
 def test_any_job_runs_by_name(odd_tables, tmp_path, capsys):

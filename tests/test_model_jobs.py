@@ -28,7 +28,7 @@ EXACT_JOBS = [
     count_models.ridge_count_model,
     count_models.lasso_count_model,
     risk_models.logistic_risk_model,
-    risk_models.logistic_risk_coefficients,
+    risk_models.logistic_risk_drivers,
     count_models.per_capita_rate_model,
     count_models.city_count_models,
     count_models.yearly_backtest,
@@ -140,7 +140,7 @@ def test_logistic_regression(case):
     weights = direct.logistic(case.x(case.train), case.train[RISK])
     result = case.by_key(risk_models.logistic_risk_model)
     assert result["probability"].to_numpy() == pytest.approx(direct.probability(weights, case.x(case.test)), abs=1e-7)
-    terms = case.runs.result(risk_models.logistic_risk_coefficients).to_pandas()
+    terms = case.runs.result(risk_models.logistic_risk_drivers).to_pandas()
     assert terms["feature"].tolist() == ["intercept", *case.x(case.train)]
     assert np.log(terms["odds_ratio"].to_numpy()) == pytest.approx(weights, abs=1e-7)
 
