@@ -39,7 +39,7 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, centroids_per_language: int = 4, texts_per_language: int = 2000, rejection_ratio: float = 0.5
+    labelled: DataFrame, centroids_per_language: int = 4, texts_per_language: int = 2000, rejection_ratio: float = 0.4
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
