@@ -105,7 +105,9 @@ def _write_lines(lines: DataFrame, path: str) -> None:
         ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("file", "line")
         write = partial(_write_pieces, child(folder.location, scratch))
         pieces = ordered.mapInArrow(write, "file string, task bigint, piece string")
-        files = pieces.groupBy("file").agg(F.expr("sort_array(collect_list(struct(task, piece))).piece AS pieces"))
+        # A file's row is small and its work is not, so Spark must not merge these tasks by size.
+        dealt = pieces.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file")
+        files = dealt.groupBy("file").agg(F.expr("sort_array(collect_list(struct(task, piece))).piece AS pieces"))
         files.mapInArrow(partial(_join_pieces, folder.location), "file string").count()
     folder.mark_finished()
 

@@ -1,6 +1,7 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
+import threading
 
 import pytest
 
@@ -8,6 +9,8 @@ from rainlane.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import LARGE_TABLE_SETTINGS, configured
 
+SECONDS_BETWEEN_LOSSES = 0.5
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -51,3 +54,31 @@ def as_if_large(spark):
     """Plan small tables as large ones are planned: nothing is broadcast and no partitions are merged."""
     with configured(spark, LARGE_TABLE_SETTINGS):
         yield
+
+
+@pytest.fixture
+def run_with_losses(spark):
+    """Runs a job while Spark is made to forget all shuffle output, as it does when an executor is lost.
+
+    The losses come at growing intervals, so that a slow machine gets through as well.
+    """
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def run(job, tables_dir):
+        finished = threading.Event()
+
+        def lose_output():
+            pause = SECONDS_BETWEEN_LOSSES
+            while not finished.wait(pause):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                pause *= 1.1
+
+        saboteur = threading.Thread(target=lose_output)
+        saboteur.start()
+        try:
+            return job(spark, tables_dir).toArrow()
+        finally:
+            finished.set()
+            saboteur.join()
+
+    return run

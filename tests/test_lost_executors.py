@@ -1,42 +1,10 @@
 """Results stay exact when finished work is lost in the middle of a job and has to be done again."""
 
-import threading
-
 import pytest
 
 from rainlane.plans import accidents, panel, sql, training_data, weather
 from tests.support import assert_same_table, run_sql
 
-SECONDS_BETWEEN_LOSSES = 0.5
-
-
-@pytest.fixture
-def run_with_losses(spark):
-    """Runs a job while Spark is made to forget all shuffle output, as it does when an executor is lost.
-
-    The losses come at growing intervals, so that a slow machine gets through as well.
-    """
-    environment = spark.sparkContext._jsc.sc().env()
-
-    def run(job, tables_dir):
-        finished = threading.Event()
-
-        def lose_output():
-            pause = SECONDS_BETWEEN_LOSSES
-            while not finished.wait(pause):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-                pause *= 1.1
-
-        saboteur = threading.Thread(target=lose_output)
-        saboteur.start()
-        try:
-            return job(spark, tables_dir).toArrow()
-        finally:
-            finished.set()
-            saboteur.join()
-
-    return run
-
 
 @pytest.mark.parametrize(
     "job", [panel.city_day_panel_demographics, weather.load_station_weather, accidents.city_rate_ranking]
