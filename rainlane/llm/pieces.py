@@ -33,8 +33,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             tokens = transducer()(rows["text"])
             ids = list_array(tokens.ids.view("<i4"), tokens.bounds)
-            columns = {"ids": ids, "n_tokens": np.diff(tokens.bounds), "round_trip": pc.equal(decode(ids), rows["text"])}
-            yield pa.record_batch({"doc_id": rows["doc_id"]} | columns)
+            columns = {"doc_id": rows["doc_id"], "ids": ids, "n_tokens": np.diff(tokens.bounds)}
+            yield pa.record_batch(columns | {"round_trip": pc.equal(decode(ids), rows["text"])})
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text())
     return texts.mapInArrow(encode, "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean")

@@ -120,7 +120,8 @@ def _vote_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             patterns, counts = np.unique(TextSignals(some).votes(), axis=0, return_counts=True)
             yield pa.record_batch({"votes": list(patterns), "texts": counts})
 
-    found = sorted(texts.mapInArrow(tally, "votes array<tinyint>, texts bigint").groupBy("votes").sum("texts").collect())
+    tallies = texts.mapInArrow(tally, "votes array<tinyint>, texts bigint")
+    found = sorted(tallies.groupBy("votes").sum("texts").collect())
     patterns = np.array([votes for votes, _ in found], np.int8).reshape(-1, len(LABELLERS))
     return patterns, np.array([count for _, count in found], np.int64)
 

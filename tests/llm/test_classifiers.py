@@ -31,7 +31,8 @@ def test_a_language_may_have_two_scripts_and_others_are_rejected(spark):
     model = fit_languages(with_clashing_columns(small_table(spark, rows, "text string, lang string")), 4, 25)
     texts = [prose(99, 80, syllables) for syllables, _ in kinds] + ["漢字", "1 + 2", "", None]
     texts.append(prose(99, 40, OTHER) + " " + prose(99, 20_000, LATIN))
-    judged = identify_languages(with_clashing_columns(documents(spark, enumerate(texts))), model).sort("doc_id").collect()
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    judged = identify_languages(docs, model).sort("doc_id").collect()
     assert [row.rejected for row in judged] == [False] * 3 + [True] * 5 + [False]
     assert [row.lang_pred for row in judged[:3] + judged[5:]] == ["aa", "aa", "bb", "und", "und", "und", "aa"]
     assert {row.verdict for row in judged} == {"extra"}

@@ -64,9 +64,12 @@ def test_every_link_between_different_sets_is_listed_once(spark, threshold, size
 
 def test_a_large_group_of_variants_needs_no_pairwise_comparison(spark, monkeypatch):
     compared, compare = [], jaccard_join._compare
-    monkeypatch.setattr(
-        jaccard_join, "_compare", lambda tiles, *args, **how: compared.append(tiles.count()) or compare(tiles, *args, **how)
-    )
+
+    def counted(tiles, *arguments, **options):
+        compared.append(tiles.count())
+        return compare(tiles, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counted)
     base = prose(1, 150)
     groups = similar_groups(documents(spark, [(seed, edited(base, seed, min(seed, 2))) for seed in range(2000)]))
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 2000)])
@@ -83,4 +86,5 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_a_long_chain_is_one_component(spark):
     links = small_table(spark, [*pairwise(range(300)), (400, 401), (500, 500)], "a bigint, b bigint")
-    assert sorted(connected_components(links, store).groupBy("component").count().toArrow()["count"].to_pylist()) == [2, 300]
+    sizes = connected_components(links, store).groupBy("component").count().select("count")
+    assert_same_rows(sizes, [(2,), (300,)])

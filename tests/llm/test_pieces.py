@@ -47,7 +47,8 @@ def model(request) -> bytes:
     if request.param == "tied merges":
         return random_model(is_bpe=True)
     options = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
-    return random_model(is_bpe=False) + SentencePieceNormalizer(rule_name="nmt_nfkc", **options).serialized_model_proto()
+    normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc", **options)
+    return random_model(is_bpe=False) + normaliser.serialized_model_proto()
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,8 @@ def test_the_job_encodes_whole_documents(spark, any_corpus):
 
 
 def test_decoding_gives_the_texts_back(spark):
-    texts, path = list(enumerate(["", "  two  blanks ", "\r\n\x00😀𝔘", prose(1, 500)])), jobs.tokenizer_path(jobs.PIECE_MODEL)
+    texts = list(enumerate(["", "  two  blanks ", "\r\n\x00😀𝔘", prose(1, 500)]))
+    path = jobs.tokenizer_path(jobs.PIECE_MODEL)
     encoded = encode_documents(with_clashing_columns(documents(spark, texts)), path)
     assert_same_rows(decode_documents(encoded, path), texts)
 

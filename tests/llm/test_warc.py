@@ -56,7 +56,8 @@ def test_a_huge_record_needs_little_memory():
     digest = hashlib.sha256()
     for _ in range(count):
         digest.update(chunk)
-    record = {"name": "0" * 32, "original": None, "page_id": 1, "url": "u", "size": count << 16, "digest": digest.hexdigest()}
+    record = {"name": "0" * 32, "original": None, "page_id": 1, "url": "u"}
+    record |= {"size": count << 16, "digest": digest.hexdigest()}
     rows = ({"record": record, "chunk_no": n, "is_last": n == count - 1, "chunk": chunk} for n in range(count))
     tracemalloc.start()
     archive = io.BytesIO(b"".join(compress_records(rows, "2020-01-01T00:00:00Z")))
