@@ -33,7 +33,7 @@ def load_station_days(table: KeyedTable, change: str, days: DataFrame) -> None:
     if table.applied():
         stored, keys = table.read(), list(STATION_DAY)
         if not stored.where("origin != 'inserted'").join(days, keys, "left_anti").isEmpty():
-            raise ChangedInputError(f"The station files have lost days that {table.path} holds; use a new output folder")
+            raise ChangedInputError(f"The station files have lost days of {table.path}; use a new output folder")
         from_pages = stored.where("origin != 'kept'")
         updated = from_pages.join(days, keys, "left_semi").withColumn("origin", F.lit("updated"))
         rows = rows.join(from_pages, keys, "left_anti").select(stored.columns).unionByName(updated)

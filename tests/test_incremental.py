@@ -137,7 +137,7 @@ def test_a_delivery_opens_only_the_months_around_its_days(spark, odd_tables, tmp
     panel.apply({"year": year})
     opened, read = [], KeyedTable.read
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "read", lambda table, months, *how: opened.extend(months) or read(table, months, *how))
+        patch.setattr(KeyedTable, "read", lambda *asked: opened.extend(asked[1]) or read(*asked))
         panel.apply({"late": late})
     assert sorted(opened) == ["2016-02", "2016-03", "2016-06", "2016-08", "2016-10"]
     assert_same_rows(panel.read(), build_panel(station_city_days(year.union(late), stations), readings, calendar))

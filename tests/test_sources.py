@@ -212,7 +212,8 @@ def test_an_interrupted_upsert_is_invisible_and_can_be_repeated(spark, table, mo
 
 
 def monthly_rows(spark, months):
-    return small_table(spark, [("old", date(2019, month, 1), 0) for month in months], "key string, date date, value int")
+    rows = [("old", date(2019, month, 1), 0) for month in months]
+    return small_table(spark, rows, "key string, date date, value int")
 
 
 def opened(rows) -> list[tuple[int, str]]:

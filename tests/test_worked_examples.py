@@ -232,4 +232,5 @@ def runs(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_gives_the_worked_result(runs, name):
     rows = runs.result(JOBS[name]).filter(ONLY.get(name, pc.scalar(True)))
-    assert_same_rows(zip(*[rows[column].to_pylist() for column in rows.column_names if column != "url"]), EXPECTED[name])
+    columns = [rows[column].to_pylist() for column in rows.column_names if column != "url"]
+    assert_same_rows(zip(*columns), EXPECTED[name])
