@@ -106,7 +106,7 @@ def weather_backfill_merge(spark: SparkSession, tables_dir: str, output_dir: str
     inputs = Inputs(spark, tables_dir)
     table = station_day_table(spark, child(output_dir or new_folder(spark, "backfill"), "station_days"))
     start = daily_weather(station_readings(inputs.table("station_weather")), table.keys)
-    load_station_days(table, f"station files {inputs.version('station_weather')}", start)
+    load_station_days(table, inputs.version("station_weather"), start)
     backfill(table, f"pages {inputs.version('station_pages')}", inputs.table("station_pages"))
     return table.read()
 

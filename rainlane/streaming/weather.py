@@ -14,6 +14,8 @@ STATION_DAY_SCHEMA = "station string, date date, temperature double, precipitati
 PAGE_SCHEMA = """
     station string, date date, fetch_id bigint, is_accepted boolean, temperature double, precipitation double"""
 
+_LOAD = "station files"
+
 
 def station_day_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`backfill` corrects."""
@@ -25,19 +27,23 @@ def page_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PAGE_SCHEMA, STATION_DAY)
 
 
-def load_station_days(table: KeyedTable, change: str, days: DataFrame) -> None:
-    """Upsert all days of the station files. A day that a page has supplied keeps that page's readings."""
-    if table.is_applied(change):
+def load_station_days(table: KeyedTable, version: str, days: DataFrame) -> None:
+    """Upsert all days of the station files, unless this version of them was the last to be loaded.
+
+    A day that a page has supplied keeps that page's readings.
+    """
+    loads = [change for change in table.applied() if change.startswith(_LOAD)]
+    if f"{_LOAD} {len(loads)} {version}" in loads:
         return
     rows = days.withColumn("origin", F.lit("kept"))
-    if table.applied():
+    if loads:
         stored, keys = table.read(), list(STATION_DAY)
         if not stored.where("origin != 'inserted'").join(days, keys, "left_anti").isEmpty():
             raise ChangedInputError(f"The station files have lost days of {table.path}; use a new output folder")
         from_pages = stored.where("origin != 'kept'")
         updated = from_pages.join(days, keys, "left_semi").withColumn("origin", F.lit("updated"))
         rows = rows.join(from_pages, keys, "left_anti").select(stored.columns).unionByName(updated)
-    table.upsert(change, rows)
+    table.upsert(f"{_LOAD} {len(loads) + 1} {version}", rows)
 
 
 def backfill(table: KeyedTable, change: str, pages: DataFrame) -> None:
