@@ -53,12 +53,12 @@ def read_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         "path", f"explode(sequence(0L, length - {block_bytes} - 1, {block_bytes})) AS start"
     )
     schema = "path string, start bigint, ends_inside array<boolean>, records array<bigint>"
-    surveyed = followed.repartition(tasks, "path", "start").mapInArrow(partial(_survey, block_bytes), schema)
+    outlined = followed.repartition(tasks, "path", "start").mapInArrow(partial(_outline, block_bytes), schema)
     # A block forces the state, keeps it or inverts it, so only the blocks since the last forcing one matter.
     so_far = "OVER (PARTITION BY path ORDER BY start)"
     forced_at = f"max(if(ends_inside[0] = ends_inside[1], turns - int(ends_inside[0]), 0)) {so_far}"
     later_blocks = (
-        surveyed.selectExpr("*", f"sum(int(ends_inside[0])) {so_far} AS turns")
+        outlined.selectExpr("*", f"sum(int(ends_inside[0])) {so_far} AS turns")
         .selectExpr("*", f"(turns - {forced_at}) % 2 = 1 AS inside")
         .selectExpr("*", f"records[int(lag(inside, 1, false) {so_far})] AS own")
         .selectExpr("path", f"start + {block_bytes}", "inside", f"sum(own) {so_far}")
@@ -77,7 +77,7 @@ def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("names", pa.array(map(names, batch["path"].to_pylist()), pa.list_(pa.string())))
 
 
-def _survey(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         with _open(block["path"]) as file:
             states = _states(_block_lines(file, block["start"], block_bytes))
