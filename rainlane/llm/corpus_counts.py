@@ -9,12 +9,16 @@ would shuffle many times the size of the corpus.
 3. A group per range adds up the counts and answers each block in the order in which it asked.
 4. A group per block puts the answers in place.
 
+If every block asked every range itself, the number of messages would be quadratic in the corpus. So no sender
+asks more than ``MAX_FAN_OUT`` ranges. Beyond that, a relay pools what some blocks ask of one wide range, and asks
+the narrower ranges within it as if it were a block. The counts are the same over any number of hops.
+
 Keys are 64-bit hashes. Among ten trillion distinct keys, about one in two million shares its count with another.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,15 +28,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import bounds_of, pack, slices, unpack
-from rainlane.llm.frames import Store, whole_text
+from rainlane.llm.frames import Store, scratch_tables, whole_text
 from rainlane.llm.words import hash_strings, split_words
 from rainlane.operators.frames import union_by_name
 
 # The roles of a text. One that is set aside is counted too, but also learns the counts without any such text.
-COUNTED, SET_ASIDE, UNCOUNTED = range(3)
+COUNTED, SET_ASIDE, UNCOUNTED = _ROLES = range(3)
 
 BLOCK_BYTES = 6 << 20
 WORDS_PER_RANGE = 1 << 20
+# One hop serves four billion words, and two hops seventeen trillion.
+MAX_FAN_OUT = 4096
+
+_QUESTIONS_SCHEMA = "block bigint, role bigint, range bigint, gaps binary, own binary"
+_ANSWERS_SCHEMA = "block bigint, range bigint, counts binary, counts_without binary, distinct_keys bigint"
 
 
 class WordBlock(NamedTuple):
@@ -43,6 +52,14 @@ class WordBlock(NamedTuple):
     bounds: np.ndarray
 
 
+class _Pool(NamedTuple):
+    """The distinct keys of some questions, each asked key's place among them, and each question's bounds."""
+
+    keys: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+
+
 # Gives a block's keys of one kind.
 KeyMaker = Callable[[WordBlock], np.ndarray]
 # Gives the corpus count of each of a block's keys, for a kind and all the keys of that kind.
@@ -72,12 +89,12 @@ def count_keys(blocks: DataFrame, kinds: Sequence[KeyMaker], store: Store) -> Da
     ``distinct_keys`` over a ``kind`` is the number of its keys that were counted.
     """
     ranges = 1 + (blocks.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_RANGE
-    asked = "block bigint, role bigint, range bigint, gaps binary, own binary"
-    told = "block bigint, range bigint, counts binary, counts_without binary, distinct_keys bigint"
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= ranges)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= ranges)
     answers = []
     for kind, make_keys in enumerate(kinds):
-        questions = blocks.mapInArrow(partial(_ask, make_keys, ranges), asked)
-        answers.append(store(questions.groupBy("range").applyInArrow(_answer, told)).withColumn("kind", F.lit(kind)))
+        questions = blocks.mapInArrow(partial(_ask, make_keys, fan_out), _QUESTIONS_SCHEMA)
+        answers.append(_exchange(questions, fan_out, fan_out, hops, store).withColumn("kind", F.lit(kind)))
     return union_by_name(answers)
 
 
@@ -88,11 +105,8 @@ def map_counted_blocks(
 
     def with_lookup(stored: pa.Table, told: pa.Table) -> pa.Table:
         def look_up(kind: int, keys: np.ndarray) -> np.ndarray:
-            if not len(keys):
-                return np.zeros(0, np.int64)
-            parts = told.filter(pc.equal(told["kind"], kind)).sort_by("range")["counts"].to_pylist()
-            places = np.unique(keys, return_inverse=True)[1]
-            return np.concatenate([unpack(part) for part in parts]).view(np.int64)[places]
+            counts = _unpack_all(told.filter(pc.equal(told["kind"], kind)).sort_by("range")["counts"])
+            return counts.view(np.int64)[np.unique(keys, return_inverse=True)[1]]
 
         return finish(_read_block(stored, 0), look_up)
 
@@ -122,37 +136,72 @@ def _read_block(rows: pa.RecordBatch | pa.Table, row: int) -> WordBlock:
     return WordBlock(rows["doc_ids"][row].values, hashes, bounds_of(unpack(lengths)))
 
 
+def _exchange(questions: DataFrame, ranges: int, fan_out: int, hops: int, store: Store) -> DataFrame:
+    """Store the answers to questions that are cut into ``ranges`` and still have to make this many ``hops``."""
+    if hops == 1:
+        return store(questions.groupBy("range").applyInArrow(_answer, _ANSWERS_SCHEMA))
+    lanes, narrower = fan_out ** (hops - 1), ranges * fan_out
+    relay = f"(range * {lanes} + pmod(xxhash64(block), {lanes})) * {len(_ROLES)} + role AS relay"
+    with scratch_tables(questions.sparkSession) as keep:
+        relays = keep(questions.selectExpr("*", relay)).groupBy("relay")
+        onward = relays.applyInArrow(lambda asked: _pass_on(asked, narrower), _QUESTIONS_SCHEMA)
+        told = _exchange(onward, narrower, fan_out, hops - 1, keep)
+        return store(relays.cogroup(told.groupBy("block")).applyInArrow(_pass_back, _ANSWERS_SCHEMA))
+
+
 def _ask(make_keys: KeyMaker, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             sender = {name: batch[name][row].as_py() for name in ("block", "role")}
-            if len(keys := make_keys(_read_block(batch, row))):
-                yield pa.RecordBatch.from_pylist([sender | question for question in _questions(keys, ranges)])
+            keys, own = np.unique(make_keys(_read_block(batch, row)), return_counts=True)
+            if len(keys):
+                yield pa.RecordBatch.from_pylist([sender | question for question in _questions(keys, own, ranges)])
 
 
-def _questions(keys: np.ndarray, ranges: int) -> Iterator[dict]:
-    distinct, own = np.unique(keys, return_counts=True)
-    numbers = (distinct >> 32) * ranges >> 32
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(distinct)]):
-        gaps = np.diff(distinct[start:end], prepend=np.uint64(0))
+def _questions(keys: np.ndarray, own: np.ndarray, ranges: int) -> Iterator[dict]:
+    numbers = (keys >> 32) * ranges >> 32
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(keys)]):
+        gaps = np.diff(keys[start:end], prepend=np.uint64(0))
         yield {"range": int(numbers[start]), "gaps": pack(gaps), "own": pack(own[start:end])}
 
 
+def _pass_on(questions: pa.Table, ranges: int) -> pa.Table:
+    pool = _pool(questions)
+    own = np.bincount(pool.places, _unpack_all(questions["own"]))
+    sender = {"block": questions["relay"][0].as_py(), "role": questions["role"][0].as_py()}
+    return pa.Table.from_pylist([sender | question for question in _questions(pool.keys, own, ranges)])
+
+
 def _answer(questions: pa.Table) -> pa.Table:
-    keys = [np.cumsum(unpack(gaps.as_py())) for gaps in questions["gaps"]]
-    bounds = bounds_of([len(asked) for asked in keys])
-    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    own = np.concatenate([unpack(counts.as_py()) for counts in questions["own"]])
-    senders = questions["role"].to_numpy()
-    roles = np.repeat(senders.astype(np.int8), np.diff(bounds))
-    totals, without = (np.bincount(places, own * counted) for counted in (roles != UNCOUNTED, roles == COUNTED))
-    asked = np.split(places, bounds[1:-1])
+    pool, own = _pool(questions), _unpack_all(questions["own"])
+    roles = np.repeat(questions["role"].to_numpy().astype(np.int8), np.diff(pool.bounds))
+    totals, without = (np.bincount(pool.places, own * counted) for counted in (roles != UNCOUNTED, roles == COUNTED))
+    return _replies(questions, pool, totals, without, np.count_nonzero(totals))
+
+
+def _pass_back(questions: pa.Table, told: pa.Table) -> pa.Table:
+    told = told.sort_by("range")
+    totals, without = _unpack_all(told["counts"]), _unpack_all(told["counts_without"].drop_null())
+    return _replies(questions, _pool(questions), totals, without, pc.sum(told["distinct_keys"]).as_py())
+
+
+def _replies(questions: pa.Table, pool: _Pool, totals: np.ndarray, without: np.ndarray, distinct_keys: int) -> pa.Table:
+    asked, senders = np.split(pool.places, pool.bounds[1:-1]), questions["role"].to_numpy()
     set_aside = [pack(without[part]) if role == SET_ASIDE else None for part, role in zip(asked, senders)]
     return pa.table(
         {name: questions[name] for name in ("block", "range")}
         | {
             "counts": pa.array([pack(totals[part]) for part in asked], pa.binary()),
             "counts_without": pa.array(set_aside, pa.binary()),
-            "distinct_keys": pa.array([np.count_nonzero(totals)] + [0] * (len(asked) - 1), pa.int64()),
+            "distinct_keys": pa.array([distinct_keys] + [0] * (len(asked) - 1), pa.int64()),
         }
     )
+
+
+def _pool(questions: pa.Table) -> _Pool:
+    keys = [np.cumsum(unpack(gaps.as_py())) for gaps in questions["gaps"]]
+    return _Pool(*np.unique(np.concatenate(keys), return_inverse=True), bounds_of([len(asked) for asked in keys]))
+
+
+def _unpack_all(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(unpack, parts.to_pylist())])
