@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.workspace import materialize
+from rainlane.workspace import materialize, with_known_size
 
 # Into how many parts a hot key is salted.
 LANES = 256
+# A key with more matches than this is hot.
+HOT_MATCHES = 1024
 
 _ANY_PARTITION_COUNT = 2**31 - 1
 
@@ -33,13 +35,21 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
 def join_every_match(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join to a table whose keys may be hot, a side that adaptive execution cannot split.
 
-    The matches are dealt into lanes, and a row is copied only into the lanes that its key occupies.
-    Every copy finds a match, so salting never makes more rows than the result has.
+    A first pass over the key columns finds the hot keys; without any, this is a plain join. Only their matches
+    are dealt into lanes, and a row is copied only into the lanes that its key occupies. Every copy finds a
+    match, so salting never makes more rows than the result has.
     """
-    dealt = materialize(matches.withColumn("_lane", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(LANES))))
-    lanes = dealt.groupBy(*keys).agg(F.collect_set("_lane").alias("_lane"))
-    copies = rows.join(lanes, list(keys), "left").withColumn("_lane", F.explode_outer("_lane"))
-    return copies.join(dealt, [*keys, "_lane"], "left").drop("_lane")
+    keys = list(keys)
+    sizes = matches.groupBy(*keys).agg(F.count("*").alias("_matches"))
+    hot = with_known_size(sizes.where(F.col("_matches") > HOT_MATCHES))
+    if hot.isEmpty():
+        return rows.join(matches, keys, "left")
+    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(LANES))
+    dealt = materialize(matches.join(hot, keys, "left_semi").withColumn("_lane", lane))
+    unsalted = matches.join(hot, keys, "left_anti").withColumn("_lane", F.lit(0))
+    lanes = with_known_size(dealt.groupBy(*keys).agg(F.collect_set("_lane").alias("_lane")))
+    copies = rows.join(lanes, keys, "left").withColumn("_lane", F.expr("explode(coalesce(_lane, array(0)))"))
+    return copies.join(dealt.unionByName(unsalted), [*keys, "_lane"], "left").drop("_lane")
 
 
 def suffix_clashes(right: DataFrame, left: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
