@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,13 +12,18 @@ from rainlane import plans
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``rainlane.plans`` that starts with the arguments ``spark, tables_dir``."""
+    """The jobs of all modules in ``rainlane.plans``."""
+    modules = (import_module(entry.name) for entry in iter_modules(plans.__path__, f"{plans.__name__}."))
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a module that starts with the arguments ``spark, tables_dir``."""
     found = {}
-    for entry in iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-            is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]:
-                found[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]:
+            found[name] = function
     return found
 
 

@@ -29,6 +29,7 @@ from rainlane.sources.csv_files import store_csv
 from rainlane.sources.folders import child
 from rainlane.sources.parquet_files import store_parquet
 from rainlane.sources.raw_files import FILE_NAMES, RawFolder
+from rainlane.workspace import temporary_workspace
 
 PREVIEW_ROWS = 20
 
@@ -40,7 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(jobs().items()):
             print(f"{name:32} {_summary(job)}")
     else:
-        options.action(SparkSession.getActiveSession() or build_session(), options).show(PREVIEW_ROWS, truncate=False)
+        spark = SparkSession.getActiveSession() or build_session()
+        with temporary_workspace(spark):
+            options.action(spark, options).show(PREVIEW_ROWS, truncate=False)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainlane import __version__
-from rainlane.sources.folders import child
+from rainlane.sources.folders import Folder, child
 from rainlane.sources.parquet_files import store_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WORK_FOLDER_SETTING = "spark.rainlane.workFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it.
@@ -33,8 +37,22 @@ def cache_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path, in this application's part of the shared folder, that no other run uses."""
-    application = f"rainlane-{spark.sparkContext.applicationId}"
-    return child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    return child(_work_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep the lookups, staged files and other work of the session's jobs in a new folder, and remove it afterwards.
+
+    A job's DataFrame may read from there, so write it to a place of your own before the block ends.
+    """
+    outer = _work_folder(spark)
+    with Folder(spark, outer).temporary() as name:
+        spark.conf.set(_WORK_FOLDER_SETTING, child(outer, name))
+        try:
+            yield
+        finally:
+            spark.conf.set(_WORK_FOLDER_SETTING, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,3 +69,8 @@ def with_known_size(lookup: DataFrame) -> DataFrame:
     shuffles a large one.
     """
     return store_parquet(lookup, new_folder(lookup.sparkSession, "lookup"))
+
+
+def _work_folder(spark: SparkSession) -> str:
+    application = child(shared_folder(spark), f"rainlane-{spark.sparkContext.applicationId}")
+    return spark.conf.get(_WORK_FOLDER_SETTING, application)

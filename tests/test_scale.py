@@ -13,7 +13,8 @@ from rainlane.operators.demographics import with_demographics, with_weighted_rat
 from rainlane.operators.joins import join_every_match, join_lookup
 from rainlane.operators.ranking import with_running_totals
 from rainlane.plans.panel import city_day_panel
-from rainlane.workspace import materialize, new_folder, shared_folder
+from rainlane.sources.folders import Folder
+from rainlane.workspace import materialize, new_folder, shared_folder, temporary_workspace, with_known_size
 from tests.support import assert_same_rows, configured, executed_plan
 
 SPLIT_SMALL_PARTITIONS = {
@@ -71,6 +72,14 @@ def test_a_hot_key_among_the_matches_is_salted(spark, lopsided, as_if_large):
     assert largest_task_share(joined) < 0.25
 
 
+def test_matches_without_a_hot_key_take_one_plain_join(spark, lopsided, as_if_large):
+    cities, even = lopsided.select("city").distinct(), lopsided.where("city != 'hot'")
+    joined = join_every_match(cities, even, ["city"])
+    assert_same_rows(joined, cities.join(even, "city", "left"))
+    plan = executed_plan(joined)
+    assert plan.count("Join") == 1 and "_lane" not in plan
+
+
 def test_three_weighted_rows_give_the_statistics_of_any_number_of_census_rows(spark, lopsided):
     census = lopsided.selectExpr("city", "CASE WHEN id % 11 > 0 THEN id % 977 * 100 END AS population")
     days = spark.range(12).selectExpr("array('hot', '1', 'absent')[int(id % 3)] AS city", "id * id AS accident_count")
@@ -103,6 +112,17 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
+def test_a_temporary_workspace_removes_only_its_own_work_even_after_a_failure(spark):
+    earlier = with_known_size(spark.range(3))
+    with pytest.raises(RuntimeError, match="failed job"), temporary_workspace(spark):
+        work = Folder(spark, new_folder(spark, "job"))
+        work.mark_finished()
+        raise RuntimeError("failed job")
+    assert not work.is_finished()
+    assert earlier.count() == 3
+    assert "_temporary" not in new_folder(spark, "job")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
