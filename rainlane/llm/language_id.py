@@ -19,6 +19,8 @@ from rainlane.llm.frames import sample_texts, unwrap, whole_text, wrapped
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
+# Every task gets the model, in which a centroid takes a quarter of a megabyte.
+MAX_CENTROIDS = 1024
 
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
@@ -45,11 +47,16 @@ def fit_languages(
 
     The centroids are fitted on at most ``texts_per_language`` distinct texts. The document frequencies and
     the floors come from all rows: a floor is ``rejection_ratio`` times the median cosine of a language's
-    texts in a length class. With no usable row the model knows no language.
+    texts in a length class. With no usable row the model knows no language. Labels that would need more than
+    ``MAX_CENTROIDS`` centroids are refused before any text is read.
     """
     training = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").alias("lang"), whole_text())
+    most_languages = MAX_CENTROIDS // centroids_per_language
+    sizes = training.groupBy("lang").count().take(most_languages + 1)
+    if len(sizes) > most_languages:
+        raise ValueError(f"More than {most_languages} languages: merge labels or lower centroids_per_language")
     idf = _inverse_frequencies(training)
-    shares = {lang: min(1.0, texts_per_language / count) for lang, count in training.groupBy("lang").count().collect()}
+    shares = {lang: min(1.0, texts_per_language / count) for lang, count in sizes}
     share = F.create_map(*[F.lit(part) for entry in shares.items() for part in entry]).cast("map<string, double>")
 
     def cluster(texts: pa.Table) -> pa.Table:

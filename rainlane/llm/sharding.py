@@ -30,6 +30,9 @@ def assign_shards(
     Null is a key like any other. Rows with equal keys start from the same point, in an order set by their
     other columns, and overflow like all rows, so a hot key cannot break the bound. Repeated rows get a
     slot each. The results replace columns of the same names.
+
+    One task walks the ring, in a time that grows with ``virtual_nodes`` times the square of ``shards`` but not with
+    the rows. For thousands of shards, choose fewer virtual nodes; the bound on the load holds with any number.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be at least 1, and slack at least 0")

@@ -44,6 +44,11 @@ def test_a_model_without_languages_rejects_only_letterless_texts(spark):
     assert_same_rows(judged, [("word", "und", 0.0, False), ("1", "und", 0.0, True)])
 
 
+def test_more_languages_than_a_model_can_hold_are_refused(spark):
+    with pytest.raises(ValueError, match="More than 256 languages"):
+        fit_languages(spark.range(257).selectExpr("'word' AS text", "string(id) AS lang"))
+
+
 def test_weak_labels_alone_tell_junk_from_prose(spark, sample_tables):
     keep = dict(jobs.document_quality(spark, sample_tables).select("doc_id", "keep").collect())
     labels = read_rows(sample_tables, "labels", "doc_id", "quality")
