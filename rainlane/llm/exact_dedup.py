@@ -1,11 +1,12 @@
 """Exact duplicates by progressive refinement: length, then a hash of the beginning, then a hash of everything.
 
-Texts are equal when they are identical without their ASCII white space; null counts as empty. Each step
-looks only at the groups that still had several rows after the step before, so only likely copies are
-hashed in full.
+Texts are equal when they are identical without their ASCII white space; null counts as empty. One scan
+reduces every text to an outline: its length and the hash of its beginning. The first two steps work on
+outlines alone, each on the groups that still had several rows after the step before. Only the survivors,
+picked by their ids, have their texts normalised again and hashed in full.
 
-The surviving groups reach the next step as a Bloom filter of bounded size, because a join would shuffle
-every text. A text that slips through the filter is hashed needlessly, which never changes the result.
+The survivors reach the next step as a Bloom filter of bounded size, because a join would shuffle every
+text. One that slips through, or shares a survivor's id, is hashed needlessly, which never changes the result.
 """
 
 from functools import reduce
@@ -64,22 +65,24 @@ def drop_exact_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) ->
 
 def _with_full_hash(docs: DataFrame, row: Column, filter_words: int) -> DataFrame:
     """Each ``row`` with its ``precedence``, and its ``full_hash`` if it ``is_suspect`` of having a copy."""
-    precedence = F.struct(
-        (-F.length(F.coalesce("text", F.lit("")))).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id"
-    )
-    bare = docs.select(row, precedence.alias("precedence"), without_white_space("text").alias("bare"))
-    outlined = bare.select(
-        "*", F.octet_length("bare").alias("length"), F.xxhash64(F.substring("bare", 1, PREFIX_CHARS)).alias("prefix")
-    )
-    by_length, by_prefix = F.xxhash64("length"), F.xxhash64("length", "prefix")
+    survivors = _surviving_ids(docs, filter_words)
+    rows = with_suspicion(docs.select(row, "doc_id", "text"), F.xxhash64("doc_id"), survivors, filter_words)
+    shortness = F.when(F.col("is_suspect"), -F.length(F.coalesce("text", F.lit(""))))
+    precedence = F.struct(shortness.alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id")
+    full_hash = F.when(F.col("is_suspect"), F.unhex(F.sha2(without_white_space("text"), 256)))
+    return rows.select("row", precedence.alias("precedence"), "is_suspect", full_hash.alias("full_hash"))
+
+
+def _surviving_ids(docs: DataFrame, filter_words: int) -> DataFrame:
+    """A filter of the ids whose text shares first its length, and then also its beginning, with another one."""
+    bare = docs.select(F.xxhash64("doc_id").alias("key"), without_white_space("text").alias("bare"))
+    length, prefix = F.octet_length("bare"), F.xxhash64(F.substring("bare", 1, PREFIX_CHARS))
     with scratch_tables(docs.sparkSession) as keep:
-        outlines = keep(outlined.select("length", "prefix"))
-        lengths = _repeated_keys(outlines, by_length, filter_words)
-        equally_long = with_suspicion(outlines, by_length, lengths, filter_words).where("is_suspect")
-        prefixes = store(_repeated_keys(equally_long, by_prefix, filter_words))
-    full_hash = F.when(F.col("is_suspect"), F.unhex(F.sha2("bare", 256))).alias("full_hash")
-    suspects = with_suspicion(outlined, by_prefix, prefixes, filter_words)
-    return suspects.select("row", "precedence", "is_suspect", full_hash)
+        outlines = keep(bare.select("key", length.alias("length"), prefix.alias("prefix")))
+        for group in (F.xxhash64("length"), F.xxhash64("length", "prefix")):
+            repeated = _repeated_keys(outlines, group, filter_words)
+            outlines = with_suspicion(outlines, group, repeated, filter_words).where("is_suspect")
+        return store(bloom_filter(outlines, filter_words))
 
 
 def _repeated_keys(rows: DataFrame, key: Column, filter_words: int) -> DataFrame:

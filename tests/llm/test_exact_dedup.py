@@ -29,3 +29,8 @@ def test_only_texts_with_a_common_length_and_beginning_are_hashed(spark):
     docs = documents(spark, [(1, start + "a"), (2, start + " b"), (3, "c" + start), (4, start + "de")])
     rows = exact_dedup._with_full_hash(docs, wrapped(docs), exact_dedup.FILTER_WORDS)
     assert_same_rows(rows.where("full_hash IS NOT NULL").select("row.doc_id"), [(1,), (2,)])
+
+
+def test_a_text_that_only_shares_a_copys_id_stays(spark):
+    docs = documents(spark, [(1, "same"), (2, "same"), (2, "another"), (None, "same"), (None, "a third one")])
+    assert_same_rows(exact_dedup.drop_exact_duplicates(docs), [(1, "same"), (2, "another"), (None, "a third one")])
