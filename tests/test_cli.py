@@ -12,8 +12,9 @@ from rainlane.plans.exploration import SECTIONS
 from rainlane.plans.inputs import Inputs
 from rainlane.plans.model_suite import RISK_FOREST, model_path, saved_model_scoring
 from rainlane.plans.panel import read_panel
+from rainlane.plans.sql import definition
 from rainlane.sources.csv_files import read_csv
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, assert_same_table, run_sql
 
 # Made-up rows in the layout of the public exports.
 RAW_FILES = {
@@ -104,6 +105,15 @@ def test_training_takes_a_parquet_panel_its_flags_and_forest_settings(spark, odd
     assert (forest.getNumTrees, forest.getMaxDepth()) == (3, 9)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"), [("saved_page_weather", "parse_weather_pages"), ("city_day_export", "city_day_export")]
+)
+def test_a_result_outlives_the_staged_files(spark, odd_tables, tmp_path, job, statement):
+    main(["run", job, "--input", odd_tables, "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "results" / f"{job}.parquet"))
+    assert_same_table(stored.toArrow(), run_sql(definition(statement), odd_tables))
+
+
 def test_any_job_runs_by_name(odd_tables, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rainlane.operators import joins
 from rainlane.plans import accidents, panel, sql, training_data, weather
 from tests.support import assert_same_table, run_sql
 
@@ -9,7 +10,8 @@ from tests.support import assert_same_table, run_sql
 @pytest.mark.parametrize(
     "job", [panel.city_day_panel_demographics, weather.load_station_weather, accidents.city_rate_ranking]
 )
-def test_salted_numbered_and_sliced_rows_survive(run_with_losses, sample_tables, as_if_large, job):
+def test_salted_numbered_and_sliced_rows_survive(run_with_losses, sample_tables, as_if_large, monkeypatch, job):
+    monkeypatch.setattr(joins, "HOT_MATCHES", 0)
     assert_same_table(run_with_losses(job, sample_tables), run_sql(sql.definition(job.__name__), sample_tables))
 
 
