@@ -36,14 +36,23 @@ def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*[F.col("row")[name].alias(name) for name in names], *named(results))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them as Parquet in the shared folder, where they outlive any executor."""
-    return _store_at(rows, new_folder(rows.sparkSession, "corpus"))
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once and keep them as Parquet, by default in the shared folder, where they outlive any executor.
+
+    Spark frees the write's shuffle files as it ends. They would otherwise wait for a garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        return store_parquet(rows, path or new_folder(rows.sparkSession, "corpus"))
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
 
 
-def store_numbered(rows: DataFrame) -> DataFrame:
+def store_numbered(rows: DataFrame, keep: Store = store) -> DataFrame:
     """Store rows with a unique ``row_no``, which tells even repeated rows apart and never changes afterwards."""
-    return store(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    return keep(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 @contextmanager
@@ -51,7 +60,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like :func:`store` whose tables are removed when the block ends."""
     root = new_folder(spark, "scratch")
     with Folder(spark, root).temporary() as name:
-        yield lambda rows: _store_at(rows, child(root, name, uuid.uuid4().hex))
+        yield lambda rows: store(rows, child(root, name, uuid.uuid4().hex))
 
 
 def once_per_worker(spark: SparkSession, content: bytes, build: Callable[[bytes], Built]) -> Callable[[], Built]:
@@ -75,14 +84,3 @@ def sample_texts(rows: DataFrame, by: str, share: Column, limit: int) -> DataFra
     drawn = rows.where(draw < share).select(by, "text").distinct()
     place = F.row_number().over(Window.partitionBy(by).orderBy(draw, "text"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit)
-
-
-def _store_at(rows: DataFrame, path: str) -> DataFrame:
-    """Have Spark free the write's shuffle files as it ends. They would otherwise wait for a garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, True)
-    try:
-        return store_parquet(rows, path)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)

@@ -1,8 +1,9 @@
 """Exact search for the greatest inner products (after Li, Chan, Yiu and Mamoulis, "FEXIPRO", 2017).
 
-Candidates are sorted by descending length and cut into blocks. Every query first searches the longest
-block, which tells it a score to beat. By the Cauchy-Schwarz inequality a product is at most the product of
-the lengths, so the query then visits only the blocks that are long enough, and stops early within each.
+Candidates are sorted by descending length and cut into blocks, which are searched in waves: first the longest
+block, then ever more at once. Each wave raises a query's score to beat. By the Cauchy-Schwarz inequality a product
+is at most the product of the lengths, so the query visits only the blocks that are long enough, and stops early
+within each. A block is copied once per lane of its own visitors, and not at all if it has none.
 
 Inside a block, vectors are rotated onto the candidates' right singular vectors, which moves most of their
 weight into the first coordinates. The partial sum over these, plus the product of the remainders' lengths,
@@ -10,23 +11,27 @@ bounds a score from above. Only pairs whose bound reaches the score to beat are
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rainlane.llm.frames import store, store_numbered
+from rainlane.llm.frames import Store, scratch_tables, store, store_numbered
+from rainlane.operators.frames import small_table
 from rainlane.operators.ranking import with_row_number
 
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 4096
 # The share of the candidates' squared length that the partial sums cover.
 HEAD_ENERGY = 0.8
+# Only this many components are rotated, so the rotation that every task gets takes at most 8 MB.
+MAX_ROTATED = 1024
+# Each wave multiplies the number of searched blocks by this.
+WAVE_GROWTH = 16
 
 # Bounds are widened by this share of the lengths' product, far more than rounding can take from them.
 _MARGIN = 1e-9
@@ -59,21 +64,21 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     kinds = [rows.select("embedding").schema[0].dataType.elementType for rows in (queries, candidates)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    usable = store_numbered(_usable(candidates, number))
-    places = with_row_number(usable.drop("vector"), "place", [F.desc("length"), "id", "row_no"])
-    blocks = store(places.selectExpr("row_no", "length AS longest", f"(place - 1) div {candidates_per_block} AS block"))
-    held = usable.join(blocks, "row_no").select("block", "id", "vector", "length")
-    asking = store_numbered(_usable(queries, number).distinct())
-    lanes = max(1, math.ceil(asking.count() / queries_per_block))
-    search = partial(_search, lanes=lanes, k=k, basis=_basis(usable), skip_own_id=skip_own_id, number=number)
-
-    unbeaten = asking.withColumns({"block": F.lit(0).cast("bigint"), "to_beat": F.lit(-math.inf)})
-    first = store(search(unbeaten, held.where("block = 0")))
-    to_beat = first.groupBy("row_no").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("to_beat"))
-    informed = asking.join(to_beat, "row_no", "left").fillna({"to_beat": -math.inf})
-    found = first.union(search(_later_visits(informed, blocks), held.where("block > 0")))
-    rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    schema = f"row_no bigint, query_id bigint, vec_id bigint, score {number}"
+    rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "vec_id"))
+    with scratch_tables(queries.sparkSession) as keep:
+        asking = store_numbered(_usable(queries, number).distinct(), keep)
+        held = store_numbered(_usable(candidates, number), keep)
+        places = with_row_number(held.drop("vector"), "place", [F.desc("length"), "id", "row_no"])
+        blocks = keep(places.selectExpr("row_no", "length", f"(place - 1) div {candidates_per_block} AS block"))
+        search = _block_search(k, _basis(held), skip_own_id)
+        best = small_table(queries.sparkSession, [], f"{schema}, rank int")
+        for wave in _waves(math.ceil(blocks.count() / candidates_per_block)):
+            to_beat = best.where(F.col("rank") == k).selectExpr("row_no", "double(score) AS to_beat")
+            visits = _visits(asking.join(to_beat, "row_no", "left").fillna({"to_beat": -math.inf}), blocks, wave)
+            found = _in_lanes(visits, held, blocks, queries_per_block, keep).applyInArrow(search, schema)
+            best = keep(found.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k))
+        return store(best.select("query_id", "rank", "vec_id", "score"))
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
@@ -85,7 +90,7 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
 
 def _basis(candidates: DataFrame) -> _Basis:
     """The right singular vectors, as the eigenvectors of the Gram matrix, to which each task adds its rows."""
-    width = max(1, candidates.agg(F.max(F.size("vector"))).first()[0] or 0)
+    width = min(candidates.agg(F.max(F.size("vector"))).first()[0] or 1, MAX_ROTATED)
 
     def gram_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
@@ -94,43 +99,58 @@ def _basis(candidates: DataFrame) -> _Basis:
             total += vectors.T @ vectors
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    cells = candidates.select("vector").mapInArrow(gram_matrix, "cell bigint, value double")
+    heads = candidates.select(F.slice("vector", 1, width).alias("vector"))
+    cells = heads.mapInArrow(gram_matrix, "cell bigint, value double")
     places, values = (column.to_numpy() for column in cells.groupBy("cell").sum("value").toArrow().columns)
     energies, axes = np.linalg.eigh(np.nan_to_num(np.bincount(places, values, width**2).reshape(width, width)))
     covered = np.cumsum(energies[::-1])
     return _Basis(axes[:, ::-1].copy(), 1 + int(np.count_nonzero(covered < HEAD_ENERGY * covered[-1])))
 
 
-def _later_visits(queries: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Copy each query to the blocks after the first that may beat its score, going by a bounded list of lengths."""
-    last = blocks.agg(F.max("block")).first()[0] or 0
-    stride = last // _LENGTH_MARKS + 1
-    marks = blocks.groupBy(F.expr(f"block div {stride}")).agg(F.max("longest").alias("mark")).toArrow()["mark"]
-    hopeful = F.filter(F.lit(marks.to_numpy() * (1 + _MARGIN)), lambda mark: mark * F.col("length") >= F.col("to_beat"))
-    reach = F.least(F.size(hopeful) * stride - 1, F.lit(last)).cast("bigint")
-    return queries.withColumn("block", F.explode(F.when(reach > 0, F.sequence(F.lit(1), reach))))
+def _waves(blocks: int) -> Iterator[range]:
+    done = 0
+    while done < blocks:
+        wave = range(done, min(blocks, done * WAVE_GROWTH or 1))
+        yield wave
+        done = wave.stop
 
 
-def _search(
-    queries: DataFrame, held: DataFrame, lanes: int, k: int, basis: _Basis, skip_own_id: bool, number: str
-) -> DataFrame:
-    """Search each block with each lane of its queries. Both sides of a call are of bounded size."""
+def _visits(queries: DataFrame, blocks: DataFrame, wave: range) -> DataFrame:
+    """Copy each query to the blocks of a wave that may beat its score, going by a bounded list of their lengths."""
+    stride = math.ceil(len(wave) / _LENGTH_MARKS)
+    stretch = F.expr(f"(block - {wave.start}) div {stride}")
+    marks = blocks.where(F.col("block").between(wave[0], wave[-1])).groupBy(stretch).agg(F.max("length").alias("mark"))
+    lengths = F.lit(marks.toArrow()["mark"].to_numpy() * (1 + _MARGIN))
+    hopeful = F.size(F.filter(lengths, lambda mark: mark * F.col("length") >= F.col("to_beat"))).cast("bigint")
+    last = F.least(wave.start + hopeful * stride, F.lit(wave.stop)) - 1
+    return queries.withColumn("block", F.explode(F.when(hopeful > 0, F.sequence(F.lit(wave.start), last))))
+
+
+def _in_lanes(visits: DataFrame, held: DataFrame, blocks: DataFrame, lane_size: int, keep: Store) -> PandasCogroupedOps:
+    """Pair each block with each lane of its visitors. Both sides of a pair are of bounded size."""
+    lanes = keep(visits.groupBy("block").agg(F.ceil(F.count("*") / lane_size).alias("lanes")))
+    dealt = visits.join(lanes, "block").selectExpr(
+        "block", "pmod(xxhash64(row_no), lanes) AS lane", "* EXCEPT (block, lanes)"
+    )
+    copies = held.join(blocks.drop("length").join(lanes, "block"), "row_no").selectExpr(
+        "block", "explode(sequence(0L, lanes - 1)) AS lane", "id", "vector", "length"
+    )
+    return dealt.groupBy("block", "lane").cogroup(copies.groupBy("block", "lane"))
+
 
-    def search_block(asking: pa.Table, block: pa.Table) -> pa.Table:
+def _block_search(k: int, basis: _Basis, skip_own_id: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by([("length", "descending")])
         rows, columns, scores = _best_pairs(asking, block, k, basis, skip_own_id)
         ids = {"row_no": asking["row_no"].take(rows), "query_id": asking["id"].take(rows)}
         return pa.table(ids | {"vec_id": block["id"].take(columns), "score": scores})
 
-    dealt = queries.selectExpr("block", f"pmod(xxhash64(row_no), {lanes}) AS lane", "* EXCEPT (block)")
-    copies = held.selectExpr("block", f"explode(sequence(0L, {lanes - 1}L)) AS lane", "* EXCEPT (block)")
-    pairs = dealt.groupBy("block", "lane").cogroup(copies.groupBy("block", "lane"))
-    return pairs.applyInArrow(search_block, f"row_no bigint, query_id bigint, vec_id bigint, score {number}")
+    return search
 
 
 def _best_pairs(asking: pa.Table, block: pa.Table, k: int, basis: _Basis, skip_own_id: bool) -> tuple[np.ndarray, ...]:
     """The query, candidate and score of each query's best pairs in a block that is sorted by descending length."""
-    width = len(basis.rotation)
+    width = block["vector"].combine_chunks().value_lengths().to_numpy().max(initial=len(basis.rotation))
     queries, vectors = (_matrix(side["vector"].combine_chunks(), width) for side in (asking, block))
     query_ids, ids = asking["id"].to_numpy(), block["id"].to_numpy()
     query_lengths, lengths = asking["length"].to_numpy() * (1 + _MARGIN), block["length"].to_numpy()
@@ -160,7 +180,8 @@ def _best_pairs(asking: pa.Table, block: pa.Table, k: int, basis: _Basis, skip_o
 
 def _outlines(vectors: np.ndarray, basis: _Basis) -> np.ndarray:
     """Short vectors whose products bound the true ones: the rotated head, the tail's length, and the margin."""
-    rotated = vectors @ basis.rotation
+    turned, others = np.hsplit(vectors, [len(basis.rotation)])
+    rotated = np.hstack([turned @ basis.rotation, others])
     tails, margins = np.linalg.norm(rotated[:, basis.head :], axis=1), np.linalg.norm(rotated, axis=1) * _MARGIN**0.5
     return np.column_stack([rotated[:, : basis.head], tails, margins])
 

@@ -14,8 +14,11 @@ def test_the_job_matches_its_sql(spark, any_corpus):
     assert_same_table(jobs.nearest_embeddings(spark, any_corpus).toArrow(), run_sql(sql.NEAREST_EMBEDDINGS, any_corpus))
 
 
-@pytest.mark.parametrize("number", ["bigint", "double"])
-def test_many_blocks_with_unequal_lengths_and_a_hot_vector(spark, number):
+@pytest.mark.parametrize("number, growth, rotated", [("bigint", 16, 6), ("double", 16, 6), ("bigint", 3, 2)])
+def test_many_blocks_with_unequal_lengths_and_a_hot_vector(spark, monkeypatch, number, growth, rotated):
+    monkeypatch.setattr(top_k, "WAVE_GROWTH", growth)
+    monkeypatch.setattr(top_k, "MAX_ROTATED", rotated)
+    monkeypatch.setattr(top_k, "_LENGTH_MARKS", growth)
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(600, 6)) * [9, 5, 3, 1, 1, 1] * draw.lognormal(size=(600, 1))
     vectors[::3], vectors[20] = vectors[0], 0
@@ -38,6 +41,21 @@ def test_short_vectors_are_filled_up_and_overflowing_ones_left_out(spark):
     assert_same_rows(found, [(1, 1, 2, 2), (1, 2, 3, 0), (1, 3, 1, -6)])
 
 
+def test_blocks_of_short_vectors_are_not_copied(spark, monkeypatch):
+    calls, make_search = spark.sparkContext.accumulator(0), top_k._block_search
+
+    def counted(*settings):
+        search = make_search(*settings)
+        return lambda asking, block: calls.add(1) or search(asking, block)
+
+    monkeypatch.setattr(top_k, "_block_search", counted)
+    rows = spark.range(1, 101).selectExpr("id AS vec_id", "array(id, 1L) AS embedding")
+    found = top_k.top_inner_products(rows.where("vec_id <= 40"), rows, 1, True, 10, 20)
+    assert_same_rows(found, [(query, 1, 100, 100 * query + 1) for query in range(1, 41)])
+    # Two lanes for the longest block. The bound lets only the queries 1 and 2 go on, through at most two more.
+    assert calls.value == 2 + 1 + 1
+
+
 def test_the_bounds_spare_most_exact_products(monkeypatch):
     vectors = np.random.default_rng(2).normal(size=(4000, 8)) * [9, 7, 1, 1, 1, 1, 1, 1]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
