@@ -69,17 +69,19 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3, delete
         raise ValueError("order must be at least 1 and deleted_one_in at least 2")
     is_deleted = F.pmod(F.crc32(whole_text()), F.lit(deleted_one_in)) == 0
     role = F.when(is_training, F.when(is_deleted, SET_ASIDE).otherwise(COUNTED)).otherwise(UNCOUNTED)
-    blocks = word_blocks(docs, role, store)
-    answers = count_keys(blocks, [partial(_ngrams, order=k) for k in range(1, order + 1)], store)
-
-    retained, training = _size(blocks, COUNTED), _size(blocks, COUNTED, SET_ASIDE)
-    vocabulary = answers.where("kind = 0").agg(F.sum("distinct_keys")).first()[0] or 0
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     with scratch_tables(docs.sparkSession) as keep:
-        weights = _learn_weights(keep(_held_out_counts(blocks, answers, order, retained)), order, vocabulary)
+        blocks = word_blocks(docs, role, keep)
+        answers = count_keys(blocks, [partial(_ngrams, order=k) for k in range(1, order + 1)], keep)
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    score = partial(_score_block, weights=weights, training=training, vocabulary=vocabulary)
-    return ScoredCorpus(map_counted_blocks(blocks, answers, score, schema), weights)
+        retained, training = _size(blocks, COUNTED), _size(blocks, COUNTED, SET_ASIDE)
+        vocabulary = answers.where("kind = 0").agg(F.sum("distinct_keys")).first()[0] or 0
+        with scratch_tables(docs.sparkSession) as keep_briefly:
+            held_out = keep_briefly(_held_out_counts(blocks, answers, order, retained))
+            weights = _learn_weights(held_out, order, vocabulary)
+
+        score = partial(_score_block, weights=weights, training=training, vocabulary=vocabulary)
+        return ScoredCorpus(store(map_counted_blocks(blocks, answers, score, schema)), weights)
 
 
 def _size(blocks: DataFrame, *roles: int) -> _Size:
