@@ -5,17 +5,23 @@ All but the last return those documents that pass, with their columns unchanged,
 An empty table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.llm.exact_dedup import drop_exact_duplicates
-from rainlane.llm.frames import scratch_tables, store, unwrap, wrapped
+from rainlane.llm.frames import store, unwrap, wrapped
 from rainlane.llm.jaccard_join import drop_near_duplicates
 from rainlane.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, tokenizer_path
 from rainlane.llm.language_id import fit_languages, identify_languages
 from rainlane.llm.packing import pack_documents
 from rainlane.llm.quality import fit_quality, score_quality
+from rainlane.session import build_session
+from rainlane.sources.folders import child
 from rainlane.sources.tables import table_path
+from rainlane.workspace import new_folder, temporary_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +60,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    *filters, (_, last) = STAGES
-    with scratch_tables(spark) as keep:
-        for _, stage in filters:
-            docs = keep(stage(spark, docs, sf_dir))
-        return store(last(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and store the sequences at ``output`` or in the shared folder.
+
+    Each stage's result is written as Parquet and read again by the next. As soon as it is written, the stage's
+    input and working tables are removed, so the disk never holds more than two stages' results.
+    """
+    return _store_stage(spark, sf_dir, len(STAGES) - 1, output)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn <input>/documents.parquet into <output>/sequences.parquet, and show the sequences per length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder of the tables")
+    parser.add_argument("--output", required=True, help="the folder to write into")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    sequences = run(spark, options.input, child(options.output, "sequences.parquet"))
+    sequences.groupBy("length").count().sort("length").show()
+
+
+def _store_stage(spark: SparkSession, sf_dir: str, number: int, path: str | None = None) -> DataFrame:
+    name, stage = STAGES[number]
+    path = path or new_folder(spark, name)
+    with temporary_workspace(spark):
+        if number:
+            docs = _store_stage(spark, sf_dir, number - 1)
+        else:
+            docs = spark.read.parquet(table_path(sf_dir, "documents"))
+        return store(stage(spark, docs, sf_dir), path)
+
+
+if __name__ == "__main__":
+    main()
