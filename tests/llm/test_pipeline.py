@@ -7,6 +7,7 @@ import corpus_pipeline
 from rainlane.llm import jobs
 from rainlane.llm.frames import store
 from rainlane.operators.frames import small_table
+from rainlane.sources.folders import Folder
 from tests.llm.corpus import ODD_ROWS, edited, read_rows, with_clashing_columns
 
 
@@ -36,5 +37,20 @@ def test_odd_rows_pass_through(spark, odd_corpus):
     assert {12} <= set(packed) <= {row[0] for row in ODD_ROWS["documents"]} - {1, 2, 3, 4, 13}
 
 
+def test_a_stage_finds_only_its_own_tables_on_disk(spark, odd_corpus, tmp_path, monkeypatch):
+    files, still_there = [], []
+
+    def stage(spark, docs, sf_dir):
+        working = store(docs.selectExpr("1 AS length"))
+        files.extend(rows.inputFiles()[0].rpartition("/") for rows in (docs, working))
+        still_there.append([Folder(spark, folder).has(name) for folder, _, name in files[1:]])
+        return working
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    corpus_pipeline.main(["--input", odd_corpus, "--output", str(tmp_path)])
+    assert still_there == [[True], [False, True, True], [False, False, False, True, True]]
+    assert spark.read.parquet(str(tmp_path / "sequences.parquet")).count() == len(ODD_ROWS["documents"])
+
+
 def test_an_empty_table_stays_empty(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
