@@ -1,4 +1,4 @@
-"""Write pages as WARC archives, and read archives as a table of chunks.
+"""Write pages as WARC archives, read archives as a table of chunks, and write such a table as archives again.
 
 A payload travels as rows of a record and a chunk number, in both directions. A task compresses or hashes
 one chunk after another, so its memory does not depend on the size of a record or an archive.
@@ -7,7 +7,9 @@ Executors open the archives through PyArrow, so the folder must be a shared moun
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from gzip import BadGzipFile
 from itertools import chain
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from rainlane.llm.arrays import SLICE_BYTES, slices
 from rainlane.llm.frames import store
-from rainlane.llm.warc_format import BrokenArchiveError, compress_records, stream_chunks
+from rainlane.llm.warc_format import BrokenArchiveError, compress_records, stream_chunks, verified, with_heads
 from rainlane.operators.joins import join_lookup
 from rainlane.sources.folders import Folder
 from rainlane.sources.task_files import file_system, replacing
@@ -29,7 +31,8 @@ MIN_REVISIT_BYTES = 100
 
 CHUNKS_SCHEMA = """
     archive string, record_no bigint, record_id string, record_type string, original_id string, page_id bigint,
-    url string, chunk_no bigint, is_last boolean, chunk binary, bytes_so_far bigint, digest_so_far string"""
+    url string, chunk_no bigint, is_last boolean, head binary, chunk binary, bytes_so_far bigint,
+    digest_so_far string, error string"""
 
 _BYTES_PER_CHUNK_ROW = 1024
 
@@ -48,40 +51,38 @@ def write_archives(
     ``about:blank``, and characters that an address cannot hold are percent-encoded. A record's id is a hash of
     the three columns, so a repeated row gives the same record again. Other columns are ignored.
     """
-    target = Folder(pages.sparkSession, folder)
-    if any(target.matching("*")):
-        raise FileExistsError(f"{folder} is not empty")
-    location = target.location
+    target = _empty_folder(pages.sparkSession, folder)
+    _write(_chunk_rows(pages, min_revisit_bytes, chunk_bytes), target, partial(with_heads, date=date))
 
-    def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in slices(batch["chunk"]) for row in batch[part].to_pylist())
-        if (first := next(rows, None)) is None:
-            return
-        files, root = file_system(location)
-        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-        with replacing(files, f"{root}/{name}") as file:
-            file.writelines(compress_records(chain([first], rows), date))
-        yield pa.record_batch({"archive": [name]})
 
-    target.make(".")
-    _chunk_rows(pages, min_revisit_bytes, chunk_bytes).mapInArrow(write_archive, "archive string").count()
-    target.mark_finished()
+def write_chunks(chunks: DataFrame, folder: str) -> None:
+    """Write rows of :func:`read_chunks`, in any order, into an empty folder. Every record keeps its exact bytes.
+
+    This filters or merges archives whose records are too large for memory. The running digests are checked on
+    the way, so a record with a missing or altered chunk fails the write. Rows that report an error are ignored.
+    """
+    record = ["archive", "record_no"]
+    rows = chunks.where("error IS NULL").select(*record, "chunk_no", "is_last", "head", "chunk", "digest_so_far")
+    ordered = rows.repartition(*record).sortWithinPartitions(*record, "chunk_no")
+    _write(ordered, _empty_folder(chunks.sparkSession, folder), verified)
 
 
-def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, strict: bool = True) -> DataFrame:
     """The payloads in a folder's ``.warc`` and ``.warc.gz`` files, as rows of ``CHUNKS_SCHEMA``.
 
     Each chunk carries the size and SHA-256 digest of its payload so far, so the last one has those of the
-    whole. An empty payload has one empty chunk. A broken archive fails the read, with its name.
+    whole. An empty payload has one empty chunk. A broken archive fails the read, with its name. Unless
+    ``strict``, it gives its chunks up to the damage instead, and then one row with just ``archive`` and ``error``.
     """
     schema = to_arrow_schema(StructType.fromDDL(CHUNKS_SCHEMA))
 
     def read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for archive in (path for batch in batches for path in batch["path"].to_pylist()):
-            for row in _archive_chunks(archive, chunk_bytes):
+            for row in _archive_chunks(archive, chunk_bytes, strict):
                 rows.append(row | {"archive": archive})
-                if (size := size + len(row["chunk"]) + _BYTES_PER_CHUNK_ROW) >= SLICE_BYTES:
+                size += len(row.get("head") or b"") + len(row.get("chunk", b"")) + _BYTES_PER_CHUNK_ROW
+                if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -107,6 +108,32 @@ def list_records(chunks: DataFrame) -> DataFrame:
     return whole.unionByName(resolved, allowMissingColumns=True)
 
 
+def _empty_folder(spark: SparkSession, folder: str) -> Folder:
+    target = Folder(spark, folder)
+    if any(target.matching("*")):
+        raise FileExistsError(f"{folder} is not empty")
+    target.make(".")
+    return target
+
+
+def _write(chunks: DataFrame, target: Folder, prepare: Callable[[Iterable[dict]], Iterator[dict]]) -> None:
+    """Write an archive per task from rows that come record by record."""
+    location = target.location
+
+    def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for part in slices(batch["chunk"]) for row in batch[part].to_pylist())
+        if (first := next(rows, None)) is None:
+            return
+        files, root = file_system(location)
+        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+        with replacing(files, f"{root}/{name}") as file:
+            file.writelines(compress_records(prepare(chain([first], rows))))
+        yield pa.record_batch({"archive": [name]})
+
+    chunks.mapInArrow(write_archive, "archive string").count()
+    target.mark_finished()
+
+
 def _chunk_rows(pages: DataFrame, min_revisit_bytes: int, chunk_bytes: int) -> DataFrame:
     """Each record's chunks, one after another. The first has the ``record``'s header; a revisit's is empty."""
     payloads = pages.selectExpr(
@@ -129,10 +156,12 @@ def _chunk_rows(pages: DataFrame, min_revisit_bytes: int, chunk_bytes: int) -> D
     )
 
 
-def _archive_chunks(archive: str, chunk_bytes: int) -> Iterator[dict]:
+def _archive_chunks(archive: str, chunk_bytes: int, strict: bool) -> Iterator[dict]:
     files, path = file_system(archive)
     try:
         with files.open_input_stream(path, compression=None) as file:
             yield from stream_chunks(file, chunk_bytes)
-    except (BrokenArchiveError, EOFError, zlib.error) as error:
-        raise BrokenArchiveError(f"{archive}: {error}") from error
+    except (BrokenArchiveError, BadGzipFile, EOFError, zlib.error) as error:
+        if strict:
+            raise BrokenArchiveError(f"{archive}: {error}") from error
+        yield {"error": str(error)}

@@ -21,26 +21,51 @@ class BrokenArchiveError(ValueError):
     """An archive is cut short, malformed, or at odds with its own digests."""
 
 
-def compress_records(chunks: Iterable[dict], date: str) -> Iterator[bytes]:
+def with_heads(chunks: Iterable[dict], date: str) -> Iterator[dict]:
+    """Give each first chunk the ``head`` that its ``record`` describes."""
+    for row in chunks:
+        yield row | {"head": _head(row["record"], date)} if row["chunk_no"] == 0 else row
+
+
+def verified(chunks: Iterable[dict]) -> Iterator[dict]:
+    """Pass chunk rows on, and fail at the first one that is missing, repeated or at odds with its running digest."""
+    awaited = None
+    for row in chunks:
+        place = archive, record_no, chunk_no = row["archive"], row["record_no"], row["chunk_no"]
+        if awaited is None:
+            awaited, digest = (archive, record_no, 0), hashlib.sha256()
+        digest.update(row["chunk"])
+        if place != awaited or digest.hexdigest() != row["digest_so_far"]:
+            break
+        awaited = None if row["is_last"] else (archive, record_no, chunk_no + 1)
+        yield row
+    if awaited:
+        raise BrokenArchiveError("{}: record {} lacks its true chunk {}".format(*awaited))
+
+
+def compress_records(chunks: Iterable[dict]) -> Iterator[bytes]:
     """The bytes of an archive with one gzip member per record, from each record's chunk rows in order."""
     for row in chunks:
         if row["chunk_no"] == 0:
             member = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_WINDOW)
-            yield member.compress(_head(row["record"], date))
+            yield member.compress(row["head"])
         yield member.compress(row["chunk"])
         if row["is_last"]:
             yield member.compress(b"\r\n\r\n") + member.flush()
 
 
 def stream_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    """The chunk rows of a plain or gzipped archive. The payload of an HTTP message is its body, as it was sent."""
+    """The chunk rows of a plain or gzipped archive. The payload of an HTTP message is its body, as it was sent.
+
+    A record's first row has its ``head``, all its bytes before the payload.
+    """
     stream = io.BufferedReader(file)
     if stream.peek(2).startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream, mode="rb"))
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
     record_no = 0
     while line := stream.readline(_LONGEST_HEAD):
         if line.startswith(b"WARC/"):
-            yield from _record_chunks(stream, record_no, chunk_bytes)
+            yield from _record_chunks(stream, line, record_no, chunk_bytes)
             record_no += 1
         elif line.strip():
             raise BrokenArchiveError(f"Record {record_no} does not start with a version line")
@@ -69,27 +94,28 @@ def _urn(name: str) -> str:
     return f"<{uuid.UUID(name, version=5).urn}>"
 
 
-def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """The header fields up to a blank line, by their names in lower case, and the number of bytes read."""
-    fields, name, used = {}, "", 0
-    while (line := stream.readline(limit - used)).strip(b"\r\n"):
-        used += len(line)
+def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
+    """The header fields up to a blank line, by their names in lower case, and the bytes read."""
+    fields, name, used = {}, "", bytearray()
+    while (line := stream.readline(limit - len(used))).strip(b"\r\n"):
+        used += line
         text = line.decode(errors="replace")
         if name and text[0] in " \t":
             fields[name] = f"{fields[name]} {text.strip()}".strip()
         else:
             name, _, value = text.partition(":")
             fields[name := name.lower()] = value.strip()
-    return fields, used + len(line)
+    return fields, bytes(used + line)
 
 
-def _record_chunks(stream: BinaryIO, record_no: int, chunk_bytes: int) -> Iterator[dict]:
-    fields, _ = _read_fields(stream, _LONGEST_HEAD)
+def _record_chunks(stream: BinaryIO, version_line: bytes, record_no: int, chunk_bytes: int) -> Iterator[dict]:
+    fields, header = _read_fields(stream, _LONGEST_HEAD)
     if not fields.get("content-length", "").isdecimal():
         raise BrokenArchiveError(f"Record {record_no} has no length")
-    size = int(fields["content-length"])
+    head, size = version_line + header, int(fields["content-length"])
     if fields.get("content-type", "").lower().startswith("application/http"):
-        size -= _read_fields(stream, min(size, _LONGEST_HEAD))[1]
+        _, http = _read_fields(stream, min(size, _LONGEST_HEAD))
+        head, size = head + http, size - len(http)
     page_id = fields.get("warc-page-id", "")
     record = {
         "record_no": record_no,
@@ -109,5 +135,5 @@ def _record_chunks(stream: BinaryIO, record_no: int, chunk_bytes: int) -> Iterat
         is_whole_response = end == size and record["record_type"] == "response"
         if is_whole_response and is_comparable and declared != _DIGEST_LABEL + digest.hexdigest():
             raise BrokenArchiveError(f"Record {record_no} does not have the digest that it declares")
-        progress = {"bytes_so_far": end, "digest_so_far": digest.hexdigest()}
-        yield record | {"chunk_no": chunk_no, "is_last": end == size, "chunk": chunk} | progress
+        progress = {"is_last": end == size, "bytes_so_far": end, "digest_so_far": digest.hexdigest()}
+        yield record | {"chunk_no": chunk_no, "head": None if chunk_no else head, "chunk": chunk} | progress

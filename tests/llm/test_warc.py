@@ -9,8 +9,8 @@ import zlib
 import pytest
 
 from rainlane.llm import jobs, sql
-from rainlane.llm.warc import list_records, read_chunks, write_archives
-from rainlane.llm.warc_format import BrokenArchiveError, compress_records, stream_chunks
+from rainlane.llm.warc import list_records, read_chunks, write_archives, write_chunks
+from rainlane.llm.warc_format import BrokenArchiveError, compress_records, stream_chunks, verified, with_heads
 from rainlane.operators.frames import small_table
 from tests.llm.corpus import run_sql, with_clashing_columns
 from tests.support import assert_same_rows, assert_same_table
@@ -60,7 +60,7 @@ def test_a_huge_record_needs_little_memory():
     record |= {"size": count << 16, "digest": digest.hexdigest()}
     rows = ({"record": record, "chunk_no": n, "is_last": n == count - 1, "chunk": chunk} for n in range(count))
     tracemalloc.start()
-    archive = io.BytesIO(b"".join(compress_records(rows, "2020-01-01T00:00:00Z")))
+    archive = io.BytesIO(b"".join(compress_records(with_heads(rows, "2020-01-01T00:00:00Z"))))
     read = [row["digest_so_far"] for row in stream_chunks(archive, len(chunk)) if row["is_last"]]
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
@@ -74,6 +74,33 @@ def test_archives_of_other_crawlers_are_read(spark, tmp_path):
     assert_same_rows(records, [("warcinfo", None, 4), ("response", "http://example.org/", 4), ("revisit", None, None)])
 
 
+def test_chosen_records_are_copied_byte_for_byte_from_scattered_chunks(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(FOREIGN)
+    chunks = read_chunks(spark, str(tmp_path), chunk_bytes=1).where("record_type != 'warcinfo'")
+    write_chunks(with_clashing_columns(chunks).repartition(3), str(tmp_path / "copy"))
+    (copy,) = (tmp_path / "copy").glob("*.warc.gz")
+    assert gzip.decompress(copy.read_bytes()) == FOREIGN[FOREIGN.index(b"WARC/1.0", 1) :]
+
+
+@pytest.mark.parametrize("numbers", [[1, 2, 3], [0, 2, 3], [0, 1, 1, 2, 3], [0, 1, 2], [0, 1, 2, 7], [0, 1, 2, -1]])
+def test_a_record_with_a_missing_repeated_or_altered_chunk_is_not_written(numbers):
+    rows = [row | {"archive": "crawl.warc"} for row in stream_chunks(io.BytesIO(FOREIGN), 1)]
+    assert list(verified(rows)) == rows
+    rows.append(rows[3] | {"chunk": b"?"})
+    with pytest.raises(BrokenArchiveError, match="crawl.warc: record 0"):
+        list(verified(rows[number] for number in numbers))
+
+
+def test_a_lenient_read_keeps_the_records_before_the_damage(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    (tmp_path / "cut.warc").write_bytes(FOREIGN[: FOREIGN.index(b"body") + 2])
+    (tmp_path / "garbled.warc.gz").write_bytes(gzip.compress(FOREIGN) + b"junk")
+    chunks = read_chunks(spark, str(tmp_path), chunk_bytes=1, strict=False)
+    errors = chunks.where("error IS NOT NULL").selectExpr("substring_index(archive, '/', -1)")
+    assert_same_rows(errors, [("cut.warc",), ("garbled.warc.gz",)])
+    assert_same_rows(list_records(chunks).select("record_type"), zip(["warcinfo", "warcinfo", "response", "revisit"]))
+
+
 @pytest.mark.parametrize(
     "archive",
     # Deliberately corrupted for the test.
