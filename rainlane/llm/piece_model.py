@@ -36,17 +36,19 @@ class PieceModel(NamedTuple):
 
 
 def read_piece_model(content: bytes) -> PieceModel:
-    """Read a unigram or BPE model. Fails for user-defined or unused pieces, and unusual treatments of spaces."""
+    """Read a unigram or BPE model. Fails for pieces that are marked unused, and for unusual treatments of spaces."""
     model = _fields(content)
     trainer, normaliser = (_latest(b"".join(model[number])) for number in (_TRAINER, _NORMALISER))
+    entries = list(map(_latest, model[_PIECES]))
     pieces = [
         Piece(entry[_TEXT].decode().replace(SPACE_MARK, " "), entry.get(_SCORE, 0.0), entry.get(_KIND, NORMAL))
-        for entry in map(_latest, model[_PIECES])
+        for entry in entries
     ]
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-    if model_type not in (_UNIGRAM, _BPE) or any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-        raise ValueError("Only unigram and BPE models without user-defined or unused pieces are supported")
-    if trainer.get(_SPACE_IS_SUFFIX, False) or not normaliser.get(_ESCAPE_SPACES, True):
+    if model_type not in (_UNIGRAM, _BPE) or any(piece.kind == UNUSED for piece in pieces):
+        raise ValueError("Only unigram and BPE models without unused pieces are supported")
+    has_plain_spaces = not normaliser.get(_ESCAPE_SPACES, True) or any(b" " in entry[_TEXT] for entry in entries)
+    if trainer.get(_SPACE_IS_SUFFIX, False) or has_plain_spaces:
         raise ValueError("Only models that mark a space at the start of a piece are supported")
     return PieceModel(
         pieces,

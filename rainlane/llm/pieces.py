@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, slices
 from rainlane.llm.frames import once_per_worker, whole_text
-from rainlane.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel, read_piece_model
+from rainlane.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel, read_piece_model
 from rainlane.llm.transducer import Transducer
 
 UNKNOWN_TEXT = " ⁇ "
@@ -67,7 +67,7 @@ class _Decoder:
         ]
         trims = model.adds_prefix or model.squeezes_spaces
         openings = [
-            spelling.removeprefix(b" ") if trims and piece.kind == NORMAL else spelling
+            spelling.removeprefix(b" ") if trims and piece.kind in (NORMAL, USER_DEFINED) else spelling
             for spelling, piece in zip(spellings, model.pieces)
         ]
         self._spellings = pa.array(spellings + openings, pa.large_binary())

@@ -1,6 +1,7 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers over UTF-8 bytes.
 
 - The normaliser rewrites characters and spaces. It is deterministic and weighs nothing.
+- User-defined pieces are picked out from left to right, the longest first. Each is the only arc over its bytes.
 - The lexicon is the closure of a trie of all pieces, and a piece weighs minus its score. A fallback arc
   reads any character that is no piece and writes its bytes.
 - For a BPE model, the grammar's state is the last piece. An arc weighs 0 if the merges would leave the two
@@ -11,7 +12,7 @@ Composing the cascade with a text gives an acyclic lattice, and the text's encod
 in the tropical semiring (min, +). The lattices of many texts are built and searched in step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rainlane.llm.arrays import binary_array, bounds_of, flat_bytes, owners_of, slices
-from rainlane.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from rainlane.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from rainlane.llm.words import Tokens, WordEncoder, Words
 
 # A fallback arc weighs this much more than the worst piece.
@@ -35,7 +36,12 @@ class Transducer:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._rules, self._replacements = _Trie(list(model.rewrites)), list(model.rewrites.values())
+        fixed = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == USER_DEFINED}
+        self._fixed_texts, self._fixed_ids = pa.array([*fixed], pa.large_binary()), np.array([*fixed.values()], "<u4")
+        self._fixed = _Trie(self._fixed_texts.to_pylist())
+        # A user-defined piece is a rule that changes nothing and goes before all others.
+        shielded = [text.replace(" ", SPACE_MARK).encode() for text in fixed]
+        self._rules, self._replacements = _Trie([*model.rewrites, *shielded]), [*model.rewrites.values(), *shielded]
         ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == NORMAL}
         weights = {text: -model.pieces[number].score for text, number in ids.items()}
         # Arcs are labelled with symbols: the pieces, their other characters, and last of all any other character.
@@ -57,6 +63,10 @@ class Transducer:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._spanned[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
+        if len(self._fixed_ids):
+            for start, end, _ in self._fixed.leftmost_longest(data, bounds):
+                is_cut[start:end] = False
+                is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         segments = binary_array(data, cuts).dictionary_encode()
         words = Words(segments.dictionary, segments.indices.to_numpy(), np.searchsorted(cuts, bounds))
@@ -81,20 +91,23 @@ class Transducer:
     def _rewrite(self, texts: pa.Array) -> pa.Array:
         """From left to right, apply the longest rule that matches."""
         data, bounds = flat_bytes(texts)
-        starts, ends, rules = self._rules.matches(data, bounds)
         parts, done, growth = [], 0, np.zeros(len(texts), np.int64)
-        for match in np.lexsort((-ends, starts)):
-            if starts[match] >= done:
-                parts += [data[done : starts[match]], self._replacements[rules[match]]]
-                done = ends[match]
-                growth[np.searchsorted(bounds, done) - 1] += len(parts[-1]) - (done - starts[match])
+        for start, end, rule in self._rules.leftmost_longest(data, bounds, favoured_from=len(self._model.rewrites)):
+            parts += [data[done:start], self._replacements[rule]]
+            growth[np.searchsorted(bounds, end) - 1] += len(parts[-1]) - (end - start)
+            done = end
         rewritten = np.frombuffer(b"".join([*parts, data[done:]]), np.uint8)
         return binary_array(rewritten, bounds + bounds_of(growth)).cast(pa.string())
 
     def _search_in_slices(self, segments: pa.Array) -> Tokens:
-        found = [self._search(*flat_bytes(segments[part])) for part in slices(segments, _LATTICE_BYTES)]
+        fixed = pc.index_in(segments, self._fixed_texts).fill_null(-1).to_numpy()
+        is_fixed = fixed >= 0
+        free = pc.if_else(is_fixed, b"", segments)
+        found = [self._search(*flat_bytes(free[part])) for part in slices(free, _LATTICE_BYTES)]
+        ids = np.concatenate([tokens.ids for tokens in found])
         lengths = np.concatenate([np.diff(tokens.bounds) for tokens in found])
-        return Tokens(np.concatenate([tokens.ids for tokens in found]), bounds_of(lengths))
+        ids = np.insert(ids, bounds_of(lengths)[:-1][is_fixed], self._fixed_ids[fixed[is_fixed]])
+        return Tokens(ids, bounds_of(lengths + is_fixed))
 
     def _compose(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The first byte, end and symbol of every arc in the segments' lattices."""
@@ -171,6 +184,15 @@ class _Trie:
             ends, states = ends[alive], states[alive]
         return tuple(map(np.concatenate, zip(*found)))
 
+    def leftmost_longest(self, data: np.ndarray, bounds: np.ndarray, favoured_from: int = 0) -> Iterator[tuple]:
+        """The matches of a scan that never looks back. A key numbered below ``favoured_from`` yields to any other."""
+        starts, ends, keys = self.matches(data, bounds)
+        done = 0
+        for match in np.lexsort((-ends, keys < favoured_from, starts)):
+            if starts[match] >= done:
+                done = ends[match]
+                yield starts[match], done, keys[match]
+
 
 class _MergeGrammar:
     """Weighs pairs of symbols. Its arcs, one per pair, are too many to list, so they are made on demand."""

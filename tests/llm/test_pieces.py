@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from rainlane.llm import jobs, words
-from rainlane.llm.piece_model import CONTROL, NORMAL, UNKNOWN, USER_DEFINED, read_piece_model
+from rainlane.llm.piece_model import CONTROL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, read_piece_model
 from rainlane.llm.pieces import decode_documents, encode_documents
 from rainlane.llm.transducer import Transducer
 from rainlane.operators.frames import small_table
@@ -32,23 +32,28 @@ def model_file(pieces: list[tuple[str, float, int]], is_bpe: bool) -> bytes:
     return b"".join(b"\x0a%c%s" % (len(entry), entry) for entry in entries) + b"\x12\x02\x18%c" % (1 + is_bpe)
 
 
-def random_model(is_bpe: bool) -> bytes:
+def random_model(is_bpe: bool, user_defined: tuple[str, ...] = ()) -> bytes:
     """Pieces may span spaces, ``d`` is no piece of its own, and BPE scores often tie."""
     draw = random.Random(3)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("abcd▁", repeat=size)]
     texts = [*"abc▁", *(text for text in longer if draw.random() < 1.3 / len(text))]
-    return model_file([(text, -draw.randint(1, 9) - draw.random() * (not is_bpe), NORMAL) for text in texts], is_bpe)
+    learned = [(text, -draw.randint(1, 9) - draw.random() * (not is_bpe), NORMAL) for text in texts]
+    learned = [piece for piece in learned if piece[0] not in user_defined]
+    return model_file(learned + [(text, 0, USER_DEFINED) for text in user_defined], is_bpe)
 
 
-@pytest.fixture(scope="module", params=["published", "tied merges", "unigram with rewrites"])
+@pytest.fixture(scope="module", params=["published", "tied merges", "unigram with rewrites", "own bpe", "own unigram"])
 def model(request) -> bytes:
     if request.param == "published":
         return Path(jobs.tokenizer_path(jobs.PIECE_MODEL)).read_bytes()
     if request.param == "tied merges":
         return random_model(is_bpe=True)
     options = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
-    normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc", **options)
-    return random_model(is_bpe=False) + normaliser.serialized_model_proto()
+    normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc", **options).serialized_model_proto()
+    if request.param == "own bpe":
+        # These user-defined pieces overlap each other, learned pieces and the normaliser's rules.
+        return random_model(True, ("ab", "abc", "ba", "▁d", "\n", "\r\n", "ﬁ", "the", "<0x41>")) + normaliser
+    return random_model(False, ("\n", "ﬁ", "the", "ing") if request.param == "own unigram" else ()) + normaliser
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +108,7 @@ def test_decoding_gives_the_texts_back(spark):
     assert_same_rows(decode_documents(encoded, path), texts)
 
 
-def test_an_unsupported_model_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        read_piece_model(model_file([("a", 0, USER_DEFINED)], is_bpe=True))
+@pytest.mark.parametrize("piece, reason", [(("a", 0, UNUSED), "unused"), (("a b", 0, USER_DEFINED), "mark a space")])
+def test_an_unsupported_model_is_refused(piece, reason):
+    with pytest.raises(ValueError, match=reason):
+        read_piece_model(model_file([piece], is_bpe=True))
