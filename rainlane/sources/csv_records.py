@@ -10,8 +10,9 @@ import csv
 import io
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import BinaryIO
+from itertools import islice, tee
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ def read_headers(files: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For files with a ``path`` and ``length``: each ``record`` below the header, its ``path`` and ``record_no``.
 
-    Records end in a line feed, with or without a carriage return. Empty lines are counted but not returned.
+    Records end in a line feed, with or without a carriage return, or in a bare carriage return if the file's header
+    does. Empty lines are counted but not returned.
     """
     size = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, size // block_bytes)
@@ -68,10 +70,54 @@ def read_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return blocks.repartition(tasks, "path", "start").mapInArrow(partial(_records, block_bytes), schema)
 
 
+class _CsvFile:
+    """An open file's ``header`` and its lines, which end as the header does."""
+
+    def __init__(self, file: io.BufferedReader):
+        self._file = file
+        text = io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="")
+        lines, again = tee(text)
+        records = csv.reader(lines)
+        self.header = next(records, [])
+        self.line_end = "\r" if "".join(islice(again, records.line_num)).endswith("\r") else "\n"
+        text.detach()
+
+    def block_lines(self, start: int, size: int) -> pa.Array:
+        """The lines that start within a range of bytes."""
+        self._file.seek(max(start - 1, 0))
+        skipped = len(self._to_line_end()) - 1 if start else 0
+        text = self._file.read(max(size - skipped, 0))
+        return self._split(text and self._to_line_end(text))
+
+    def rest_of_record(self) -> Iterator[pa.Array]:
+        """The next lines, up to the one that leaves no quoted field open."""
+        while len(line := self._split(self._to_line_end())):
+            yield line
+            if not _states(line)[1, 1]:
+                return
+
+    def _to_line_end(self, begun: bytes = b"") -> bytes:
+        parts, end = [begun], self.line_end.encode()
+        while not parts[-1].endswith(end) and (ahead := self._file.peek()):
+            parts.append(self._file.read(ahead.find(end) + 1 or len(ahead)))
+        return b"".join(parts)
+
+    def _split(self, text: bytes) -> pa.Array:
+        decoded = [text.decode(errors="replace").removesuffix(self.line_end)] if text else []
+        return pc.split_pattern(pa.array(decoded, pa.string()), self.line_end).flatten()
+
+
+@contextmanager
+def _open(location: str) -> Iterator[_CsvFile]:
+    files, path = file_system(location)
+    with io.BufferedReader(files.open_input_file(path)) as file:
+        yield _CsvFile(file)
+
+
 def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def names(path: str) -> list[str]:
-        with io.TextIOWrapper(_open(path), "utf-8-sig", errors="replace", newline="") as file:
-            return [column_name(header) for header in next(csv.reader(file), [])]
+        with _open(path) as file:
+            return [column_name(header) for header in file.header]
 
     for batch in batches:
         yield batch.append_column("names", pa.array(map(names, batch["path"].to_pylist()), pa.list_(pa.string())))
@@ -80,7 +126,7 @@ def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _outline(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         with _open(block["path"]) as file:
-            states = _states(_block_lines(file, block["start"], block_bytes))
+            states = _states(file.block_lines(block["start"], block_bytes))
         found = {"ends_inside": states[:, -1].tolist(), "records": (~states[:, :-1]).sum(axis=1).tolist()}
         yield pa.RecordBatch.from_pylist([block | found])
 
@@ -88,43 +134,18 @@ def _outline(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _records(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         with _open(block["path"]) as file:
-            lines = _block_lines(file, block["start"], block_bytes)
+            lines = file.block_lines(block["start"], block_bytes)
             inside = _states(lines)[int(block["starts_inside"])]
             starts = np.flatnonzero(~inside[:-1])
             if len(starts) and inside[-1]:
-                lines = pa.concat_arrays([lines, *_rest_of_record(file)])
-        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(lines)).astype(np.int32), lines), "\n")
-        records, numbers = pc.utf8_rtrim(joined, "\r"), block["before"] + np.arange(len(starts))
+                lines = pa.concat_arrays([lines, *file.rest_of_record()])
+        grouped = pa.ListArray.from_arrays(np.append(starts, len(lines)).astype(np.int32), lines)
+        records = pc.utf8_rtrim(pc.binary_join(grouped, file.line_end), "\r")
+        numbers = block["before"] + np.arange(len(starts))
         rows = pa.record_batch({"path": pa.repeat(block["path"], len(starts)), "record_no": numbers, "record": records})
         yield rows.filter(pc.and_(pc.not_equal(records, ""), numbers > 0))
 
 
-def _open(location: str) -> BinaryIO:
-    files, path = file_system(location)
-    return io.BufferedReader(files.open_input_file(path))
-
-
-def _decoded(text: bytes) -> str:
-    return text.decode(errors="replace").removesuffix("\n")
-
-
-def _block_lines(file: BinaryIO, start: int, size: int) -> pa.Array:
-    """The lines that start within a range of bytes."""
-    file.seek(max(start - 1, 0))
-    skipped = len(file.readline()) - 1 if start else 0
-    text = file.read(max(size - skipped, 0))
-    if text and not text.endswith(b"\n"):
-        text += file.readline()
-    return pc.split_pattern(pa.array([_decoded(text)] if text else [], pa.string()), "\n").flatten()
-
-
-def _rest_of_record(file: BinaryIO) -> Iterator[pa.Array]:
-    for text in file:
-        yield (line := pa.array([_decoded(text)]))
-        if not _states(line)[1, 1]:
-            return
-
-
 def _states(lines: pa.Array) -> np.ndarray:
     """Whether a quoted field is open before each line and after the last: for a start outside one, and inside."""
     quoted = np.flatnonzero(pc.match_substring(lines, '"'))

@@ -38,14 +38,14 @@ def test_csv_gives_back_every_value(spark, tmp_path):
     assert_same_rows(read_csv(spark, path, "id long, b string"), [(row[3], row[1]) for row in rows])
 
 
-@pytest.mark.parametrize("block_bytes", [7, 500])
-def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("block_bytes, line_end", [(7, "\r\n"), (500, "\r\n"), (90, "\r")])
+def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, block_bytes, line_end):
     # Made-up text from the characters that CSV treats specially.
     pick, path = random.Random(4), tmp_path / "export.csv"
     rows = [(n, "".join(pick.choices('",\\\n\r é', k=pick.choice([1, 2, 5, 40])))) for n in range(150)]
     with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([("ID", "Note"), *rows])
-        file.write('150,a 5" pipe\n151,"last\none"')
+        csv.writer(file, lineterminator=line_end).writerows([("ID", "Note"), *rows])
+        file.write(f'150,a 5" pipe{line_end[-1]}151,"last\none"')
     read = read_csv(spark, str(path), "id int, note string", block_bytes=block_bytes)
     found = read.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:2] for row in found], [*rows, (150, 'a 5" pipe'), (151, "last\none")])
@@ -83,6 +83,7 @@ def test_station_files_are_read_by_header_and_numbered_across_splits(spark, tmp_
     many_lines = "".join(f"{n},2014-7-1,{n}\n" for n in range(500))
     (tmp_path / "A.csv").write_text(f"index,date,actual_mean_temp\n{many_lines}")
     (tmp_path / "B.csv").write_bytes(b'Actual_Mean_Temp,other,"date"\r\n71.0,"x,y",2014-7-2\r\n\r\n,,2014-7-3\r\n')
+    (tmp_path / "D.csv").write_bytes(b'date,"a\nnote",actual_mean_temp\r2014-7-6,"x\ry",72\r2014-7-7,,73')
     (tmp_path / "empty.csv").write_text("date\n")
     (tmp_path / "notes.txt").write_text("date\n2014-7-4\n")
     for name in ("old", "year=2014", "folder.csv"):
@@ -90,6 +91,7 @@ def test_station_files_are_read_by_header_and_numbered_across_splits(spark, tmp_
         (tmp_path / name / "C.csv").write_text("date\n2014-7-5\n")
     expected = [("A", n + 1, n, "2014-7-1", n) for n in range(500)]
     expected += [("B", 1, None, "2014-7-2", 71), ("B", 3, None, "2014-7-3", None)]
+    expected += [("D", 1, None, "2014-7-6", 72), ("D", 2, None, "2014-7-7", 73)]
     lines = read_station_files(spark, str(tmp_path), block_bytes=1000)
     assert_same_rows(lines.select("station", "line_no", "file_index", "obs_date", "actual_mean_temp"), expected)
 
