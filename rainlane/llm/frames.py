@@ -16,6 +16,9 @@ from rainlane.workspace import new_folder
 Built = TypeVar("Built")
 Store = Callable[[DataFrame], DataFrame]
 
+# How much sampled text one task fits a model on.
+SAMPLE_BYTES = 64 << 20
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -78,9 +81,13 @@ def once_per_worker(spark: SparkSession, content: bytes, build: Callable[[bytes]
     return built
 
 
-def sample_texts(rows: DataFrame, by: str, share: Column, limit: int) -> DataFrame:
-    """Draw a ``share`` of each group's distinct texts, and at most ``limit``. The texts alone decide the draw."""
+def sample_texts(rows: DataFrame, by: str, share: Column, limit: int, byte_limit: int) -> DataFrame:
+    """Draw a ``share`` of each group's distinct texts, each with its ``place``. The texts alone decide the draw.
+
+    A group ends after ``limit`` texts, or with the one that brings it to ``byte_limit``. No text is cut.
+    """
     draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(2**53)) / 2**53
     drawn = rows.where(draw < share).select(by, "text").distinct()
-    place = F.row_number().over(Window.partitionBy(by).orderBy(draw, "text"))
-    return drawn.withColumn("place", place).where(F.col("place") <= limit)
+    so_far, size = Window.partitionBy(by).orderBy(draw, "text"), F.octet_length("text")
+    placed = drawn.withColumns({"place": F.row_number().over(so_far), "before": F.sum(size).over(so_far) - size})
+    return placed.where((F.col("place") <= limit) & (F.col("before") < byte_limit)).drop("before")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import bounds_of, owners_of
-from rainlane.llm.frames import sample_texts, unwrap, whole_text, wrapped
+from rainlane.llm.frames import SAMPLE_BYTES, sample_texts, unwrap, whole_text, wrapped
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -41,18 +41,23 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, centroids_per_language: int = 4, texts_per_language: int = 2000, rejection_ratio: float = 0.4
+    labelled: DataFrame,
+    centroids_per_language: int = 4,
+    texts_per_language: int = 2000,
+    rejection_ratio: float = 0.4,
+    bytes_per_language: int = SAMPLE_BYTES,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
-    The centroids are fitted on at most ``texts_per_language`` distinct texts. The document frequencies and
-    the floors come from all rows: a floor is ``rejection_ratio`` times the median cosine of a language's
-    texts in a length class. With no usable row the model knows no language. Labels that would need more than
-    ``MAX_CENTROIDS`` centroids are refused before any text is read.
+    The centroids are fitted on at most ``texts_per_language`` distinct texts, up to about ``bytes_per_language``.
+    The document frequencies and the floors come from all rows: a floor is ``rejection_ratio`` times the median
+    cosine of a language's distinct texts in a length class. Copies thus neither thin a sample nor set a floor.
+    With no usable row the model knows no language. Labels that would need more than ``MAX_CENTROIDS`` centroids
+    are refused.
     """
     training = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").alias("lang"), whole_text())
     most_languages = MAX_CENTROIDS // centroids_per_language
-    sizes = training.groupBy("lang").count().take(most_languages + 1)
+    sizes = training.groupBy("lang").agg(F.approx_count_distinct("text")).take(most_languages + 1)
     if len(sizes) > most_languages:
         raise ValueError(f"More than {most_languages} languages: merge labels or lower centroids_per_language")
     idf = _inverse_frequencies(training)
@@ -64,7 +69,7 @@ def fit_languages(
         found = {"number": np.arange(len(centroids)), "centroid": pa.array(list(centroids), pa.list_(pa.float32()))}
         return pa.table({"lang": texts["lang"][: len(centroids)]} | found)
 
-    sample = sample_texts(training, "lang", share[F.col("lang")], texts_per_language)
+    sample = sample_texts(training, "lang", share[F.col("lang")], texts_per_language, bytes_per_language)
     fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, number bigint, centroid array<float>").toArrow()
     fitted = fitted.sort_by([("lang", "ascending"), ("number", "ascending")])
     centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES).T.copy()
@@ -139,9 +144,9 @@ def _spherical_kmeans(texts: pa.Array, idf: np.ndarray, count: int) -> np.ndarra
 
 def _median_cosines(training: DataFrame, model: LanguageModel) -> np.ndarray:
     """Per centroid and length class, the median for its language. A class without texts is interpolated."""
-    judged = training.select("lang", _verdict(model).alias("verdict"))
+    judged = training.select("lang", F.xxhash64("text").alias("key"), _verdict(model).alias("verdict"))
     step = F.expr(f"int(verdict.score * {_COSINE_STEPS})").alias("step")
-    counted = judged.groupBy("lang", "verdict.lang_pred", "verdict.length_class", step).count()
+    counted = judged.groupBy("lang", "verdict.lang_pred", "verdict.length_class", step).agg(F.count_distinct("key"))
     histograms = {lang: np.zeros((_LENGTH_CLASSES, _COSINE_STEPS + 1)) for lang in model.languages}
     for lang, _, length_class, step, count in counted.where("lang = lang_pred AND length_class > 0").collect():
         histograms[lang][length_class, step] = count

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import slices
-from rainlane.llm.frames import sample_texts, unwrap, whole_text, wrapped
+from rainlane.llm.frames import SAMPLE_BYTES, sample_texts, unwrap, whole_text, wrapped
 from rainlane.llm.quality_signals import FEATURES, LABELLERS, TextSignals
 
 _EM_STEPS = 200
@@ -52,18 +52,20 @@ class QualityModel:
     weights: np.ndarray
 
 
-def fit_quality(docs: DataFrame, training_texts: int = 20_000) -> QualityModel:
+def fit_quality(docs: DataFrame, training_texts: int = 20_000, bytes_per_fit: int = SAMPLE_BYTES) -> QualityModel:
     """Fit the label model on the votes on all texts, and the scorer on at most ``training_texts`` distinct ones.
 
-    The scorer is fitted on bounded shares of them side by side, and the weights are averaged. Nothing but
-    ``text`` is used. Without any text, the scorer gives one half to every text that has a word.
+    Copies of a text count once; otherwise a much-copied one would define a class by itself. The scorer is fitted
+    on shares of up to about ``bytes_per_fit`` side by side, and the weights are averaged. Nothing but ``text``
+    is used. Without any text, the scorer gives one half to every text that has a word.
     """
     texts = docs.select(whole_text())
     patterns, counts = _vote_counts(texts)
     labels = fit_label_model(patterns, counts)
     shares = max(1, math.ceil(min(training_texts, counts.sum()) / _TEXTS_PER_FIT))
     dealt = texts.withColumn("share", F.pmod(F.xxhash64("text"), F.lit(shares)))
-    sample = sample_texts(dealt, "share", F.lit(training_texts / max(1, int(counts.sum()))), training_texts // shares)
+    drawn = F.lit(training_texts / max(1, int(counts.sum())))
+    sample = sample_texts(dealt, "share", drawn, training_texts // shares, bytes_per_fit)
 
     def fit_share(rows: pa.Table) -> pa.Table:
         weights = _fit_scorer(rows.sort_by("place")["text"].combine_chunks(), labels)
@@ -113,17 +115,18 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
 
 
 def _vote_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of votes, at most three to the power of the number of labellers, and their counts."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch["text"][part] for batch in batches for part in slices(batch["text"], _SIGNAL_BYTES)):
-            patterns, counts = np.unique(TextSignals(some).votes(), axis=0, return_counts=True)
-            yield pa.record_batch({"votes": list(patterns), "texts": counts})
-
-    tallies = texts.mapInArrow(tally, "votes array<tinyint>, texts bigint")
-    found = sorted(tallies.groupBy("votes").sum("texts").collect())
-    patterns = np.array([votes for votes, _ in found], np.int8).reshape(-1, len(LABELLERS))
-    return patterns, np.array([count for _, count in found], np.int64)
+    """The rows of votes, at most three to the power of the number of labellers, and their numbers of distinct texts."""
+    choices = (3,) * len(LABELLERS)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SIGNAL_BYTES)):
+            patterns = np.ravel_multi_index(TextSignals(rows["text"]).votes().T + 1, choices)
+            yield pa.record_batch({"pattern": patterns, "key": rows["key"]})
+
+    voted = texts.withColumn("key", F.xxhash64("text")).mapInArrow(vote, "pattern bigint, key bigint")
+    found = voted.groupBy("pattern").agg(F.count_distinct("key")).toArrow().sort_by("pattern")
+    patterns, counts = (column.to_numpy() for column in found.columns)
+    return np.column_stack(np.unravel_index(patterns, choices)) - 1, counts
 
 
 def _fit_scorer(texts: pa.Array, labels: LabelModel) -> np.ndarray:

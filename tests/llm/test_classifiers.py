@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rainlane.llm import jobs
+from rainlane.llm.frames import sample_texts
 from rainlane.llm.language_id import fit_languages, identify_languages
 from rainlane.llm.quality import fit_label_model, fit_quality, score_quality
 from rainlane.llm.quality_signals import TextSignals
@@ -38,6 +40,19 @@ def test_a_language_may_have_two_scripts_and_others_are_rejected(spark):
     assert {row.verdict for row in judged} == {"extra"}
 
 
+def test_a_much_copied_text_does_not_crowd_its_language_out(spark):
+    rows = [(prose(seed, 80, parts), lang) for seed in range(12) for parts, lang in [(LATIN, "a"), (OTHER, "b")]]
+    copies = spark.range(20_000).selectExpr("'404'", "'a'")
+    model = fit_languages(small_table(spark, rows, "text string, lang string").union(copies), 2, 20)
+    assert set(model.languages) == {"a", "b"}
+
+
+def test_a_sample_ends_at_its_number_of_texts_or_of_bytes(spark):
+    texts = spark.range(10, 90).selectExpr("id % 2 AS is_long", "repeat(id, if(id % 2 = 1, 50, 1)) AS text")
+    sample = sample_texts(texts.union(texts), "is_long", F.lit(1.0), 20, 250)
+    assert_same_rows(sample.groupBy("is_long").agg(F.count_distinct("text"), F.max("place")), [(0, 20, 20), (1, 3, 3)])
+
+
 def test_a_model_without_languages_rejects_only_letterless_texts(spark):
     docs = small_table(spark, [("word", None), ("1", None)], "text string, lang string")
     judged = identify_languages(docs, fit_languages(docs)).drop("lang")
@@ -75,6 +90,14 @@ def test_a_corpus_without_junk_is_kept(spark, sample_tables):
     assert_same_rows(dropped.select("doc_id", "score", "verdict"), [(-1, 0.0, "extra"), (-2, 0.0, "extra")])
 
 
+def test_copies_of_a_junk_text_do_not_sway_the_quality_model(spark):
+    # Junk made up for the test.
+    rows = [*((seed, prose(seed, 60)) for seed in range(40)), (-1, "BUY!! NOW!! " * 40)]
+    plain, flooded = (fit_quality(documents(spark, rows + rows[-1:] * copies)) for copies in (0, 20))
+    assert np.array_equal(plain.labels.accuracies, flooded.labels.accuracies)
+    assert np.array_equal(plain.weights, flooded.weights)
+
+
 def test_signals_do_not_depend_on_neighbouring_texts():
     texts = [text or "" for _, text in ODD_TEXTS]
     together, apart = TextSignals(pa.array(texts)), [TextSignals(pa.array([text])) for text in texts]
