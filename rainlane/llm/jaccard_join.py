@@ -209,14 +209,15 @@ def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     both = np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy())
     sides = []
     for sets in (left, right):
-        columns = pc.index_in(sets.flatten(), pa.array(both)).fill_null(-1).to_numpy()
-        sides.append((len(sets), sets.value_parent_indices().to_numpy(), columns))
+        columns = pc.index_in(sets.flatten(), pa.array(both)).fill_null(-1).to_numpy().astype(np.int64)
+        order = np.argsort(columns)
+        sides.append((len(sets), sets.value_parent_indices().to_numpy()[order], columns[order]))
     shared = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, len(both), _SHINGLES_PER_PRODUCT):
         width = min(_SHINGLES_PER_PRODUCT, len(both) - start)
         strips = [np.zeros((count, width), np.float32) for count, _, _ in sides]
         for strip, (_, rows, columns) in zip(strips, sides):
-            inside = (columns >= start) & (columns < start + width)
+            inside = slice(*np.searchsorted(columns, [start, start + width]))
             strip[rows[inside], columns[inside] - start] = 1
         shared += (strips[0] @ strips[1].T).astype(np.int64)
     return shared
