@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import bounds_of, pack, slices, unpack
 from rainlane.llm.frames import Store, scratch_tables, whole_text
+from rainlane.llm.memory import limit_batches, release_after_task
 from rainlane.llm.words import hash_strings, split_words
 from rainlane.operators.frames import union_by_name
 
@@ -70,11 +71,17 @@ def word_blocks(docs: DataFrame, role: Column, store: Store) -> DataFrame:
     """Store documents as rows with a ``block`` number, a ``role`` and their numbers of ``texts`` and ``words``."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
+        waiting = {}
         for batch in batches:
             for value in batch["role"].unique().to_pylist():
-                alike = batch.filter(pc.equal(batch["role"], value))
-                yield from (_block_row(alike[part], value) for part in slices(alike["text"], BLOCK_BYTES))
+                alike = pa.concat_batches([waiting.get(value, batch[:0]), batch.filter(pc.equal(batch["role"], value))])
+                *full, rest = slices(alike["text"], BLOCK_BYTES)
+                waiting[value] = alike[rest]
+                yield from (_block_row(alike[part], value) for part in full)
+        yield from (_block_row(rest, value) for value, rest in waiting.items())
 
+    limit_batches(docs.sparkSession)
     schema = """
         role bigint, texts bigint, words bigint,
         doc_ids array<bigint>, vocabulary binary, codes binary, lengths binary"""
@@ -131,6 +138,7 @@ def _block_row(docs: pa.RecordBatch, role: int) -> pa.RecordBatch:
 
 
 def _read_block(rows: pa.RecordBatch | pa.Table, row: int) -> WordBlock:
+    release_after_task()
     vocabulary, codes, lengths = (rows[name][row].as_py() for name in ("vocabulary", "codes", "lengths"))
     hashes = np.frombuffer(vocabulary, "<u8")[unpack(codes).view(np.int64)]
     return WordBlock(rows["doc_ids"][row].values, hashes, bounds_of(unpack(lengths)))
@@ -199,6 +207,7 @@ def _replies(questions: pa.Table, pool: _Pool, totals: np.ndarray, without: np.n
 
 
 def _pool(questions: pa.Table) -> _Pool:
+    release_after_task()
     keys = [np.cumsum(unpack(gaps.as_py())) for gaps in questions["gaps"]]
     return _Pool(*np.unique(np.concatenate(keys), return_inverse=True), bounds_of([len(asked) for asked in keys]))
 

@@ -22,6 +22,7 @@ from rainlane.llm.bloom import bloom_filter, with_suspicion
 from rainlane.llm.components import connected_components, local_roots
 from rainlane.llm.corpus_counts import COUNTED, count_keys, map_counted_blocks, word_blocks
 from rainlane.llm.frames import Store, scratch_tables, store, unwrap, wrapped
+from rainlane.llm.memory import release_after_task
 from rainlane.llm.partenum import SETS_SCHEMA, PartEnum
 from rainlane.operators.joins import join_lookup
 
@@ -181,6 +182,7 @@ def _compare(tiles: DataFrame, threshold: Fraction, every_link: bool) -> DataFra
     """The links of each tile: all of them, or just enough to connect the same sets."""
 
     def compare_tile(sets: pa.Table) -> pa.Table:
+        release_after_task()
         left, right = (np.flatnonzero(sets[side].to_numpy()) for side in ("is_left", "is_right"))
         shingles = sets["shingles"].combine_chunks()
         sizes = shingles.value_lengths().to_numpy().astype(np.int64)

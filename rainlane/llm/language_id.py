@@ -8,14 +8,15 @@ below what the language's training texts of the same length reach, as happens fo
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.llm.arrays import bounds_of, owners_of
 from rainlane.llm.frames import SAMPLE_BYTES, sample_texts, unwrap, whole_text, wrapped
+from rainlane.llm.memory import limit_batches, release_after_task
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -55,6 +56,7 @@ def fit_languages(
     With no usable row the model knows no language. Labels that would need more than ``MAX_CENTROIDS`` centroids
     are refused.
     """
+    limit_batches(labelled.sparkSession)
     training = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").alias("lang"), whole_text())
     most_languages = MAX_CENTROIDS // centroids_per_language
     sizes = training.groupBy("lang").agg(F.approx_count_distinct("text")).take(most_languages + 1)
@@ -84,16 +86,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language calls every text ``und`` but rejects only those. Ties go to the first language in alphabetical
     order. The results replace columns of the same names.
     """
+    limit_batches(docs.sparkSession)
     judged = docs.select(wrapped(docs), _verdict(model).alias("verdict"))
     return unwrap(judged, **{name: F.col("verdict")[name] for name in ("lang_pred", "score", "rejected")})
 
 
+@cache
+def _letter_table() -> np.ndarray:
+    return np.strings.isalpha(np.arange(0x110000, dtype="<u4").view("<U1"))
+
+
 def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct features and their counts. Any run of other characters than letters is one blank."""
-    is_letter = np.strings.isalpha(np.arange(0x110000, dtype="<u4").view("<U1"))
+    release_after_task()
     for text in texts:
         characters = np.frombuffer(f" {text.as_py().lower()} ".encode("utf-32-le"), "<u4")
-        letters = is_letter.take(characters)
+        letters = _letter_table().take(characters)
         characters = np.where(letters, characters, np.uint32(ord(" ")))[np.append(True, letters[1:] | letters[:-1])]
         hashes = [characters[: len(characters) * (len(characters) > 1)] * np.uint32(0x9E3779B1)]
         for extra in range(1, LONGEST_NGRAM):
@@ -127,17 +135,13 @@ def _spherical_kmeans(texts: pa.Array, idf: np.ndarray, count: int) -> np.ndarra
     """Unit centroids for texts in random order, grown from the first ones."""
     vectors = [vector for vector in _vectors(texts, idf) if len(vector[0])]
     centroids = np.zeros((min(count, len(vectors)), _FEATURES), np.float32)
-    if not vectors:
-        return centroids
     for centroid, (features, weights) in zip(centroids, vectors):
         centroid[features] = weights
-    bounds = bounds_of([len(features) for features, _ in vectors])
-    features, weights = map(np.concatenate, zip(*vectors))
     for _ in range(_KMEANS_STEPS):
-        cosines = [np.add.reduceat(centroid[features] * weights, bounds[:-1]) for centroid in centroids]
-        clusters, nearest = np.unique(np.argmax(cosines, axis=0), return_inverse=True)
-        sums = np.bincount(nearest[owners_of(bounds)] * _FEATURES + features, weights, len(clusters) * _FEATURES)
-        centroids = sums.reshape(-1, _FEATURES).astype(np.float32)
+        columns, sums = centroids.T.copy(), np.zeros_like(centroids)
+        for features, weights in vectors:
+            sums[np.argmax(weights @ columns.take(features, axis=0))][features] += weights
+        centroids = sums[sums.any(axis=1)]
         centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
     return centroids
 

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from rainlane.llm.arrays import binary_array, bounds_of, slices
 from rainlane.llm.frames import once_per_worker, store_numbered, unwrap, whole_text, wrapped
+from rainlane.llm.memory import limit_batches, release_after_task
 from rainlane.llm.words import Tokens, WordEncoder, split_words
 from rainlane.operators.ranking import with_row_number
 
@@ -45,6 +46,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
     powers = max_length >> np.arange(max_length.bit_length())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             ids, bounds = encoder()(rows["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -63,6 +65,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
                 }
             )
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text())
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 

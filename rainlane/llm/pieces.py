@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, slices
 from rainlane.llm.frames import once_per_worker, whole_text
+from rainlane.llm.memory import limit_batches, release_after_task
 from rainlane.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel, read_piece_model
 from rainlane.llm.transducer import Transducer
 
@@ -30,12 +31,14 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     transducer = once_per_worker(docs.sparkSession, content, lambda model: Transducer(read_piece_model(model)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             tokens = transducer()(rows["text"])
             ids = list_array(tokens.ids.view("<i4"), tokens.bounds)
             columns = {"doc_id": rows["doc_id"], "ids": ids, "n_tokens": np.diff(tokens.bounds)}
             yield pa.record_batch(columns | {"round_trip": pc.equal(decode(ids), rows["text"])})
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text())
     return texts.mapInArrow(encode, "doc_id bigint, ids array<int>, n_tokens bigint, round_trip boolean")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import slices
 from rainlane.llm.frames import SAMPLE_BYTES, sample_texts, unwrap, whole_text, wrapped
+from rainlane.llm.memory import limit_batches, release_after_task
 from rainlane.llm.quality_signals import FEATURES, LABELLERS, TextSignals
 
 _EM_STEPS = 200
@@ -59,6 +60,7 @@ def fit_quality(docs: DataFrame, training_texts: int = 20_000, bytes_per_fit: in
     on shares of up to about ``bytes_per_fit`` side by side, and the weights are averaged. Nothing but ``text``
     is used. Without any text, the scorer gives one half to every text that has a word.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(whole_text())
     patterns, counts = _vote_counts(texts)
     labels = fit_label_model(patterns, counts)
@@ -68,6 +70,7 @@ def fit_quality(docs: DataFrame, training_texts: int = 20_000, bytes_per_fit: in
     sample = sample_texts(dealt, "share", drawn, training_texts // shares, bytes_per_fit)
 
     def fit_share(rows: pa.Table) -> pa.Table:
+        release_after_task()
         weights = _fit_scorer(rows.sort_by("place")["text"].combine_chunks(), labels)
         return pa.table({"share": rows["share"][:1], "texts": [len(rows)], "weights": [weights]})
 
@@ -86,6 +89,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
 
     @F.arrow_udf("weak_label double, score double")
     def judge(texts: pa.Array) -> pa.Array:
+        release_after_task()
         results = np.zeros((2, len(texts)))
         for part in slices(texts, _SIGNAL_BYTES):
             signals = TextSignals(texts[part])
@@ -94,6 +98,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
             results[:, part] = np.stack([model.labels.posteriors(signals.votes()), scores]) * (signals.sizes > 0)
         return pa.StructArray.from_arrays(list(results), ["weak_label", "score"])
 
+    limit_batches(docs.sparkSession)
     # The mark keeps the optimizer from running the function once for a filter and again for the result.
     judged = docs.select(wrapped(docs), judge.asNondeterministic()(whole_text()).alias("verdict"))
     score = F.col("verdict.score")
@@ -119,6 +124,7 @@ def _vote_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     choices = (3,) * len(LABELLERS)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_after_task()
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], _SIGNAL_BYTES)):
             patterns = np.ravel_multi_index(TextSignals(rows["text"]).votes().T + 1, choices)
             yield pa.record_batch({"pattern": patterns, "key": rows["key"]})
