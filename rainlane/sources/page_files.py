@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.values import percent_decode
 from rainlane.sources.folders import Folder
+from rainlane.sources.small_files import read_small_files
 from rainlane.sources.station_files import file_stem, has_file_name
 from rainlane.sources.task_files import file_system, replacing
 
@@ -21,11 +22,10 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     A folder holds only a path's newest download, so the file's time serves as its ``fetch_id``.
     Bytes that are not UTF-8 are replaced and do not stop the scan.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.unix_micros("modificationTime").alias("fetch_id"),
-        percent_decode(Folder(spark, folder).relative_path()).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+    return read_small_files(spark, folder).select(
+        F.unix_micros("modified").alias("fetch_id"),
+        percent_decode(F.col("name")).alias("file_path"),
+        F.col("modified").cast("timestamp_ntz").alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
 
