@@ -47,3 +47,12 @@ def test_records_run_on_across_slices_and_blocks(tmp_path, monkeypatch, slice_by
         (outline,) = next(csv_records._outline(block_bytes, block)).to_pylist()
         inside, before = outline["ends_inside"][inside], before + outline["records"][inside]
     assert [(row["record_no"], row["record"]) for row in found] == list(enumerate(records, 1))
+
+
+def test_a_long_station_file_is_handed_over_in_small_batches(tmp_path):
+    path, count = tmp_path / "K1.csv", 500_000
+    path.write_text("date,actual_mean_temp\n" + "2016-10-10,70\n" * count)
+    block = as_batches(path=str(path), start=0, starts_inside=False, before=0)
+    batches = list(csv_records._records(BLOCK_BYTES, block))
+    assert pa.Table.from_batches(batches)["record_no"].to_pylist() == list(range(1, count + 1))
+    assert max(batch["record"].nbytes for batch in batches) < 2 << 20
