@@ -1,4 +1,4 @@
-"""Random forests, grown by MLlib on prepared train rows."""
+"""Random forests of prepared train rows, as MLlib models."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.models.examples import VECTOR, as_examples, assembler, balanced_weight, class_sizes, task_count
+from rainlane.models.regression_trees import MAX_DEPTH, bin_edges, grow_trees
 from rainlane.models.serving import CLASS_CHANCES
+from rainlane.models.tree_export import as_forest_model
 from rainlane.operators.frames import available, small_table
 from rainlane.operators.splitting import SEED
 
@@ -65,8 +67,7 @@ def fit_forest_regressor(
     size, lowest, highest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
     if not size:
         return None
-    examples = _examples(train, features, label, F.lit(1.0), size)
-    forest = RandomForestRegressor(**settings.params(), featureSubsetStrategy="all", predictionCol=output).fit(examples)
+    forest = _regression_forest(_examples(train, features, label, F.lit(1.0), size), size, output, settings)
     # On a handful of rows a tree's bootstrap sample can be empty, and such a tree predicts 0.
     in_range = f"least(greatest({output}, {float(lowest)!r}D), {float(highest)!r}D) AS {output}"
     clamp = SQLTransformer(statement=f"SELECT * EXCEPT ({output}), {in_range} FROM __THIS__")
@@ -85,6 +86,18 @@ def feature_importances(spark: SparkSession, model: PipelineModel | None, top: i
     return small_table(spark, lines, "feature string, importance double, importance_rank int")
 
 
+def _regression_forest(
+    examples: DataFrame, size: int, output: str, settings: ForestSettings
+) -> RandomForestRegressionModel:
+    """The forest that MLlib would grow. It visits every row for each tree and level, so it gets only deep ones."""
+    params = settings.params() | {"featureSubsetStrategy": "all", "predictionCol": output}
+    if not (0 < settings.max_depth <= MAX_DEPTH and settings.trees > 0 and settings.max_bins > 1):
+        return RandomForestRegressor(**params).fit(examples)
+    edges = bin_edges(examples, size, settings.max_bins, settings.seed)
+    levels = grow_trees(examples, edges, settings.trees, settings.max_depth, settings.seed)
+    return as_forest_model(examples.sparkSession, levels, edges, params)
+
+
 def _examples(train: DataFrame, features: Sequence[str], label: str, weight: Column, size: int) -> DataFrame:
     order = available(train.select(*features), LEADING_FEATURES)
     return as_examples(train, features, label, weight, task_count(size, MIN_ROWS_PER_TASK), order)
