@@ -5,6 +5,8 @@ import pytest
 
 from rainlane.models.forests import ForestSettings, fit_forest_regressor
 from rainlane.models.serving import load_model, save_model, score
+from rainlane.plans import count_models
+from tests.job_runs import SMALL_FOREST
 from tests.odd_tables import NAN
 from tests.support import assert_same_rows
 from tests.test_models import matrix_table
@@ -73,3 +75,11 @@ def test_a_forest_refuses_numbers_that_are_not_finite(spark, feature, label):
     table, names = matrix_table(spark, np.array([[0.0], [feature]]), np.array([0.0, label]))
     with pytest.raises(Exception, match="must be finite"):
         fit_forest_regressor(table, names, "y", "guess", ForestSettings(trees=2))
+
+
+def test_forecasts_from_all_features_need_no_row_by_row_fit(spark, both_ways, sample_tables):
+    assert_same_rows(*both_ways(lambda: count_models.full_feature_count_models(spark, sample_tables, SMALL_FOREST)))
+
+
+def test_forecasts_from_awkward_tables_need_no_row_by_row_fit(spark, both_ways, odd_tables):
+    assert_same_rows(*both_ways(lambda: count_models.forest_count_model(spark, odd_tables, SMALL_FOREST)))
