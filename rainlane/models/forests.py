@@ -4,20 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainlane.models.classification_trees import grow_classifiers
 from rainlane.models.examples import VECTOR, as_examples, assembler, balanced_weight, class_sizes, task_count
 from rainlane.models.regression_trees import MAX_DEPTH, bin_edges, grow_trees
+from rainlane.models.sampling import features_per_node
 from rainlane.models.serving import CLASS_CHANCES
-from rainlane.models.tree_export import as_forest_model
+from rainlane.models.tree_export import as_classification_forest, as_regression_forest
 from rainlane.operators.frames import available, small_table
 from rainlane.operators.splitting import SEED
 
 MIN_ROWS_PER_TASK = 1000
+# A level of classification trees with more bins than this is left to MLlib, which takes it in several passes.
+MAX_BINS_PER_LEVEL = 2**24
 
 # The features on which trees tend to split first. Sorting by them keeps rows that take the same
 # branches together, which the processor's cache repays.
@@ -44,6 +48,10 @@ class ForestSettings:
             "cacheNodeIds": True,
         }
 
+    def suit_histograms(self) -> bool:
+        """Whether the trees are shallow enough to be grown a whole level at a time."""
+        return 0 < self.max_depth <= MAX_DEPTH and self.trees > 0 and self.max_bins > 1
+
 
 def fit_forest_classifier(
     train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, balanced: bool = True
@@ -54,7 +62,7 @@ def fit_forest_classifier(
         return None
     weight = balanced_weight(label, zeros, ones) if balanced else F.lit(1.0)
     examples = _examples(train, features, label, weight, zeros + ones)
-    forest = RandomForestClassifier(**settings.params(), featureSubsetStrategy="sqrt", weightCol="weight").fit(examples)
+    forest = _classification_forest(examples, zeros + ones, len(features), settings)
     # A copy leaves the training summary behind. It holds the session, which cannot always be sent to a task.
     scorer = forest.copy().setProbabilityCol(CLASS_CHANCES).setRawPredictionCol("").setPredictionCol("")
     return PipelineModel([assembler(features), scorer])
@@ -86,16 +94,31 @@ def feature_importances(spark: SparkSession, model: PipelineModel | None, top: i
     return small_table(spark, lines, "feature string, importance double, importance_rank int")
 
 
+def _classification_forest(
+    examples: DataFrame, size: int, features: int, settings: ForestSettings
+) -> RandomForestClassificationModel:
+    """The forest that MLlib would grow. It gets only large ones and those with labels other than 0 and 1."""
+    params = settings.params() | {"featureSubsetStrategy": "sqrt", "weightCol": "weight"}
+    bins = settings.trees * 2 ** (settings.max_depth - 1) * features_per_node(features) * settings.max_bins
+    weights = dict(examples.select("label", "weight").distinct().take(3))
+    if not (settings.suit_histograms() and 0 < bins <= MAX_BINS_PER_LEVEL and set(weights) == {0, 1}):
+        return RandomForestClassifier(**params).fit(examples)
+    edges = bin_edges(examples, size, settings.max_bins, settings.seed)
+    by_class = [weights[0], weights[1]]
+    levels = grow_classifiers(examples, edges, by_class, settings.trees, settings.max_depth, settings.seed)
+    return as_classification_forest(examples.sparkSession, levels, edges, params)
+
+
 def _regression_forest(
     examples: DataFrame, size: int, output: str, settings: ForestSettings
 ) -> RandomForestRegressionModel:
     """The forest that MLlib would grow. It visits every row for each tree and level, so it gets only deep ones."""
     params = settings.params() | {"featureSubsetStrategy": "all", "predictionCol": output}
-    if not (0 < settings.max_depth <= MAX_DEPTH and settings.trees > 0 and settings.max_bins > 1):
+    if not settings.suit_histograms():
         return RandomForestRegressor(**params).fit(examples)
     edges = bin_edges(examples, size, settings.max_bins, settings.seed)
     levels = grow_trees(examples, edges, settings.trees, settings.max_depth, settings.seed)
-    return as_forest_model(examples.sparkSession, levels, edges, params)
+    return as_regression_forest(examples.sparkSession, levels, edges, params)
 
 
 def _examples(train: DataFrame, features: Sequence[str], label: str, weight: Column, size: int) -> DataFrame:

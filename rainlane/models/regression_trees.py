@@ -23,6 +23,8 @@ MAX_DEPTH = 8
 # Bin edges are quantiles of about this many rows, or of the square of the number of bins if that is more.
 ROWS_FOR_EDGES = 10_000
 
+LEVEL_SCHEMA = "feature array<long>, cut array<long>, gain array<double>, children array<array<double>>"
+
 _MAX_BUNDLE_CELLS = 256
 
 
@@ -31,7 +33,7 @@ class Level:
     """The nodes of one depth, indexed by tree and node. Node ``n`` has the children ``2n`` and ``2n + 1``.
 
     Rows whose bin of ``feature`` is at most ``cut`` go left. A node without ``gain`` is a leaf, and sends all left.
-    ``children`` holds each child's number of draws, and the sums of their labels and squared labels.
+    ``children`` holds each child's number of draws and two sums: in a regression, of labels and squared labels.
     """
 
     feature: np.ndarray
@@ -64,20 +66,26 @@ class _Bundle:
 
 
 def bin_edges(examples: DataFrame, size: int, max_bins: int, seed: int) -> list[np.ndarray]:
-    """For each feature of ``size`` examples, the rising values at which trees may split it."""
+    """For each feature of ``size`` examples, whose weights average 1, the rising values at which trees may split it."""
     max_bins = min(max_bins, size)
     fraction = min(max(max_bins**2, ROWS_FOR_EDGES) / size, 1.0)
-    sample = plain_sample(examples.select(VECTOR), fraction, seed).select(vector_to_array(VECTOR)).toArrow()
+    drawn = plain_sample(examples.select(VECTOR, "weight"), fraction, seed)
+    sample = drawn.select(vector_to_array(VECTOR), "weight").toArrow()
     values = sample.column(0).combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
-    return [_edges(column, fraction * size, max_bins) for column in values.T]
+    return [_edges(column, sample["weight"].to_numpy(), fraction * size, max_bins) for column in values.T]
 
 
-def grow_trees(examples: DataFrame, edges: Sequence[np.ndarray], trees: int, depth: int, seed: int) -> list[Level]:
-    """Trees that each reduce the squared error of a bootstrap sample of all examples, by any feature."""
+def bagged_parts(examples: DataFrame, edges: Sequence[np.ndarray], trees: int, seed: int) -> DataFrame:
+    """Each partition of the examples as one binned row, followed by each tree's bootstrap counts."""
     binned = _binned(examples, edges).unionByName(bootstrap_counts(examples, trees, seed), allowMissingColumns=True)
     by_part = binned.repartitionById(examples.rdd.getNumPartitions(), F.col("part").cast("int"))
     # A part's bins and labels have no tree, so they come before the counts that refer to them.
-    bags = materialize(by_part.sortWithinPartitions("part", "tree"))
+    return materialize(by_part.sortWithinPartitions("part", "tree"))
+
+
+def grow_trees(examples: DataFrame, edges: Sequence[np.ndarray], trees: int, depth: int, seed: int) -> list[Level]:
+    """Trees that each reduce the squared error of a bootstrap sample of all examples, by any feature."""
+    bags = bagged_parts(examples, edges, trees, seed)
     widths = [len(cuts) + 1 for cuts in edges]
     levels, parents = [], None
     while len(levels) < depth:
@@ -93,9 +101,10 @@ def grow_trees(examples: DataFrame, edges: Sequence[np.ndarray], trees: int, dep
     return levels
 
 
-def _edges(sample: np.ndarray, expected_size: float, max_bins: int) -> np.ndarray:
-    """Midpoints between values that make bins of about equal size. Zeros fill the sample to its expected size."""
-    values, counts = np.unique(sample[sample != 0], return_counts=True)
+def _edges(sample: np.ndarray, weights: np.ndarray, expected_size: float, max_bins: int) -> np.ndarray:
+    """Midpoints between values that make bins of about equal weight. Zeros fill the sample to its expected size."""
+    values, places = np.unique(sample[sample != 0], return_inverse=True)
+    counts = np.bincount(places, weights[sample != 0])
     if (zeros := expected_size - counts.sum()) > 1e-6:
         at = np.searchsorted(values, 0)
         values, counts = np.insert(values, at, 0), np.insert(counts.astype(float), at, zeros)
@@ -112,23 +121,26 @@ def _edges(sample: np.ndarray, expected_size: float, max_bins: int) -> np.ndarra
 
 
 def _binned(examples: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
-    """One row per ``part`` with its ``labels`` and, feature by feature, its ``bins``."""
+    """One row per ``part`` with its ``labels``, its ``weights`` and, feature by feature, its ``bins``."""
     bin_type = np.min_scalar_type(max(map(len, edges)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins, labels = [], []
+        bins, labels, weights = [], [], []
         for batch in filter(len, batches):
             part, values = batch["part"][0].as_py(), batch["values"].flatten().to_numpy().reshape(len(batch), -1)
             labels.append(batch["label"].to_numpy(zero_copy_only=False))
+            weights.append(batch["weight"].to_numpy())
             if not (np.isfinite(values).all() and np.isfinite(labels[-1]).all()):
                 raise ValueError("Features and labels must be finite numbers")
             bins.append(np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, values.T)], bin_type))
         if labels:
-            packed = {"bins": [np.hstack(bins).tobytes()], "labels": [np.hstack(labels).tobytes()]}
+            columns = {"bins": bins, "labels": labels, "weights": weights}
+            packed = {name: [np.hstack(pieces).tobytes()] for name, pieces in columns.items()}
             yield pa.record_batch({"part": [part], **packed})
 
-    rows = examples.select(F.spark_partition_id().alias("part"), vector_to_array(VECTOR).alias("values"), "label")
-    return rows.mapInArrow(pack, "part long, bins binary, labels binary")
+    part, values = F.spark_partition_id().alias("part"), vector_to_array(VECTOR).alias("values")
+    rows = examples.select(part, values, "label", "weight")
+    return rows.mapInArrow(pack, "part long, bins binary, labels binary, weights binary")
 
 
 def _bundles(widths: Sequence[int]) -> list[_Bundle]:
@@ -213,5 +225,4 @@ def _best_splits(histograms: DataFrame, widths: Sequence[int], summed: np.ndarra
         chosen = {name: [values.tolist()] for name, values in choose(nodes).items()}
         yield pa.record_batch({"tree": [tree], **chosen, "histogram": [nodes.tobytes()]})
 
-    level = "feature array<long>, cut array<long>, gain array<double>, children array<array<double>>"
-    return histograms.groupBy("tree").applyInArrow(split, f"tree long, {level}, histogram binary")
+    return histograms.groupBy("tree").applyInArrow(split, f"tree long, {LEVEL_SCHEMA}, histogram binary")

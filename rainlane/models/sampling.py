@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A mark fits a byte. A lap is so long that none passes without a draw: the chance is below 1e-55.
@@ -17,6 +17,50 @@ _SHORTEST_LAP, _LONGEST_LAP = 128, 256
 _MARKS_PER_STEP = 65_536
 
 
+class FeatureDraws:
+    """Draws the features among which each node of a forest chooses, one level after the other.
+
+    Nodes take their seeds from one generator, so their order matters. As in MLlib, the trees come in the order of a
+    Scala map, and each level runs backwards through the children of the one before.
+    """
+
+    def __init__(self, spark: SparkSession, features: int, seed: int):
+        self._spark, self._features = spark, features
+        self._next_seed = spark._jvm.java.util.Random(seed).nextLong
+        self._parents: dict[int, list[int]] = {}
+
+    def next_level(self, growing: np.ndarray) -> np.ndarray:
+        """The features by tree and node. Only the nodes that are ``growing`` draw any."""
+        nodes = [(tree, 0) for tree in range(len(growing))]
+        if self._parents:
+            by_tree = self._spark._jvm.PythonUtils.toScalaMap(dict.fromkeys(sorted(self._parents), 0))
+            trees = map(int, by_tree.keys().mkString(",").split(","))
+            nodes = [(tree, 2 * parent + side) for tree in trees for parent in self._parents[tree] for side in (0, 1)]
+        nodes = [node for node in reversed(nodes) if growing[node]]
+        drawn, self._parents = np.zeros((*growing.shape, features_per_node(self._features)), int), {}
+        for (tree, node), features in zip(nodes, self._reservoirs(len(nodes))):
+            drawn[tree, node] = features
+            self._parents.setdefault(tree, []).append(node)
+        return drawn
+
+    def _reservoirs(self, count: int) -> np.ndarray:
+        """So many reservoir samples of the features (Vitter, 1985), each from a seed of its own."""
+        size = features_per_node(self._features)
+        kept, others = np.tile(np.arange(size), (count, 1)), range(size, self._features)
+        if others:
+            streams = ", ".join(f"rand({self._next_seed()}L)" for _ in range(count))
+            listed = ", ".join(map(str, others))
+            for feature, chances in self._spark.sql(f"SELECT *, array({streams}) AS x FROM VALUES {listed}").collect():
+                place = (np.array(chances) * (feature + 1)).astype(int)
+                kept[place < size, place[place < size]] = feature
+        return kept
+
+
+def features_per_node(features: int) -> int:
+    """Among how many of the features a node of a classification tree chooses."""
+    return math.ceil(math.sqrt(features))
+
+
 def plain_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     """About this fraction of the rows, each at most once."""
     spark = rows.sparkSession

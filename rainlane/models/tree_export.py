@@ -1,14 +1,16 @@
-"""Hand grown regression trees to MLlib through its saved format, so that they score and save like any forest."""
+"""Hand grown trees to MLlib through its saved format, so that they score and save like any forest."""
 
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
+from rainlane.models.classification_trees import gini
 from rainlane.models.regression_trees import Level
 from rainlane.operators.frames import small_table
 from rainlane.sources.folders import child
@@ -20,40 +22,72 @@ _NODE_TYPE = """struct<
     split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"""
 
 
-def as_forest_model(
+def as_regression_forest(
     spark: SparkSession, levels: Sequence[Level], edges: Sequence[np.ndarray], params: dict
 ) -> RandomForestRegressionModel:
-    """The trees as a model with these MLlib parameters."""
+    """The regression trees as a model with these MLlib parameters."""
+    trees = [_nodes(tree, levels, edges, _mean_of) for tree in range(params["numTrees"])]
+    return RandomForestRegressionModel.load(_save(spark, "Regression", "variance", trees, params, len(edges)))
+
+
+def as_classification_forest(
+    spark: SparkSession, levels: Sequence[Level], edges: Sequence[np.ndarray], params: dict
+) -> RandomForestClassificationModel:
+    """The two-class trees as a model with these MLlib parameters."""
+    trees = [_nodes(tree, levels, edges, _class_of, prune=True) for tree in range(params["numTrees"])]
+    folder = _save(spark, "Classification", "gini", trees, params, len(edges), numClasses=2)
+    return RandomForestClassificationModel.load(folder)
+
+
+def _save(
+    spark: SparkSession, task: str, impurity: str, trees: list[list[dict]], params: dict, features: int, **extra: int
+) -> str:
+    """Write the trees' nodes as a saved forest, and return its folder."""
 
     def metadata(kind: str, values: dict, **sizes: int) -> str:
-        origin = {"timestamp": int(time.time() * 1000), "sparkVersion": spark.version, "numFeatures": len(edges)}
-        name = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": f"{kind}_{uuid.uuid4().hex[:12]}"}
-        return json.dumps(name | origin | sizes | {"paramMap": values, "defaultParamMap": {"impurity": "variance"}})
+        origin = {"timestamp": int(time.time() * 1000), "sparkVersion": spark.version, "numFeatures": features}
+        name = {"class": f"org.apache.spark.ml.{task.lower()}.{kind}", "uid": f"{kind}_{uuid.uuid4().hex[:12]}"}
+        return json.dumps(name | origin | sizes | {"paramMap": values, "defaultParamMap": {"impurity": impurity}})
 
-    folder, trees = new_folder(spark, "forest"), range(params["numTrees"])
-    forest = metadata("RandomForestRegressionModel", params, numTrees=len(trees))
+    folder = new_folder(spark, "forest")
+    forest = metadata(f"RandomForest{task}Model", params, numTrees=len(trees), **extra)
     small_table(spark, [(forest,)], "value string").coalesce(1).write.text(child(folder, "metadata"))
     shared = {name: value for name, value in params.items() if name not in ("numTrees", "featureSubsetStrategy")}
-    members = [(tree, metadata("DecisionTreeRegressionModel", shared), 1.0) for tree in trees]
+    members = [(tree, metadata(f"DecisionTree{task}Model", shared), 1.0) for tree in range(len(trees))]
     listed = small_table(spark, members, "treeID int, metadata string, weights double")
     listed.coalesce(1).write.parquet(child(folder, "treesMetadata"))
-    nodes = [(tree, node) for tree in trees for node in _nodes(tree, levels, edges)]
+    nodes = [(tree, node) for tree, own in enumerate(trees) for node in own]
     small_table(spark, nodes, f"treeID int, nodeData {_NODE_TYPE}").write.parquet(child(folder, "data"))
-    return RandomForestRegressionModel.load(folder)
+    return folder
+
+
+def _mean_of(sums: np.ndarray) -> dict:
+    draws, total, squares = sums.tolist()
+    return {
+        "prediction": total / draws if draws else 0.0,
+        "impurity": (squares - total * total / draws) / draws if draws else 0.0,
+        "impurityStats": [draws, total, squares],
+    }
+
+
+def _class_of(sums: np.ndarray) -> dict:
+    return {"prediction": float(sums[2] > sums[1]), "impurity": float(gini(sums)), "impurityStats": sums[1:].tolist()}
+
 
+def _nodes(
+    tree: int, levels: Sequence[Level], edges: Sequence[np.ndarray], describe: Callable, prune: bool = False
+) -> list[dict]:
+    """A tree's nodes, each numbered before its left and then its right descendants.
 
-def _nodes(tree: int, levels: Sequence[Level], edges: Sequence[np.ndarray]) -> list[dict]:
-    """A tree's nodes, each numbered before its left and then its right descendants."""
+    To ``prune`` is to merge sibling leaves that predict the same.
+    """
     nodes = []
 
     def add(depth: int, at: int, sums: np.ndarray) -> int:
-        draws, total, squares = sums.tolist()
         node = {
             "id": len(nodes),
-            "prediction": total / draws if draws else 0.0,
-            "impurity": (squares - total * total / draws) / draws if draws else 0.0,
-            "impurityStats": [draws, total, squares],
-            "rawCount": int(draws),
+            **describe(sums),
+            "rawCount": int(sums[0]),
             "gain": -1.0,
             "leftChild": -1,
             "rightChild": -1,
@@ -61,12 +95,15 @@ def _nodes(tree: int, levels: Sequence[Level], edges: Sequence[np.ndarray]) -> l
         }
         nodes.append(node)
         if depth < len(levels) and (level := levels[depth]).gain[tree, at] > 0:
+            left, right = (add(depth + 1, side, level.children[tree, side]) for side in (2 * at, 2 * at + 1))
+            if prune and len(nodes) == left + 2 and nodes[left]["prediction"] == nodes[right]["prediction"]:
+                node["prediction"] = nodes[left]["prediction"]
+                del nodes[left:]
+                return node["id"]
             feature = int(level.feature[tree, at])
             threshold = float(edges[feature][level.cut[tree, at]])
             node["split"] |= {"featureIndex": feature, "leftCategoriesOrThreshold": [threshold]}
-            node["gain"] = float(level.gain[tree, at])
-            node["leftChild"] = add(depth + 1, 2 * at, level.children[tree, 2 * at])
-            node["rightChild"] = add(depth + 1, 2 * at + 1, level.children[tree, 2 * at + 1])
+            node |= {"gain": float(level.gain[tree, at]), "leftChild": left, "rightChild": right}
         return node["id"]
 
     add(0, 0, levels[0].children[tree].sum(axis=0))
