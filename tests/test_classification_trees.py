@@ -60,3 +60,7 @@ def test_a_third_class_is_learned_too(spark):
 
 def test_the_report_needs_no_row_by_row_fit(spark, both_ways, odd_tables):
     assert_same_rows(*both_ways(lambda: model_suite.model_report(spark, odd_tables, forest=SMALL_FOREST)))
+
+
+def test_oversampled_rows_need_no_row_by_row_fit(spark, both_ways, odd_tables):
+    assert_same_rows(*both_ways(lambda: risk_models.smote_forest_model(spark, odd_tables, forest=SMALL_FOREST)))
