@@ -64,3 +64,7 @@ def test_the_report_needs_no_row_by_row_fit(spark, both_ways, odd_tables):
 
 def test_oversampled_rows_need_no_row_by_row_fit(spark, both_ways, odd_tables):
     assert_same_rows(*both_ways(lambda: risk_models.smote_forest_model(spark, odd_tables, forest=SMALL_FOREST)))
+
+
+def test_risks_from_all_features_need_no_row_by_row_fit(spark, both_ways, sample_tables):
+    assert_same_rows(*both_ways(lambda: risk_models.full_feature_forest_model(spark, sample_tables, SMALL_FOREST)))
