@@ -23,6 +23,7 @@ _EDGES = "array(double('-inf'), mean - 0.675D * deviation, mean, mean + 0.675D *
 _MAX_LEVELS = 64
 _PROBE = ("cell", "vector", "reach")
 _PROBES_PER_BLOCK = 256
+_SITES_PER_GROUP = 16
 # The first visits go to the cells within this share of the squared radius.
 _NEAR_SHARE = 0.125
 
@@ -97,23 +98,29 @@ def _visits(probes: DataFrame, levels: list[DataFrame]) -> DataFrame:
         "left(cell, 0) AS cell",
         "reach",
         "array_repeat(0D, size(vector)) AS gaps",
+        "0D AS to_cell",
         "visited",
     )
-    gap = "greatest(edges[part] - vector[axis], vector[axis] - edges[part + 1], gap)"
+    # An uncut cell has no axis, and only get() is sure to answer a null index with null.
+    on_axis = ("get(vector, axis) AS value", "get(gaps, axis) AS old_gap")
+    gap = "greatest(get(edges, part) - value, value - get(edges, part + 1), old_gap) AS gap"
+    # A cut widens the gap along one axis at most, so the squared distance is carried on and not summed anew.
+    widened = "concat(slice(gaps, 1, axis), array(gap), slice(gaps, axis + 2, size(gaps)))"
     step = {
         "cell": F.expr("concat_ws('', cell, part)"),
-        "gaps": F.expr(f"transform(gaps, (gap, index) -> if(index = axis, {gap}, gap))"),
+        "gaps": F.expr(f"if(gap > old_gap, {widened}, gaps)"),
+        "to_cell": F.expr("to_cell + if(gap > old_gap, (gap - old_gap) * (gap + old_gap), 0D)"),
     }
-    to_cell = "aggregate(gaps, 0D, (total, gap) -> total + gap * gap)"
     for cuts in levels:
         walking = (
             walking.join(cuts, "cell", "left")
-            .selectExpr("*", "explode_outer(sequence(0, array_size(edges) - 2)) AS part")
+            .selectExpr("*", *on_axis, "explode_outer(sequence(0, array_size(edges) - 2)) AS part")
+            .selectExpr("*", gap)
             .withColumns(step)
-            .where(f"{to_cell} <= reach * (1 + 1e-9)")
+            .where("to_cell <= reach * (1 + 1e-9)")
             .select(walking.columns)
         )
-    return materialize(walking.where(f"cell != home AND {to_cell} > visited * (1 + 1e-9)").select(*_PROBE))
+    return materialize(walking.where("cell != home AND to_cell > visited * (1 + 1e-9)").select(*_PROBE))
 
 
 def _in_lanes(probes: DataFrame, sites: DataFrame, per_call: int) -> tuple[DataFrame, DataFrame]:
@@ -124,6 +131,18 @@ def _in_lanes(probes: DataFrame, sites: DataFrame, per_call: int) -> tuple[DataF
     return dealt, sites.join(lanes, "cell").selectExpr(*held)
 
 
+def _shortlist(rough: np.ndarray, count: int, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns that include each row's ``count`` least values and those within rounding of them.
+
+    The minima of ``count`` groups are ``count`` values of the row, so only the groups' minima need ranking.
+    """
+    size = max(min(_SITES_PER_GROUP, rough.shape[1] // (4 * count)), 1)
+    groups = rough.shape[1] // size
+    least = rough[:, : size * groups].reshape(len(rough), size, groups).min(axis=1)
+    last = np.partition(least, count - 1, axis=1)[:, count - 1 : count]
+    return np.divmod(np.flatnonzero(rough <= last + 1e-12 * (np.abs(last) + scale)), rough.shape[1])
+
+
 def _search(probes: DataFrame, sites: DataFrame, wanted: int, per_call: int) -> DataFrame:
     """Add to each probe the ``ids`` and squared ``distances`` of the nearest sites of its cell."""
 
@@ -133,12 +152,12 @@ def _search(probes: DataFrame, sites: DataFrame, wanted: int, per_call: int) ->
         ids, vectors, count = held["id"].to_numpy(), np.stack(held["vector"]), min(wanted, len(held))
         centred = vectors - vectors[0]
         lengths = (centred**2).sum(axis=1)
+        factors = np.vstack([-2 * centred.T, lengths])
         found_ids, found_distances = [], []
         for block in np.array_split(np.stack(asking["vector"]), 1 + len(asking) // _PROBES_PER_BLOCK):
             # A matrix product draws up a generous shortlist, and exact distances decide it.
-            rough = (block - vectors[0]) @ (-2 * centred.T) + lengths
-            last = np.partition(rough, count - 1, axis=1)[:, count - 1 : count]
-            probe, site = np.nonzero(rough <= last + 1e-12 * (np.abs(last) + lengths.max()))
+            rough = np.column_stack([block - vectors[0], np.ones(len(block))]) @ factors
+            probe, site = _shortlist(rough, count, lengths.max())
             distances = ((block[probe] - vectors[site]) ** 2).sum(axis=1)
             order = np.lexsort((ids[site], distances, probe))
             picks = order[np.searchsorted(probe, np.arange(len(block)))[:, None] + np.arange(count)]
