@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.models.examples import VECTOR
+from rainlane.models.routing import Router
 from rainlane.models.sampling import bootstrap_counts, plain_sample
 from rainlane.workspace import materialize
 
@@ -26,6 +27,7 @@ ROWS_FOR_EDGES = 10_000
 LEVEL_SCHEMA = "feature array<long>, cut array<long>, gain array<double>, children array<array<double>>"
 
 _MAX_BUNDLE_CELLS = 256
+_HISTOGRAM = pa.schema({"tree": pa.int64(), "histogram": pa.binary(), "bits": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,8 @@ class _Bundle:
         self.bins_of_cells = None
         if len(features) > 1:
             digits = np.arange(self.cells) // self.strides[:, None]
-            self.bins_of_cells = np.hstack([np.eye(width)[digit % width] for digit, width in zip(digits, own)])
+            ones = [np.eye(width, dtype=np.int64)[digit % width] for digit, width in zip(digits, own)]
+            self.bins_of_cells = np.hstack(ones)
 
     def by_bin(self, by_cell: np.ndarray) -> np.ndarray:
         """Sums by node and cell as sums by node and :attr:`bins`."""
@@ -91,7 +94,9 @@ def grow_trees(examples: DataFrame, edges: Sequence[np.ndarray], trees: int, dep
     while len(levels) < depth:
         summed = levels[-1].smaller_children() if levels else np.zeros((trees, 1), int)
         histograms = _histograms(bags, widths, levels, summed).withColumn("of_parents", F.lit(False))
-        splits = _best_splits(histograms.unionByName(parents) if levels else histograms, widths, summed)
+        if levels:
+            histograms = histograms.unionByName(parents, allowMissingColumns=True)
+        splits = _best_splits(histograms, widths, summed)
         if len(levels) + 1 < depth:
             splits = materialize(splits)
             parents = splits.select("tree", "histogram", F.lit(True).alias("of_parents"))
@@ -152,40 +157,66 @@ def _bundles(widths: Sequence[int]) -> list[_Bundle]:
     return [_Bundle(group, widths) for group in groups]
 
 
+def _terms(draws: np.ndarray, labels: np.ndarray) -> tuple[list[np.ndarray], bytes | None]:
+    """What each row adds to the draws, labels and squared labels of its bins.
+
+    Counts, which come as integers, go side by side into one term if even their totals fit, so that one sweep
+    adds up all three. The second result then says how many bits each takes.
+    """
+    draws = draws.astype(labels.dtype)
+    weighted = draws * labels
+    terms = [draws, weighted, weighted * labels]
+    if labels.dtype == np.int64:
+        bits = bytes(int(term.sum()).bit_length() for term in terms)
+        if sum(bits) < 64:
+            return [(terms[2] << bits[1] | weighted) << bits[0] | draws], bits
+    return [term.astype(float, copy=False) for term in terms], None
+
+
+def _sums(histogram: bytes, bits: bytes | None) -> np.ndarray:
+    """The three sums of each bin, given the bytes of added :func:`_terms`."""
+    if bits is None:
+        return np.frombuffer(histogram).reshape(3, -1)
+    joined, widths = np.frombuffer(histogram, np.int64), np.array(list(bits))[:, None]
+    return joined >> (widths.cumsum(axis=0) - widths) & ((1 << widths) - 1)
+
+
+def _as_counts(labels: np.ndarray) -> np.ndarray:
+    """The labels as integers if they are counts whose squares add up without overflow, and as they are if not."""
+    return labels.astype(np.int64) if np.array_equal(labels, labels.clip(0, 2**16).round()) else labels
+
+
 def _histograms(bags: DataFrame, widths: Sequence[int], levels: Sequence[Level], summed: np.ndarray) -> DataFrame:
-    """For each part and tree, the draws, labels and squared labels of its ``summed`` nodes, added up by bin."""
+    """For each part and tree, the :func:`_terms` of its ``summed`` nodes, added up by bin."""
     bin_type, bundles = np.min_scalar_type(max(widths) - 1), _bundles(widths)
-    splits = [(level.feature, level.cut.astype(bin_type)) for level in levels]
-
-    def members(tree: int, counts: np.ndarray, bins: np.ndarray) -> list[np.ndarray]:
-        nodes = (counts > 0)[None]
-        for feature, cut in splits:
-            left = nodes & (bins[feature[tree], : len(counts)] <= cut[tree][:, None])
-            nodes = np.stack([left, nodes ^ left], axis=1).reshape(-1, len(counts))
-        return [np.flatnonzero(nodes[node]) for node in summed[tree]]
-
-    def histogram(nodes: list[np.ndarray], counts: np.ndarray, cells: list, labels: np.ndarray) -> np.ndarray:
-        rows, node_of_row = np.concatenate(nodes), np.repeat(np.arange(len(nodes)), list(map(len, nodes)))
-        draws, values = counts.take(rows).astype(float), labels.take(rows)
-        terms, sums = (draws, draws * values, draws * values * values), np.empty((3, len(nodes), sum(widths)))
-        for bundle, cell_of_row in zip(bundles, cells):
-            places = node_of_row * bundle.cells + cell_of_row.take(rows)
+    cell_type = np.min_scalar_type(max(bundle.cells for bundle in bundles) * summed.shape[1])
+    splits, nodes = [(level.feature, level.cut) for level in levels], summed.shape[1]
+
+    def histogram(places: np.ndarray, terms: list[np.ndarray]) -> bytes:
+        sums = np.empty((len(terms), nodes, sum(widths)), terms[0].dtype)
+        for bundle, place_of_row in zip(bundles, places):
+            place_of_row = place_of_row.astype(np.intp)
             for total, term in zip(sums, terms):
-                total[:, bundle.bins] = bundle.by_bin(np.bincount(places, term, len(nodes) * bundle.cells))
-        return sums
+                by_cell = np.zeros(bundle.cells * nodes, term.dtype)
+                np.add.at(by_cell, place_of_row, term)
+                total[:, bundle.bins] = bundle.by_bin(by_cell.reshape(-1, nodes).T)
+        return sums.tobytes()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            if row["tree"] is None:
-                labels = np.frombuffer(row["labels"])
+            if (tree := row["tree"]) is None:
+                labels = _as_counts(np.frombuffer(row["labels"]))
                 bins = np.frombuffer(row["bins"], bin_type).reshape(-1, len(labels))
-                cells = [bundle.strides @ bins[bundle.features] for bundle in bundles]
+                cells = np.array([nodes * bundle.strides @ bins[bundle.features] for bundle in bundles], cell_type)
+                router = Router(bins, splits)
             else:
                 counts = np.frombuffer(row["counts"], np.uint8)[: len(labels)]
-                sums = histogram(members(row["tree"], counts, bins), counts, cells, labels)
-                yield pa.record_batch({"tree": [row["tree"]], "histogram": [sums.tobytes()]})
+                rows, node_of_row = router.drawn_rows(tree, counts, summed[tree])
+                terms, bits = _terms(counts.take(rows), labels.take(rows))
+                places = cells.take(rows, axis=1) + (node_of_row >> 1).astype(cell_type)
+                yield pa.record_batch([[tree], [histogram(places, terms)], [bits]], schema=_HISTOGRAM)
 
-    return bags.mapInArrow(add_up, "tree long, histogram binary")
+    return bags.mapInArrow(add_up, "tree long, histogram binary, bits binary")
 
 
 def _best_splits(histograms: DataFrame, widths: Sequence[int], summed: np.ndarray) -> DataFrame:
@@ -214,7 +245,7 @@ def _best_splits(histograms: DataFrame, widths: Sequence[int], summed: np.ndarra
         nodes = smaller = np.zeros((3, len(summed[tree]), sum(widths)))
         parents = None
         for row in (row for batch in batches for row in batch.to_pylist()):
-            sums = np.frombuffer(row["histogram"]).reshape(smaller.shape)
+            sums = _sums(row["histogram"], row["bits"]).reshape(smaller.shape)
             if row["of_parents"]:
                 parents = sums
             else:

@@ -2,7 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rainlane.models import regression_trees
+from rainlane.models.examples import as_examples
 from rainlane.models.forests import ForestSettings, fit_forest_regressor
 from rainlane.models.serving import load_model, save_model, score
 from rainlane.plans import count_models
@@ -55,6 +58,18 @@ def test_histograms_give_the_trees_of_a_row_by_row_fit(spark, both_ways, size, s
     assert_same_rows(score(grown, table), score(expected, table))
 
 
+@pytest.mark.parametrize(("label", "terms"), [("id % 9", 1), ("id % 9 - 4", 3), ("id / 4", 3), ("id * 600", 3)])
+def test_small_counts_are_added_up_in_one_sweep_and_other_labels_in_three(spark, label, terms):
+    examples = as_examples(spark.range(100).selectExpr("id % 2 AS x", f"{label} AS y"), ["x"], "y", F.lit(1.0), 1)
+    bags = regression_trees.bagged_parts(examples, [np.array([0.5])], 1, 42)
+    [found] = regression_trees._histograms(bags, [2], [], np.zeros((1, 1), int)).collect()
+    assert len(found.histogram) == terms * 2 * 8
+    part, tree = bags.collect()
+    draws = np.frombuffer(tree.counts.ljust(100, b"\0"), np.uint8)[:100]
+    expected = [np.bincount(list(part.bins), draws * np.frombuffer(part.labels) ** power) for power in range(3)]
+    assert np.array_equal(regression_trees._sums(found.histogram, found.bits), expected)
+
+
 def test_equal_rows_may_leave_a_task_without_any(spark):
     table = spark.range(1500).selectExpr("1D AS x", "4D AS y")
     forest = fit_forest_regressor(table, ["x"], "y", "guess", ForestSettings(trees=2, max_depth=2))
