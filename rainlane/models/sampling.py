@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # A mark fits a byte. A lap is so long that none passes without a draw: the chance is below 1e-55.
 _SHORTEST_LAP, _LONGEST_LAP = 128, 256
 _MARKS_PER_STEP = 65_536
+_ROWS_PER_TILE = 128
+_COUNTS = pa.schema({"part": pa.int64(), "tree": pa.int64(), "counts": pa.binary()})
 
 
 class FeatureDraws:
@@ -84,9 +86,8 @@ def bootstrap_counts(rows: DataFrame, trees: int, seed: int) -> DataFrame:
             if not marks.as_buffer().size:
                 continue
             counts = _repeats(np.frombuffer(marks.as_buffer(), np.uint8), lap)
-            counts.extend(bytes(-len(counts) % trees))
-            for tree, column in enumerate(np.frombuffer(counts, np.uint8).reshape(-1, trees).T):
-                yield pa.record_batch({"part": [part.as_py()], "tree": [tree], "counts": [column.tobytes()]})
+            for tree, own in enumerate(_by_tree(counts, trees)):
+                yield pa.record_batch([[part.as_py()], [tree], [own.tobytes()]], schema=_COUNTS)
 
     spark, jvm = rows.sparkSession, rows.sparkSession._jvm
     encoders = jvm.org.apache.spark.sql.Encoders
@@ -102,9 +103,26 @@ def _repeats(marks: np.ndarray, lap: int) -> bytearray:
     """How often each place was drawn, given the rising places modulo ``lap``."""
     counts = bytearray(1)
     for start in range(0, len(marks), _MARKS_PER_STEP):
-        steps = np.diff(marks[start : start + _MARKS_PER_STEP].astype(int), prepend=(len(counts) - 1) % lap)
-        steps[steps < 0] += lap
-        repeats = np.bincount(steps.cumsum())
+        own = marks[start : start + _MARKS_PER_STEP]
+        before = np.concatenate([[np.uint8((len(counts) - 1) % lap)], own[:-1]])
+        # Bytes wrap around at 256, so a step into the next lap comes out too long by what a lap lacks of that.
+        steps = own - before - (own < before) * np.uint8(256 - lap)
+        repeats = np.bincount(steps.astype(np.intp).cumsum())
         repeats[0] += counts.pop()
         counts += repeats.astype(np.uint8).tobytes()
     return counts
+
+
+def _by_tree(counts: bytearray, trees: int) -> np.ndarray:
+    """Counts by row and tree, of which the last zeros may be left out, as counts by tree and row.
+
+    They are turned a tile at a time, so that the processor's cache reads each only once.
+    """
+    flat, rows = np.frombuffer(counts, np.uint8), len(counts) // trees
+    by_row, rest = flat[: rows * trees].reshape(rows, trees), flat[rows * trees :]
+    turned = np.zeros((trees, rows + 1), np.uint8)
+    for start in range(0, rows, _ROWS_PER_TILE):
+        tile = by_row[start : start + _ROWS_PER_TILE]
+        turned[:, start : start + len(tile)] = tile.T
+    turned[: len(rest), rows] = rest
+    return turned
