@@ -5,14 +5,19 @@ Every node chooses among a few features of its own, so no node's histogram follo
 
 from collections.abc import Iterator, Sequence
 from dataclasses import fields
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rainlane.models.regression_trees import LEVEL_SCHEMA, Level, bagged_parts
+from rainlane.models.routing import Router
 from rainlane.models.sampling import FeatureDraws
 
+_HISTOGRAM = pa.schema({"part": pa.int64(), "tree": pa.int64(), "histogram": pa.binary()})
+_TREES_PER_BATCH = 32
+
 
 def grow_classifiers(
     examples: DataFrame, edges: Sequence[np.ndarray], class_weights: Sequence[float], trees: int, depth: int, seed: int
@@ -46,34 +51,33 @@ def gini(sums: np.ndarray) -> np.ndarray:
 def _histograms(bags: DataFrame, widths: np.ndarray, levels: Sequence[Level], features: np.ndarray) -> DataFrame:
     """For each part and tree, the drawn weight by node, by the node's ``features``, by bin and by class."""
     bin_type, cell_type = np.min_scalar_type(widths.max() - 1), np.min_scalar_type(2 * widths.max() - 1)
-    splits, sizes = [(level.feature, 2 * level.cut + 1) for level in levels], (2 * widths).tolist()
-
-    def members(tree: int, counts: np.ndarray, cells: list[np.ndarray]) -> list[np.ndarray]:
-        nodes = [np.flatnonzero(counts > 0)]
-        for split_features, cuts in splits:
-            parents, nodes = nodes, []
-            for rows, feature, cut in zip(parents, split_features[tree].tolist(), cuts[tree].tolist()):
-                left = cells[feature].take(rows) <= cut
-                nodes += rows.compress(left), rows.compress(~left)
-        return nodes
-
-    def histogram(tree: int, counts: bytes, cells: list[np.ndarray], weights: np.ndarray) -> bytes:
-        draws, sums = np.frombuffer(counts, np.uint8)[: len(weights)], []
-        for rows, own in zip(members(tree, draws, cells), features[tree].tolist()):
-            drawn = draws.take(rows) * weights.take(rows)
-            sums += [np.bincount(cells[feature].take(rows), drawn, sizes[feature]) for feature in own]
+    splits, sizes = [(level.feature, level.cut) for level in levels], (2 * widths).tolist()
+    nodes = np.arange(features.shape[1], dtype=np.min_scalar_type(features.shape[1] - 1))
+
+    def histogram(tree: int, counts: bytes, router: Router, cells: list[np.ndarray], weights: np.ndarray) -> bytes:
+        draws = np.frombuffer(counts, np.uint8)[: len(weights)]
+        rows, node_of_row = router.drawn_rows(tree, draws, nodes)
+        # A stable sort keeps each node's rows in their order, on which the rounding of the sums depends.
+        order = node_of_row.argsort(kind="stable")
+        rows, ends = rows.take(order), node_of_row.take(order).searchsorted(nodes, "right").tolist()
+        drawn, sums = draws.take(rows) * weights.take(rows), []
+        for start, end, own in zip([0, *ends], ends, features[tree].tolist()):
+            members, amounts = rows[start:end], drawn[start:end]
+            sums += [np.bincount(cells[feature].take(members), amounts, sizes[feature]) for feature in own]
         return np.concatenate(sums, dtype=float).tobytes()
 
+    def by_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["tree"] is None:
+                labels, weights = np.frombuffer(row["labels"]).astype(cell_type), np.frombuffer(row["weights"])
+                bins = np.frombuffer(row["bins"], bin_type).reshape(-1, len(labels))
+                router, cells = Router(bins, splits), list(2 * bins.astype(cell_type) + labels)
+            else:
+                yield row["part"], row["tree"], histogram(row["tree"], row["counts"], router, cells, weights)
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, row in enumerate(batch.to_pylist()):
-                if row["tree"] is None:
-                    labels, weights = np.frombuffer(row["labels"]).astype(cell_type), np.frombuffer(row["weights"])
-                    bins = np.frombuffer(row["bins"], bin_type).reshape(-1, len(labels))
-                    cells = list(2 * bins.astype(cell_type) + labels)
-                else:
-                    sums = pa.array([histogram(row["tree"], row["counts"], cells, weights)], pa.binary())
-                    yield batch.select(["part", "tree"]).slice(index, 1).append_column("histogram", sums)
+        for rows in batched(by_tree(batches), _TREES_PER_BATCH):
+            yield pa.record_batch([list(column) for column in zip(*rows)], schema=_HISTOGRAM)
 
     return bags.mapInArrow(add_up, "part long, tree long, histogram binary")
 

@@ -1,8 +1,12 @@
 """Classification forests grown from histograms, against those that MLlib grows from the same rows and seed."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rainlane.models import classification_trees
 from rainlane.models.forests import ForestSettings, fit_forest_classifier
 from rainlane.models.serving import score
 from rainlane.plans import model_suite, risk_models
@@ -10,6 +14,7 @@ from tests.job_runs import SMALL_FOREST
 from tests.support import assert_same_rows
 from tests.test_models import matrix_table
 from tests.test_regression_trees import trees_of
+from tests.test_routing import random_splits, walk
 
 
 @pytest.fixture
@@ -53,6 +58,27 @@ def test_histograms_give_the_classifiers_of_a_row_by_row_fit(spark, both_ways, s
     assert_same_rows(score(grown, table), score(expected, table))
 
 
+def test_histograms_add_weights_in_row_order_and_leave_a_task_in_few_batches():
+    random, trees, size = np.random.default_rng(0), 70, 500
+    bins, splits = random.integers(5, size=(3, size), dtype=np.uint8), random_splits(random, trees, 2)
+    labels, weights = random.integers(2, size=size), random.random(size)
+    counts, features = random.poisson(1, (trees, size)).astype(np.uint8), random.integers(3, size=(trees, 4, 2))
+    part = {"bins": bins.tobytes(), "labels": labels.astype(float).tobytes(), "weights": weights.tobytes()}
+    drawn = [{"part": 0, "tree": tree, "counts": own.tobytes()} for tree, own in enumerate(counts)]
+    batch = pa.RecordBatch.from_pylist([{"part": 0, "tree": None, "counts": None, **part}, *drawn])
+    bags = SimpleNamespace(mapInArrow=lambda task, schema: list(task([batch])))
+    levels = [SimpleNamespace(feature=feature, cut=cut) for feature, cut in splits]
+    batches = classification_trees._histograms(bags, np.full(3, 5), levels, features)
+    found = pa.Table.from_batches(batches).to_pydict()
+    assert found["tree"] == list(range(trees))
+    for tree, histogram in enumerate(found["histogram"]):
+        amounts = counts[tree] * weights * (walk(bins, splits, tree) == np.arange(4)[:, None])
+        cells = 2 * bins[features[tree]] + labels
+        expected = [np.bincount(own, amounts[node], 10) for node in range(4) for own in cells[node]]
+        assert histogram == np.concatenate(expected).tobytes()
+    assert len(batches) == 3
+
+
 def test_a_third_class_is_learned_too(spark):
     table = spark.range(30).selectExpr("double(id % 3) AS x", "id % 3 AS y")
     assert fit_forest_classifier(table, ["x"], "y", ForestSettings(trees=2, max_depth=2)).stages[1].numClasses == 3
